@@ -1,0 +1,224 @@
+"""The command line: ``python -m shoptrail COMMAND --help``."""
+
+import argparse
+import datetime as dt
+import inspect
+import logging
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptrail.jobs import batch_load, compaction, end_to_end, incremental, retention
+from shoptrail.jobs.crawl import crawl as crawl_files
+from shoptrail.jobs.crawl import partition_summary, repair_partitions
+from shoptrail.jobs.publish import publish_reports, run_sql_report
+from shoptrail.jobs.rebuild import rebuild_event_table
+from shoptrail.jobs.reprocess import reprocess_upsert
+from shoptrail.jobs.scrub import scrub_page_urls
+from shoptrail.plans.catalogue import PLANS
+from shoptrail.session import build_session
+from shoptrail.sources.catalog import CatalogTable
+from shoptrail.sources.inputs import INPUT_SCHEMAS
+from shoptrail.sources.objects import fetch_from_folder, read_objects
+from shoptrail.sources.results import RESULT_FORMATS, save_result
+from shoptrail.sources.tables import event_table
+from shoptrail.streaming import alarms, carts, dedup, delivery, files, summaries, trending, visits
+from shoptrail.streaming.load import stream_load
+from shoptrail.streaming.runtime import Schedule, read_arrivals
+
+# The live tables: the job that keeps each, and the input that it reads.
+_LIVE_TABLES = {
+    "cart-conversion": (carts.stream_cart_conversion, "shop_events"),
+    "daily-revenue": (summaries.stream_daily_revenue, "shop_events"),
+    "dedup": (dedup.stream_dedup, "shop_events"),
+    "error-alarm": (alarms.stream_error_alarm, "raw_lines"),
+    "events-per-minute": (summaries.stream_events_per_minute, "shop_events"),
+    "open-carts": (carts.stream_open_carts, "shop_events"),
+    "products": (summaries.stream_product_upsert, "shop_events"),
+    "trending": (trending.stream_trending_products, "shop_events"),
+    "visits": (visits.stream_visits, "shop_events"),
+}
+
+
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, file_format: str = "parquet") -> None:
+    """Run a ready-made query on a data folder, and show or store its result."""
+    result = PLANS[name](spark, data)
+    _show(save_result(result, output, file_format) if output else result)
+
+
+def load(spark: SparkSession, raw: str, table: str, quarantine: str, entry: CatalogTable, lenient: bool = False) -> None:
+    """Load the whole raw zone into the event table."""
+    job = batch_load.batch_transform if lenient else batch_load.validated_load
+    print(job(spark, raw, table, quarantine, entry))
+
+
+def flow(spark: SparkSession, lines: str, delivery_name: str, output: str, entry: CatalogTable) -> None:
+    """Land, validate and load a table of lines, and store the daily revenue report."""
+    _show(end_to_end.raw_to_daily_revenue(spark.read.parquet(lines), delivery_name, output, entry))
+
+
+def merge(spark: SparkSession, lines: str, table: str, bookmark: str, entry: CatalogTable, until: dt.datetime | None = None) -> None:
+    """Insert the unseen events of the lines beyond the bookmark."""
+    target = event_table(spark, table)
+    incremental.incremental_load(spark.read.parquet(lines), target, incremental.Bookmark(spark, bookmark), until)
+    entry.register(target.path, target.schema)
+
+
+def reprocess(spark: SparkSession, lines: str, table: str, entry: CatalogTable) -> None:
+    """Replace stored events by their raw version, and insert new ones."""
+    target = event_table(spark, table)
+    _show(reprocess_upsert(spark.read.parquet(lines), target).groupBy("origin").count())
+    entry.register(target.path, target.schema)
+
+
+def rebuild(spark: SparkSession, table: str, output: str, quarantine: str, entry: CatalogTable) -> None:
+    """Write the table anew, without fillers and repeats, and point the catalog at the new files."""
+    rebuild_event_table(event_table(spark, table).read(), event_table(spark, output), quarantine, entry)
+
+
+def scrub(spark: SparkSession, table: str, output: str) -> None:
+    """Write the table anew, with the addresses in its URLs masked."""
+    _show(scrub_page_urls(event_table(spark, table).read(added_columns=True), output))
+
+
+def compact(spark: SparkSession, table: str, target_bytes: int = compaction.TARGET_FILE_BYTES) -> None:
+    """Merge the small files of each partition."""
+    compaction.compact(event_table(spark, table), target_bytes)
+
+
+def crawl(spark: SparkSession, table: str, entry: CatalogTable, from_scratch: bool = False) -> None:
+    """Register the table's files, with the schema and the partitions that they turn out to have."""
+    crawl_files(table, entry, from_scratch=from_scratch)
+    _show(partition_summary(entry).orderBy("folder"))
+
+
+def repair(entry: CatalogTable) -> None:
+    """Register a table's missing partitions, and show its stale ones."""
+    _show(repair_partitions(entry).where("outcome != 'kept'").orderBy("folder"))
+
+
+def expire(spark: SparkSession, raw: str, listing: str, as_of: dt.datetime, output: str) -> None:
+    """List the raw files and saved results that have expired, and those that remain."""
+    _show(retention.expire_objects(read_objects(spark, raw), spark.read.parquet(listing), as_of, output).expired)
+
+
+def publish(table: str, entry: CatalogTable, output: str, date: dt.date, reports: Sequence[str] = (), file_format: str = "parquet") -> None:
+    """Store the twelve standard reports, or some of them."""
+    print(*publish_reports(_registered(table, entry), output, date, reports, file_format), sep="\n")
+
+
+def sql(statement: str, table: str, entry: CatalogTable, output: str, file_format: str = "parquet") -> None:
+    """Run a SQL query against the event table and store its result."""
+    _show(run_sql_report(_registered(table, entry), statement, output, file_format))
+
+
+def deliver(spark: SparkSession, arrivals: str, raw: str, checkpoint: str, catch_up: bool = False) -> None:
+    """Deliver arriving lines into the raw zone."""
+    lines = read_arrivals(spark, arrivals, INPUT_SCHEMAS["raw_lines"])
+    delivery.deliver_raw_zone(lines, Schedule(checkpoint, catch_up), raw).awaitTermination()
+
+
+def load_arrivals(spark: SparkSession, arrivals: str, table: str, quarantine: str, entry: CatalogTable, checkpoint: str, catch_up: bool = False) -> None:
+    """Validate and load arriving lines."""
+    lines = read_arrivals(spark, arrivals, INPUT_SCHEMAS["raw_lines"])
+    stream_load(lines, Schedule(checkpoint, catch_up), table, quarantine, entry).awaitTermination()
+
+
+def load_files(spark: SparkSession, arrivals: str, raw: str, table: str, ledger: str, entry: CatalogTable, checkpoint: str, catch_up: bool = False) -> None:
+    """Transform the raw files that arriving notices announce."""
+    notices = read_arrivals(spark, arrivals, INPUT_SCHEMAS["file_notices"])
+    fetch = partial(fetch_from_folder, raw)
+    files.file_transform(notices, Schedule(checkpoint, catch_up), fetch, table, ledger, entry).awaitTermination()
+
+
+def track(spark: SparkSession, live_table: str, arrivals: str, output: str, checkpoint: str, catch_up: bool = False) -> None:
+    """Keep one of the live tables current."""
+    job, source = _LIVE_TABLES[live_table]
+    job(read_arrivals(spark, arrivals, INPUT_SCHEMAS[source]), Schedule(checkpoint, catch_up), output).awaitTermination()
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(100, truncate=80)
+
+
+def _registered(table: str, entry: CatalogTable) -> CatalogTable:
+    if not entry.exists():
+        crawl_files(table, entry)
+    return entry
+
+
+def _instant(text: str) -> dt.datetime:
+    instant = dt.datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
+
+
+_COMMANDS = (
+    *(query, publish, sql),
+    *(load, flow, merge, reprocess),
+    *(rebuild, scrub, compact, crawl, repair, expire),
+    *(deliver, load_arrivals, load_files, track),
+)
+
+# Each parameter of a command is an option, required unless it has a default.
+_POSITIONAL = ("name", "statement", "live_table")
+_OPTIONS = {
+    "name": {"choices": PLANS, "metavar": "NAME", "help": f"one of: {', '.join(PLANS)}"},
+    "statement": {"help": "a query in which the table is called events"},
+    "live_table": {"choices": _LIVE_TABLES},
+    "arrivals": {"help": "folder in which Parquet files of the input appear"},
+    "as_of": {"type": _instant, "help": "the instant from which ages count, in UTC unless it names a zone"},
+    "bookmark": {"help": "folder of the bookmark"},
+    "catch_up": {"action": "store_true", "help": "stop after the input that is there now"},
+    "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "data": {"help": "folder of the input tables"},
+    "date": {"type": dt.date.fromisoformat, "help": "the date of the lookup report"},
+    "delivery_name": {"help": "a name for these lines, under which they are landed only once"},
+    "entry": {"default": "shop.events", "metavar": "DATABASE.TABLE", "help": "catalog name; shop.events by default"},
+    "file_format": {"choices": RESULT_FORMATS},
+    "from_scratch": {"action": "store_true", "help": "drop the catalog entry first"},
+    "ledger": {"help": "folder of the record of processed files"},
+    "lenient": {"action": "store_true", "help": "ask only for an id and a timestamp, not for all six rules"},
+    "lines": {"help": "Parquet table of raw lines"},
+    "listing": {"help": "Parquet listing of the store outside the raw zone"},
+    "output": {"help": "folder to write to"},
+    "quarantine": {"help": "folder for what is rejected"},
+    "raw": {"help": "folder of the raw zone"},
+    "reports": {"nargs": "+", "help": "names of reports; all by default"},
+    "table": {"help": "folder of the event table"},
+    "target_bytes": {"type": int, "help": "the file size to aim for"},
+    "until": {"type": _instant, "help": "take only lines that arrived before this instant"},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shoptrail", description="Web-shop event jobs on Apache Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in _COMMANDS:
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        for name, parameter in inspect.signature(command).parameters.items():
+            if name in _POSITIONAL:
+                options.add_argument(name, **_OPTIONS[name])
+            elif name != "spark":
+                option = _OPTIONS[name] | ({} if parameter.default is parameter.empty else {"default": parameter.default})
+                options.add_argument(f"--{name.replace('_', '-')}", required="default" not in option, **option)
+    return parser
+
+
+def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
+    arguments = dict(vars(parsed))
+    command = arguments.pop("command")
+    if "entry" in arguments:
+        database, _, name = arguments["entry"].rpartition(".")
+        arguments["entry"] = CatalogTable(spark, database or "default", name)
+    if "spark" in inspect.signature(command).parameters:
+        arguments["spark"] = spark
+    command(**arguments)
+
+
+def main() -> None:
+    parsed = build_parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
+    run(build_session(), parsed)

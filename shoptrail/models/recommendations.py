@@ -83,6 +83,7 @@ def _hit_rates(later: DataFrame, history: DataFrame, picks: DataFrame, popular:
         .join(popular, _PAIR, "left")
         .groupBy("user_id")
         .agg(F.sign(F.count("score")).alias("hit"), F.sign(F.count("place")).alias("popular_hit"))
+        .join(picks, "user_id", "left_semi")
     )
     rates = users.agg(F.count("*").alias("users"), F.avg("hit").alias("hit_rate"), F.avg("popular_hit").alias("popular_hit_rate"))
     return rates.first().asDict()

@@ -47,16 +47,16 @@ def arrival_date() -> Column:
 
 def measure_zone(spark: SparkSession, path: str) -> DataFrame:
     """The lines, uncompressed bytes and files of each date folder, counted from the files."""
-    schema = ", ".join(f"{name} string" for name in ("value", *PARTITION_COLUMNS))
+    files = (
+        read_lines(spark, path)
+        .groupBy("source_file")
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line_text") + 1).alias("bytes"))
+        .withColumn("date", folder_date("source_file"))
+    )
     return (
-        spark.read.schema(schema)
-        .text(path, lineSep="\n")
+        files.withColumns(date_parts(F.col("date")))
         .groupBy(*PARTITION_COLUMNS)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum(F.octet_length("value") + 1).alias("text_bytes"),
-            F.count_distinct("_metadata.file_name").alias("file_count"),
-        )
+        .agg(F.sum("lines").alias("line_count"), F.sum("bytes").alias("text_bytes"), F.count("*").alias("file_count"))
     )
 
 

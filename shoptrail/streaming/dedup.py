@@ -34,34 +34,52 @@ def stream_dedup(events: DataFrame, schedule: Schedule, root: str, horizon: int
 
     def deduplicate(batch: DataFrame, name: str) -> None:
         with cached(_arrivals(batch, memory.read(), horizon)) as arrivals:
-            newest = arrivals.agg(F.unix_micros(F.max("last_arrival"))).first()[0] or 0
-            passing = arrivals.where("passes").withColumn("arrival_date", utc_date("arrived_at"))
+            newest, any_resumed = arrivals.agg(F.unix_micros(F.max("last_arrival")), F.max("resumed")).first()
+            if any_resumed:
+                passed.merge(arrivals.where("resumed"), _with_earliest_times, f"{name}-resumed")
             side_by_side(
                 spark,
-                lambda: passed.append(passing.select(*passed.schema.names), name),
+                lambda: passed.append(arrivals.where("passes").select(*passed.schema.names), name),
                 lambda: quarantine.append(unidentified_rows(batch), name),
             )
             # The memory comes last: until it is replaced, a replay of this batch decides the same way.
-            recent = arrivals.where(F.unix_micros("last_arrival") >= newest - horizon)
-            memory.replace(recent.select("event_id", "last_arrival"), commit=name)
+            recent = arrivals.where(F.unix_micros("last_arrival") + horizon >= F.lit(newest))
+            memory.replace(recent.select(*memory.schema.names), commit=name)
 
     return start(events, schedule, deduplicate)
 
 
-def _arrivals(batch: DataFrame, remembered: DataFrame, horizon: int) -> DataFrame:
-    """Per id and slot of ``horizon``: its first arrival, whether that ``passes``, and its ``last_arrival``.
+def _arrivals(batch: DataFrame, memory: DataFrame, horizon: int) -> DataFrame:
+    """Per id and slot of ``horizon``: its first new arrival, whether that ``passes``, and its ``last_arrival``.
 
-    The later arrivals of a slot are always within the horizon, so they are aggregated away.
+    The later arrivals of a slot are always within the horizon, so they are aggregated away. An arrival is
+    ``resumed`` if the batch before ended in the middle of its rows.
     """
     new = batch.where(timed_with("event_id")).select("event_id", "arrived_at", "event_timestamp")
-    # A remembered arrival is told from a new one by its missing event time.
-    known = remembered.select("event_id", "last_arrival", F.lit(None).cast("timestamp"))
+    known = memory.select("event_id", "last_arrival", F.lit(None).cast("timestamp"))
+    is_new = F.col("event_timestamp").isNotNull()
     slots = (
         new.union(known)
         .groupBy("event_id", slot_of("arrived_at", horizon))
-        .agg(F.min(F.struct("arrived_at", "event_timestamp")).alias("first"), F.max("arrived_at").alias("last_arrival"))
-        .select("event_id", "first.*", "last_arrival")
+        .agg(
+            F.min(F.when(is_new, F.struct("arrived_at", "event_timestamp"))).alias("first"),
+            F.max(F.when(~is_new, F.col("arrived_at"))).alias("remembered"),
+            F.max("arrived_at").alias("last_arrival"),
+        )
+        .select("event_id", "first.*", "remembered", "last_arrival")
     )
-    previous = F.lag("last_arrival").over(Window.partitionBy("event_id").orderBy("arrived_at"))
-    after_silence = F.coalesce(micros_between(previous, "arrived_at") > horizon, F.lit(True))
-    return slots.withColumn("passes", after_silence & F.col("event_timestamp").isNotNull())
+    slot_before = F.lag("last_arrival").over(Window.partitionBy("event_id").orderBy("last_arrival"))
+    silence = micros_between(F.coalesce("remembered", slot_before), "arrived_at")
+    return slots.withColumns(
+        {
+            "passes": F.coalesce(silence > horizon, F.col("arrived_at").isNotNull()),
+            "resumed": F.col("arrived_at") == F.col("remembered"),
+            "arrival_date": utc_date("arrived_at"),
+        }
+    )
+
+
+def _with_earliest_times(passed: DataFrame, resumed: DataFrame) -> DataFrame:
+    times = resumed.select("event_id", "arrived_at", F.col("event_timestamp").alias("other_time"))
+    corrected = passed.join(times, ["event_id", "arrived_at"], "left")
+    return corrected.withColumn("event_timestamp", F.least("event_timestamp", "other_time")).drop("other_time")
