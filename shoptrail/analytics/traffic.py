@@ -1,15 +1,25 @@
-"""Unusual traffic: spikes and outages, and accounts that act faster than a person."""
+"""Traffic over time: its volume, spikes and outages, and accounts that act faster than a person."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import timed_with
-from shoptrail.functions.instants import HOUR, MINUTE, slot_of
+from shoptrail.functions.events import is_type, timed_with
+from shoptrail.functions.instants import HOUR, MINUTE, floor_to, slot_of
 from shoptrail.functions.numbers import floor_div
+from shoptrail.schema import PURCHASE
 
 BASELINE_DAYS = 7
 
 
+def events_per_minute(events: DataFrame) -> DataFrame:
+    """Events and purchases per minute of event time, from a table or a stream."""
+    return (
+        events.where(F.col("event_timestamp").isNotNull())
+        .groupBy(floor_to("event_timestamp", MINUTE).alias("minute_start"))
+        .agg(F.count("*").alias("event_count"), F.count_if(is_type(PURCHASE)).alias("purchases"))
+    )
+
+
 def traffic_anomalies(events: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """Score each hour against the same hour of the seven days before. Hours without events count as 0.
 

@@ -2,9 +2,6 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from shoptrail.schema import DEVICE_TYPES, EVENT_TYPES, PRODUCT_EVENT_TYPES
 
 CORRUPT = "CORRUPT"
@@ -30,11 +27,8 @@ RULES = (
     Rule("V6", f"device_type IN {DEVICE_TYPES}"),
 )
 
-
-def broken_rules() -> Column:
-    """The codes of the rules that an event breaks, in ascending order.
-
-    Besides the event's columns, this reads ``sent_quantity``: the quantity before it was cut to an int.
-    """
-    codes = (f"IF(({rule.applies}) AND ({rule.holds}) IS NOT TRUE, '{rule.code}', NULL)" for rule in RULES)
-    return F.expr(f"array_compact(array({', '.join(codes)}))")
+# The codes of the rules that an event breaks, in ascending order with spaces between them. Besides the
+# event's columns, this reads ``sent_quantity``: the quantity before it was cut to an int.
+BROKEN_RULES = "concat_ws(' ', {})".format(
+    ", ".join(f"IF(({rule.applies}) AND ({rule.holds}) IS NOT TRUE, '{rule.code}', NULL)" for rule in RULES)
+)

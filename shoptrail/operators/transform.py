@@ -1,6 +1,8 @@
 """Row-wise steps between a parsed event and a stored one, the same in batch and stream."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import revenue
@@ -14,16 +16,7 @@ def enrich(events: DataFrame, *keep: str) -> DataFrame:
 
     Columns pass by name only, so raw text and personal fields cannot reach a table by accident.
     """
-    date = utc_date("event_timestamp")
-    return events.select(
-        *EVENT_COLUMNS,
-        zero_padded(utc_hour("event_timestamp")).alias("hour"),
-        weekday_name(date).alias("day_of_week"),
-        date.alias("date"),
-        revenue().alias("revenue"),
-        *(part.alias(name) for name, part in date_parts(date).items()),
-        *keep,
-    )
+    return events.select(*_table_columns(), *keep)
 
 
 def fill_defaults(events: DataFrame) -> DataFrame:
@@ -36,3 +29,17 @@ def clear_defaults(events: DataFrame) -> DataFrame:
     text = {name: null_if_empty(name) for name in TEXT_COLUMNS}
     numbers = {name: F.nullifzero(name) for name in NUMBER_COLUMNS}
     return events.withColumns(text | numbers)
+
+
+@cache
+def _table_columns() -> tuple[Column, ...]:
+    """Built once, because a stream would otherwise spend longer on that than on a small batch."""
+    date = utc_date("event_timestamp")
+    return (
+        *map(F.col, EVENT_COLUMNS),
+        zero_padded(utc_hour("event_timestamp")).alias("hour"),
+        weekday_name(date).alias("day_of_week"),
+        date.alias("date"),
+        revenue().alias("revenue"),
+        *(part.alias(name) for name, part in date_parts(date).items()),
+    )

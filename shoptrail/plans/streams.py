@@ -72,10 +72,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest name, category and price."""
-    columns = ("product_id", "product_name", "product_category", "product_price")
-    events = _events(spark, data_dir, *columns)
-    products = _final_table(events, summaries.stream_product_upsert, summaries.products_table)
-    return products.select(*columns, "first_seen", "last_seen")
+    events = _events(spark, data_dir, "product_id", "product_name", "product_category", "product_price")
+    return _final_table(events, summaries.stream_product_upsert, summaries.products_table)
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:

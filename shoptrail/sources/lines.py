@@ -8,7 +8,7 @@ array whose second item is an end mark. Only a line that is a single value leave
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.rules import CORRUPT, broken_rules
+from shoptrail.functions.rules import BROKEN_RULES, CORRUPT
 from shoptrail.schema import EVENT_COLUMNS, NUMBER_COLUMNS, SEARCH_COLUMNS, TEXT_COLUMNS
 
 # The values of ``line_status``.
@@ -17,16 +17,33 @@ CORRUPT_LINE = "corrupt"
 INVALID_EVENT = "invalid"
 VALID_EVENT = "valid"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_FIELDS = (*TEXT_COLUMNS, "search_query")
+_NUMBER_FIELDS = (*NUMBER_COLUMNS, "search_results_count")
 
-# Numbers are read as variants, which tell the number 1e3 from the text "1e3" and never fail the line.
+# Numbers are read as variants, which tell the number 1e3 from the text "1e3" and take a value of any type.
 _FIELDS = ", ".join(
-    [f"{name} string" for name in (*TEXT_COLUMNS, "timestamp", "search_query", "_end_mark")]
-    + [f"{name} variant" for name in (*NUMBER_COLUMNS, "search_results_count")]
+    [f"{name} string" for name in (*_TEXT_FIELDS, "timestamp", "_end_mark")]
+    + [f"{name} variant" for name in _NUMBER_FIELDS]
 )
-_NUMBER = r'\A(?:-?[0-9]|"-?[0-9]+(?:\.[0-9]+)?"\z)'
-_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_ENVELOPE = f"""from_json('{{"items":[' || line_text || ',{{"_end_mark":""}}]}}',
+                          'items array<struct<{_FIELDS}>>, malformed string',
+                          map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"""
+_SOLE_OBJECT = "IF(malformed IS NULL AND size(items) = 2 AND get(items, 1)._end_mark = '', get(items, 0), NULL)"
+
+_NUMBER = r'\A(?:-?\d|"-?\d+(?:\.\d+)?"\z)'
+_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+_CALENDAR = "TIMESTAMP '0001-01-01T00:00:00Z' AND TIMESTAMP '9999-12-31T23:59:59.999999Z'"
+
+_STATUS = rf"""CASE WHEN is_event THEN IF(broken = '', '{VALID_EVENT}', '{INVALID_EVENT}')
+                    WHEN line_text RLIKE r'\A[ \t]*\z' THEN '{BLANK_LINE}'
+                    ELSE '{CORRUPT_LINE}' END"""
+_ERRORS = f"""CASE WHEN is_event AND broken != '' THEN split(broken, ' ')
+                   WHEN line_status = '{CORRUPT_LINE}' THEN array('{CORRUPT}')
+                   ELSE array() END"""
+
+# The start of a string value whose first character could also begin a value of another type.
+_MISLEADING_STRING = r':\s*"(?=[-\dtf{\[\\])'
 
 
 def has_status(*statuses: str) -> Column:
@@ -52,91 +69,82 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     which is blank, corrupt, invalid or valid; and ``errors``, which is ``[CORRUPT]`` or the codes of the
     broken rules. Personal and undeclared fields are skipped by the parser and never become columns.
     """
-    parsed = lines.select("*", _evaluated_once(_envelope(F.col("line_text"))))
-    typed = parsed.select(*lines.columns, _evaluated_once(_typed_fields()))
-    event = F.col("_is_event")
-    blank = F.col("line_text").rlike(r"\A[ \t]*\z")
-    errors = F.when(event, broken_rules()).when(blank, F.array()).otherwise(F.array(F.lit(CORRUPT)))
-    status = (
-        F.when(~event, F.when(blank, BLANK_LINE).otherwise(CORRUPT_LINE))
-        .when(F.size("errors") > 0, INVALID_EVENT)
-        .otherwise(VALID_EVENT)
-    )
-    return typed.withColumn("errors", errors).select(
-        *lines.columns, *EVENT_COLUMNS, *SEARCH_COLUMNS, status.alias("line_status"), "errors"
+    number_texts = (f"to_json(sent.{name}) AS {name}_json" for name in _NUMBER_FIELDS)
+    numbers = (f"{_number(f'{name}_json')} AS sent_{name}" for name in _NUMBER_FIELDS)
+    return (
+        _with_sent_object(lines)
+        .selectExpr("*", _evaluated_once(*number_texts))
+        .selectExpr("*", _evaluated_once(*numbers, f"{_instant('sent.timestamp')} AS sent_time"))
+        .selectExpr(
+            *lines.columns,
+            "sent IS NOT NULL AS is_event",
+            *(f"sent.{name}" for name in _TEXT_FIELDS),
+            f"IF(sent_time BETWEEN {_CALENDAR}, sent_time, NULL) AS event_timestamp",
+            "IF(abs(sent_product_price) < double('inf'), sent_product_price, NULL) AS product_price",
+            "sent_quantity",
+            "try_cast(sent_quantity AS int) AS quantity",
+            "try_cast(sent_search_results_count AS int) AS search_results_count",
+        )
+        .selectExpr("*", _evaluated_once(f"{BROKEN_RULES} AS broken"))
+        .selectExpr("*", f"{_STATUS} AS line_status")
+        .selectExpr(*lines.columns, *EVENT_COLUMNS, *SEARCH_COLUMNS, "line_status", f"{_ERRORS} AS errors")
     )
 
 
+def event_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose line is an event, valid or not. This costs less than :func:`parse_lines`."""
+    return _with_sent_object(lines).where("sent IS NOT NULL").drop("sent")
+
+
 def explode_fields(events: DataFrame, *keep: str) -> DataFrame:
     """One row per top-level field of each well-formed line: ``keep``, ``field_name`` and ``json_type``.
 
-    A map of strings cannot tell ``3`` from ``"3"``, so every JSON string first gets a leading ``s``.
-    The first character of a value then gives its type. Of a repeated name, the last value counts.
+    A map of strings cannot tell ``3`` from ``"3"``, so such strings first get a leading ``s``. The first
+    character of a value then gives its type. Of a repeated name, the last value counts.
     """
-    marked = F.regexp_replace("line_text", _JSON_STRING, '"s$1"')
-    fields = events.select(*keep, F.from_json(marked, "map<string, string>", _STANDARD_JSON).alias("fields"))
-    names = F.map_keys("fields")
+    marked = f"""regexp_replace(line_text, r'{_MISLEADING_STRING}', ':"s')"""
+    fields = events.selectExpr(*keep, _evaluated_once(f"from_json({marked}, 'map<string, string>') AS fields"))
     # Only the rare line that repeats a name carries its list of names along.
-    repeating = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
-    entries = fields.withColumn("names", repeating).select(*keep, "names", F.posexplode("fields"))
-    later_names = F.slice("names", F.col("pos") + 2, F.size("names"))
-    initial = F.substring("value", 1, 1)
-    json_type = (
-        F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial.isin("t", "f"), "boolean")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .otherwise("number")
-    )
-    return entries.where(F.col("names").isNull() | ~F.array_contains(later_names, F.col("key"))).select(
-        *keep, F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type")
+    repeating = "IF(size(array_distinct(map_keys(fields))) < size(fields), map_keys(fields), NULL) AS names"
+    return (
+        fields.selectExpr("*", _evaluated_once(repeating))
+        .selectExpr(*keep, "names", "posexplode(fields)")
+        .where("names IS NULL OR NOT array_contains(slice(names, pos + 2, size(names)), key)")
+        .selectExpr(*keep, "key AS field_name", "left(value, 1) AS initial")
+        .selectExpr(
+            *keep,
+            "field_name",
+            """CASE WHEN initial IS NULL THEN 'null'
+                    WHEN initial = '-' OR initial BETWEEN '0' AND '9' THEN 'number'
+                    WHEN initial IN ('t', 'f') THEN 'boolean'
+                    WHEN initial = '{' THEN 'object'
+                    WHEN initial = '[' THEN 'array'
+                    ELSE 'string' END AS json_type""",
+        )
     )
 
 
-def _evaluated_once(struct: Column) -> Column:
-    """Spread a struct into columns through a generator.
+def _with_sent_object(lines: DataFrame) -> DataFrame:
+    """Add ``sent``: the line's declared fields as they came, or null if the line is no event."""
+    parsed = lines.selectExpr("*", f"inline(array({_ENVELOPE}))")
+    return parsed.selectExpr(*lines.columns, f"{_SOLE_OBJECT} AS sent")
+
+
+def _evaluated_once(*columns: str) -> str:
+    """Add named expressions as columns, through a generator.
 
     The optimizer copies an ordinary expression into every filter that uses it, which would parse
     each line many times. It pushes nothing through a generator.
     """
-    return F.inline(F.array(struct))
-
-
-def _envelope(line: Column) -> Column:
-    text = F.concat(F.lit('{"_items":['), line, F.lit(',{"_end_mark":""}]}'))
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_malformed"}
-    return F.from_json(text, f"_items array<struct<{_FIELDS}>>, _malformed string", options)
-
-
-def _typed_fields() -> Column:
-    items = F.col("_items")
-    first, second = F.get(items, 0), F.get(items, 1)
-    well_formed = F.col("_malformed").isNull() & (F.size(items) == 2)
-    event = well_formed & first.isNotNull() & second["_end_mark"].isNotNull()
-    sent = F.when(event, first)
-    quantity = _number(sent["quantity"])
-    return F.struct(
-        event.alias("_is_event"),
-        *(sent[name].alias(name) for name in (*TEXT_COLUMNS, "search_query")),
-        _timestamp(sent["timestamp"]).alias("event_timestamp"),
-        _number(sent["product_price"]).alias("product_price"),
-        quantity.alias("sent_quantity"),
-        quantity.try_cast("int").alias("quantity"),
-        _number(sent["search_results_count"]).try_cast("int").alias("search_results_count"),
-    )
+    return f"inline(array(struct({', '.join(columns)})))"
 
 
-def _number(variant: Column) -> Column:
-    """A JSON number, or a plain decimal in quotes, as a finite double."""
-    text = F.to_json(variant)
-    value = F.when(text.rlike(_NUMBER), F.btrim(text, F.lit('"')).try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+def _number(json: str) -> str:
+    """The value of a JSON number, or of a plain decimal in quotes."""
+    return f"""IF({json} RLIKE r'{_NUMBER}', try_cast(replace({json}, '"', '') AS double), NULL)"""
 
 
-def _timestamp(text: Column) -> Column:
+def _instant(text: str) -> str:
     """An ISO 8601 date and time, UTC unless it names a zone. A bare cast would also take ``2026``."""
-    in_utc = F.concat(text, F.lit("Z"))
-    zoned = F.when(text.rlike(_TIMESTAMP), text).when(in_utc.rlike(_TIMESTAMP), in_utc)
-    instant = zoned.try_cast("timestamp")
-    return F.when(instant.between("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z"), instant)
+    has_zone = f"endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-')"
+    return f"IF({text} RLIKE r'{_TIMESTAMP}', try_cast({text} || IF({has_zone}, '', 'Z') AS timestamp), NULL)"

@@ -1,17 +1,21 @@
 """Whole raw objects: reading them from a folder, decoding them, and the notices that announce them."""
 
 import gzip
+import io
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.object_keys import decoded_key
 from shoptrail.operators.hot_keys import spread
 from shoptrail.sources.filesystem import Folder
 
+BLOCK_BYTES = 8 * 1024 * 1024
+_BLOCK_SCHEMA = "object_key string, stored_bytes long, text_bytes long, first_line long, text string"
+
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
     """Each file below ``path`` as ``object_key``, ``delivered_at`` and ``file_bytes``."""
@@ -47,24 +51,17 @@ def fetch_from_table(objects: DataFrame, keys: DataFrame) -> DataFrame:
     return objects.where(F.col("object_key").between(lowest, highest)).join(keys, "object_key", "left_semi")
 
 
-def object_lines(objects: DataFrame) -> DataFrame:
+def object_lines(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per line of each object: its ``line_no``, from 0, and its ``line_text``.
 
     Each row also has its object's ``object_key``, ``stored_bytes`` and ``text_bytes``. A key that ends
     in ``.gz`` means gzip. An object whose gzip or UTF-8 is broken anywhere has a null ``text_bytes`` and,
     like an empty one, a single blank line, so that every object is represented.
     """
-    compressed = F.col("object_key").endswith(".gz")
-    stored = F.col("file_bytes")
-    content = F.when(compressed, _gunzip(F.when(compressed, stored))).otherwise(stored)
-    decoded = objects.select(
-        "object_key",
-        F.octet_length(stored).cast("long").alias("stored_bytes"),
-        F.try_validate_utf8(content.cast("string")).alias("text"),
+    blocks = _text_blocks(spread(objects.select("object_key", "file_bytes"), "object_key"), block_bytes)
+    return blocks.select("*", F.posexplode(F.split("text", "\n"))).selectExpr(
+        "object_key", "stored_bytes", "text_bytes", "first_line + pos AS line_no", "col AS line_text"
     )
-    measured = decoded.withColumn("text_bytes", F.octet_length("text").cast("long"))
-    lines = F.posexplode(F.split(F.coalesce("text", F.lit("")), r"\r?\n")).alias("line_no", "line_text")
-    return measured.select("object_key", "stored_bytes", "text_bytes", lines)
 
 
 def announced_keys(notices: DataFrame) -> DataFrame:
@@ -73,18 +70,45 @@ def announced_keys(notices: DataFrame) -> DataFrame:
     return mentions.select("notice_id", decoded_key("encoded").alias("object_key")).dropna(subset="object_key")
 
 
-def _gunzip(compressed: Column) -> Column:
-    """The content of all gzip members, or null if any is broken. Spark has no function for this."""
-
-    # Defined in here so that it is shipped by value and executors need not import this package.
-    @F.arrow_udf("binary")
-    def gunzip(objects: pa.Array) -> pa.Array:
-        def content(stored: bytes | None) -> bytes | None:
-            try:
-                return None if stored is None else gzip.decompress(stored)
-            except (OSError, EOFError, zlib.error):
-                return None
+def _text_blocks(objects: DataFrame, block_bytes: int) -> DataFrame:
+    """The text of each object in blocks of whole lines, so that a task never holds much more than one block.
 
-        return pa.array([content(stored.as_py()) for stored in objects], pa.binary())
+    Spark has no function that unpacks gzip, and its readers cannot tell which file was broken.
+    """
 
-    return gunzip(compressed)
+    # Defined in here so that they are shipped by value and executors need not import this package.
+    def read(key: str, stored: bytes) -> Iterator[tuple[int, str]]:
+        with gzip.open(io.BytesIO(stored)) if key.endswith(".gz") else io.BytesIO(stored) as file:
+            while block := file.read(block_bytes) + file.readline():
+                yield len(block), block.decode().replace("\r\n", "\n").removesuffix("\n")
+
+    def blocks(key: str, stored: bytes) -> Iterator[tuple[int | None, int, str]]:
+        count, text_bytes, text = 0, 0, ""
+        try:
+            for size, text in read(key, stored):
+                count, text_bytes = count + 1, text_bytes + size
+        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+            count, text_bytes, text = 0, None, ""
+        if count <= 1:
+            yield text_bytes, 0, text
+            return
+        # A larger object is known to be whole only at its end, so it is read a second time.
+        first_line = 0
+        for _, text in read(key, stored):
+            yield text_bytes, first_line, text
+            first_line += text.count("\n") + 1
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = dict.fromkeys(("stored_bytes", "text_bytes", "first_line"), pa.int64())
+        layout = pa.struct({"object_key": pa.string(), **numbers, "text": pa.string()})
+        rows, held = [], 0
+        for batch in batches:
+            for key, stored in zip(batch["object_key"].to_pylist(), batch["file_bytes"].to_pylist()):
+                for text_bytes, first_line, text in blocks(key, stored):
+                    rows.append((key, len(stored), text_bytes, first_line, text))
+                    if (held := held + len(key) + len(text)) >= block_bytes:
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+                        rows, held = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+
+    return objects.mapInArrow(decode, _BLOCK_SCHEMA)

@@ -88,23 +88,18 @@ class Table:
             partitions = self.partitions_of(changes)
             return self.replace(combine(self.read(partitions), changes), partitions, commit)
 
-    def accumulate(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], commit: str | None = None
-    ) -> Commit:
-        """Fold rows into a summary table with an aggregation that can be applied to its own output."""
-        return self.merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)), commit)
-
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], commit: str | None = None, *, deleted: str | None = None
     ) -> Commit:
-        """Insert or replace rows by their non-null ``keys``, within the partitions that they fall in.
+        """Insert or replace rows by their ``keys``, within the partitions that they fall in.
 
         Rows whose ``deleted`` column is true only remove the stored row.
         """
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             current = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-            return stored.join(changes, list(keys), "left_anti").unionByName(current)
+            same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+            return stored.join(changes, same_key, "left_anti").unionByName(current)
 
         return self.merge(rows, combine, commit)
 

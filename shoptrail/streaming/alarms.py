@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics.monitoring import ALARM_PERIOD
-from shoptrail.functions.instants import floor_to, month_label, shifted, utc_date
+from shoptrail.functions.instants import floor_to, shifted, utc_date
 from shoptrail.functions.numbers import in_alarm
 from shoptrail.operators.ordered import merge_spans
 from shoptrail.sources.lines import BLANK_LINE, has_status, is_bad, parse_lines
@@ -23,35 +23,25 @@ def alarms_table(spark: SparkSession, root: str) -> Table:
 def stream_error_alarm(lines: DataFrame, schedule: Schedule, root: str) -> StreamingQuery:
     """Keep one row per run of adjacent five-minute periods in which over 5% of the lines are bad.
 
-    A period may be spread over several batches and can leave the alarm again as it fills. So the counts
-    per period are stored, at most 288 rows a day, and the alarms are derived from them after each batch.
+    A period may be spread over several batches and can leave the alarm again as it fills. So the alarms
+    are derived anew after each batch from the counts of all periods, which are at most 288 a day.
     """
-    spark = lines.sparkSession
-    schema = "started_at timestamp, line_count bigint, bad_lines bigint, month string"
-    periods, alarms = Table(spark, f"{root}/periods", schema, ["month"]), alarms_table(spark, root)
-
-    def watch(batch: DataFrame, name: str) -> None:
-        periods.accumulate(batch, _period_totals, name)
-        alarms.replace(_alarms(periods.read()), commit=name)
-
-    checked = parse_lines(lines).where(~has_status(BLANK_LINE))
-    ticks = checked.select(
-        floor_to("arrived_at", ALARM_PERIOD).alias("started_at"),
-        F.lit(1).alias("line_count"),
-        is_bad().cast("int").alias("bad_lines"),
+    alarms = alarms_table(lines.sparkSession, root)
+    periods = (
+        parse_lines(lines)
+        .where(~has_status(BLANK_LINE))
+        .groupBy(floor_to("arrived_at", ALARM_PERIOD).alias("started_at"))
+        .agg(F.count("*").alias("line_count"), F.count_if(is_bad()).alias("bad_lines"))
     )
-    return start(ticks, schedule, watch)
-
-
-def _period_totals(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("started_at").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return totals.withColumn("month", month_label(utc_date("started_at")))
+    return start(periods, schedule, lambda counts, _: alarms.replace(_alarms(counts)), "complete")
 
 
 def _alarms(periods: DataFrame) -> DataFrame:
-    bad = periods.where(in_alarm("bad_lines", "line_count")).withColumn("ended_at", shifted("started_at", ALARM_PERIOD))
-    within_months = merge_spans(bad, ["month"], 0, _COUNTS)
-    return merge_spans(within_months, [], 0, _COUNTS).select(
+    bad = periods.where(in_alarm("bad_lines", "line_count")).withColumns(
+        {"ended_at": shifted("started_at", ALARM_PERIOD), "date": utc_date("started_at")}
+    )
+    within_dates = merge_spans(bad, ["date"], 0, _COUNTS)
+    return merge_spans(within_dates, [], 0, _COUNTS).select(
         F.col("started_at").alias("alarm_start"),
         F.col("ended_at").alias("alarm_end"),
         *_COUNTS,

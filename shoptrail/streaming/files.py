@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,13 +46,16 @@ def file_transform(
     entry.define(table.path, table.schema)
 
     def transform(batch: DataFrame, name: str) -> None:
-        with cached(unseen(batch.distinct(), ledger.read(), "object_key")) as keys, cached(_lines(fetch(keys))) as lines:
+        if ledger.committed(name):
+            return
+        new_keys = unseen(batch.distinct(), ledger.read(), "object_key")
+        with cached(new_keys), cached(_lines(fetch(new_keys))) as lines:
             events = enrich(fill_defaults(lines.where(F.col("event_timestamp").isNotNull())))
             # The ledger comes last: until it is written, a replay of this batch finds the same objects.
             entry.add_partitions(table.append(events, name).partitions)
-            outcomes = _outcomes(lines)
-            log.info("batch %s: %s", name, _totals(outcomes))
-            ledger.append(outcomes, name)
+            totals = Observation()
+            ledger.append(_outcomes(lines).hint("rebalance").observe(totals, *_totals()), name, arranged=True)
+        log.info("batch %s: %s", name, totals.get)
 
     return start(announced_keys(notices).select("object_key"), schedule, transform)
 
@@ -70,7 +73,6 @@ def _outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _totals(outcomes: DataFrame) -> dict[str, int]:
+def _totals() -> list[Column]:
     sums = (F.sum(name).alias(name) for name in ("records", "corrupt_lines", "undated_events"))
-    unreadable = F.count_if(~F.col("readable")).alias("unreadable_files")
-    return outcomes.agg(F.count("*").alias("files"), unreadable, *sums).first().asDict()
+    return [F.count("*").alias("files"), F.count_if(~F.col("readable")).alias("unreadable_files"), *sums]

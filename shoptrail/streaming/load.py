@@ -9,14 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.concurrency import side_by_side
 from shoptrail.functions.instants import utc_date
 from shoptrail.jobs.quarantine import quarantine_rows, quarantine_table
-from shoptrail.operators.dedup import first_copies, unseen
 from shoptrail.operators.transform import enrich
-from shoptrail.schema import SEARCH_COLUMNS
+from shoptrail.schema import EVENT_COLUMNS, SEARCH_COLUMNS
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.lines import is_bad, is_valid, parse_lines
 from shoptrail.sources.scratch import cached
-from shoptrail.sources.tables import event_table
-from shoptrail.streaming.runtime import Schedule, start
+from shoptrail.sources.tables import Table, event_table
+from shoptrail.streaming.runtime import Schedule, read_arrivals, start
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +25,9 @@ def stream_load(
 ) -> StreamingQuery:
     """Append the first valid copy of each event, by ``arrived_at`` and ``line_id``, and quarantine bad lines.
 
-    The table itself is the memory of what was loaded. So no event is dropped for being late, no copy gets
-    in however late it is, and events that other jobs loaded count too.
+    Every id is remembered for good, so no event is dropped for being late and no copy gets in however late
+    it is. A batch looks up its own ids in the stream's state and never reads the table, so its cost does
+    not grow with what was loaded before. Events that the table held at the first start count as loaded.
     """
     spark = lines.sparkSession
     table, quarantine = event_table(spark, table_path), quarantine_table(spark, quarantine_path)
@@ -35,8 +35,8 @@ def stream_load(
 
     def load(batch: DataFrame, name: str) -> None:
         with cached(batch):
-            received = batch.count()
-            events = enrich(unseen(first_copies(batch.where(is_valid()), ["arrived_at", "line_id"]), table.read()))
+            received = batch.where(F.col("line_status").isNotNull()).count()
+            events = enrich(_first_arrivals(batch))
             rejected = quarantine_rows(batch.where(is_bad()), utc_date("arrived_at"))
             loaded, quarantined = side_by_side(
                 spark, lambda: table.append(events, name), lambda: quarantine.append(rejected, name)
@@ -44,5 +44,28 @@ def stream_load(
         entry.add_partitions(loaded.partitions)
         log.info("batch %s: %d lines, %d loaded, %d quarantined", name, received, loaded.rows, quarantined.rows)
 
-    parsed = parse_lines(lines).drop(*SEARCH_COLUMNS)
-    return start(parsed.withColumn("line_text", F.when(is_bad(), F.col("line_text"))), schedule, load)
+    parsed = parse_lines(lines).drop(*SEARCH_COLUMNS).withColumn("line_text", F.when(is_bad(), F.col("line_text")))
+    ids = parsed.where(is_valid()).select("event_id").union(_ids_at_first_start(table, schedule))
+    tallies = ids.groupBy("event_id").agg(F.count("*").alias("copies_ever"))
+    return start(parsed.unionByName(tallies, allowMissingColumns=True), schedule, load, "update")
+
+
+def _ids_at_first_start(table: Table, schedule: Schedule) -> DataFrame:
+    """A stream that delivers, once, the ids that the table held before this checkpoint existed."""
+    snapshot = Table(table.spark, f"{schedule.checkpoint}/earlier-ids", "event_id string")
+    if not snapshot.committed("snapshot"):
+        snapshot.append(table.read().select("event_id"), "snapshot", arranged=True)
+    return read_arrivals(table.spark, snapshot.path, snapshot.schema)
+
+
+def _first_arrivals(batch: DataFrame) -> DataFrame:
+    """From a batch of lines and tallies, the first line of each id that has no copy in an earlier batch."""
+    firsts = (
+        batch.where(is_valid() | F.col("copies_ever").isNotNull())
+        .groupBy("event_id")
+        .agg(
+            F.min(F.when(is_valid(), F.struct("arrived_at", "line_id", *EVENT_COLUMNS))).alias("first"),
+            (F.count_if(is_valid()) == F.max("copies_ever")).alias("is_new"),
+        )
+    )
+    return firsts.where("is_new").select("first.*")

@@ -1,12 +1,14 @@
 """How the streaming jobs are started, and how each micro-batch gets a name that survives a restart.
 
-No job here may drop a late row, so there is no watermark behind which Spark could evict state. The jobs
-keep their state in partitioned tables instead, and a micro-batch rewrites only the partitions it touches.
-Each write is committed under the batch's name, so a batch that is replayed changes nothing twice.
+No job here may drop a late row, so none has a watermark. What a job must remember lives in one of two
+places. A running total per key is a streaming aggregation, of which a batch touches only its own keys.
+What depends on the order of a key's events is kept in a table, where a busy key can span many tasks.
+Appends are committed under the batch's name, so a batch that is replayed adds nothing twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,17 @@ from pyspark.sql.types import StructType
 
 FLUSH_SECONDS = 60
 
+# State that never expires outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Spark turns this off in the session of a stateful stream. A batch's joins and writes need it to split hot keys.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -35,15 +48,44 @@ def read_arrivals(
     return reader.parquet(path)
 
 
-def start(stream: DataFrame, schedule: Schedule, handle: Callable[[DataFrame, str], object]) -> StreamingQuery:
-    """Call ``handle(rows, name)`` for each micro-batch. A replayed batch has the name it had before."""
+def start(
+    stream: DataFrame, schedule: Schedule, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
+) -> StreamingQuery:
+    """Call ``handle(rows, name)`` for each micro-batch. A replayed batch has the name it had before.
+
+    Spark saves the state of an aggregation as its rows are read, so ``handle`` must read all of those.
+    """
     # Batch numbers start again with a new checkpoint. The query's id, kept in the checkpoint, does not.
     query_id: Future[str] = Future()
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{query_id.result()}-{number}"))
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with _settings(rows.sparkSession, _ADAPTIVE):
+            handle(rows, f"{query_id.result()}-{number}")
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
     if schedule.catch_up:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
-    query = writer.start(checkpointLocation=schedule.checkpoint)
+
+    spark = stream.sparkSession
+    undecided = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    with _settings(spark, undecided):
+        query = writer.start(checkpointLocation=schedule.checkpoint)
     query_id.set_result(query.id)
     return query
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,11 +1,16 @@
-"""Live summary tables. A late event updates its own minute, date or product, however old."""
+"""Live summary tables. A late event updates its own minute, date or product, however old.
+
+Each is a streaming aggregation whose changed rows are upserted. They carry totals, not increments,
+so writing a batch twice does no harm.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.analytics.traffic import events_per_minute
 from shoptrail.functions.events import is_type, order_value, timed_with
-from shoptrail.functions.instants import MINUTE, floor_to, month_label, utc_date
+from shoptrail.functions.instants import month_label, utc_date
 from shoptrail.functions.numbers import hash_bucket, sum_or_zero
 from shoptrail.functions.text import non_empty
 from shoptrail.schema import PURCHASE
@@ -13,7 +18,6 @@ from shoptrail.sources.tables import Table
 from shoptrail.streaming.runtime import Schedule, start
 
 PRODUCT_BUCKETS = 16
-_PRODUCT_ATTRIBUTES = {"product_name": "string", "product_category": "string", "product_price": "double"}
 
 
 def minutes_table(spark: SparkSession, root: str) -> Table:
@@ -23,18 +27,8 @@ def minutes_table(spark: SparkSession, root: str) -> Table:
 
 def stream_events_per_minute(events: DataFrame, schedule: Schedule, root: str) -> StreamingQuery:
     """Keep the counts of events and purchases per minute of event time."""
-    table = minutes_table(events.sparkSession, root)
-
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = (sum_or_zero(name).alias(name) for name in ("event_count", "purchases"))
-        return rows.groupBy("minute_start").agg(*sums).withColumn("month", month_label(utc_date("minute_start")))
-
-    ticks = events.where(F.col("event_timestamp").isNotNull()).select(
-        floor_to("event_timestamp", MINUTE).alias("minute_start"),
-        F.lit(1).alias("event_count"),
-        is_type(PURCHASE).cast("int").alias("purchases"),
-    )
-    return start(ticks, schedule, lambda batch, name: table.accumulate(batch, totals, name))
+    minutes = events_per_minute(events).withColumn("month", month_label(utc_date("minute_start")))
+    return _keep_current(minutes_table(events.sparkSession, root), minutes, ["minute_start"], schedule)
 
 
 def revenue_table(spark: SparkSession, root: str) -> Table:
@@ -47,31 +41,27 @@ def revenue_table(spark: SparkSession, root: str) -> Table:
 
 def stream_daily_revenue(events: DataFrame, schedule: Schedule, root: str) -> StreamingQuery:
     """Keep purchases, units and revenue per event date and category."""
-    table = revenue_table(events.sparkSession, root)
-
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = (sum_or_zero(name).alias(name) for name in ("purchase_count", "units", "revenue"))
-        return (
-            rows.groupBy("event_date", "product_category")
-            .agg(*sums, F.max("last_arrival").alias("last_arrival"))
-            .withColumn("month", month_label("event_date"))
+    keys = ["event_date", "product_category"]
+    days = (
+        events.where(is_type(PURCHASE) & F.col("event_timestamp").isNotNull())
+        .withColumn("event_date", utc_date("event_timestamp"))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("purchase_count"),
+            sum_or_zero("quantity").alias("units"),
+            sum_or_zero(order_value()).alias("revenue"),
+            F.max("arrived_at").alias("last_arrival"),
         )
-
-    purchases = events.where(is_type(PURCHASE) & F.col("event_timestamp").isNotNull()).select(
-        utc_date("event_timestamp").alias("event_date"),
-        "product_category",
-        F.lit(1).alias("purchase_count"),
-        F.col("quantity").alias("units"),
-        order_value().alias("revenue"),
-        F.col("arrived_at").alias("last_arrival"),
+        .withColumn("month", month_label("event_date"))
     )
-    return start(purchases, schedule, lambda batch, name: table.accumulate(batch, totals, name))
+    return _keep_current(revenue_table(events.sparkSession, root), days, keys, schedule)
 
 
 def products_table(spark: SparkSession, root: str) -> Table:
-    """Each attribute has an ``_at`` column with the time of the event that supplied it."""
-    attributes = ", ".join(f"{name} {kind}, {name}_at timestamp" for name, kind in _PRODUCT_ATTRIBUTES.items())
-    schema = f"product_id string, {attributes}, first_seen timestamp, last_seen timestamp, bucket int"
+    schema = (
+        "product_id string, product_name string, product_category string, product_price double, "
+        "first_seen timestamp, last_seen timestamp, bucket int"
+    )
     return Table(spark, f"{root}/products", schema, ["bucket"])
 
 
@@ -80,28 +70,24 @@ def stream_product_upsert(events: DataFrame, schedule: Schedule, root: str) -> S
 
     Empty text and prices up to 0 are not usable. Of two values from one instant, the greater wins.
     """
-    table = products_table(events.sparkSession, root)
-
-    def newest(name: str) -> list[Column]:
-        winner = F.max(F.when(F.col(name).isNotNull(), F.struct(f"{name}_at", name)))
-        return [winner[field].alias(field) for field in (name, f"{name}_at")]
-
-    def latest_state(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("product_id")
-            .agg(
-                *(column for name in _PRODUCT_ATTRIBUTES for column in newest(name)),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-            .withColumn("bucket", hash_bucket(PRODUCT_BUCKETS, "product_id"))
-        )
 
-    instants = ("first_seen", "last_seen", *(f"{name}_at" for name in _PRODUCT_ATTRIBUTES))
-    sightings = events.where(timed_with("product_id")).select(
-        "product_id",
-        *(F.when(non_empty(name), F.col(name)).alias(name) for name in ("product_name", "product_category")),
-        F.when(F.col("product_price") > 0, F.col("product_price")).alias("product_price"),
-        *(F.col("event_timestamp").alias(name) for name in instants),
+    def newest(name: str, usable: Column) -> Column:
+        return F.max(F.when(usable, F.struct("event_timestamp", name)))[name].alias(name)
+
+    products = (
+        events.where(timed_with("product_id"))
+        .groupBy("product_id")
+        .agg(
+            newest("product_name", non_empty("product_name")),
+            newest("product_category", non_empty("product_category")),
+            newest("product_price", F.col("product_price") > 0),
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+        )
+        .withColumn("bucket", hash_bucket(PRODUCT_BUCKETS, "product_id"))
     )
-    return start(sightings, schedule, lambda batch, name: table.accumulate(batch, latest_state, name))
+    return _keep_current(products_table(events.sparkSession, root), products, ["product_id"], schedule)
+
+
+def _keep_current(table: Table, totals: DataFrame, keys: list[str], schedule: Schedule) -> StreamingQuery:
+    return start(totals, schedule, lambda changed, _: table.upsert(changed, keys), "update")

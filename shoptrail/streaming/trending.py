@@ -20,25 +20,22 @@ def ranking_table(spark: SparkSession, root: str) -> Table:
 def stream_trending_products(events: DataFrame, schedule: Schedule, root: str, top: int = 3) -> StreamingQuery:
     """Keep the ``top`` products by views for the hour that starts at each quarter hour.
 
-    Late views can lift any product into an old ranking, so the counts of all products are stored. A
-    batch ranks again only the dates whose counts it changed.
+    Counts only grow, so a product enters a ranking only when its own count changes. The new leaders are
+    therefore among the stored leaders and those of the batch's changed counts, however late the views.
     """
-    spark = events.sparkSession
-    schema = "window_start timestamp, product_id string, view_count bigint, window_date date"
-    counts, ranking = Table(spark, f"{root}/views", schema, ["window_date"]), ranking_table(spark, root)
-
-    def rank(batch: DataFrame, name: str) -> None:
-        hour = F.window("event_timestamp", "1 hour", "15 minutes")
-        views = batch.select(hour["start"].alias("window_start"), "product_id", F.lit(1).alias("view_count"))
-        changed = counts.read(counts.accumulate(views, _view_totals, name).partitions)
-        leaders = top_per_key(changed, ["window_start"], [F.desc("view_count"), "product_id"], top, "product_rank")
-        rows = leaders.withColumn("month", month_label("window_date")).select(*ranking.schema.names)
-        ranking.upsert(rows, ["window_start", "product_rank"], name)
-
-    views = events.where(is_type(PAGE_VIEW) & timed_with("product_id")).select("product_id", "event_timestamp")
-    return start(views, schedule, rank)
-
-
-def _view_totals(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("window_start", "product_id").agg(F.sum("view_count").alias("view_count"))
-    return totals.withColumn("window_date", utc_date("window_start"))
+    ranking = ranking_table(events.sparkSession, root)
+
+    def leaders(counts: DataFrame) -> DataFrame:
+        ranked = top_per_key(counts, ["window_start"], [F.desc("view_count"), "product_id"], top, "product_rank")
+        return ranked.withColumn("month", month_label(utc_date("window_start"))).select(*ranking.schema.names)
+
+    def play_off(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+        contenders = stored.unionByName(challengers).groupBy("window_start", "product_id")
+        return leaders(contenders.agg(F.max("view_count").alias("view_count")))
+
+    counts = (
+        events.where(is_type(PAGE_VIEW) & timed_with("product_id"))
+        .groupBy(F.window("event_timestamp", "1 hour", "15 minutes")["start"].alias("window_start"), "product_id")
+        .agg(F.count("*").alias("view_count"))
+    )
+    return start(counts, schedule, lambda changed, _: ranking.merge(leaders(changed), play_off), "update")
