@@ -1,4 +1,4 @@
-from shoptrail.cli import main
+from shoptrail.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.instants import DAY, MINUTE, floor_to, slot_of
-from shoptrail.functions.numbers import floor_div, in_alarm, sum_or_zero
+from shoptrail.functions.instants import DAY, MINUTE, SECOND, floor_to, micros_between, slot_of, utc_date
+from shoptrail.functions.numbers import ceil_div, floor_div, in_alarm, sum_or_zero
 from shoptrail.functions.object_keys import folder_date
 from shoptrail.operators.ordered import running_max, running_sum, with_running
+from shoptrail.operators.quantiles import values_at_ranks
+from shoptrail.sources.listings import RAW_AREA
 from shoptrail.sources.objects import announced_keys
 from shoptrail.sources.scratch import materialize
 
 ALARM_PERIOD = 5 * MINUTE
-RAW_AREA = "raw"
 
 _MINUTES_PER_DAY = DAY // MINUTE
 
@@ -31,15 +32,11 @@ def incoming_per_minute(lines: DataFrame) -> DataFrame:
     )
 
 
-def storage_stats(raw_objects: DataFrame, listing: DataFrame) -> DataFrame:
-    """Files and bytes per storage area and folder date, and their size against that date's raw data."""
-    raw = raw_objects.select(
-        F.lit(RAW_AREA).alias("area"), "object_key", F.octet_length("file_bytes").cast("long").alias("size_bytes")
-    )
-    others = listing.select(F.substring_index("object_key", "/", 1), "object_key", "size_bytes")
+def storage_stats(objects: DataFrame) -> DataFrame:
+    """From an inventory, files and bytes per area and folder date, and their size against that date's raw data."""
     stats = (
-        raw.union(others)
-        .groupBy("area", folder_date("object_key").alias("folder_date"))
+        objects.withColumn("folder_date", folder_date("object_key"))
+        .groupBy("area", "folder_date")
         .agg(
             F.count("*").alias("file_count"),
             F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
@@ -143,3 +140,25 @@ def file_processing_audit(objects: DataFrame, notices: DataFrame, runs: DataFram
         .fillna(0, counts)
         .select("object_key", *counts, outcome.alias("outcome"), "first_ok_at")
     )
+
+
+def transform_latency(raw_listing: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per date of delivery, how long raw objects waited until their first successful transform began.
+
+    ``audit`` is their :func:`file_processing_audit`. The percentiles are exact and not interpolated. They
+    cover the objects that were transformed, and are null on a date without any.
+    """
+    waits = raw_listing.join(audit, "object_key").select(
+        utc_date("modified_at").alias("delivery_date"), micros_between("modified_at", "first_ok_at").alias("wait")
+    )
+    waits = materialize(waits, "waits")
+    percents = {"p50_wait_seconds": 50, "p95_wait_seconds": 95, "max_wait_seconds": 100}
+    tails = values_at_ranks(
+        waits,
+        ["delivery_date"],
+        "wait",
+        lambda total: {name: ceil_div(total * percent, 100) for name, percent in percents.items()},
+    )
+    dates = waits.groupBy("delivery_date").agg(F.count("*").alias("files"), F.count("wait").alias("transformed_files"))
+    seconds = [(F.col(name) / SECOND).alias(name) for name in percents]
+    return dates.join(tails, "delivery_date", "left").select(*dates.columns, *seconds)

@@ -85,9 +85,8 @@ def page_purchase_chance(events: DataFrame, iterations: int = 20) -> DataFrame:
     )
     at, is_purchase = F.col("event_timestamp"), F.col("page") == _NO_PAGE
     first_purchase = {"bought_at": running_min(F.when(is_purchase, at))}
-    before_buying = with_running(rows.distinct(), ["session_id"], F.unix_micros(at), first_purchase, inclusive=True).where(
-        F.col("bought_at").isNull() | (is_purchase & (at == F.col("bought_at")))
-    )
+    timeline = with_running(rows.distinct(), ["session_id"], F.unix_micros(at), first_purchase, inclusive=True)
+    before_buying = timeline.where(F.col("bought_at").isNull() | (is_purchase & (at == F.col("bought_at"))))
     steps = materialize(_step_counts(before_buying).where(F.col("source") != _NO_PAGE), "steps")
     pages = materialize(steps.groupBy("source").agg(F.sum("steps").alias("step_count")), "pages")
 

@@ -26,9 +26,14 @@ def total_events(events: DataFrame) -> DataFrame:
     return events.agg(F.count("*").alias("total_events"))
 
 
+def event_type_counts(events: DataFrame) -> DataFrame:
+    """Events per event type, in no particular order."""
+    return events.groupBy("event_type").agg(F.count("*").alias("event_count"))
+
+
 def events_by_type(events: DataFrame) -> DataFrame:
     """Events per event type, the most frequent first."""
-    return events.groupBy("event_type").agg(F.count("*").alias("event_count")).orderBy(F.desc("event_count"))
+    return event_type_counts(events).orderBy(F.desc("event_count"))
 
 
 def daily_revenue(events: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ def approx_heavy_hitters(
     """
     counters = 10 * one_in
     summaries = frequent_value_summaries(events, columns, counters)
-    counts = summaries.groupBy("column_name", "hot_value").agg(F.sum("count").alias("approx_count"))
+    merged = summaries.groupBy("column_name", "hot_value").agg(F.sum("count").alias("approx_count"))
+    counts = materialize(merged, "frequent")
+    # One row per column, so it is safe to broadcast.
     totals = counts.where(F.col("hot_value").isNull()).select("column_name", F.col("approx_count").alias("total_rows"))
     most_possible = F.col("approx_count") + F.col("total_rows") / counters
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampType
 
 from shoptrail.functions.events import is_type
-from shoptrail.functions.instants import DAY, HOUR, MINUTE, SECOND, floor_to, micros_between, utc_date
+from shoptrail.functions.instants import HOUR, SECOND, floor_to, micros_between, utc_date
 from shoptrail.functions.numbers import ceil_div, hash_bucket, sum_or_zero
 from shoptrail.functions.text import non_empty
 from shoptrail.operators.hot_keys import SALTS
@@ -87,7 +87,7 @@ def late_events(events: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> D
         F.unix_micros("arrived_at"),
         {"watermark": running_max("newest")},
         inclusive=False,
-        widths=(MINUTE, DAY),
+        widths=(SECOND, HOUR),
     )
     lag = micros_between("event_timestamp", "watermark")
     results = [

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import as_column
+
 # A match may start only where a run of name characters starts, or where the previous match ended.
 # That finds the same addresses as trying every position, in linear instead of quadratic time.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._+-]))[A-Za-z0-9._+-]++(?:@|%40)[A-Za-z0-9.-]++"
@@ -10,7 +12,9 @@ _IP = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 
 
 def _mask_emails(text: Column | str) -> Column:
-    return F.regexp_replace(text, _EMAIL, "[email]")
+    text = as_column(text)
+    may_match = text.contains("@") | text.contains("%40")
+    return F.when(may_match, F.regexp_replace(text, _EMAIL, "[email]")).otherwise(text)
 
 
 def mask_addresses(text: Column | str) -> Column:

@@ -7,19 +7,19 @@ events stay in the table after their raw files have expired.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import timed_with
-from shoptrail.jobs.quarantine import append_new_origins, quarantine_rows, quarantine_table
-from shoptrail.operators.dedup import first_copies, unseen
+from shoptrail.jobs.quarantine import append_new_origins, quarantine_columns, quarantine_table
+from shoptrail.operators.dedup import first_copies
 from shoptrail.operators.transform import enrich
 from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.lines import BLANK_LINE, has_status, is_valid, parse_lines
 from shoptrail.sources.raw_zone import arrival_date, read_lines
-from shoptrail.sources.scratch import cached
+from shoptrail.sources.scratch import spooled
 from shoptrail.sources.tables import event_table
 
 log = logging.getLogger(__name__)
@@ -59,22 +59,35 @@ def _load(
     acceptable: Column,
 ) -> LoadReport:
     table, quarantine = event_table(spark, table_path), quarantine_table(spark, quarantine_path)
-    # The zone is read and parsed once. Only rejected lines keep their text in the cache.
-    evidence = F.struct("line_text", "errors", "source_file", "delivered_at")
-    sorted_out = parse_lines(read_lines(spark, raw_path)).select(
-        *EVENT_COLUMNS,
-        acceptable.alias("accepted"),
-        F.when(~acceptable & ~has_status(BLANK_LINE), evidence).alias("rejected"),
-    )
-    with cached(sorted_out) as lines:
-        received, accepted, quarantined = lines.agg(F.count("*"), F.count_if("accepted"), F.count("rejected")).first()
-        rejected = quarantine_rows(lines.where(F.col("rejected").isNotNull()).select("rejected.*"), arrival_date())
-        events = enrich(unseen(first_copies(lines.where("accepted")), table.read()))
-        written, _ = side_by_side(
-            spark, lambda: table.append(events), lambda: append_new_origins(quarantine, rejected, "source_file")
+    # The zone is parsed once, into files that the loss of an executor leaves in place.
+    with spooled(_sorted_out(read_lines(spark, raw_path), acceptable), "parsed") as lines:
+        stored_ids = table.read().select("event_id").distinct()
+        events = enrich(first_copies(lines.where("accepted")).join(stored_ids, "event_id", "left_anti"))
+        rejected = lines.where(F.col("rejected").isNotNull()).select("rejected.*")
+        written, _, (received, accepted, quarantined) = side_by_side(
+            spark,
+            lambda: table.append(events),
+            lambda: append_new_origins(quarantine, rejected, "source_file"),
+            lambda: lines.agg(F.count("*"), F.count_if("accepted"), F.count("rejected.arrival_date")).first(),
         )
     if entry:
         entry.register(table.path, table.schema)
-    report = LoadReport(received, received - accepted - quarantined, quarantined, accepted - written.rows, written.rows)
+    report = LoadReport(
+        received=received,
+        blank=received - accepted - quarantined,
+        quarantined=quarantined,
+        duplicates=accepted - written.rows,
+        loaded=written.rows,
+    )
     log.info("loaded %s into %s: %s", raw_path, table_path, report)
     return report
+
+
+def _sorted_out(lines: DataFrame, acceptable: Column) -> DataFrame:
+    """Each line's event, whether it is ``accepted`` and, if the line is ``rejected``, its quarantine record."""
+    record = F.struct(*quarantine_columns("source_file", arrival_date()))
+    return parse_lines(lines).select(
+        *EVENT_COLUMNS,
+        acceptable.alias("accepted"),
+        F.when(~acceptable & ~has_status(BLANK_LINE), record).alias("rejected"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import ceil_div
 from shoptrail.functions.object_keys import folder_of
 from shoptrail.operators.layout import assign_tasks
+from shoptrail.sources.listings import list_folder
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
@@ -18,10 +19,12 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def file_stats(table: Table) -> DataFrame:
     """The ``files`` and ``bytes`` of each partition ``folder``, from a listing that opens no file."""
-    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.path)
-    depth = len(table.partition_by)
-    folder = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
-    return listing.groupBy(folder.alias("folder")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    folder = F.substring_index("object_key", "/", len(table.partition_by))
+    return (
+        list_folder(table.spark, table.path)
+        .groupBy(folder.alias("folder"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    )
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

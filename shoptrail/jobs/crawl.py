@@ -52,8 +52,6 @@ def repair_partitions(entry: CatalogTable, recorded: DataFrame | None = None) ->
     """
     recorded = entry.partitions() if recorded is None else recorded
     entry.recover_partitions()
-    counts = entry.read().groupBy(*PARTITION_COLUMNS).count().select(folder_of().alias("folder"), "count")
-    outcome = F.when(F.col("count").isNull(), "stale").when(F.col("on_record"), "kept").otherwise("added")
-    return counts.join(recorded.select("folder", F.lit(True).alias("on_record")), "folder", "full").select(
-        "folder", outcome.alias("outcome"), F.coalesce("count", F.lit(0)).alias("row_count")
-    )
+    folders = entry.row_counts().join(recorded.select("folder", F.lit(True).alias("on_record")), "folder", "full")
+    outcome = F.when(F.col("row_count").isNull(), "stale").when(F.col("on_record"), "kept").otherwise("added")
+    return folders.select("folder", outcome.alias("outcome"), F.coalesce("row_count", F.lit(0)).alias("row_count"))

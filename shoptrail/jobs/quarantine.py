@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import timed_with
 from shoptrail.functions.instants import utc_date
 from shoptrail.functions.privacy import mask_addresses
+from shoptrail.functions.text import non_empty
 from shoptrail.sources.commits import Commit
 from shoptrail.sources.lines import is_bad, parse_lines
-from shoptrail.sources.scratch import cached
+from shoptrail.sources.scratch import spooled
 from shoptrail.sources.tables import Table
 
 # A line from the stream is known by its id, a line from the raw zone by its file.
@@ -16,25 +18,43 @@ _SCHEMA = "line_id bigint, source_file string, errors array<string>, masked_text
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
+    """The rejected lines, in a folder per date of arrival."""
     return Table(spark, path, _SCHEMA, ["arrival_date"])
 
 
-def quarantine_rows(rejected: DataFrame, arrival_date: Column) -> DataFrame:
-    """Parsed lines in the quarantine's form. Neither their text nor their fields are kept unmasked."""
-    origins = [name if name in rejected.columns else F.lit(None).cast(kind).alias(name) for name, kind in _ORIGINS.items()]
-    return rejected.select(
-        *origins, "errors", mask_addresses("line_text").alias("masked_text"), arrival_date.alias("arrival_date")
-    )
+def quarantine_columns(origin: str, arrival_date: Column) -> list[Column]:
+    """A parsed line in the quarantine's form. Neither its text nor its fields are kept unmasked.
+
+    ``origin`` is the column that says where the line came from: ``line_id`` or ``source_file``.
+    """
+    origins = {name: F.lit(None).cast(kind) for name, kind in _ORIGINS.items()} | {origin: F.col(origin)}
+    return [
+        *(value.alias(name) for name, value in origins.items()),
+        F.col("errors"),
+        mask_addresses("line_text").alias("masked_text"),
+        arrival_date.alias("arrival_date"),
+    ]
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The corrupt and invalid ones among parsed lines of the stream, in the quarantine's form."""
+    return parsed.where(is_bad()).select(*quarantine_columns("line_id", utc_date("arrived_at")))
+
+
+def unidentified_rows(events: DataFrame) -> DataFrame:
+    """The events without an id or a timestamp, with that ``reason`` and the addresses in their URL masked."""
+    reason = F.when(non_empty("event_id"), "no_timestamp").otherwise("no_event_id")
+    unusable = events.where(~timed_with("event_id"))
+    return unusable.withColumns({"page_url": mask_addresses("page_url"), "reason": reason})
 
 
 def append_new_origins(quarantine: Table, rows: DataFrame, origin: str) -> Commit:
-    """Add the rows unless their line or file is there already. Only their own dates are searched."""
-    with cached(rows):
-        known = quarantine.read(quarantine.partitions_of(rows)).select(origin).distinct()
-        return quarantine.append(rows.join(known, origin, "left_anti").select(*rows.columns))
+    """Add the rows, which are read twice, unless their line or file is already there under their date."""
+    known = quarantine.read(quarantine.partitions_of(rows)).select(origin).distinct()
+    return quarantine.append(rows.join(known, origin, "left_anti").select(*rows.columns))
 
 
 def quarantine_lines(lines: DataFrame, quarantine: Table) -> Commit:
     """Keep every corrupt or invalid line of a table of lines. A rerun adds nothing."""
-    rejected = quarantine_rows(parse_lines(lines).where(is_bad()), utc_date("arrived_at"))
-    return append_new_origins(quarantine, rejected, "line_id")
+    with spooled(rejected_lines(parse_lines(lines)), "rejected") as rejected:
+        return append_new_origins(quarantine, rejected, "line_id")

@@ -1,12 +1,10 @@
 """A rebuild of a table that several loaders have appended to, into one consistent form."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import timed_with
-from shoptrail.functions.privacy import mask_addresses
-from shoptrail.functions.text import non_empty
+from shoptrail.jobs.quarantine import unidentified_rows
 from shoptrail.operators.dedup import first_copies
 from shoptrail.operators.transform import clear_defaults, enrich
 from shoptrail.sources.catalog import CatalogTable
@@ -15,12 +13,6 @@ from shoptrail.sources.results import save_result
 from shoptrail.sources.tables import Table
 
 
-def unidentified_rows(events: DataFrame) -> DataFrame:
-    """The rows without an id or a timestamp, with that ``reason`` and the addresses in their URL masked."""
-    reason = F.when(non_empty("event_id"), "no_timestamp").otherwise("no_event_id")
-    return events.where(~timed_with("event_id")).withColumns({"page_url": mask_addresses("page_url"), "reason": reason})
-
-
 def rebuild_event_table(events: DataFrame, target: Table, quarantine_path: str, entry: CatalogTable) -> Commit:
     """Write one row per event to ``target``, with nulls in place of default fillers, and register it.
 

@@ -22,8 +22,8 @@ def reprocess_upsert(lines: DataFrame, table: Table) -> DataFrame:
     """
     source = materialize(enrich(first_copies(parse_lines(lines).where(is_valid()))), "source")
     ids = source.select("event_id")
-    stored = table.read().select("event_id", *table.partition_by)
-    displaced = materialize(stored.join(ids, "event_id", "left_semi").distinct(), "displaced")
+    stored = table.read().select("event_id", *table.partition_by).distinct()
+    displaced = materialize(stored.join(ids, "event_id", "left_semi"), "displaced")
 
     partitions = table.partitions_of(displaced.unionByName(source.select(*displaced.columns)))
     kept = table.read(partitions, added_columns=True).join(ids, "event_id", "left_anti")

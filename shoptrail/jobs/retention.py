@@ -1,130 +1,90 @@
-"""Retention: raw files are kept for 30 days and saved query results for 7.
+"""Retention: raw files are kept for 30 days and saved query results for 7; old partitions can be retired.
 
-The job never deletes from the real store. It lists what has expired, for the store's owner to act on,
-and carries the deletion out on a working copy of the raw zone that it makes itself.
+These jobs never delete from the real store. They list what has expired, for the store's owner to act on,
+or take it out of the catalog. The moment from which ages count is always given, never read from a clock.
 """
 
 import datetime as dt
-import posixpath
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import logging
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import side_by_side
-from shoptrail.functions.instants import DAY, date_parts, micros_between
+from shoptrail.functions.instants import DAY, micros_between
 from shoptrail.functions.numbers import floor_div
-from shoptrail.functions.object_keys import folder_date, folder_of
-from shoptrail.sources.filesystem import Folder
+from shoptrail.functions.object_keys import folder_date
+from shoptrail.sources.catalog import CatalogTable
+from shoptrail.sources.listings import RAW_AREA, inventory, list_objects
 from shoptrail.sources.results import save_result
-from shoptrail.sources.scratch import scratch_folder
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.working_copy import WorkingCopy
+
+log = logging.getLogger(__name__)
 
 RAW_RETENTION_DAYS = 30
 RESULT_RETENTION_DAYS = 7
 
 
-@dataclass(frozen=True)
-class Retention:
-    """The stored lists of expired and remaining objects, and where the thinned copy of the raw zone is."""
+class Expiry(NamedTuple):
+    """The stored lists of the objects that have expired and of those that remain."""
 
     expired: DataFrame
     remaining: DataFrame
-    working_copy: str
 
 
-def with_expiry(raw_objects: DataFrame, listing: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Every object with its ``area``, size, ``age_days`` and whether it has ``expired`` at ``as_of``.
+def with_expiry(objects: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """An inventory with each object's ``age_days`` and whether it has ``expired`` at ``as_of``.
 
     Age counts from delivery or modification, never from a date in the key. An object exactly at its
     limit stays, and so does everything that is neither a raw file nor below ``results/``.
     """
-    raw = raw_objects.select(
-        F.lit("raw").alias("area"),
-        "object_key",
-        F.octet_length("file_bytes").cast("long").alias("size_bytes"),
-        F.col("delivered_at").alias("modified_at"),
-        F.lit(RAW_RETENTION_DAYS).alias("limit_days"),
-    )
-    others = listing.select(
-        F.substring_index("object_key", "/", 1),
-        "object_key",
-        "size_bytes",
-        "modified_at",
-        F.when(F.col("object_key").startswith("results/"), RESULT_RETENTION_DAYS),
-    )
+    is_result = F.col("object_key").startswith("results/")
+    limit_days = F.when(F.col("in_raw_zone"), RAW_RETENTION_DAYS).when(is_result, RESULT_RETENTION_DAYS)
     age = micros_between("modified_at", F.lit(as_of))
-    expired = F.coalesce(age > F.col("limit_days") * DAY, F.lit(False))
-    aged = raw.union(others).withColumns({"age_days": floor_div(age, DAY).cast("int"), "expired": expired})
-    return aged.drop("limit_days")
-
-
-def expire_objects(raw_objects: DataFrame, listing: DataFrame, as_of: dt.datetime, output_path: str) -> Retention:
-    """Write the lists ``expired`` and ``remaining`` below ``output_path``, and thin out a working copy."""
-    objects = with_expiry(raw_objects, listing, as_of)
-    gone = objects.where("expired").select("area", "object_key", "size_bytes", "age_days")
-    kept = objects.where("NOT expired").select("area", "object_key", "size_bytes", "modified_at")
-    expired, remaining, copy = side_by_side(
-        objects.sparkSession,
-        lambda: save_result(gone, f"{output_path}/expired"),
-        lambda: save_result(kept, f"{output_path}/remaining"),
-        lambda: _WorkingCopy(raw_objects),
+    expired = F.coalesce(age > limit_days * DAY, F.lit(False))
+    return objects.withColumns({"age_days": floor_div(age, DAY).cast("int"), "expired": expired})
+
+
+def list_expiry(objects: DataFrame, as_of: dt.datetime, output_path: str) -> Expiry:
+    """Split an inventory into the lists ``expired`` and ``remaining``, stored below ``output_path``."""
+    aged = with_expiry(objects, as_of)
+    gone = aged.where("expired").select("area", "object_key", "size_bytes", "age_days")
+    kept = aged.where("NOT expired").select("area", "object_key", "size_bytes", "modified_at")
+    return Expiry(save_result(gone, f"{output_path}/expired"), save_result(kept, f"{output_path}/remaining"))
+
+
+def expire_objects(
+    raw_objects: DataFrame, listing: DataFrame, as_of: dt.datetime, output_path: str
+) -> tuple[Expiry, WorkingCopy]:
+    """Store the lists of :func:`list_expiry`, and delete the expired files from a copy of the raw zone."""
+    expiry, copy = side_by_side(
+        raw_objects.sparkSession,
+        lambda: list_expiry(inventory(list_objects(raw_objects), listing), as_of, output_path),
+        lambda: WorkingCopy(raw_objects),
     )
-    copy.remove(expired.where(F.col("area") == "raw"))
-    return Retention(expired, remaining, copy.path)
+    copy.remove(expiry.expired.where(F.col("area") == RAW_AREA))
+    return expiry, copy
 
 
-class _WorkingCopy:
-    """The raw objects as files in a new scratch folder, written and removed by the executors.
+def retain_partitions(entry: CatalogTable, as_of: dt.date, days: int) -> DataFrame:
+    """Take the partitions of dates more than ``days`` before ``as_of`` out of the catalog. Their files stay.
 
-    A file lies in its key's date folder and is named by the key's SHA-256, so no key, whatever it
-    holds, can lead to a path that this class did not make.
+    Returns each ``folder`` that was on record, with its ``partition_date``, its ``row_count`` and whether it
+    was ``retired``. A folder that names no date is kept. Crawling the table brings the others back.
     """
-
-    def __init__(self, raw_objects: DataFrame):
-        self.path = scratch_folder(raw_objects.sparkSession, "raw-copy")
-        self._folder = Folder(raw_objects.sparkSession, self.path)
-        filesystem, root = self._folder.for_tasks()
-
-        def write(folder: str, name: str, file_bytes: bytes) -> None:
-            filesystem.create_dir(f"{root}/{folder}")
-            with filesystem.open_output_stream(f"{root}/{folder}/{name}", compression=None) as file:
-                file.write(file_bytes)
-
-        _for_each_row(_placed(raw_objects, "file_bytes"), write)
-
-    def remove(self, keys: DataFrame) -> None:
-        """Delete these objects' files, then the day, month and year folders that this leaves empty."""
-        filesystem, root = self._folder.for_tasks()
-
-        def delete(folder: str, name: str) -> None:
-            # An earlier attempt of this task may have got here first.
-            if filesystem.get_file_info(f"{root}/{folder}/{name}").is_file:
-                filesystem.delete_file(f"{root}/{folder}/{name}")
-
-        files = _placed(keys)
-        _for_each_row(files, delete)
-        folders = {folder for (folder,) in files.select("folder").distinct().collect()}
-        while emptied := [folder for folder in folders if folder and not self._folder.files(folder)]:
-            for folder in emptied:
-                self._folder.remove_own(folder)
-            folders = set(map(posixpath.dirname, emptied))
-
-
-def _placed(objects: DataFrame, *keep: str) -> DataFrame:
-    key = F.col("object_key")
-    name = F.concat(F.sha2(key, 256), F.when(key.endswith(".gz"), ".gz").otherwise(""))
-    dated = objects.withColumn("date", folder_date(key)).withColumns(date_parts(F.col("date")))
-    folder = F.when(F.col("date").isNull(), "undated").otherwise(folder_of())
-    return dated.select(folder.alias("folder"), name.alias("name"), *keep)
-
-
-def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(**row)
-            yield pa.record_batch({"rows": [len(batch)]})
-
-    rows.mapInArrow(run, "rows long").write.format("noop").mode("append").save()
+    date = folder_date("folder")
+    listed = entry.partitions().join(entry.row_counts(), "folder", "left")
+    outcome = listed.select(
+        "folder",
+        date.alias("partition_date"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        F.coalesce(F.datediff(F.lit(as_of), date) > days, F.lit(False)).alias("retired"),
+    )
+    # The rows must be counted while the table still shows them.
+    outcome = materialize(outcome, "partitions")
+    retired = [folder for (folder,) in outcome.where("retired").select("folder").collect()]
+    entry.drop_partitions(retired)
+    log.info("retired %d partitions of %s", len(retired), entry.identifier)
+    return outcome

@@ -13,13 +13,13 @@ def scrub_page_urls(events: DataFrame, target_path: str) -> DataFrame:
 
     The new table records per row how many addresses of each kind were masked, as the audit trail.
     """
-    scrubbed = events.withColumns(
-        {
-            "emails_masked": count_emails("page_url"),
-            "ips_masked": count_ips("page_url"),
-            "page_url": mask_addresses("page_url"),
-        }
-    )
+    unchanged = F.col("masked_url").eqNullSafe(F.col("page_url"))
+    audited = {
+        "emails_masked": F.when(unchanged, 0).otherwise(count_emails("page_url")),
+        "ips_masked": F.when(unchanged, 0).otherwise(count_ips("page_url")),
+        "page_url": F.col("masked_url"),
+    }
+    scrubbed = events.withColumn("masked_url", mask_addresses("page_url")).withColumns(audited).drop("masked_url")
     target = Table(events.sparkSession, target_path, scrubbed.schema, PARTITION_COLUMNS)
     target.replace(scrubbed)
     return (

@@ -30,11 +30,12 @@ def product_recommendations(events: DataFrame, cut: dt.datetime, count: int = 10
     interactions = events.where(timed_with(*_PAIR) & is_type(PAGE_VIEW, ADD_TO_CART, PURCHASE))
     earlier = interactions.where(F.col("event_timestamp") < cut)
     history = materialize(earlier.select(*_PAIR).distinct(), "history")
-    related, popular = side_by_side(
+    related, chart = side_by_side(
         events.sparkSession,
         lambda: materialize(_related_products(earlier), "related"),
-        lambda: materialize(_popular_candidates(history, count), "popular"),
+        lambda: materialize(_chart(history), "chart"),
     )
+    popular = materialize(_popular_candidates(history, chart, count), "popular")
 
     similar = history.join(related, "product_id").select("user_id", F.col("neighbour").alias("product_id"), "share")
     candidates = (
@@ -46,8 +47,9 @@ def product_recommendations(events: DataFrame, cut: dt.datetime, count: int = 10
     )
     best = top_per_key(candidates, ["user_id"], [F.desc("score"), "product_id"], count, "product_rank")
     picks = materialize(best.select("user_id", "product_rank", "product_id", "score"), "picks")
-    later = interactions.where(F.col("event_timestamp") >= cut)
-    return Outcome(picks, _hit_rates(later, history, picks, popular))
+    later = interactions.where(F.col("event_timestamp") >= cut).select(*_PAIR).distinct()
+    discoveries = later.join(chart, "product_id", "left_semi").join(history, _PAIR, "left_anti")
+    return Outcome(picks, _hit_rates(discoveries, picks, popular))
 
 
 def _related_products(interactions: DataFrame) -> DataFrame:
@@ -56,7 +58,13 @@ def _related_products(interactions: DataFrame) -> DataFrame:
     return shares.where(F.col("share") >= RELATED_SHARE)
 
 
-def _popular_candidates(history: DataFrame, count: int) -> DataFrame:
+def _chart(history: DataFrame) -> DataFrame:
+    """Each ``product_id`` with its ``place`` by distinct users, 1 being the most popular."""
+    users = history.groupBy("product_id").count()
+    return with_row_number(users, "place", "product_id", -F.col("count")).drop("count")
+
+
+def _popular_candidates(history: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     """Each user's ``count`` most popular unknown products, with their ``place`` in the overall chart.
 
     A user who knows m products finds them within the first m + ``count`` places.
@@ -66,18 +74,12 @@ def _popular_candidates(history: DataFrame, count: int) -> DataFrame:
         .count()
         .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place"))
     )
-    chart = with_row_number(history.groupBy("product_id").count(), "place", "product_id", -F.col("count"))
-    unknown = places.join(materialize(chart.drop("count"), "chart"), "place").join(history, _PAIR, "left_anti")
+    unknown = places.join(chart, "place").join(history, _PAIR, "left_anti")
     return top_per_key(unknown, ["user_id"], ["place"], count, "rank").drop("rank")
 
 
-def _hit_rates(later: DataFrame, history: DataFrame, picks: DataFrame, popular: DataFrame) -> dict[str, float | None]:
-    discoveries = (
-        later.select(*_PAIR)
-        .join(history.select("product_id").distinct(), "product_id", "left_semi")
-        .distinct()
-        .join(history, _PAIR, "left_anti")
-    )
+def _hit_rates(discoveries: DataFrame, picks: DataFrame, popular: DataFrame) -> dict[str, float | None]:
+    """Of the users who later met a product that was new to them, the share for whom each list held one."""
     users = (
         discoveries.join(picks, _PAIR, "left")
         .join(popular, _PAIR, "left")
@@ -85,5 +87,5 @@ def _hit_rates(later: DataFrame, history: DataFrame, picks: DataFrame, popular:
         .agg(F.sign(F.count("score")).alias("hit"), F.sign(F.count("place")).alias("popular_hit"))
         .join(picks, "user_id", "left_semi")
     )
-    rates = users.agg(F.count("*").alias("users"), F.avg("hit").alias("hit_rate"), F.avg("popular_hit").alias("popular_hit_rate"))
+    rates = users.selectExpr("count(*) AS users", "avg(hit) AS hit_rate", "avg(popular_hit) AS popular_hit_rate")
     return rates.first().asDict()

@@ -42,7 +42,10 @@ def user_segments(events: DataFrame, segments: int = 5, restarts: int = 3) -> Ou
 
     point = array_to_vector(F.array(*axes)).alias("features")
     with cached(users.groupBy(*_COUNTS).count().select(point, "count")) as points:
-        runs = [KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=seed) for seed in range(restarts)]
+        runs = [
+            KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=seed)
+            for seed in range(restarts)
+        ]
         models = side_by_side(events.sparkSession, *(partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     quality = {"unexplained_variance": best.summary.trainingCost / (user_count * len(axes))}

@@ -26,10 +26,11 @@ def first_copies(events: DataFrame, order: Sequence[Column | str] | None = None)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str = "event_id") -> DataFrame:
-    """The rows whose ``key`` is nowhere in ``stored``.
+    """The rows, which are one per ``key`` and usually few, whose key is nowhere in ``stored``.
 
     An anti-join can only broadcast its right side, so a direct one would always shuffle the stored keys.
-    Filtering those by the new keys first leaves a plain scan of one column when the new keys are few.
+    Here Spark filters the stored keys in place if it knows the rows to be small. If it does not, the keys
+    are made distinct before they are shuffled, so one that is stored very often is no burden.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi").distinct()
+    known = stored.select(key).distinct().join(rows.select(key), key, "left_semi")
     return rows.join(known, key, "left_anti")

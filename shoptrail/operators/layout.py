@@ -25,5 +25,5 @@ def assign_tasks(
     )
     marked = rows.withColumns({"_group": group, "_spread": F.xxhash64(*spread_by)})
     task = F.col("_first") + hash_bucket(F.col("_tasks"), "_spread")
-    placed = marked.join(F.broadcast(plan), "_group").select(*(f"`{name}`" for name in rows.columns), task.alias("_task"))
+    placed = marked.join(F.broadcast(plan), "_group").withColumn("_task", task).drop(*plan.columns, "_spread")
     return placed.repartitionById(max(starts[-1], 1), "_task").drop("_task")

@@ -17,6 +17,7 @@ def with_row_number(rows: DataFrame, name: str, key: str, order: Column | None =
     tier = hash_bucket(SALTS, key) + (0 if order is None else order * SALTS)
     tiered = rows.withColumn("_tier", tier)
     sizes = tiered.groupBy("_tier").agg(F.count("*").alias("_size"))
-    offsets = with_running(sizes, [], F.col("_tier"), {"_ahead": running_sum("_size")}, inclusive=False, widths=(SALTS,))
+    ahead = {"_ahead": running_sum("_size")}
+    offsets = with_running(sizes, [], F.col("_tier"), ahead, inclusive=False, widths=(SALTS,))
     number = F.coalesce("_ahead", F.lit(0)) + F.row_number().over(Window.partitionBy("_tier").orderBy(key))
     return tiered.join(offsets, "_tier").select(*rows.columns, number.alias(name))

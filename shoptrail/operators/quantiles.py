@@ -20,7 +20,8 @@ def values_at_ranks(
     percentile holds a whole group in one task's memory. Here a histogram on a log scale finds the bucket
     of each rank, and only the distinct values of that bucket are sorted.
     """
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
+    # A bucket that cannot be null spares the join its own filter, so both of its sides share one shuffle.
+    bucket = F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD), F.lit(0))
     counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).count().withColumn("bucket", bucket)
     positions = ranks(F.col("total"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import navigation, products, revenue, search, sessions, users
 from shoptrail.plans.workspace import Workspace
-from shoptrail.sources.inputs import raw_lines, shop_events
+from shoptrail.sources.inputs import lines_to_parse, shop_events
 from shoptrail.sources.results import save_result
 
 SCORING_DATE = dt.date(2026, 2, 2)
@@ -84,7 +84,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What visitors search for, and which searches find nothing."""
-    return search.search_terms(raw_lines(spark, data_dir))
+    return search.search_terms(lines_to_parse(spark, data_dir))
 
 
 def search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,27 +6,26 @@ file name, such as the shared ones in ``sql/views``. Timestamps in them are UTC,
 """
 
 import re
-from graphlib import TopologicalSorter
 from pathlib import Path
 
-_FOLDER = Path(__file__).with_name("sql")
+_FILES = {file.stem: file for file in sorted(Path(__file__).with_name("sql").glob("*/*.sql"))}
 
 
 def sql_definitions() -> dict[str, str]:
-    """A self-contained statement for each plan whose result SQL can state, by the plan's name."""
-    files = sorted(_FOLDER.glob("*/*.sql"))
-    statements = {file.stem: file.read_text(encoding="utf-8") for file in files}
-    return {file.stem: _self_contained(file.stem, statements) for file in files if file.parent.name != "views"}
-
-
-def _self_contained(name: str, statements: dict[str, str]) -> str:
-    sources: dict[str, list[str]] = {}
-    waiting = [name]
-    while waiting:
-        reader = waiting.pop()
-        sources[reader] = [
-            source for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", statements[reader]) if source in statements
-        ]
-        waiting += sources[reader]
-    views = (f"{view} AS (\n{statements[view]})" for view in TopologicalSorter(sources).static_order())
+    """The :func:`sql_definition` of each plan whose whole result SQL can state, by the plan's name."""
+    return {name: sql_definition(name) for name, file in _FILES.items() if file.parent.name != "views"}
+
+
+def sql_definition(name: str) -> str:
+    """The statement of a plan or a view, with all the statements that it reads put in front of it."""
+    views = (f"{view} AS (\n{statement})" for view, statement in _with_sources(name).items())
     return f"WITH {', '.join(views)}\nSELECT * FROM {name}"
+
+
+def _with_sources(name: str) -> dict[str, str]:
+    statement = _FILES[name].read_text(encoding="utf-8")
+    statements = {}
+    for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
+        if source in _FILES:
+            statements |= _with_sources(source)
+    return statements | {name: statement}

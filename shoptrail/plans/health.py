@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import monitoring, raw_quality, table_quality, traffic
-from shoptrail.sources.inputs import raw_files, raw_lines, read_input, shop_events
+from shoptrail.analytics import completeness, monitoring, raw_quality, table_quality, traffic
+from shoptrail.sources.inputs import lines_to_parse, raw_files, raw_lines, read_input, shop_events
+from shoptrail.sources.listings import inventory, list_objects
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines break each rule, per arrival date."""
-    return raw_quality.quality_report(raw_lines(spark, data_dir))
+    return raw_quality.quality_report(lines_to_parse(spark, data_dir))
 
 
 def load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received line as blank, corrupt, invalid, duplicate or loaded, per arrival date."""
-    return raw_quality.load_accounting(raw_lines(spark, data_dir))
+    return raw_quality.load_accounting(lines_to_parse(spark, data_dir))
 
 
 def file_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +29,22 @@ def raw_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the raw events, with its JSON types and when it was seen."""
-    return raw_quality.raw_schema_profile(raw_lines(spark, data_dir))
+    return raw_quality.raw_schema_profile(lines_to_parse(spark, data_dir))
 
 
 def schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each event type gained fields."""
-    return raw_quality.schema_versions(raw_lines(spark, data_dir))
+    return raw_quality.schema_versions(lines_to_parse(spark, data_dir))
 
 
 def marker_event_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which probe events sent into the stream have reached the stored table."""
-    return raw_quality.marker_event_check(raw_lines(spark, data_dir), shop_events(spark, data_dir))
+    return completeness.marker_event_check(lines_to_parse(spark, data_dir), shop_events(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many valid raw events the stored table holds as sent, holds changed, or lacks, per arrival date."""
+    return completeness.load_reconciliation(lines_to_parse(spark, data_dir), shop_events(spark, data_dir))
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +74,8 @@ def incoming_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes per storage area and date."""
-    return monitoring.storage_stats(raw_files(spark, data_dir), read_input(spark, data_dir, "stored_objects"))
+    raw, others = list_objects(raw_files(spark, data_dir)), read_input(spark, data_dir, "stored_objects")
+    return monitoring.storage_stats(inventory(raw, others))
 
 
 def transform_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +94,17 @@ def file_processing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.file_processing_audit(raw_files(spark, data_dir), notices, runs)
 
 
+def transform_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long raw files waited for their first successful transform, per date of delivery."""
+    listing = list_objects(raw_files(spark, data_dir))
+    return monitoring.transform_latency(listing, file_processing_audit(spark, data_dir))
+
+
+def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and purchases per minute of event time, from the stored table."""
+    return traffic.events_per_minute(shop_events(spark, data_dir))
+
+
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour of traffic scored against the same hour of the week before."""
     return traffic.traffic_anomalies(shop_events(spark, data_dir))

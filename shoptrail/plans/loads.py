@@ -11,7 +11,7 @@ from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.jobs import batch_load, end_to_end, evolution, incremental, quarantine, reprocess
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schema import SEARCH, SEARCH_COLUMNS
-from shoptrail.sources.inputs import raw_lines, shop_events
+from shoptrail.sources.inputs import lines_to_parse, raw_lines, shop_events
 from shoptrail.sources.raw_zone import land_lines
 from shoptrail.sources.tables import event_table
 
@@ -48,7 +48,7 @@ def raw_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every corrupt or invalid line with its reasons, addresses masked, and return the quarantine."""
     table = quarantine.quarantine_table(spark, Workspace(spark, "quarantine").path("quarantine"))
-    quarantine.quarantine_lines(raw_lines(spark, data_dir), table)
+    quarantine.quarantine_lines(lines_to_parse(spark, data_dir), table)
     return table.read().select("line_id", "arrival_date", "errors", "masked_text")
 
 
@@ -56,7 +56,7 @@ def incremental_merge(spark: SparkSession, data_dir: str, split: dt.datetime = S
     """Merge the raw lines into the stored events in two bookmarked runs; count each date's rows by run."""
     workspace = Workspace(spark, "incremental")
     table = workspace.store_events(shop_events(spark, data_dir))
-    lines, bookmark = raw_lines(spark, data_dir), incremental.Bookmark(spark, workspace.path("bookmark"))
+    lines, bookmark = lines_to_parse(spark, data_dir), incremental.Bookmark(spark, workspace.path("bookmark"))
 
     # A read lists its files at once, and these runs only add files, so each read stays a snapshot.
     snapshots = {"rows_before": table.read()}
@@ -83,18 +83,19 @@ def incremental_merge(spark: SparkSession, data_dir: str, split: dt.datetime = S
 def reprocess_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw events into the stored ones; count each date's kept, updated and inserted rows."""
     table = Workspace(spark, "reprocess").store_events(shop_events(spark, data_dir))
-    origins = reprocess.reprocess_upsert(raw_lines(spark, data_dir), table)
+    origins = reprocess.reprocess_upsert(lines_to_parse(spark, data_dir), table)
     origin = F.coalesce("origin", F.lit("kept"))
+    counts = [
+        sum_or_zero(F.when(origin == name, F.col("rows"))).alias(f"{name}_rows")
+        for name in ("kept", "updated", "inserted")
+    ]
     return (
         table.read()
         .groupBy("event_id", "date")
         .agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
         .join(origins, "event_id", "left")
         .groupBy(F.col("date").alias("event_date"))
-        .agg(
-            *(sum_or_zero(F.when(origin == name, F.col("rows"))).alias(f"{name}_rows") for name in ("kept", "updated", "inserted")),
-            sum_or_zero("revenue").alias("total_revenue"),
-        )
+        .agg(*counts, sum_or_zero("revenue").alias("total_revenue"))
     )
 
 
@@ -102,7 +103,7 @@ def schema_evolution_load(spark: SparkSession, data_dir: str, split: dt.datetime
     """Load the lines from ``split`` on with the search columns too; summarise each date of the one table."""
     workspace = Workspace(spark, "evolution")
     table, entry = event_table(spark, workspace.path("events")), workspace.catalog_entry()
-    lines, earlier = raw_lines(spark, data_dir), F.col("arrived_at") < split
+    lines, earlier = lines_to_parse(spark, data_dir), F.col("arrived_at") < split
     evolution.append_with_columns(lines.where(earlier), table, entry, (), "without-search")
     evolution.append_with_columns(lines.where(~earlier), table, entry, SEARCH_COLUMNS, "with-search")
     return (

@@ -47,10 +47,15 @@ def total_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per event type."""
+    """Events per event type, the most frequent first."""
     return reports.events_by_type(_enriched(spark, data_dir))
 
 
+def event_type_counts_unsorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event type without the final sort, as a first look at a new table."""
+    return reports.event_type_counts(_enriched(spark, data_dir))
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, revenue and mean order value per day."""
     return reports.daily_revenue(_enriched(spark, data_dir))

@@ -9,10 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.jobs.redrive import missed_file_notices
+from shoptrail.plans import health
 from shoptrail.plans.workspace import Workspace
-from shoptrail.sources.inputs import raw_files, raw_lines, read_input, shop_events
+from shoptrail.sources.catalog import CatalogTable
+from shoptrail.sources.inputs import lines_to_parse, raw_files, raw_lines, read_input, shop_events
+from shoptrail.sources.listings import list_objects
 from shoptrail.sources.objects import fetch_from_table
 from shoptrail.sources.raw_zone import measure_zone
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 from shoptrail.streaming import alarms, carts, dedup, delivery, files, load, summaries, trending, visits
 from shoptrail.streaming.replay import replay
@@ -27,25 +32,24 @@ def deliver_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform each announced raw file once, and return the registered event table."""
-    workspace = Workspace(spark, "files")
-    entry = workspace.catalog_entry()
-    job = partial(
-        files.file_transform,
-        fetch=partial(fetch_from_table, raw_files(spark, data_dir)),
-        table_path=workspace.path("events"),
-        ledger_path=workspace.path("ledger"),
-        entry=entry,
-    )
-    replay(read_input(spark, data_dir, "file_notices"), job, order="sent_at")
+    entry, _ = _transformed(raw_files(spark, data_dir), read_input(spark, data_dir, "file_notices"))
     return entry.read()
 
 
+def redrive_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announce again and transform the raw files without a successful run, and list what each yielded."""
+    objects = raw_files(spark, data_dir)
+    audit = materialize(health.file_processing_audit(spark, data_dir), "audit")
+    _, ledger = _transformed(objects, missed_file_notices(list_objects(objects), audit))
+    return audit.selectExpr("object_key", "outcome AS missed_as").join(ledger.read(), "object_key")
+
+
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first valid copy of each event as it arrives, and return the registered event table."""
     workspace = Workspace(spark, "load")
     entry = workspace.catalog_entry()
     paths = {"table_path": workspace.path("events"), "quarantine_path": workspace.path("quarantine")}
-    replay(raw_lines(spark, data_dir), partial(load.stream_load, entry=entry, **paths))
+    replay(lines_to_parse(spark, data_dir), partial(load.stream_load, entry=entry, **paths))
     return entry.read()
 
 
@@ -56,7 +60,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_error_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which over 5% of the raw lines were bad."""
-    return _final_table(raw_lines(spark, data_dir), alarms.stream_error_alarm, alarms.alarms_table)
+    return _final_table(lines_to_parse(spark, data_dir), alarms.stream_error_alarm, alarms.alarms_table)
 
 
 def stream_events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +103,21 @@ def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(events, carts.stream_open_carts, carts.carts_table)
 
 
+def _transformed(objects: DataFrame, notices: DataFrame) -> tuple[CatalogTable, Table]:
+    """The event table and the ledger that the per-file transform holds after these notices."""
+    workspace = Workspace(objects.sparkSession, "files")
+    entry, ledger = workspace.catalog_entry(), files.file_ledger(workspace.spark, workspace.path("ledger"))
+    job = partial(
+        files.file_transform,
+        fetch=partial(fetch_from_table, objects),
+        table_path=workspace.path("events"),
+        ledger_path=ledger.path,
+        entry=entry,
+    )
+    replay(notices, job, order="sent_at")
+    return entry, ledger
+
+
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return shop_events(spark, data_dir).select("arrived_at", "event_timestamp", "event_type", *columns)
 

@@ -71,13 +71,23 @@ def compact_partitions(
 
 def scrub_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored events with masked URLs, and return the rows whose URL changed."""
-    return scrub.scrub_page_urls(enrich(shop_events(spark, data_dir), "arrived_at"), Workspace(spark, "scrub").path("events"))
+    events = enrich(shop_events(spark, data_dir), "arrived_at")
+    return scrub.scrub_page_urls(events, Workspace(spark, "scrub").path("events"))
 
 
 def expire_objects(spark: SparkSession, data_dir: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     """Apply retention at ``as_of`` to a working copy of the raw zone, and return the expired objects."""
     objects, listing = raw_files(spark, data_dir), read_input(spark, data_dir, "stored_objects")
-    return retention.expire_objects(objects, listing, as_of, Workspace(spark, "retention").root).expired
+    expiry, _ = retention.expire_objects(objects, listing, as_of, Workspace(spark, "retention").root)
+    return expiry.expired
+
+
+def retain_partitions(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = RETENTION_AS_OF, days: int = 30
+) -> DataFrame:
+    """Retire the event table's partitions that are over 30 days old from the catalog, and list them all."""
+    entry = Workspace(spark, "retain").register_events(shop_events(spark, data_dir))
+    return retention.retain_partitions(entry, as_of.date(), days)
 
 
 def _dated_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.object_keys import NULL_FOLDER_VALUE
+from shoptrail.functions.object_keys import NULL_FOLDER_VALUE, folder_of
 from shoptrail.schema import PARTITION_COLUMNS
 
 _DATE_FOLDER = re.compile("/".join(rf"{name}=([\w.-]+)" for name in PARTITION_COLUMNS))
@@ -79,15 +79,25 @@ class CatalogTable:
 
     def add_partitions(self, folders: Iterable[str]) -> None:
         """Register these date folders without listing the table, and show new files in known ones."""
-        matches = filter(None, map(_DATE_FOLDER.fullmatch, folders))
-        if specs := [_partition_spec(match.groups()) for match in matches]:
+        if specs := _partition_specs(folders):
             self._alter(f"ADD IF NOT EXISTS {' '.join(specs)}")
         self.spark.catalog.refreshTable(self.identifier)
 
+    def drop_partitions(self, folders: Iterable[str]) -> None:
+        """Forget these date folders and leave their files."""
+        self._require_external()
+        if specs := _partition_specs(folders):
+            self._alter(f"DROP IF EXISTS {', '.join(specs)}")
+
     def partitions(self) -> DataFrame:
         """One row per registered partition, with its ``folder``."""
         return self.spark.sql(f"SHOW PARTITIONS {self.identifier}").toDF("folder")
 
+    def row_counts(self) -> DataFrame:
+        """The ``row_count`` of each partition ``folder`` from which the table returns rows."""
+        counts = self.read().groupBy(*PARTITION_COLUMNS).count()
+        return counts.select(folder_of(), "count").toDF("folder", "row_count")
+
     def schema_versions(self) -> list[StructType]:
         """The schemas that the table has had, oldest first."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
@@ -100,7 +110,7 @@ class CatalogTable:
 
     def _require_external(self) -> None:
         if self.exists() and self.spark.catalog.getTable(self.identifier).tableType != "EXTERNAL":
-            raise ValueError(f"{self.identifier} is not an external table; dropping it would delete its files")
+            raise ValueError(f"{self.identifier} is not an external table; its files would be deleted")
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -125,6 +135,11 @@ def _ddl(fields: Iterable) -> str:
     return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
+def _partition_specs(folders: Iterable[str]) -> list[str]:
+    matches = filter(None, map(_DATE_FOLDER.fullmatch, folders))
+    return [_partition_spec(match.groups()) for match in matches]
+
+
 def _partition_spec(values: Iterable[str]) -> str:
     literals = ("null" if value == NULL_FOLDER_VALUE else _literal(value) for value in values)
     return f"PARTITION ({', '.join(f'{name} = {value}' for name, value in zip(PARTITION_COLUMNS, literals))})"

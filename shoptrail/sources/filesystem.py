@@ -59,16 +59,19 @@ class Folder:
         """A file system that Python tasks can use, and this folder's path within it."""
         return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", self.path), safe=":/@="))
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Make this folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._at(""))
-        self._fs.deleteOnExit(self._at(""))
 
-    def remove_own(self, name: str) -> None:
-        """Remove a file or subfolder that the caller itself made in this run."""
+    def remove_own(self, name: str = "") -> None:
+        """Remove a file, a subfolder or the whole folder, which the caller itself made in this run."""
         self._fs.delete(self._at(name), True)
 
+    def remove_own_at_exit(self) -> None:
+        """Have this folder, which the caller itself made in this run, removed when the application ends."""
+        self._fs.deleteOnExit(self._at(""))
+
     def _at(self, name: str):
         return self._path_class(self.path_of(name))

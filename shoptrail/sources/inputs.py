@@ -36,5 +36,14 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_lines")
 
 
+def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines in at least one task per core. A table that is large enough for that is not shuffled.
+
+    Spark sizes a scan's tasks by compressed bytes, which says little about the cost of parsing them.
+    """
+    lines, cores = raw_lines(spark, data_dir), spark.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "line_id")
+
+
 def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_files")

@@ -1,4 +1,4 @@
-"""Whole raw objects: reading them from a folder, decoding them, and the notices that announce them."""
+"""Whole raw objects: fetching them, decoding them, and the notices that announce them."""
 
 import gzip
 import io
@@ -6,28 +6,17 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.object_keys import decoded_key
 from shoptrail.operators.hot_keys import spread
 from shoptrail.sources.filesystem import Folder
 
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 _BLOCK_SCHEMA = "object_key string, stored_bytes long, text_bytes long, first_line long, text string"
 
 
-def read_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Each file below ``path`` as ``object_key``, ``delivered_at`` and ``file_bytes``."""
-    root = Folder(spark, path).path
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def fetch_from_folder(path: str, keys: DataFrame) -> DataFrame:
     """The ``file_bytes`` of each ``object_key`` that names a file below ``path``; other keys give no row.
 
@@ -58,7 +47,8 @@ def object_lines(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     in ``.gz`` means gzip. An object whose gzip or UTF-8 is broken anywhere has a null ``text_bytes`` and,
     like an empty one, a single blank line, so that every object is represented.
     """
-    blocks = _text_blocks(spread(objects.select("object_key", "file_bytes"), "object_key"), block_bytes)
+    # Only one task can unpack an object. Its lines, which cost far more to parse, go to many.
+    blocks = spread(_text_blocks(objects, block_bytes), "object_key", "first_line")
     return blocks.select("*", F.posexplode(F.split("text", "\n"))).selectExpr(
         "object_key", "stored_bytes", "text_bytes", "first_line + pos AS line_no", "col AS line_text"
     )
@@ -111,4 +101,4 @@ def _text_blocks(objects: DataFrame, block_bytes: int) -> DataFrame:
                         rows, held = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
 
-    return objects.mapInArrow(decode, _BLOCK_SCHEMA)
+    return objects.select("object_key", "file_bytes").mapInArrow(decode, _BLOCK_SCHEMA)

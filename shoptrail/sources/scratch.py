@@ -12,8 +12,8 @@ from shoptrail.sources.filesystem import Folder
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that all executors reach. It is removed when the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = _new_folder(spark, label)
+    folder.remove_own_at_exit()
     return folder.path
 
 
@@ -23,9 +23,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and it tells the planner their true size, so that they are broadcast only
     when they are really below its threshold.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def spooled(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that only the actions in the block need. Their files go after it."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove_own()
 
 
 @contextmanager
@@ -45,6 +53,17 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
+def _new_folder(spark: SparkSession, label: str) -> Folder:
+    folder = Folder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+    folder.create()
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -9,7 +9,7 @@ from shoptrail.functions.instants import HOUR, micros_between, shifted, utc_date
 from shoptrail.functions.numbers import hash_bucket
 from shoptrail.operators.ordered import running_max, running_min, running_sum, with_running
 from shoptrail.schema import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART
-from shoptrail.sources.scratch import cached
+from shoptrail.sources.scratch import cached, spooled
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.runtime import Schedule, start
 
@@ -70,10 +70,9 @@ def stream_open_carts(events: DataFrame, schedule: Schedule, root: str) -> Strea
     history, carts = Table(spark, f"{root}/actions", schema), carts_table(spark, root)
 
     def update(batch: DataFrame, name: str) -> None:
-        with cached(batch.distinct()) as actions:
-            history.append(actions, name)
-            touched = history.read().join(actions.select(*_CART_LINE), _CART_LINE, "left_semi")
-            lines = _cart_lines(touched).withColumns(
+        history.append(batch.distinct(), name)
+        with spooled(batch.select(*_CART_LINE).distinct(), "cart-lines") as touched:
+            lines = _cart_lines(history.read().join(touched, _CART_LINE, "left_semi")).withColumns(
                 {"bucket": hash_bucket(CART_BUCKETS, *_CART_LINE), "empty": F.col("units") == 0}
             )
             carts.upsert(lines, _CART_LINE, name, deleted="empty")
@@ -117,7 +116,8 @@ def _cart_lines(actions: DataFrame) -> DataFrame:
     quantity = F.col("quantity")
     change = F.when(is_type(ADD_TO_CART), quantity).when(is_type(REMOVE_FROM_CART), -quantity)
     remainder = {"balance": running_sum(change), "emptied": running_max(is_type(PURCHASE))}
-    backwards = with_running(actions.distinct(), _CART_LINE, -F.unix_micros("event_timestamp"), remainder, inclusive=True)
+    latest_first = -F.unix_micros("event_timestamp")
+    backwards = with_running(actions.distinct(), _CART_LINE, latest_first, remainder, inclusive=True)
     return backwards.groupBy(*_CART_LINE).agg(
         F.greatest(F.max(F.when(~F.col("emptied"), F.col("balance"))), F.lit(0)).alias("units"),
         F.max("event_timestamp").alias("last_change"),

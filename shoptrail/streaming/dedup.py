@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import timed_with
 from shoptrail.functions.instants import DAY, micros_between, slot_of, utc_date
-from shoptrail.jobs.rebuild import unidentified_rows
+from shoptrail.jobs.quarantine import unidentified_rows
 from shoptrail.sources.scratch import cached
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.runtime import Schedule, start

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import side_by_side
-from shoptrail.functions.instants import utc_date
-from shoptrail.jobs.quarantine import quarantine_rows, quarantine_table
+from shoptrail.jobs.quarantine import quarantine_table, rejected_lines
 from shoptrail.operators.transform import enrich
-from shoptrail.schema import EVENT_COLUMNS, SEARCH_COLUMNS
+from shoptrail.schema import SEARCH_COLUMNS
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.lines import is_bad, is_valid, parse_lines
 from shoptrail.sources.scratch import cached
@@ -36,14 +35,14 @@ def stream_load(
     def load(batch: DataFrame, name: str) -> None:
         with cached(batch):
             received = batch.where(F.col("line_status").isNotNull()).count()
-            events = enrich(_first_arrivals(batch))
-            rejected = quarantine_rows(batch.where(is_bad()), utc_date("arrived_at"))
+            events, rejected = enrich(_first_arrivals(batch)), rejected_lines(batch)
             loaded, quarantined = side_by_side(
                 spark, lambda: table.append(events, name), lambda: quarantine.append(rejected, name)
             )
         entry.add_partitions(loaded.partitions)
         log.info("batch %s: %d lines, %d loaded, %d quarantined", name, received, loaded.rows, quarantined.rows)
 
+    # A batch holds two kinds of rows: its lines, and the tally of all copies so far for each id among them.
     parsed = parse_lines(lines).drop(*SEARCH_COLUMNS).withColumn("line_text", F.when(is_bad(), F.col("line_text")))
     ids = parsed.where(is_valid()).select("event_id").union(_ids_at_first_start(table, schedule))
     tallies = ids.groupBy("event_id").agg(F.count("*").alias("copies_ever"))
@@ -64,8 +63,9 @@ def _first_arrivals(batch: DataFrame) -> DataFrame:
         batch.where(is_valid() | F.col("copies_ever").isNotNull())
         .groupBy("event_id")
         .agg(
-            F.min(F.when(is_valid(), F.struct("arrived_at", "line_id", *EVENT_COLUMNS))).alias("first"),
+            F.min(F.when(is_valid(), F.struct("arrived_at", "line_id"))).alias("first"),
             (F.count_if(is_valid()) == F.max("copies_ever")).alias("is_new"),
         )
     )
-    return firsts.where("is_new").select("first.*")
+    # Line ids are unique, so this join stays balanced even if one event fills a third of the batch.
+    return batch.join(firsts.where("is_new").select("first.line_id"), "line_id", "left_semi")

@@ -6,6 +6,7 @@ What depends on the order of a key's events is kept in a table, where a busy key
 Appends are committed under the batch's name, so a batch that is replayed adds nothing twice.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -25,8 +26,15 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Spark turns this off in the session of a stateful stream. A batch's joins and writes need it to split hot keys.
-_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+_WITHIN_A_BATCH = {
+    # Spark turns this off for a stateful stream, but a batch's joins and writes need it to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is cached only for moments, and compressing it would cost as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+# A stream copies the session's settings as it starts, so two must not change them at the same time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,7 @@ def start(
     query_id: Future[str] = Future()
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        with _settings(rows.sparkSession, _ADAPTIVE):
+        with _settings(rows.sparkSession, _WITHIN_A_BATCH):
             handle(rows, f"{query_id.result()}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
@@ -69,9 +77,10 @@ def start(
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
 
     spark = stream.sparkSession
-    undecided = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    with _settings(spark, undecided):
-        query = writer.start(checkpointLocation=schedule.checkpoint)
+    with _STARTING:
+        undecided = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        with _settings(spark, undecided):
+            query = writer.start(checkpointLocation=schedule.checkpoint)
     query_id.set_result(query.id)
     return query
 

@@ -40,7 +40,8 @@ def stream_visits(events: DataFrame, schedule: Schedule, root: str, gap: int = V
 
 def _changes(stored: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
     """The visits that the new spans form, and, marked ``superseded``, the stored visits that these absorb."""
-    pieces = stored.drop("end_date").withColumn("is_new", F.lit(False)).unionByName(spans.withColumn("is_new", F.lit(True)))
+    known = stored.drop("end_date").withColumn("is_new", F.lit(False))
+    pieces = known.unionByName(spans.withColumn("is_new", F.lit(True)))
     chain = ["user_id", "span_no"]
     changed = (
         with_span_number(pieces, ["user_id"], gap)
