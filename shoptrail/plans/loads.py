@@ -13,6 +13,7 @@ from shoptrail.plans.workspace import Workspace
 from shoptrail.schema import SEARCH, SEARCH_COLUMNS
 from shoptrail.sources.inputs import lines_to_parse, raw_lines, shop_events
 from shoptrail.sources.raw_zone import land_lines
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import event_table
 
 # The arrival at which the loads that run twice end their first run.
@@ -83,19 +84,16 @@ def incremental_merge(spark: SparkSession, data_dir: str, split: dt.datetime = S
 def reprocess_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw events into the stored ones; count each date's kept, updated and inserted rows."""
     table = Workspace(spark, "reprocess").store_events(shop_events(spark, data_dir))
-    origins = reprocess.reprocess_upsert(lines_to_parse(spark, data_dir), table)
-    origin = F.coalesce("origin", F.lit("kept"))
-    counts = [
-        sum_or_zero(F.when(origin == name, F.col("rows"))).alias(f"{name}_rows")
-        for name in ("kept", "updated", "inserted")
-    ]
+    origins = materialize(reprocess.reprocess_upsert(lines_to_parse(spark, data_dir), table), "origins")
     return (
         table.read()
-        .groupBy("event_id", "date")
-        .agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
         .join(origins, "event_id", "left")
+        .fillna("kept", ["origin"])
         .groupBy(F.col("date").alias("event_date"))
-        .agg(*counts, sum_or_zero("revenue").alias("total_revenue"))
+        .agg(
+            *(F.count_if(F.col("origin") == name).alias(f"{name}_rows") for name in ("kept", "updated", "inserted")),
+            sum_or_zero("revenue").alias("total_revenue"),
+        )
     )
 
 

@@ -14,6 +14,7 @@ from urllib.parse import quote_plus
 from tests.builders import at, event, event_id, event_json
 
 DAYS = (-9, -8, -2, -1, 0, 0, 0, 1, 5, 6, 7, 17, 18, 25, 29, 30, 31, 32, 34, 35, 35)
+ODD_TIMES = (None, None, at(days=-20500))
 TEXTS = (None, "", " ", "a", "A", "a ", "é", "é", "￿", "\U0001f6d2", 'say "a,\nb"', "\\N")
 EVENT_TYPES = ("page_view", "add_to_cart", "remove_from_cart", "purchase", "search") * 4
 URLS = (
@@ -41,6 +42,12 @@ ODD_VALUES = {
     "search_query": (None, "", "  ", " Red  KETTLE ", "red kettle", "CRÈME\tbrûlée", 42),
     "search_results_count": (None, 0, "0", 0.4, 7, "many", 1e12),
 }
+FOLDERS = (
+    *("year=2026/month=01/day=01/", "year=2026/month=1/day=2/", "year=2026/month=02/day=30/", "", "a b/é+1/"),
+    *("year=2025/month=12/day=31/year=2026/day=x/", "day=05/month=01/year=2026/", "xyear=2026/month=1/day=1/"),
+    *("year=99999999999/month=1/day=1/", "../", "100%/"),
+)
+AREAS = ("results/", "Results/", "results", "transformed/", "raw/", "")
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -77,7 +84,7 @@ class _Source(random.Random):
             {
                 "event_id": self.choice((event_id(0), event_id(self.randrange(900)), self.skewed("test-", 900))),
                 "event_type": self.choice((*EVENT_TYPES, "login", "Purchase", "search>purchase", "", None)),
-                "event_timestamp": self.instant() if self.random() < 0.95 else self.choice((None, None, at(days=-20500))),
+                "event_timestamp": self.instant() if self.random() < 0.95 else self.choice(ODD_TIMES),
                 "user_id": self.skewed("user_", 12),
                 "session_id": self.skewed("session_", 60),
                 "page_url": self.choice(URLS),
@@ -108,8 +115,10 @@ class _Source(random.Random):
             "search_query": self.choice(ODD_VALUES["search_query"]),
         }
         fields |= {name: self.choice(ODD_VALUES[name]) for name in self.sample(list(ODD_VALUES), self.randrange(3))}
-        text = json.dumps(json.loads(event_json(self.choice((0, self.randrange(300), self.randrange(1500))), **fields)), ensure_ascii=self.random() < 0.5)
-        return self.choice((text, text, f" {text}\t", '{"quantity": "overruled", ' + text[1:], text[:-1] + ', "city": null}'))
+        number = self.choice((0, self.randrange(300), self.randrange(1500)))
+        text = json.dumps(json.loads(event_json(number, **fields)), ensure_ascii=self.random() < 0.5)
+        repeating_a_name = ('{"quantity": "overruled", ' + text[1:], text[:-1] + ', "city": null}')
+        return self.choice((text, text, f" {text}\t", *repeating_a_name))
 
     def raw_lines(self) -> list[dict]:
         texts = [*ODD_LINES, *(self.line() for _ in range(1500))]
@@ -117,14 +126,7 @@ class _Source(random.Random):
         return [{"line_id": id_, "arrived_at": self.instant(), "line_text": text} for id_, text in zip(ids, texts)]
 
     def key(self, number: int) -> str:
-        folder = self.choice(
-            (
-                *("year=2026/month=01/day=01/", "year=2026/month=1/day=2/", "year=2026/month=02/day=30/", "", "a b/é+1/"),
-                *("year=2025/month=12/day=31/year=2026/day=x/", "day=05/month=01/year=2026/", "xyear=2026/month=1/day=1/"),
-                *("year=99999999999/month=1/day=1/", "../", "100%/"),
-            )
-        )
-        return f"{folder}file-{number}"
+        return f"{self.choice(FOLDERS)}file-{number}"
 
     def raw_files(self) -> list[dict]:
         def content() -> bytes:
@@ -146,7 +148,11 @@ class _Source(random.Random):
         )
         made = [kind() for kind in (*kinds, *kinds[:3] * 20)]
         return [
-            {"object_key": self.key(number) + suffix, "delivered_at": self.choice((self.instant(), at(days=2))), "file_bytes": stored}
+            {
+                "object_key": self.key(number) + suffix,
+                "delivered_at": self.choice((self.instant(), at(days=2))),
+                "file_bytes": stored,
+            }
             for number, (suffix, stored) in enumerate(made)
         ]
 
@@ -173,7 +179,7 @@ class _Source(random.Random):
     def stored_objects(self) -> list[dict]:
         return [
             {
-                "object_key": self.choice(("results/", "Results/", "results", "transformed/", "raw/", "")) + self.key(number),
+                "object_key": self.choice(AREAS) + self.key(number),
                 "size_bytes": self.choice((0, 10, 5_000_000_000)),
                 "modified_at": self.instant(),
             }

@@ -93,7 +93,28 @@ def file_transform(files: list[dict], notices: list[dict]):
         time = row["event_timestamp"]
         formats = {"hour": "%H", "day_of_week": "%A", "year": "%Y", "month": "%m", "day": "%d"}
         revenue = row["product_price"] * row["quantity"] if row["event_type"] == "purchase" else 0.0
-        yield row | {name: time.strftime(form) for name, form in formats.items()} | {"date": time.date(), "revenue": revenue}
+        date_fields = {name: time.strftime(form) for name, form in formats.items()}
+        yield row | date_fields | {"date": time.date(), "revenue": revenue}
+
+
+def redrive_missed_files(files: list[dict], notices: list[dict], runs: list[dict]):
+    notice_ids = defaultdict(set)
+    for notice in notices:
+        for key in filter(None, notice["object_keys"] or []):
+            notice_ids[unquote_plus(key)].add(notice["notice_id"])
+    for file in files:
+        announced_by = notice_ids[file["object_key"]]
+        statuses = {run["run_status"] for run in runs if run["notice_id"] in announced_by}
+        if "ok" not in statuses:
+            lines = _file_lines(file)
+            yield {
+                "object_key": file["object_key"],
+                "missed_as": "failed" if statuses else "pending" if announced_by else "unannounced",
+                "readable": file_text(file) is not None,
+                "records": len(_dated_events(file)),
+                "corrupt_lines": sum(errors == ["CORRUPT"] for _, errors in lines),
+                "undated_events": sum(event["event_timestamp"] is None for event, _ in lines if event),
+            }
 
 
 def linked_users(events: list[dict]):

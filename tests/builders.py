@@ -55,7 +55,8 @@ def event_json(number: int = 1, **fields) -> str:
 
 
 def line_rows(texts: Iterable[str], arrived_at: dt.datetime = NEW_YEAR, first_id: int = 1) -> list[dict]:
-    return [{"line_id": number, "arrived_at": arrived_at, "line_text": text} for number, text in enumerate(texts, first_id)]
+    numbered = enumerate(texts, first_id)
+    return [{"line_id": number, "arrived_at": arrived_at, "line_text": text} for number, text in numbered]
 
 
 def arrow_table(schema: StructType | str, rows: list[dict]) -> pa.Table:

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     """A session in a time zone far from UTC, so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the JVM's thorough compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -45,7 +48,7 @@ def empty_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
     """Each of the three kinds of input in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -12,6 +12,7 @@ INPUTS = {
     "file_error_rate": ["raw_files"],
     "raw_file_dates": ["raw_files"],
     "file_transform": ["raw_files", "file_notices"],
+    "redrive_missed_files": ["raw_files", "file_notices", "transform_runs"],
     "linked_users": ["shop_events"],
     "page_importance": ["shop_events"],
     "page_purchase_chance": ["shop_events"],

@@ -4,10 +4,10 @@ import shutil
 
 import pytest
 
-from shoptrail import cli
-from shoptrail.plans.definitions import sql_definitions
+from shoptrail.cli import main as cli
+from shoptrail.plans.definitions import sql_definition
 from shoptrail.sources.tables import event_table
-from tests.builders import data_files
+from tests.builders import at, data_files, event_id, event_json, frame, write_inputs
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -24,13 +24,14 @@ def shoptrail(spark, capsys):
 
 
 def test_from_arriving_lines_to_published_reports(spark, shoptrail, sample_dir, tmp_path, entry):
-    lines, expected = f"{sample_dir}/raw_lines.parquet", run_sql(sample_dir, sql_definitions()["validated_load"])
+    lines, expected = f"{sample_dir}/raw_lines.parquet", run_sql(sample_dir, sql_definition("validated_load"))
     raw, table, name = tmp_path / "raw", tmp_path / "events", f"{entry.database}.{entry.name}"
     (tmp_path / "in").mkdir()
     shutil.copy(lines, tmp_path / "in")
 
     shoptrail("deliver", "--catch-up", arrivals=tmp_path / "in", raw=raw, checkpoint=tmp_path / "progress")
-    assert f"loaded={len(expected)})" in shoptrail("load", raw=raw, table=table, quarantine=tmp_path / "bad", entry=name)
+    report = shoptrail("load", raw=raw, table=table, quarantine=tmp_path / "bad", entry=name)
+    assert f"loaded={len(expected)})" in report
     shoptrail("merge", lines=lines, table=table, bookmark=tmp_path / "mark", entry=name, until="2026-02-05")
     assert "updated" in shoptrail("reprocess", lines=lines, table=table, entry=name)
     shoptrail("compact", table=table)
@@ -42,9 +43,13 @@ def test_from_arriving_lines_to_published_reports(spark, shoptrail, sample_dir,
     shoptrail("rebuild", table=table, output=tmp_path / "rebuilt", quarantine=tmp_path / "unusable", entry=name)
     places = {"table": tmp_path / "rebuilt", "entry": name}
     assert str(len(expected)) in shoptrail("sql", "SELECT count(*) AS n FROM events", output=tmp_path / "n", **places)
-    shoptrail("publish", reports="daily_revenue", date="2026-02-01", file_format="csv", output=tmp_path / "bi", **places)
+    choice = {"reports": "daily_revenue", "date": "2026-02-01", "file_format": "csv"}
+    shoptrail("publish", output=tmp_path / "bi", **choice, **places)
     assert all(text.startswith(b"year,month,day,purchase_count") for text in data_files(tmp_path / "bi").values())
 
+    assert "year=2026/month=02/day=01" in shoptrail("retire", entry=name, as_of="2999-01-01", days=30)
+    assert entry.read().isEmpty()
+
     files = data_files(raw)
     listing = f"{sample_dir}/stored_objects.parquet"
     shoptrail("expire", raw=raw, listing=listing, as_of="2999-01-01", output=tmp_path / "retention")
@@ -60,10 +65,40 @@ def test_streams_catch_up(spark, shoptrail, sample_dir, tmp_path, entry):
     # A second run that has lost its checkpoint still loads no event twice.
     for checkpoint in ("first", "second"):
         shoptrail("load-arrivals", "--catch-up", arrivals=tmp_path / "in", checkpoint=tmp_path / checkpoint, **places)
-    shoptrail("track", "error-alarm", "--catch-up", arrivals=tmp_path / "in", checkpoint=tmp_path / "c", output=tmp_path)
-
-    assert_same_rows(event_table(spark, str(tmp_path / "events")).read(), run_sql(sample_dir, sql_definitions()["stream_load"]))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "alarms")), run_sql(sample_dir, sql_definitions()["stream_error_alarm"]))
+    live = {"arrivals": tmp_path / "in", "checkpoint": tmp_path / "third", "output": tmp_path}
+    shoptrail("track", "error-alarm", "--catch-up", **live)
+
+    events, alarms = event_table(spark, str(tmp_path / "events")).read(), spark.read.parquet(str(tmp_path / "alarms"))
+    assert_same_rows(events, run_sql(sample_dir, sql_definition("stream_load")))
+    assert_same_rows(alarms, run_sql(sample_dir, sql_definition("stream_error_alarm")))
+
+
+def test_a_missed_file_is_announced_again_and_loaded_once(spark, shoptrail, tmp_path, entry):
+    places = {"raw": tmp_path / "raw", "arrivals": tmp_path / "notices"}
+    places["raw"].mkdir()
+    (tmp_path / "raw/announced.json").write_text(event_json(1))
+    (tmp_path / "raw/missed 100%+.json").write_text(event_json(2))
+    notice = {"notice_id": 1, "sent_at": at(), "object_keys": ["announced.json"]}
+    frame(spark, "file_notices", [notice]).write.parquet(str(places["arrivals"]))
+    write_inputs(tmp_path, transform_runs=[{"run_id": 1, "notice_id": 1, "started_at": at(), "run_status": "ok"}])
+
+    def loaded_ids():
+        outputs = {name: tmp_path / name for name in ("table", "ledger", "checkpoint")}
+        shoptrail("load-files", "--catch-up", entry=f"{entry.database}.{entry.name}", **places, **outputs)
+        return sorted(row.event_id for row in entry.read().collect())
+
+    assert loaded_ids() == [event_id(1)]
+    for _ in range(2):
+        assert "announced 1 files" in shoptrail("redrive", runs=tmp_path / "transform_runs.parquet", **places)
+        assert loaded_ids() == [event_id(1), event_id(2)]
+
+
+def test_similar_products_are_shown_nearest_first(spark, shoptrail, tmp_path):
+    vectors = {"kettle": [1.0, 0.0], "boots": [0.0, 1.0], "teapot": [0.8, 0.6]}
+    rows = [{"product_id": product, "embedding": vector} for product, vector in vectors.items()]
+    frame(spark, "product_id string, embedding array<float>", rows).write.parquet(str(tmp_path / "vectors"))
+    shown = shoptrail("similar", "kettle", embeddings=tmp_path / "vectors")
+    assert "kettle" not in shown and shown.index("teapot") < shown.index("boots")
 
 
 def test_a_query_is_shown(shoptrail, sample_dir):

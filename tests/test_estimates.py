@@ -34,8 +34,8 @@ def test_unique_users(spark, data_dir):
 
 
 def test_rollup_of_daily_sketches(spark, data_dir):
-    events = input_records(data_dir, "shop_events")
-    seen = {(row["event_timestamp"].date(), row["user_id"]) for row in events if row["user_id"] and row["event_timestamp"]}
+    events = [row for row in input_records(data_dir, "shop_events") if row["user_id"] and row["event_timestamp"]]
+    seen = {(row["event_timestamp"].date(), row["user_id"]) for row in events}
     first_date = min((date for date, _ in seen), default=None)
     periods = defaultdict(list)
     for date, user in seen:
@@ -111,7 +111,7 @@ def test_audience_overlap(spark, data_dir):
 
 def test_audience_overlap_beyond_the_size_of_a_sketch(spark):
     def audience(category, first, last):
-        return spark.range(first, last).select(F.col("id").cast("string").alias("user_id"), F.lit(category).alias("product_category"))
+        return spark.range(first, last).selectExpr("string(id) AS user_id", f"'{category}' AS product_category")
 
     (row,) = records(sketches.approx_audience_overlap(audience("a", 0, 400_000).union(audience("b", 300_000, 600_000))))
     assert near(row["approx_either"], 600_000) and near(row["approx_both"], 100_000, scale=600_000)

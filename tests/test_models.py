@@ -18,12 +18,12 @@ from shoptrail.models.recommendations import product_recommendations
 from shoptrail.models.returning import user_return_prediction
 from shoptrail.models.segments import user_segments
 from shoptrail.plans import predictions
+from shoptrail.plans.definitions import sql_definition
 from shoptrail.plans.predictions import FORECAST_START, TRAINING_CUT
 from shoptrail.sources.inputs import shop_events
 from tests.builders import event, frame
 from tests.compare import assert_same_rows, input_records, records, run_sql
 
-CUT = "TIMESTAMPTZ '2026-01-19 00:00:00+00'"
 COUNTS = ["sessions", "page_views", "searches", "cart_adds", "purchases"]
 
 
@@ -45,11 +45,7 @@ def interactions(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
 def test_propensity_scores_every_later_session(spark, data_dir):
     rows = records(predictions.purchase_propensity(spark, data_dir))
     assert all(0 <= row.pop("score") <= 1 for row in rows)
-    sessions = f"""
-        SELECT session_id, count(*) FILTER (event_type = 'purchase') > 0 AS bought FROM shop_events
-        WHERE session_id <> '' AND event_timestamp IS NOT NULL GROUP BY ALL HAVING min(event_timestamp) >= {CUT}
-    """
-    assert_same_rows(rows, run_sql(data_dir, sessions))
+    assert_same_rows(rows, run_sql(data_dir, sql_definition("later_sessions")))
 
 
 def test_propensity_is_accurate_and_calibrated(spark, large_sample_dir):
@@ -76,12 +72,7 @@ def test_propensity_sees_neither_purchases_nor_the_rest_of_a_session(spark, samp
 def test_return_prediction_scores_every_recent_user(spark, data_dir):
     rows = records(predictions.user_return_prediction(spark, data_dir))
     assert all(0 <= row.pop("score") <= 1 for row in rows)
-    users = f"""
-        SELECT user_id, bool_or(age <= 0 AND age > -14) AS returned
-        FROM (SELECT user_id, (epoch_us({CUT}) - epoch_us(event_timestamp)) / 86400e6 AS age FROM shop_events)
-        WHERE user_id <> '' GROUP BY ALL HAVING bool_or(age > 0 AND age <= 28)
-    """
-    assert_same_rows(rows, run_sql(data_dir, users))
+    assert_same_rows(rows, run_sql(data_dir, sql_definition("recent_users")))
 
 
 def test_return_prediction_is_accurate_without_seeing_past_the_cut(spark, large_sample_dir):
@@ -115,7 +106,8 @@ def test_recommendations_beat_popular_products(spark, large_sample_dir):
 
     users = [user for user, known in history.items() if (later[user] - known) & popularity.keys()]
     hits = {row["user_id"] for row in records(picks) if row["product_id"] in later[row["user_id"]]}
-    popular_hits = [user for user in users if later[user] & set([item for item in chart if item not in history[user]][:10])]
+    popular = {user: [product for product in chart if product not in history[user]][:10] for user in users}
+    popular_hits = [user for user in users if later[user] & set(popular[user])]
     assert len(hits) >= 1.1 * len(popular_hits)
     assert quality["hit_rate"] == pytest.approx(len(hits) / len(users))
     assert quality["popular_hit_rate"] == pytest.approx(len(popular_hits) / len(users), abs=0.01)
@@ -124,15 +116,7 @@ def test_recommendations_beat_popular_products(spark, large_sample_dir):
 def test_segments_cover_every_user(spark, data_dir):
     rows = records(predictions.user_segments(spark, data_dir))
     assert {row.pop("segment") for row in rows} <= set(range(5))
-    users = """
-        SELECT user_id, count(DISTINCT nullif(session_id, '')) AS sessions,
-               count(*) FILTER (event_type = 'page_view') AS page_views,
-               count(*) FILTER (event_type = 'search') AS searches,
-               count(*) FILTER (event_type = 'add_to_cart') AS cart_adds,
-               count(*) FILTER (event_type = 'purchase') AS purchases
-        FROM shop_events WHERE user_id <> '' GROUP BY ALL
-    """
-    assert_same_rows(rows, run_sql(data_dir, users))
+    assert_same_rows(rows, run_sql(data_dir, sql_definition("user_activity")))
 
 
 def test_segments_are_tight(spark, large_sample_dir):
@@ -160,14 +144,8 @@ def test_forecast_has_every_device_and_hour(spark, data_dir):
     rows = records(predictions.traffic_forecast(spark, data_dir))
     assert len({(row["device_type"], row["hour_start"]) for row in rows}) == len(rows) == 3 * 168
     assert all(0 <= row.pop("predicted_events") < math.inf for row in rows)
-    hours = """
-        SELECT device_type, date_trunc('hour', make_timestamp(epoch_us(event_timestamp))) AS hour_start,
-               count(*) AS actual_events
-        FROM shop_events
-        WHERE device_type IN ('desktop', 'mobile', 'tablet') AND hour_start >= '2026-01-26' AND hour_start < '2026-02-02'
-        GROUP BY ALL
-    """
-    assert_same_rows([row for row in rows if row["actual_events"]], run_sql(data_dir, hours))
+    busy_hours = [row for row in rows if row["actual_events"]]
+    assert_same_rows(busy_hours, run_sql(data_dir, sql_definition("forecast_week_traffic")))
 
 
 def test_forecast_beats_a_flat_one_without_seeing_its_week(spark, large_sample_dir):

@@ -9,13 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cooccurrence import cooccurrences
+from shoptrail.operators.dedup import first_copies, unseen
 from shoptrail.operators.graph import connected_components, propagate
 from shoptrail.operators.hot_keys import with_group_total
 from shoptrail.operators.numbering import with_row_number
 from shoptrail.operators.ordered import running_max, running_min, running_sum, with_running
 from shoptrail.operators.quantiles import values_at_ranks
+from shoptrail.sources.inputs import shop_events
+from shoptrail.sources.scratch import materialize
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -55,7 +58,9 @@ def test_values_at_ranks_equal_a_full_sort(numbers):
     def ranks(total):
         return {"first": F.lit(1), "hundredth": F.lit(100), "last": total}
 
-    ordered = numbers.groupBy("key").agg(F.count("value").alias("total"), F.sort_array(F.collect_list("value")).alias("all"))
+    ordered = numbers.groupBy("key").agg(
+        F.count("value").alias("total"), F.sort_array(F.collect_list("value")).alias("all")
+    )
     picks = {name: F.try_element_at("all", rank.cast("int")) for name, rank in ranks(F.col("total")).items()}
     assert_same_rows(values_at_ranks(numbers, ["key"], "value", ranks), ordered.withColumns(picks).drop("all"))
 
@@ -87,3 +92,17 @@ def test_splitting_a_hub_does_not_change_what_it_hands_on(spark):
     nodes = spark.range(30).selectExpr("id AS node", "double(id) AS value", "1D AS base")
     edges = spark.range(1, 30).selectExpr("stack(2, 0L, id, 0.03D, id, 0L, 0.5D) AS (source, target, weight)")
     assert_same_rows(propagate(nodes, edges, 3, edges_per_shard=4), propagate(nodes, edges, 3))
+
+
+def test_copies_are_dropped_before_the_shuffle(spark, sample_dir):
+    plan = physical_plan(first_copies(shop_events(spark, sample_dir)))
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+
+
+def test_a_few_new_ids_filter_the_stored_ones_before_any_shuffle(spark, sample_dir):
+    stored = shop_events(spark, sample_dir)
+    known = stored.where("event_id != ''").first().event_id
+    new = materialize(frame(spark, "event_id string", [{"event_id": known}, {"event_id": "new"}]), "test")
+
+    assert "BroadcastHashJoin" in physical_plan(unseen(new, stored)).rpartition("Exchange hashpartitioning")[2]
+    assert [row.event_id for row in unseen(new, stored).collect()] == ["new"]

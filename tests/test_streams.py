@@ -19,7 +19,7 @@ from shoptrail.streaming.replay import replay
 from shoptrail.streaming.runtime import Schedule, read_arrivals
 from tests.builders import arrow_table, at, data_files, event, event_id, event_json, frame, line_rows
 from tests.compare import assert_same_rows, records, run_sql
-from tests.crashes import crash_at_move, is_journal_step
+from tests.crashes import Crash, crash_at_move, is_journal_step
 
 STREAMS = [name for name, plan in PLANS.items() if plan.__module__ == streams.__name__]
 
@@ -44,11 +44,11 @@ def test_more_batches_and_crashes_change_nothing(spark, awkward_dir, monkeypatch
 
     def crashing(job):
         def start_twice(stream, schedule):
-            # Each batch is stopped one step of its commits later than the batch before.
+            # Each run is stopped one step of its commits later than the last, while it starts or in its batch.
             try:
                 with crash_at_move(next(steps), is_journal_step):
                     job(stream, schedule).awaitTermination()
-            except StreamingQueryException as error:
+            except (Crash, StreamingQueryException) as error:
                 crashes.append(str(error))
             return job(stream, schedule)
 
@@ -65,7 +65,8 @@ def test_more_batches_and_crashes_change_nothing(spark, awkward_dir, monkeypatch
 def test_a_running_delivery_flushes_on_its_interval(spark, tmp_path):
     (tmp_path / "in").mkdir()
     lines = read_arrivals(spark, str(tmp_path / "in"), INPUT_SCHEMAS["raw_lines"])
-    query = delivery.deliver_raw_zone(lines, Schedule(str(tmp_path / "checkpoint"), interval_seconds=1), str(tmp_path / "raw"))
+    schedule = Schedule(str(tmp_path / "checkpoint"), interval_seconds=1)
+    query = delivery.deliver_raw_zone(lines, schedule, str(tmp_path / "raw"))
     try:
         frame(spark, "raw_lines", line_rows(["one"])).write.parquet(str(tmp_path / "in/first"))
         deadline = time.monotonic() + 60
@@ -81,7 +82,8 @@ def test_announced_files_are_read_from_a_folder_once(spark, feed, entry, tmp_pat
     # The damaged content is made up for the test.
     zone = tmp_path / "raw zone"
     zone.mkdir()
-    (zone / "a b.gz").write_bytes(gzip.compress(f"{event_json(city=None)}\r\njunk\n{event_json(timestamp='')}".encode()))
+    text = f"{event_json(city=None)}\r\njunk\n{event_json(timestamp='')}"
+    (zone / "a b.gz").write_bytes(gzip.compress(text.encode()))
     (zone / "broken.gz").write_bytes(b"not gzip")
     (zone / "empty.gz").write_bytes(b"")
     (tmp_path / "outside.json").write_text(event_json())

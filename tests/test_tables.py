@@ -2,13 +2,15 @@
 
 import gzip
 from collections import Counter
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.sources.raw_zone import land_lines, read_lines
 from shoptrail.sources.results import save_result
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, spooled
 from shoptrail.sources.tables import Table
 from tests.awkward import TEXTS
 from tests.builders import at, data_files, frame, line_rows
@@ -79,6 +81,20 @@ def test_working_data_goes_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    rows = SimpleNamespace(sparkSession=SimpleNamespace(sparkContext=context, conf={}))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize(rows, "test")
+
+
+def test_spooled_rows_are_removed_after_their_block(spark):
+    with spooled(spark.range(3), "test") as numbers:
+        files = [Path(file.removeprefix("file:")) for file in numbers.inputFiles()]
+        assert numbers.count() == 3 and all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_stored_result_reads_back_and_replaces_the_last(spark, tmp_path, file_format):
     texts = [text for text in TEXTS if file_format == "parquet" or text != "\\N"]

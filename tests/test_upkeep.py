@@ -13,7 +13,7 @@ from shoptrail.jobs.compaction import compact
 from shoptrail.jobs.crawl import crawl, partition_summary, repair_partitions
 from shoptrail.jobs.publish import publish_reports, run_sql_report
 from shoptrail.jobs.rebuild import rebuild_event_table
-from shoptrail.jobs.retention import expire_objects
+from shoptrail.jobs.retention import expire_objects, retain_partitions
 from shoptrail.jobs.scrub import scrub_page_urls
 from shoptrail.operators.transform import enrich
 from shoptrail.schema import TABLE_COLUMNS, TABLE_SCHEMA
@@ -114,16 +114,30 @@ def test_scrubbing_changes_nothing_but_urls(spark, tmp_path, awkward_dir):
 
 def test_retention_thins_only_its_working_copy(spark, tmp_path, sample_dir):
     objects, listing, as_of = raw_files(spark, sample_dir), read_input(spark, sample_dir, "stored_objects"), at(days=32)
-    outcome = expire_objects(objects, listing, as_of, str(tmp_path / "first"))
+    outcome, copy = expire_objects(objects, listing, as_of, str(tmp_path / "first"))
 
     young = [file for file in input_records(sample_dir, "raw_files") if file["delivered_at"] >= at(days=2)]
-    folders = [path for path in Path(outcome.working_copy.removeprefix("file:")).rglob("*") if path.is_dir()]
-    assert sorted(data_files(outcome.working_copy).values()) == sorted(file["file_bytes"] for file in young)
+    folders = [path for path in Path(copy.path.removeprefix("file:")).rglob("*") if path.is_dir()]
+    assert sorted(data_files(copy.path).values()) == sorted(file["file_bytes"] for file in young)
     assert all(any(folder.iterdir()) for folder in folders)
     assert outcome.expired.count() + outcome.remaining.count() == objects.count() + listing.count()
 
     left = (rows.join(outcome.remaining, "object_key", "left_semi") for rows in (objects, listing))
-    assert expire_objects(*left, as_of, str(tmp_path / "second")).expired.isEmpty()
+    second, _ = expire_objects(*left, as_of, str(tmp_path / "second"))
+    assert second.expired.isEmpty()
+
+
+def test_retired_partitions_leave_the_catalog_and_keep_their_files(table, entry):
+    def retain():
+        return {row.partition_date: row.retired for row in retain_partitions(entry, dt.date(2026, 1, 9), 7).collect()}
+
+    entry.register(table.path, table.schema)
+    files = data_files(table.path)
+
+    assert retain() == {dt.date(2026, 1, 1): True, dt.date(2026, 1, 2): False, None: False}
+    assert entry.read().count() == 2
+    assert retain() == {dt.date(2026, 1, 2): False, None: False}
+    assert data_files(table.path) == files
 
 
 def test_publishing_again_replaces_the_results(spark, table, entry, tmp_path):
