@@ -1,15 +1,18 @@
 """One function per command. Its docstring is the command's help, and its parameters are the options."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics.monitoring import file_processing_audit
 from shoptrail.jobs import batch_load, compaction, end_to_end, incremental, retention
 from shoptrail.jobs.crawl import crawl as crawl_files
 from shoptrail.jobs.crawl import partition_summary, repair_partitions
+from shoptrail.jobs.evolution import append_with_columns
 from shoptrail.jobs.publish import publish_reports, run_sql_report
 from shoptrail.jobs.rebuild import rebuild_event_table
 from shoptrail.jobs.redrive import missed_file_notices
@@ -25,7 +28,7 @@ from shoptrail.sources.results import save_result
 from shoptrail.sources.tables import Table, event_table
 from shoptrail.streaming import alarms, carts, dedup, delivery, files, summaries, trending, visits
 from shoptrail.streaming.load import stream_load
-from shoptrail.streaming.runtime import Schedule, read_arrivals
+from shoptrail.streaming.runtime import FLUSH_SECONDS, Schedule, read_arrivals
 
 # The live tables: the job that keeps each, and the input that it reads.
 LIVE_TABLES = {
@@ -41,6 +44,23 @@ LIVE_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The options that all streaming commands share: where input arrives, and the pace at which it is read."""
+
+    spark: SparkSession
+    arrivals: str
+    checkpoint: str
+    catch_up: bool = False
+    interval_seconds: int = FLUSH_SECONDS
+    batch_bytes: int | None = None
+
+    def run(self, source: str, job: Callable[..., StreamingQuery], *arguments: object) -> None:
+        """Pass the arriving rows of the input table ``source`` to the job, until it ends."""
+        rows = read_arrivals(self.spark, self.arrivals, INPUT_SCHEMAS[source], self.batch_bytes)
+        job(rows, Schedule(self.checkpoint, self.catch_up, self.interval_seconds), *arguments).awaitTermination()
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None, file_format: str = "parquet") -> None:
     """Run a ready-made query on a data folder, and show or store its result."""
     result = PLANS[name](spark, data)
@@ -91,6 +111,14 @@ def merge(
     entry.register(target.path, target.schema)
 
 
+def append(
+    spark: SparkSession, lines: str, delivery_name: str, table: str, entry: CatalogTable, fields: Sequence[str] = ()
+) -> None:
+    """Append every valid event of a table of lines, with further fields as new columns."""
+    source, target = _read(spark, lines, "raw_lines"), event_table(spark, table)
+    print(f"appended {append_with_columns(source, target, entry, fields, delivery_name).rows} events")
+
+
 def reprocess(spark: SparkSession, lines: str, table: str, entry: CatalogTable) -> None:
     """Replace stored events by their raw version, and insert new ones."""
     target = event_table(spark, table)
@@ -135,40 +163,19 @@ def expire(spark: SparkSession, raw: str, listing: str, as_of: dt.datetime, outp
     _show(retention.list_expiry(objects, as_of, output).expired)
 
 
-def deliver(spark: SparkSession, arrivals: str, raw: str, checkpoint: str, catch_up: bool = False) -> None:
+def deliver(feed: Feed, raw: str) -> None:
     """Deliver arriving lines into the raw zone."""
-    lines = read_arrivals(spark, arrivals, INPUT_SCHEMAS["raw_lines"])
-    delivery.deliver_raw_zone(lines, Schedule(checkpoint, catch_up), raw).awaitTermination()
+    feed.run("raw_lines", delivery.deliver_raw_zone, raw)
 
 
-def load_arrivals(
-    spark: SparkSession,
-    arrivals: str,
-    table: str,
-    quarantine: str,
-    entry: CatalogTable,
-    checkpoint: str,
-    catch_up: bool = False,
-) -> None:
+def load_arrivals(feed: Feed, table: str, quarantine: str, entry: CatalogTable) -> None:
     """Validate and load arriving lines."""
-    lines = read_arrivals(spark, arrivals, INPUT_SCHEMAS["raw_lines"])
-    stream_load(lines, Schedule(checkpoint, catch_up), table, quarantine, entry).awaitTermination()
+    feed.run("raw_lines", stream_load, table, quarantine, entry)
 
 
-def load_files(
-    spark: SparkSession,
-    arrivals: str,
-    raw: str,
-    table: str,
-    ledger: str,
-    entry: CatalogTable,
-    checkpoint: str,
-    catch_up: bool = False,
-) -> None:
+def load_files(feed: Feed, raw: str, table: str, ledger: str, entry: CatalogTable) -> None:
     """Transform the raw files that arriving notices announce."""
-    notices = read_arrivals(spark, arrivals, INPUT_SCHEMAS["file_notices"])
-    fetch = partial(fetch_from_folder, raw)
-    files.file_transform(notices, Schedule(checkpoint, catch_up), fetch, table, ledger, entry).awaitTermination()
+    feed.run("file_notices", files.file_transform, partial(fetch_from_folder, raw), table, ledger, entry)
 
 
 def redrive(spark: SparkSession, raw: str, arrivals: str, runs: str) -> None:
@@ -179,13 +186,10 @@ def redrive(spark: SparkSession, raw: str, arrivals: str, runs: str) -> None:
     print(f"announced {written.rows} files again")
 
 
-def track(
-    spark: SparkSession, live_table: str, arrivals: str, output: str, checkpoint: str, catch_up: bool = False
-) -> None:
+def track(feed: Feed, live_table: str, output: str) -> None:
     """Keep one of the live tables current."""
     job, source = LIVE_TABLES[live_table]
-    rows = read_arrivals(spark, arrivals, INPUT_SCHEMAS[source])
-    job(rows, Schedule(checkpoint, catch_up), output).awaitTermination()
+    feed.run(source, job, output)
 
 
 COMMANDS = (
@@ -196,6 +200,7 @@ COMMANDS = (
     load,
     flow,
     merge,
+    append,
     reprocess,
     rebuild,
     scrub,

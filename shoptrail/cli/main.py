@@ -5,10 +5,11 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shoptrail.cli.commands import COMMANDS, LIVE_TABLES
+from shoptrail.cli.commands import COMMANDS, LIVE_TABLES, Feed
 from shoptrail.plans.catalogue import PLANS
 from shoptrail.session import build_session
 from shoptrail.sources.catalog import CatalogTable
@@ -30,17 +31,20 @@ _ARGUMENTS = {
 _OPTIONS = {
     "arrivals": {"help": "folder in which Parquet files of the input appear"},
     "as_of": {"type": _instant, "help": "the instant from which ages count, in UTC unless it names a zone"},
+    "batch_bytes": {"type": int, "help": "the most input to take at once, so that a backlog is split up"},
     "bookmark": {"help": "folder of the bookmark"},
     "catch_up": {"action": "store_true", "help": "stop after the input that is there now"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "data": {"help": "folder of the input tables"},
     "date": {"type": dt.date.fromisoformat, "help": "the date of the lookup report"},
     "days": {"type": int, "help": "the greatest age of a partition that stays"},
-    "delivery_name": {"help": "a name for these lines, under which they are landed only once"},
+    "delivery_name": {"help": "a name for these lines, under which they are written only once"},
     "embeddings": {"help": "the stored result of the query product_embeddings"},
     "entry": {"default": "shop.events", "metavar": "DATABASE.TABLE", "help": "catalog name; shop.events by default"},
+    "fields": {"nargs": "+", "help": "undeclared fields to keep, such as search_query"},
     "file_format": {"choices": RESULT_FORMATS},
     "from_scratch": {"action": "store_true", "help": "drop the catalog entry first"},
+    "interval_seconds": {"type": int, "help": "the time between flushes"},
     "ledger": {"help": "folder of the record of processed files"},
     "lenient": {"action": "store_true", "help": "ask only for an id and a timestamp, not for all six rules"},
     "lines": {"help": "Parquet table of raw lines"},
@@ -62,20 +66,21 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")
-        _describe(command, subparsers.add_parser(name, help=command.__doc__, description=command.__doc__))
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        _offer_parameters(command, subparser)
     return parser
 
 
 def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
     """Run a parsed command in the given session."""
-    arguments = dict(vars(parsed))
-    command = arguments.pop("command")
-    if "entry" in arguments:
-        database, _, name = arguments["entry"].rpartition(".")
-        arguments["entry"] = CatalogTable(spark, database or "default", name)
-    if "spark" in inspect.signature(command).parameters:
-        arguments["spark"] = spark
-    command(**arguments)
+    values = vars(parsed) | {"spark": spark}
+    if "entry" in values:
+        database, _, name = values["entry"].rpartition(".")
+        values["entry"] = CatalogTable(spark, database or "default", name)
+    if "checkpoint" in values:
+        values["feed"] = _call(Feed, values)
+    _call(parsed.command, values)
 
 
 def main() -> None:
@@ -86,13 +91,18 @@ def main() -> None:
     run(build_session(), parsed)
 
 
-def _describe(command: Callable[..., None], parser: argparse.ArgumentParser) -> None:
-    """Offer each parameter of the command. An option is required unless it has a default."""
-    parser.set_defaults(command=command)
-    for name, parameter in inspect.signature(command).parameters.items():
-        if name in _ARGUMENTS:
+def _offer_parameters(function: Callable[..., object], parser: argparse.ArgumentParser) -> None:
+    """Add an argument for each parameter. An option is required unless it has a default."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name == "feed":
+            _offer_parameters(Feed, parser)
+        elif name in _ARGUMENTS:
             parser.add_argument(name, **_ARGUMENTS[name])
         elif name != "spark":
             default = {} if parameter.default is parameter.empty else {"default": parameter.default}
             option = _OPTIONS[name] | default
             parser.add_argument(f"--{name.replace('_', '-')}", required="default" not in option, **option)
+
+
+def _call(function: Callable[..., Any], values: dict[str, Any]) -> Any:
+    return function(**{name: values[name] for name in inspect.signature(function).parameters})

@@ -8,6 +8,7 @@ from shoptrail.schema import EVENT_COLUMNS, PURCHASE
 
 
 def is_type(*event_types: str) -> Column:
+    """Whether the event has exactly one of these types; null if it has no type."""
     return F.col("event_type").isin(*event_types)
 
 
@@ -17,6 +18,7 @@ def timed_with(*keys: str) -> Column:
 
 
 def order_value() -> Column:
+    """Price times quantity, whatever the event's type."""
     return F.col("product_price") * F.col("quantity")
 
 

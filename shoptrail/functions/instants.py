@@ -29,14 +29,17 @@ def floor_to(instant: Column | str, width: int) -> Column:
 
 
 def shifted(instant: Column | str, micros: Column | int) -> Column:
+    """The instant that lies ``micros`` microseconds later."""
     return F.timestamp_micros(F.unix_micros(instant) + micros)
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The time from one instant to the other, negative if they are the other way around."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date on which the instant falls in UTC."""
     return F.date_from_unix_date(slot_of(instant, DAY).cast("int"))
 
 
@@ -46,6 +49,7 @@ def utc_hour(instant: Column | str) -> Column:
 
 
 def monday_of(date: Column | str) -> Column:
+    """The first day of the date's week."""
     return F.trunc(date, "week")
 
 
@@ -55,10 +59,12 @@ def month_label(date: Column | str) -> Column:
 
 
 def weekday_name(date: Column | str) -> Column:
+    """The full English name of the date's weekday."""
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(date))
 
 
 def zero_padded(number: Column, width: int = 2) -> Column:
+    """The number as text of ``width`` digits, which sorts as the numbers do."""
     return F.lpad(number.cast("string"), width, "0")
 
 

@@ -7,6 +7,7 @@ ALARM_PERCENT = 5
 
 
 def as_column(column: Column | str) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 

@@ -23,6 +23,7 @@ def mask_addresses(text: Column | str) -> Column:
 
 
 def count_emails(text: Column | str) -> Column:
+    """The e-mail addresses that :func:`mask_addresses` replaces."""
     return F.regexp_count(text, F.lit(_EMAIL))
 
 

@@ -15,6 +15,7 @@ def non_empty(*columns: Column | str) -> Column:
 
 
 def null_if_empty(column: Column | str) -> Column:
+    """The text, or null if it has no characters."""
     return F.nullif(column, F.lit(""))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.analytics.reports import daily_revenue
 from shoptrail.jobs.batch_load import validated_load
+from shoptrail.schema import PARTITION_COLUMNS
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.raw_zone import land_lines
 from shoptrail.sources.results import save_result
@@ -17,4 +18,5 @@ def raw_to_daily_revenue(lines: DataFrame, delivery: str, root: str, entry: Cata
     """
     land_lines(lines, f"{root}/raw", commit=delivery)
     validated_load(lines.sparkSession, f"{root}/raw", f"{root}/events", f"{root}/quarantine", entry)
-    return save_result(daily_revenue(entry.read()), f"{root}/results/daily_revenue")
+    stored = save_result(daily_revenue(entry.read()), f"{root}/results/daily_revenue")
+    return stored.orderBy(*PARTITION_COLUMNS, ascending=False)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shoptrail.operators.transform import enrich
+from shoptrail.schema import SEARCH_COLUMNS
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.commits import Commit
 from shoptrail.sources.lines import is_valid, parse_lines
@@ -17,9 +18,11 @@ def append_with_columns(
     """Append every valid event with ``extra_columns`` too, once per ``commit`` name.
 
     The catalog learns new columns from the files just written and records the new schema as a version.
-    Rows of older files read as null in them.
+    Rows of older files read as null in them. The two search fields keep their types, and any other
+    undeclared field is stored as text.
     """
-    events = enrich(parse_lines(lines).where(is_valid()), *extra_columns)
+    as_text = [name for name in extra_columns if name not in SEARCH_COLUMNS]
+    events = enrich(parse_lines(lines, as_text).where(is_valid()), *extra_columns)
     written = table.append(events, commit)
     folders = [f"{table.path}/{partition}" for partition in written.partitions]
     schema = discover_schema(table.spark, table.path, table.partition_by, folders) if folders else events.schema

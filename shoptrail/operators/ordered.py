@@ -25,14 +25,17 @@ class Running(NamedTuple):
 
 
 def running_sum(value: Column | str) -> Running:
+    """The sum of the non-null values so far."""
     return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def running_min(value: Column | str) -> Running:
+    """The smallest non-null value so far."""
     return Running(value, F.min, F.least)
 
 
 def running_max(value: Column | str) -> Running:
+    """The greatest non-null value so far."""
     return Running(value, F.max, F.greatest)
 
 

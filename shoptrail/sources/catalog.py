@@ -6,13 +6,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shoptrail.functions.object_keys import NULL_FOLDER_VALUE, folder_of
 from shoptrail.schema import PARTITION_COLUMNS
 
 _DATE_FOLDER = re.compile("/".join(rf"{name}=([\w.-]+)" for name in PARTITION_COLUMNS))
 # Columns are only ever added at the end, so the number of columns identifies each version of a schema.
+# Their names cannot be stored, because Spark redacts any property that mentions a URL.
 _VERSIONS_PROPERTY = "shoptrail.schema.column_counts"
 
 
@@ -75,6 +76,7 @@ class CatalogTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def recover_partitions(self) -> None:
+        """List the table's folders and register those that are missing."""
         self._alter("RECOVER PARTITIONS")
 
     def add_partitions(self, folders: Iterable[str]) -> None:
@@ -114,11 +116,13 @@ class CatalogTable:
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the database unless it exists, in the warehouse or at ``location``."""
     place = f" LOCATION {_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{place}")
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """The names of the database's tables, without temporary views."""
     tables = spark.sql(f"SHOW TABLES IN {_quoted(database)}").collect()
     return sorted(table.tableName for table in tables if not table.isTemporary)
 
@@ -131,7 +135,7 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _ddl(fields: Iterable) -> str:
+def _ddl(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 

@@ -17,10 +17,11 @@ for the folder's owner to restore or expire. A folder has one writer at a time.
 import json
 import posixpath
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import cache, partial
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -81,7 +82,7 @@ class Committer:
         superseded = self.data_files(replacing)
         rows = write(self.folder.path_of(staged))
         files = self.folder.files(staged, self._depth)
-        commit = Commit(name or attempt, attempt, rows, sorted(_by_partition(files)), superseded)
+        commit = Commit(name or attempt, attempt, rows, sorted(set(map(posixpath.dirname, files))), superseded)
         self.folder.write_text(f"{staged}/_commit.json", json.dumps(asdict(commit)))
         self.folder.move(f"{staged}/_commit.json", _PENDING)
         self._own_files.update(files)
@@ -90,21 +91,21 @@ class Committer:
         return commit
 
     def _apply(self, commit: Commit, staged_files: list[str]) -> None:
-        incoming, outgoing = _by_partition(staged_files), _by_partition(commit.superseded)
-
-        def switch(partition: str) -> None:
-            self._publish(commit, partition, incoming.get(partition, []))
-            for file in outgoing.get(partition, []):
-                self._retire(commit, file)
+        def publish(name: str) -> None:
+            self.folder.move(f"{_staged(commit.attempt)}/{name}", name)
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(switch, incoming.keys() | outgoing.keys()))
+            list(pool.map(publish, self._outermost_new(staged_files)))
+            list(pool.map(partial(self._retire, commit), commit.superseded))
         self.folder.move(_PENDING, _done(commit.name))
 
-    def _publish(self, commit: Commit, partition: str, files: list[str]) -> None:
-        is_new_folder = files and partition and not self.folder.exists(partition)
-        for name in [partition] if is_new_folder else files:
-            self.folder.move(f"{_staged(commit.attempt)}/{name}", name)
+    def _outermost_new(self, files: list[str]) -> set[str]:
+        """What to move so as to publish the files: a folder that is new goes as a whole, with one rename."""
+        exists = cache(self.folder.exists)
+        return {
+            next((folder for folder in accumulate(file.split("/")[:-1], posixpath.join) if not exists(folder)), file)
+            for file in files
+        }
 
     def _retire(self, commit: Commit, file: str) -> None:
         if file in self._own_files:
@@ -123,10 +124,3 @@ def _staged(attempt: str) -> str:
 
 def _done(name: str) -> str:
     return f"_journal/done/{name}.json"
-
-
-def _by_partition(files: Iterable[str]) -> dict[str, list[str]]:
-    grouped = defaultdict(list)
-    for file in files:
-        grouped[posixpath.dirname(file)].append(file)
-    return grouped

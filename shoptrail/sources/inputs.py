@@ -29,10 +29,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events, without their date fields and revenue."""
     return read_input(spark, data_dir, "shop_events")
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the event stream, as received."""
     return read_input(spark, data_dir, "raw_lines")
 
 
@@ -46,4 +48,5 @@ def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects of the raw zone, with their bytes."""
     return read_input(spark, data_dir, "raw_files")

@@ -5,11 +5,14 @@ objects that ran together. Each line is therefore parsed inside an envelope: as
 array whose second item is an end mark. Only a line that is a single value leaves the mark in place.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.rules import BROKEN_RULES, CORRUPT
-from shoptrail.schema import EVENT_COLUMNS, NUMBER_COLUMNS, SEARCH_COLUMNS, TEXT_COLUMNS
+from shoptrail.schema import DECLARED_FIELDS, EVENT_COLUMNS, NUMBER_COLUMNS, SEARCH_COLUMNS, TEXT_COLUMNS
 
 # The values of ``line_status``.
 BLANK_LINE = "blank"
@@ -26,11 +29,9 @@ _FIELDS = ", ".join(
     + [f"{name} variant" for name in _NUMBER_FIELDS]
 )
 _STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
-_ENVELOPE = f"""from_json('{{"items":[' || line_text || ',{{"_end_mark":""}}]}}',
-                          'items array<struct<{_FIELDS}>>, malformed string',
-                          map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"""
 _SOLE_OBJECT = "IF(malformed IS NULL AND size(items) = 2 AND get(items, 1)._end_mark = '', get(items, 0), NULL)"
 
+_PLAIN_NAME = r"[A-Za-z][A-Za-z0-9_]*"
 _NUMBER = r'\A(?:-?\d|"-?\d+(?:\.\d+)?"\z)'
 _TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
 _CALENDAR = "TIMESTAMP '0001-01-01T00:00:00Z' AND TIMESTAMP '9999-12-31T23:59:59.999999Z'"
@@ -47,38 +48,46 @@ _MISLEADING_STRING = r':\s*"(?=[-\dtf{\[\\])'
 
 
 def has_status(*statuses: str) -> Column:
+    """Whether a parsed line has one of these values of ``line_status``."""
     return F.col("line_status").isin(*statuses)
 
 
 def is_event() -> Column:
+    """Whether a parsed line is one JSON object, valid or not."""
     return has_status(VALID_EVENT, INVALID_EVENT)
 
 
 def is_valid() -> Column:
+    """Whether a parsed line is an event that keeps every rule."""
     return has_status(VALID_EVENT)
 
 
 def is_bad() -> Column:
+    """Whether a parsed line is corrupt or breaks a rule. A blank line is not bad."""
     return has_status(CORRUPT_LINE, INVALID_EVENT)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Parse and check the ``line_text`` of each row, in a batch or a stream. No row is dropped.
 
     Adds the event's columns and the two search columns, null where absent or unreadable; ``line_status``,
     which is blank, corrupt, invalid or valid; and ``errors``, which is ``[CORRUPT]`` or the codes of the
-    broken rules. Personal and undeclared fields are skipped by the parser and never become columns.
+    broken rules. Of the undeclared fields, only ``extra_fields`` become columns, as text. The personal
+    fields never do.
     """
+    if refused := [name for name in extra_fields if name in DECLARED_FIELDS or not re.fullmatch(_PLAIN_NAME, name)]:
+        raise ValueError(f"{refused} cannot be extra fields, which must be undeclared and have plain names")
+    fields = (*EVENT_COLUMNS, *SEARCH_COLUMNS, *extra_fields)
     number_texts = (f"to_json(sent.{name}) AS {name}_json" for name in _NUMBER_FIELDS)
     numbers = (f"{_number(f'{name}_json')} AS sent_{name}" for name in _NUMBER_FIELDS)
     return (
-        _with_sent_object(lines)
+        _with_sent_object(lines, extra_fields)
         .selectExpr("*", _evaluated_once(*number_texts))
         .selectExpr("*", _evaluated_once(*numbers, f"{_instant('sent.timestamp')} AS sent_time"))
         .selectExpr(
             *lines.columns,
             "sent IS NOT NULL AS is_event",
-            *(f"sent.{name}" for name in _TEXT_FIELDS),
+            *(f"sent.{name}" for name in (*_TEXT_FIELDS, *extra_fields)),
             f"IF(sent_time BETWEEN {_CALENDAR}, sent_time, NULL) AS event_timestamp",
             "IF(abs(sent_product_price) < double('inf'), sent_product_price, NULL) AS product_price",
             "sent_quantity",
@@ -87,7 +96,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         )
         .selectExpr("*", _evaluated_once(f"{BROKEN_RULES} AS broken"))
         .selectExpr("*", f"{_STATUS} AS line_status")
-        .selectExpr(*lines.columns, *EVENT_COLUMNS, *SEARCH_COLUMNS, "line_status", f"{_ERRORS} AS errors")
+        .selectExpr(*lines.columns, *fields, "line_status", f"{_ERRORS} AS errors")
     )
 
 
@@ -124,9 +133,13 @@ def explode_fields(events: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _with_sent_object(lines: DataFrame) -> DataFrame:
+def _with_sent_object(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Add ``sent``: the line's declared fields as they came, or null if the line is no event."""
-    parsed = lines.selectExpr("*", f"inline(array({_ENVELOPE}))")
+    fields = ", ".join([_FIELDS, *(f"{name} string" for name in extra_fields)])
+    envelope = f"""from_json('{{"items":[' || line_text || ',{{"_end_mark":""}}]}}',
+                             'items array<struct<{fields}>>, malformed string',
+                             map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"""
+    parsed = lines.selectExpr("*", f"inline(array({envelope}))")
     return parsed.selectExpr(*lines.columns, f"{_SOLE_OBJECT} AS sent")
 
 

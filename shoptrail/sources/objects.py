@@ -35,9 +35,9 @@ def fetch_from_folder(path: str, keys: DataFrame) -> DataFrame:
 
 
 def fetch_from_table(objects: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a table of objects that ``keys`` name. The keys' range is pushed into the scan."""
+    """The rows of a table of objects that the distinct ``keys`` name. Their range is pushed into the scan."""
     lowest, highest = keys.agg(F.min("object_key"), F.max("object_key")).first()
-    return objects.where(F.col("object_key").between(lowest, highest)).join(keys, "object_key", "left_semi")
+    return keys.select("object_key").join(objects.where(F.col("object_key").between(lowest, highest)), "object_key")
 
 
 def object_lines(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

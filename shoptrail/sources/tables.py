@@ -34,6 +34,7 @@ class Table:
         self._committer.recover()
 
     def committed(self, commit: str | None) -> Commit | None:
+        """The record of the write of that name, if there has been one."""
         return self._committer.find(commit)
 
     def read(self, partitions: Sequence[str] | None = None, *, added_columns: bool = False) -> DataFrame:
@@ -84,10 +85,9 @@ class Table:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their rows, changes)``."""
         if earlier := self.committed(commit):
             return earlier
-        # Spark 4.1 fails to read a cached micro-batch that has a sort order. The shuffle leaves it none.
-        with cached(changes.hint("rebalance")) as changed:
-            partitions = self.partitions_of(changed)
-            return self.replace(combine(self.read(partitions), changed), partitions, commit)
+        with cached(changes):
+            partitions = self.partitions_of(changes)
+            return self.replace(combine(self.read(partitions), changes), partitions, commit)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], commit: str | None = None, *, deleted: str | None = None

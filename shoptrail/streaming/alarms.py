@@ -16,6 +16,7 @@ _COUNTS = ("line_count", "bad_lines")
 
 
 def alarms_table(spark: SparkSession, root: str) -> Table:
+    """The table that :func:`stream_error_alarm` keeps below ``root``."""
     schema = "alarm_start timestamp, alarm_end timestamp, line_count bigint, bad_lines bigint, error_rate double"
     return Table(spark, f"{root}/alarms", schema)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import is_type, timed_with
 from shoptrail.functions.instants import HOUR, micros_between, shifted, utc_date
 from shoptrail.functions.numbers import hash_bucket
@@ -19,6 +20,7 @@ _CART_LINE = ["user_id", "product_id"]
 
 
 def additions_table(spark: SparkSession, root: str) -> Table:
+    """The table that :func:`stream_cart_conversion` keeps below ``root``."""
     schema = (
         "session_id string, product_id string, added_at timestamp, purchased_at timestamp, converted boolean, "
         "added_on date"
@@ -39,10 +41,13 @@ def stream_cart_conversion(events: DataFrame, schedule: Schedule, root: str, wit
     def match(batch: DataFrame, name: str) -> None:
         with cached(batch.distinct()) as actions:
             dates = additions.partitions_of(actions)
-            purchases.append(actions.where("bought").drop("bought"), name)
-            known = additions.read(dates).select(*_ITEM, "added_at", "added_on")
-            added = actions.where("NOT bought").drop("bought").union(known)
-            additions.replace(_matched(added, purchases.read(dates), within), dates, name)
+            added = additions.read(dates).select(*_ITEM, "added_at", "added_on", F.lit(False))
+            timeline = actions.union(added).union(purchases.read(dates).withColumn("bought", F.lit(True)))
+            side_by_side(
+                spark,
+                lambda: purchases.append(actions.where("bought").drop("bought"), name),
+                lambda: additions.replace(_matched(timeline, within), dates, name),
+            )
 
     bought = is_type(PURCHASE)
     earliest_addition = shifted("event_timestamp", F.when(bought, -within).otherwise(0))
@@ -54,6 +59,7 @@ def stream_cart_conversion(events: DataFrame, schedule: Schedule, root: str, wit
 
 
 def carts_table(spark: SparkSession, root: str) -> Table:
+    """The table that :func:`stream_open_carts` keeps below ``root``."""
     schema = "user_id string, product_id string, units bigint, last_change timestamp, bucket int"
     return Table(spark, f"{root}/carts", schema, ["bucket"])
 
@@ -72,7 +78,9 @@ def stream_open_carts(events: DataFrame, schedule: Schedule, root: str) -> Strea
     def update(batch: DataFrame, name: str) -> None:
         history.append(batch.distinct(), name)
         with spooled(batch.select(*_CART_LINE).distinct(), "cart-lines") as touched:
-            lines = _cart_lines(history.read().join(touched, _CART_LINE, "left_semi")).withColumns(
+            # Without a shuffle of its own, all that follows would keep a busy line in the join's one task.
+            actions = history.read().join(touched, _CART_LINE, "left_semi").repartition(*_CART_LINE, "event_timestamp")
+            lines = _cart_lines(actions).withColumns(
                 {"bucket": hash_bucket(CART_BUCKETS, *_CART_LINE), "empty": F.col("units") == 0}
             )
             carts.upsert(lines, _CART_LINE, name, deleted="empty")
@@ -81,14 +89,11 @@ def stream_open_carts(events: DataFrame, schedule: Schedule, root: str) -> Strea
     return start(events.where(is_action & timed_with(*_CART_LINE)).select(*history.schema.names), schedule, update)
 
 
-def _matched(additions: DataFrame, purchases: DataFrame, within: int) -> DataFrame:
+def _matched(actions: DataFrame, within: int) -> DataFrame:
     """Carry the next purchase backwards along each item's timeline, instead of pairing the two sides."""
     keys = [*_ITEM, "added_on"]
-    instants = (
-        additions.withColumn("bought", F.lit(False))
-        .unionByName(purchases.withColumn("bought", F.lit(True)))
-        .groupBy(*keys, "event_timestamp")
-        .agg(F.max("bought").alias("bought"), F.max(~F.col("bought")).alias("added"))
+    instants = actions.groupBy(*keys, "event_timestamp").agg(
+        F.max("bought").alias("bought"), F.max(~F.col("bought")).alias("added")
     )
     at = F.col("event_timestamp")
     upcoming = {"next_purchase": running_min(F.when(F.col("bought"), at))}

@@ -14,11 +14,13 @@ from shoptrail.streaming.runtime import Schedule, start
 
 
 def passed_table(spark: SparkSession, root: str) -> Table:
+    """The arrivals that :func:`stream_dedup` has let through."""
     schema = "event_id string, arrived_at timestamp, event_timestamp timestamp, arrival_date date"
     return Table(spark, f"{root}/passed", schema, ["arrival_date"])
 
 
 def memory_table(spark: SparkSession, root: str) -> Table:
+    """The ids that :func:`stream_dedup` still remembers, with when they last arrived."""
     return Table(spark, f"{root}/memory", "event_id string, last_arrival timestamp")
 
 

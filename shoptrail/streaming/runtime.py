@@ -29,7 +29,6 @@ _STATE_ON_DISK = {
 _WITHIN_A_BATCH = {
     # Spark turns this off for a stateful stream, but a batch's joins and writes need it to split hot keys.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch is cached only for moments, and compressing it would cost as much as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }

@@ -21,6 +21,7 @@ PRODUCT_BUCKETS = 16
 
 
 def minutes_table(spark: SparkSession, root: str) -> Table:
+    """The table that :func:`stream_events_per_minute` keeps below ``root``."""
     schema = "minute_start timestamp, event_count bigint, purchases bigint, month string"
     return Table(spark, f"{root}/minutes", schema, ["month"])
 
@@ -32,6 +33,7 @@ def stream_events_per_minute(events: DataFrame, schedule: Schedule, root: str) -
 
 
 def revenue_table(spark: SparkSession, root: str) -> Table:
+    """The table that :func:`stream_daily_revenue` keeps below ``root``."""
     schema = (
         "event_date date, product_category string, purchase_count bigint, units bigint, revenue double, "
         "last_arrival timestamp, month string"
@@ -58,6 +60,7 @@ def stream_daily_revenue(events: DataFrame, schedule: Schedule, root: str) -> St
 
 
 def products_table(spark: SparkSession, root: str) -> Table:
+    """The table that :func:`stream_product_upsert` keeps below ``root``."""
     schema = (
         "product_id string, product_name string, product_category string, product_price double, "
         "first_seen timestamp, last_seen timestamp, bucket int"
@@ -90,4 +93,5 @@ def stream_product_upsert(events: DataFrame, schedule: Schedule, root: str) -> S
 
 
 def _keep_current(table: Table, totals: DataFrame, keys: list[str], schedule: Schedule) -> StreamingQuery:
-    return start(totals, schedule, lambda changed, _: table.upsert(changed, keys), "update")
+    # Spark 4.1 fails to read a cached micro-batch that has a sort order. The shuffle leaves it none.
+    return start(totals, schedule, lambda changed, _: table.upsert(changed.repartition(*keys), keys), "update")

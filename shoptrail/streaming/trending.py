@@ -13,6 +13,7 @@ from shoptrail.streaming.runtime import Schedule, start
 
 
 def ranking_table(spark: SparkSession, root: str) -> Table:
+    """The table that :func:`stream_trending_products` keeps below ``root``."""
     schema = "window_start timestamp, product_rank int, product_id string, view_count bigint, month string"
     return Table(spark, f"{root}/ranking", schema, ["month"])
 

@@ -7,7 +7,7 @@ import pytest
 from shoptrail.cli import main as cli
 from shoptrail.plans.definitions import sql_definition
 from shoptrail.sources.tables import event_table
-from tests.builders import at, data_files, event_id, event_json, frame, write_inputs
+from tests.builders import at, data_files, event_id, event_json, frame, line_rows, write_inputs
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -93,6 +93,16 @@ def test_a_missed_file_is_announced_again_and_loaded_once(spark, shoptrail, tmp_
         assert loaded_ids() == [event_id(1), event_id(2)]
 
 
+def test_the_whole_flow_and_a_later_append_share_one_table(spark, shoptrail, tmp_path, entry):
+    write_inputs(tmp_path, raw_lines=line_rows([event_json(search_query="kettle")]))
+    options = {"lines": tmp_path / "raw_lines.parquet", "entry": f"{entry.database}.{entry.name}"}
+
+    assert "25.0" in shoptrail("flow", delivery_name="first", output=tmp_path / "lake", **options)
+    shoptrail("append", delivery_name="second", table=tmp_path / "lake/events", fields="search_query", **options)
+
+    assert {row.search_query for row in entry.read().collect()} == {None, "kettle"}
+
+
 def test_similar_products_are_shown_nearest_first(spark, shoptrail, tmp_path):
     vectors = {"kettle": [1.0, 0.0], "boots": [0.0, 1.0], "teapot": [0.8, 0.6]}
     rows = [{"product_id": product, "embedding": vector} for product, vector in vectors.items()]

@@ -151,3 +151,13 @@ def test_added_columns_make_a_version_and_leave_old_files_alone(spark, tmp_path,
     assert Counter(map(tuple, entry.read().select(*SEARCH_COLUMNS).collect())) == {(None, None): 1, ("kettle", 3): 1}
     versions = [set(schema.names) for schema in entry.schema_versions()]
     assert versions == [set(TABLE_COLUMNS), {*TABLE_COLUMNS, *SEARCH_COLUMNS}]
+
+
+def test_any_undeclared_field_can_be_added_but_no_personal_one(spark, tmp_path, entry):
+    table = event_table(spark, str(tmp_path))
+    lines = frame(spark, "raw_lines", line_rows([event_json(app_version=7, campaign={"id": "spring"})]))
+    append_with_columns(lines, table, entry, ["app_version", "campaign"], "first")
+
+    assert tuple(entry.read().select("app_version", "campaign").first()) == ("7", '{"id":"spring"}')
+    with pytest.raises(ValueError, match="email"):
+        append_with_columns(lines, table, entry, ["email"], "second")
