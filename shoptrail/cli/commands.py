@@ -26,13 +26,13 @@ from shoptrail.sources.listings import inventory, list_folder
 from shoptrail.sources.objects import fetch_from_folder
 from shoptrail.sources.results import save_result
 from shoptrail.sources.tables import Table, event_table
-from shoptrail.streaming import alarms, carts, dedup, delivery, files, summaries, trending, visits
+from shoptrail.streaming import alarms, carts, conversion, dedup, delivery, files, summaries, trending, visits
 from shoptrail.streaming.load import stream_load
 from shoptrail.streaming.runtime import FLUSH_SECONDS, Schedule, read_arrivals
 
 # The live tables: the job that keeps each, and the input that it reads.
 LIVE_TABLES = {
-    "cart-conversion": (carts.stream_cart_conversion, "shop_events"),
+    "cart-conversion": (conversion.stream_cart_conversion, "shop_events"),
     "daily-revenue": (summaries.stream_daily_revenue, "shop_events"),
     "dedup": (dedup.stream_dedup, "shop_events"),
     "error-alarm": (alarms.stream_error_alarm, "raw_lines"),

@@ -19,7 +19,7 @@ from shoptrail.sources.objects import fetch_from_table
 from shoptrail.sources.raw_zone import measure_zone
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
-from shoptrail.streaming import alarms, carts, dedup, delivery, files, load, summaries, trending, visits
+from shoptrail.streaming import alarms, carts, conversion, dedup, delivery, files, load, summaries, trending, visits
 from shoptrail.streaming.replay import replay
 
 
@@ -94,7 +94,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition, and whether it was bought within an hour."""
     events = _events(spark, data_dir, "session_id", "product_id")
-    return _final_table(events, carts.stream_cart_conversion, carts.additions_table)
+    return _final_table(events, conversion.stream_cart_conversion, conversion.additions_table)
 
 
 def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,61 +1,32 @@
-"""Live carts: which additions were bought soon after, and what each user's cart holds now."""
+"""A live table of what each user's cart holds.
 
-from pyspark.sql import DataFrame, SparkSession
+An addition adds its quantity, a removal subtracts down to 0, and a purchase empties the line. A late
+action changes the effect of those after it, so no running balance will do. But a balance that stops at 0
+ends at the greatest sum of any final stretch of its changes, and such sums can be put together from
+pieces. Each line's actions are therefore summarised by the hour. A batch works out again only the hours
+that it touches, and then combines the summaries of their lines.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import is_type, timed_with
-from shoptrail.functions.instants import HOUR, micros_between, shifted, utc_date
+from shoptrail.functions.instants import HOUR, slot_of
 from shoptrail.functions.numbers import hash_bucket
-from shoptrail.operators.ordered import running_max, running_min, running_sum, with_running
+from shoptrail.operators.dedup import top_per_key
 from shoptrail.schema import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART
-from shoptrail.sources.scratch import cached, spooled
+from shoptrail.sources.scratch import spooled
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.runtime import Schedule, start
 
 CART_BUCKETS = 16
-_ITEM = ["session_id", "product_id"]
-_CART_LINE = ["user_id", "product_id"]
-
-
-def additions_table(spark: SparkSession, root: str) -> Table:
-    """The table that :func:`stream_cart_conversion` keeps below ``root``."""
-    schema = (
-        "session_id string, product_id string, added_at timestamp, purchased_at timestamp, converted boolean, "
-        "added_on date"
-    )
-    return Table(spark, f"{root}/additions", schema, ["added_on"])
 
-
-def stream_cart_conversion(events: DataFrame, schedule: Schedule, root: str, within: int = HOUR) -> StreamingQuery:
-    """Keep each cart addition with its session's first purchase of the product ``within`` microseconds.
-
-    Either side may arrive first, however late the other. Purchases are stored under each date whose
-    additions they could match, so that a date is matched from its own partition of the two tables.
-    """
-    spark = events.sparkSession
-    schema = "session_id string, product_id string, event_timestamp timestamp, added_on date"
-    purchases, additions = Table(spark, f"{root}/purchases", schema, ["added_on"]), additions_table(spark, root)
-
-    def match(batch: DataFrame, name: str) -> None:
-        with cached(batch.distinct()) as actions:
-            dates = additions.partitions_of(actions)
-            added = additions.read(dates).select(*_ITEM, "added_at", "added_on", F.lit(False))
-            timeline = actions.union(added).union(purchases.read(dates).withColumn("bought", F.lit(True)))
-            side_by_side(
-                spark,
-                lambda: purchases.append(actions.where("bought").drop("bought"), name),
-                lambda: additions.replace(_matched(timeline, within), dates, name),
-            )
-
-    bought = is_type(PURCHASE)
-    earliest_addition = shifted("event_timestamp", F.when(bought, -within).otherwise(0))
-    dates = F.explode(F.sequence(utc_date(earliest_addition), utc_date("event_timestamp")))
-    actions = events.where(timed_with(*_ITEM) & is_type(ADD_TO_CART, PURCHASE)).select(
-        *_ITEM, "event_timestamp", dates.alias("added_on"), bought.alias("bought")
-    )
-    return start(actions, schedule, match)
+_LINE = ["user_id", "product_id"]
+_LINE_HOUR = [*_LINE, "hour"]
+_KEYS = "user_id string, product_id string, hour bigint"
+_ACTION_SCHEMA = f"{_KEYS}, event_timestamp timestamp, event_type string, quantity int"
+_SUMMARY_SCHEMA = f"{_KEYS}, actions bigint, net bigint, best_stretch bigint, emptied boolean, last_change timestamp"
 
 
 def carts_table(spark: SparkSession, root: str) -> Table:
@@ -65,65 +36,58 @@ def carts_table(spark: SparkSession, root: str) -> Table:
 
 
 def stream_open_carts(events: DataFrame, schedule: Schedule, root: str) -> StreamingQuery:
-    """Keep the units of each product in each user's cart, and no row where there are none.
-
-    An addition adds its quantity, a removal subtracts down to 0 and a purchase empties the line. A late
-    action changes the effect of those after it, so all actions are logged, and each batch works out
-    again the lines that it touches.
-    """
+    """Keep the units of each product in each user's cart, and no row where there are none."""
     spark = events.sparkSession
-    schema = "user_id string, product_id string, event_timestamp timestamp, event_type string, quantity int"
-    history, carts = Table(spark, f"{root}/actions", schema), carts_table(spark, root)
+    history = Table(spark, f"{root}/actions", _ACTION_SCHEMA)
+    summaries = Table(spark, f"{root}/hours", _SUMMARY_SCHEMA)
+    carts = carts_table(spark, root)
 
     def update(batch: DataFrame, name: str) -> None:
         history.append(batch.distinct(), name)
-        with spooled(batch.select(*_CART_LINE).distinct(), "cart-lines") as touched:
-            # Without a shuffle of its own, all that follows would keep a busy line in the join's one task.
-            actions = history.read().join(touched, _CART_LINE, "left_semi").repartition(*_CART_LINE, "event_timestamp")
-            lines = _cart_lines(actions).withColumns(
-                {"bucket": hash_bucket(CART_BUCKETS, *_CART_LINE), "empty": F.col("units") == 0}
-            )
-            carts.upsert(lines, _CART_LINE, name, deleted="empty")
+        with spooled(batch.select(*_LINE_HOUR).distinct(), "cart-hours") as touched:
+            # As a constant, the earliest hour lets the scan skip the files of earlier batches.
+            recent = history.read().where(F.col("hour") >= F.lit(touched.agg(F.min("hour")).first()[0]))
+            summaries.append(_hourly_summaries(recent.join(touched, _LINE_HOUR, "left_semi")), name)
+            lines = _balances(summaries.read().join(touched, _LINE, "left_semi"))
+            placed = lines.withColumns({"bucket": hash_bucket(CART_BUCKETS, *_LINE), "empty": F.col("units") == 0})
+            carts.upsert(placed, _LINE, name, deleted="empty")
 
     is_action = is_type(ADD_TO_CART, REMOVE_FROM_CART, PURCHASE) & (F.col("quantity") > 0)
-    return start(events.where(is_action & timed_with(*_CART_LINE)).select(*history.schema.names), schedule, update)
+    actions = events.where(is_action & timed_with(*_LINE)).withColumn("hour", slot_of("event_timestamp", HOUR))
+    return start(actions.select(*history.schema.names), schedule, update)
 
 
-def _matched(actions: DataFrame, within: int) -> DataFrame:
-    """Carry the next purchase backwards along each item's timeline, instead of pairing the two sides."""
-    keys = [*_ITEM, "added_on"]
-    instants = actions.groupBy(*keys, "event_timestamp").agg(
-        F.max("bought").alias("bought"), F.max(~F.col("bought")).alias("added")
-    )
-    at = F.col("event_timestamp")
-    upcoming = {"next_purchase": running_min(F.when(F.col("bought"), at))}
-    purchased_at = F.when(micros_between(at, "next_purchase") <= within, F.col("next_purchase"))
+def _hourly_summaries(actions: DataFrame) -> DataFrame:
+    """Per line and hour: the ``net`` change, and the ``best_stretch`` from after any purchase to the hour's end.
+
+    Within an instant, additions precede removals, so the instant acts as its net change, and a purchase
+    comes last. A window's default frame takes in all rows of an instant at once.
+    """
+    quantity = F.col("quantity")
+    change = F.when(is_type(ADD_TO_CART), quantity).when(is_type(REMOVE_FROM_CART), -quantity)
+    to_the_end = Window.partitionBy(*_LINE_HOUR).orderBy(F.desc("event_timestamp"))
+    stretch = F.when(~F.max(is_type(PURCHASE)).over(to_the_end), F.sum(change).over(to_the_end))
     return (
-        with_running(instants, keys, -F.unix_micros(at), upcoming, inclusive=True)
-        .where("added")
-        .select(
-            *_ITEM,
-            at.alias("added_at"),
-            purchased_at.alias("purchased_at"),
-            purchased_at.isNotNull().alias("converted"),
-            "added_on",
+        actions.distinct()
+        .withColumn("stretch", stretch)
+        .groupBy(*_LINE_HOUR)
+        .agg(
+            F.count("*").alias("actions"),
+            F.sum(change).alias("net"),
+            F.max("stretch").alias("best_stretch"),
+            F.max(is_type(PURCHASE)).alias("emptied"),
+            F.max("event_timestamp").alias("last_change"),
         )
     )
 
 
-def _cart_lines(actions: DataFrame) -> DataFrame:
-    """The ``units`` and ``last_change`` of each cart line, without walking through its actions.
-
-    A balance that stops at 0 ends at the greatest sum of any final stretch of its changes. Here that
-    stretch must also begin after the last purchase. Within an instant, additions precede removals, so
-    the instant acts as its net change, and a purchase comes last.
-    """
-    quantity = F.col("quantity")
-    change = F.when(is_type(ADD_TO_CART), quantity).when(is_type(REMOVE_FROM_CART), -quantity)
-    remainder = {"balance": running_sum(change), "emptied": running_max(is_type(PURCHASE))}
-    latest_first = -F.unix_micros("event_timestamp")
-    backwards = with_running(actions.distinct(), _CART_LINE, latest_first, remainder, inclusive=True)
-    return backwards.groupBy(*_CART_LINE).agg(
-        F.greatest(F.max(F.when(~F.col("emptied"), F.col("balance"))), F.lit(0)).alias("units"),
-        F.max("event_timestamp").alias("last_change"),
+def _balances(summaries: DataFrame) -> DataFrame:
+    """The ``units`` and ``last_change`` of each line. Of an hour's summaries, the one with most actions is current."""
+    hours = top_per_key(summaries, _LINE_HOUR, [F.desc("actions")], 1, "version")
+    later = Window.partitionBy(*_LINE).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    stretch = F.col("best_stretch") + F.coalesce(F.sum("net").over(later), F.lit(0))
+    return (
+        hours.withColumn("stretch", F.when(F.count_if("emptied").over(later) == 0, stretch))
+        .groupBy(*_LINE)
+        .agg(F.greatest(F.max("stretch"), F.lit(0)).alias("units"), F.max("last_change").alias("last_change"))
     )

@@ -103,7 +103,11 @@ class _Source(random.Random):
         ]
         burst = [event(user_id="crawler", event_timestamp=at(minutes=59, seconds=3 * step)) for step in range(45)]
         probes = [event(event_id="test-1767268800", event_timestamp=time) for time in (None, at())]
-        return [*rows, *self.sample(rows, 200), *burst, *probes]
+        brief = [
+            row | {"session_id": f"brief_{number // 2}", "user_id": f"anon_{number // 3}"}
+            for number, row in enumerate(rows[:300])
+        ]
+        return [*rows, *self.sample(rows, 200), *burst, *probes, *brief]
 
     def line(self) -> str:
         if self.random() < 0.08:

@@ -1,7 +1,9 @@
 """The streaming jobs end with the same tables however their input is cut and wherever they are stopped."""
 
 import gzip
+import random
 import time
+from collections import Counter
 from functools import partial
 from itertools import count
 
@@ -142,3 +144,26 @@ def test_a_cart_line_goes_at_zero_and_a_late_addition_brings_it_back(spark, feed
     assert units_after("add_to_cart", 2, minutes=1) == [2]
     assert units_after("remove_from_cart", 5, minutes=9) == []
     assert units_after("add_to_cart", 4, minutes=3) == [1]
+
+
+def test_carts_equal_a_walk_through_their_actions_in_whatever_order_these_arrive(spark, feed, tmp_path):
+    chance, root = random.Random(5), str(tmp_path / "out")
+    kinds = ("add_to_cart", "remove_from_cart", "purchase")
+    actions = [
+        (f"user_{user}", at(minutes=chance.randrange(-120, 120, 20)), kind, chance.randrange(1, 5))
+        for user in range(150)
+        for kind in chance.choices(range(3), (10, 9, 1), k=12)
+    ]
+    units = Counter()
+    for user, _, kind, quantity in sorted(set(actions)):
+        units[user] = (units[user] + quantity, max(units[user] - quantity, 0), 0)[kind]
+
+    chance.shuffle(actions)
+    for part in (actions[:700], actions[500:1200], actions[1200:]):
+        rows = [
+            event(user_id=user, event_timestamp=instant, event_type=kinds[kind], quantity=quantity)
+            for user, instant, kind, quantity in part
+        ]
+        feed(partial(carts.stream_open_carts, root=root), "shop_events", rows)
+
+    assert dict(carts.carts_table(spark, root).read().select("user_id", "units").collect()) == +units
