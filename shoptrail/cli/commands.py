@@ -226,6 +226,8 @@ def _show(rows: DataFrame) -> None:
 
 
 def _registered(table: str, entry: CatalogTable) -> CatalogTable:
-    if not entry.exists():
+    if entry.exists():
+        entry.require_location(table)
+    else:
         crawl_files(table, entry)
     return entry

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shoptrail.cli.commands import COMMANDS, LIVE_TABLES, Feed
@@ -88,7 +89,10 @@ def main() -> None:
     parsed = build_parser().parse_args()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    run(build_session(), parsed)
+    try:
+        run(build_session(), parsed)
+    except (AnalysisException, ValueError) as error:
+        raise SystemExit(f"shoptrail: {error}") from error
 
 
 def _offer_parameters(function: Callable[..., object], parser: argparse.ArgumentParser) -> None:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import timed_with
 from shoptrail.jobs.quarantine import unidentified_rows
 from shoptrail.operators.dedup import first_copies
@@ -19,11 +18,7 @@ def rebuild_event_table(events: DataFrame, target: Table, quarantine_path: str,
     The source is left as it is, and ``entry`` keeps pointing at it until the new files are complete.
     """
     cleaned = clear_defaults(events)
-    rebuilt = enrich(first_copies(cleaned.where(timed_with("event_id"))))
-    written, _ = side_by_side(
-        events.sparkSession,
-        lambda: target.replace(rebuilt),
-        lambda: save_result(unidentified_rows(cleaned).hint("rebalance"), quarantine_path),
-    )
+    save_result(unidentified_rows(cleaned).hint("rebalance"), quarantine_path)
+    written = target.replace(enrich(first_copies(cleaned.where(timed_with("event_id")))))
     entry.replace(target.path, target.schema)
     return written

@@ -1,5 +1,6 @@
 """External, date-partitioned tables in the session's catalog. Nothing here changes a data file."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterable
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shoptrail.functions.object_keys import NULL_FOLDER_VALUE, folder_of
 from shoptrail.schema import PARTITION_COLUMNS
+from shoptrail.sources.filesystem import Folder
 
 _DATE_FOLDER = re.compile("/".join(rf"{name}=([\w.-]+)" for name in PARTITION_COLUMNS))
 # Columns are only ever added at the end, so the number of columns identifies each version of a schema.
@@ -42,12 +44,15 @@ class CatalogTable:
         """
         if not self.exists():
             create_database(self.spark, self.database)
+            # The catalog would take a relative path to lie below the database's folder.
+            location = Folder(self.spark, path).path
             self.spark.sql(
                 f"CREATE TABLE {self.identifier} ({_ddl(schema)}) USING parquet "
-                f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_literal(path)} "
+                f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_literal(location)} "
                 f"TBLPROPERTIES ('{_VERSIONS_PROPERTY}' = '{len(schema)}')"
             )
             return
+        self.require_location(path)
         known = {field.name: field.dataType for field in self.read().schema}
         changed = [field.name for field in schema if known.get(field.name, field.dataType) != field.dataType]
         if changed:
@@ -57,6 +62,13 @@ class CatalogTable:
             self._alter(f"ADD COLUMNS ({_ddl(added)})")
             self._alter(f"SET TBLPROPERTIES ('{_VERSIONS_PROPERTY}' = '{' '.join(map(str, counts))}')")
 
+    def require_location(self, path: str) -> None:
+        """Fail unless the table stands for the files below ``path``."""
+        (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()
+        location = json.loads(description).get("location")
+        if not location or Folder(self.spark, location).path != Folder(self.spark, path).path:
+            raise ValueError(f"{self.identifier} stands for {location}, not for {path}")
+
     def register(self, path: str, schema: StructType) -> None:
         """Define the table and make every partition folder below ``path`` visible in it."""
         self.define(path, schema)

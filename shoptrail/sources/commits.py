@@ -80,6 +80,8 @@ class Committer:
         attempt = uuid.uuid4().hex
         staged = _staged(attempt)
         superseded = self.data_files(replacing)
+        if replacing is None and not all(posixpath.basename(file).startswith("part-") for file in superseded):
+            raise ValueError(f"{self.folder.path} holds more than an earlier output; choose a folder of its own")
         rows = write(self.folder.path_of(staged))
         files = self.folder.files(staged, self._depth)
         commit = Commit(name or attempt, attempt, rows, sorted(set(map(posixpath.dirname, files))), superseded)

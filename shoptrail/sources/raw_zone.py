@@ -1,10 +1,12 @@
 """The raw zone: lines exactly as received, in gzip files under ``year=YYYY/month=MM/day=DD`` by arrival."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.instants import date_parts, utc_date
-from shoptrail.functions.numbers import floor_div
+from shoptrail.functions.instants import DAY, date_parts, slot_of, utc_date
 from shoptrail.functions.object_keys import folder_date
 from shoptrail.schema import PARTITION_COLUMNS
 from shoptrail.sources.commits import Commit, Committer
@@ -61,26 +63,32 @@ def measure_zone(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pack(lines: DataFrame, max_file_bytes: int) -> DataFrame:
-    """One row per file to write: its whole ``text``, its count of ``lines`` and its folder.
+    """One row per file to write: its ``text`` up to the last line feed, its count of ``lines`` and its folder.
 
-    The lines that one task read for one date are laid end to end and cut at fixed offsets. A line that
-    crosses a cut stays with the file it starts in, so the cuts leave a margin, and a line longer than
-    the margin gets a file to itself.
+    Spark's writer can limit a file's rows but not its bytes, and a running total in a window would
+    shuffle every line. So each task fills files with the lines that it has read, date by date.
     """
-    margin = max_file_bytes // 16
-    size = F.octet_length("line_text") + 1
-    placed = lines.select(
-        "line_text",
-        utc_date("arrived_at").alias("date"),
-        F.spark_partition_id().alias("reader"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    offset = F.sum(size).over(Window.partitionBy("date", "reader").orderBy("position")) - size
-    file = F.when(size > margin, -1 - F.col("position")).otherwise(floor_div(F.col("offset"), max_file_bytes - margin))
+
+    # Defined in here so that they are shipped by value and executors need not import this package.
+    def file(day: int, texts: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"text": [b"\n".join(texts)], "lines": [len(texts)], "epoch_day": [day]})
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_day, texts, size = None, [], 0
+        for batch in batches:
+            for day, text in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)):
+                if texts and (day != open_day or size + len(text) + 1 > max_file_bytes):
+                    yield file(open_day, texts)
+                    texts, size = [], 0
+                texts.append(text)
+                open_day, size = day, size + len(text) + 1
+        if texts:
+            yield file(open_day, texts)
+
     return (
-        placed.withColumn("offset", offset)
-        .groupBy("date", "reader", file)
-        .agg(F.array_join(F.collect_list("line_text"), "\n").alias("text"), F.count("*").alias("lines"))
-        .withColumns(date_parts(F.col("date")))
-        .select("text", "lines", *PARTITION_COLUMNS)
+        lines.select(slot_of("arrived_at", DAY).alias("epoch_day"), F.col("line_text").cast("binary"))
+        .sortWithinPartitions("epoch_day")
+        .mapInArrow(fill, "text binary, lines long, epoch_day long")
+        .withColumns(date_parts(F.date_from_unix_date("epoch_day")))
+        .select(F.col("text").cast("string"), "lines", *PARTITION_COLUMNS)
     )

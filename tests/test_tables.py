@@ -104,6 +104,13 @@ def test_a_stored_result_reads_back_and_replaces_the_last(spark, tmp_path, file_
     assert_same_rows(stored, values)
 
 
+def test_a_result_never_displaces_other_things(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="folder of its own"):
+        save_result(spark.range(5), str(tmp_path))
+    assert data_files(tmp_path) == {"notes.txt": b"keep"}
+
+
 def test_raw_files_respect_the_size_limit_and_lose_no_line(spark, tmp_path):
     texts = ["é" * (number % 40) for number in range(2000)] + ["x" * 900, "y" * 5000, "", ""]
     lines = line_rows(texts) + line_rows([""], arrived_at=at(microseconds=-1), first_id=9000)

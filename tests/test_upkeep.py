@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,16 @@ def test_crawling_finds_schema_and_partitions_and_changes_no_file(spark, table,
     assert data_files(table.path) == files
 
 
+def test_a_name_stands_for_one_folder_however_its_path_is_written(spark, entry, tmp_path):
+    folder = tmp_path / "événements 100%"
+    event_table(spark, str(folder)).append(enrich(frame(spark, "shop_events", TWO_DAYS)))
+    for path in (os.path.relpath(folder), f"{folder}/", f"file://{folder}"):
+        crawl(path, entry)
+        assert entry.read().count() == len(TWO_DAYS)
+    with pytest.raises(ValueError, match="stands for"):
+        entry.register(str(tmp_path / "elsewhere"), TABLE_SCHEMA)
+
+
 def test_a_second_repair_adds_nothing(table, entry):
     entry.define(table.path, table.schema)
     entry.add_partitions(["year=2026/month=01/day=01", "year=2026/month=1/day=2"])
