@@ -16,6 +16,7 @@ from shoptrail.jobs.quarantine import append_new_origins, quarantine_columns, qu
 from shoptrail.operators.dedup import first_copies
 from shoptrail.operators.transform import enrich
 from shoptrail.schema import EVENT_COLUMNS
+from shoptrail.session import defaulting
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.lines import BLANK_LINE, has_status, is_valid, parse_lines
 from shoptrail.sources.raw_zone import arrival_date, read_lines
@@ -24,6 +25,9 @@ from shoptrail.sources.tables import event_table
 
 log = logging.getLogger(__name__)
 
+# Spark counts opening a file as reading 4 MB. That dwarfs any raw file, so one task would get all the full ones.
+_WEIGH_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -59,8 +63,9 @@ def _load(
     acceptable: Column,
 ) -> LoadReport:
     table, quarantine = event_table(spark, table_path), quarantine_table(spark, quarantine_path)
+    sorted_out = _sorted_out(read_lines(spark, raw_path), acceptable)
     # The zone is parsed once, into files that the loss of an executor leaves in place.
-    with spooled(_sorted_out(read_lines(spark, raw_path), acceptable), "parsed") as lines:
+    with defaulting(spark, _WEIGH_FILES_BY_SIZE), spooled(sorted_out, "parsed") as lines:
         stored_ids = table.read().select("event_id").distinct()
         events = enrich(first_copies(lines.where("accepted")).join(stored_ids, "event_id", "left_anti"))
         rejected = lines.where(F.col("rejected").isNotNull()).select("rejected.*")

@@ -12,6 +12,9 @@ from shoptrail.schema import PARTITION_COLUMNS, TABLE_SCHEMA
 from shoptrail.sources.commits import Commit, Committer
 from shoptrail.sources.scratch import cached
 
+# So many shuffle partitions that folders seldom share one. Spark merges and splits them by their real size.
+_FOLDER_SLOTS = 1000
+
 
 class Table:
     """A writer's handle on a Parquet folder, which any Parquet reader can query.
@@ -107,7 +110,8 @@ class Table:
     def _writer(self, rows: DataFrame, arranged: bool) -> Callable[[str], int]:
         def write(path: str) -> int:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            laid_out = rows if arranged else rows.hint("rebalance", *self.partition_by)
+            by_folder = (_FOLDER_SLOTS, *self.partition_by) if self.partition_by else ()
+            laid_out = rows if arranged else rows.hint("rebalance", *by_folder)
             written = Observation()
             counted = laid_out.observe(written, F.count("*").alias("rows"))
             counted.write.partitionBy(*self.partition_by).parquet(path, compression="snappy")

@@ -7,18 +7,19 @@ Appends are committed under the batch's name, so a batch that is replayed adds n
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoptrail.session import defaulting, overriding
+
 FLUSH_SECONDS = 60
 
-# State that never expires outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
+# State that never expires outgrows the heap, so it goes to RocksDB.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,7 +67,7 @@ def start(
     query_id: Future[str] = Future()
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        with _settings(rows.sparkSession, _WITHIN_A_BATCH):
+        with overriding(rows.sparkSession, _WITHIN_A_BATCH):
             handle(rows, f"{query_id.result()}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
@@ -76,24 +77,15 @@ def start(
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
 
     spark = stream.sparkSession
-    with _STARTING:
-        undecided = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-        with _settings(spark, undecided):
-            query = writer.start(checkpointLocation=schedule.checkpoint)
+    with _STARTING, defaulting(spark, _stream_defaults(spark)):
+        query = writer.start(checkpointLocation=schedule.checkpoint)
     query_id.set_result(query.id)
     return query
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_ON_DISK
+    # Every batch pays for every partition of the state, and one machine has no use for Spark's 200.
+    return _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
