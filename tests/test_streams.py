@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +65,23 @@ def test_more_batches_and_crashes_change_nothing(spark, awkward_dir, monkeypatch
     assert crashes and all("stopped before moving" in crash for crash in crashes)
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if name in sql_definitions()])
+def test_a_batch_that_was_written_but_not_recorded_is_replayed_without_effect(spark, awkward_dir, monkeypatch, name):
+    def forgetful(job):
+        def start_twice(stream, schedule):
+            job(stream, schedule).awaitTermination()
+            # Without Spark's record of the last batch, it is as if the job had stopped right after its writes.
+            commits = Path(schedule.checkpoint.removeprefix("file:"), "commits")
+            for file in list(commits.glob(f"*{max(commits.glob('[0-9]')).name}*")):
+                file.unlink()
+            return job(stream, schedule)
+
+        return start_twice
+
+    monkeypatch.setattr(streams, "replay", lambda rows, job: replay(rows, forgetful(job)))
+    assert_same_rows(PLANS[name](spark, awkward_dir), run_sql(awkward_dir, sql_definitions()[name]))
+
+
 def test_a_running_delivery_flushes_on_its_interval(spark, tmp_path):
     (tmp_path / "in").mkdir()
     lines = read_arrivals(spark, str(tmp_path / "in"), INPUT_SCHEMAS["raw_lines"])
