@@ -2,12 +2,42 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import ceil_div, hash_bucket
 
 SALTS = 1024
+_LEAST_ROWS_PER_SALT = 16
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_by: Column | str,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join many ``rows`` per key to few in ``lookup``, without sending a hot key to one task.
+
+    With N shuffle partitions, no key beyond the N largest can outweigh a mean partition. Those N keys are
+    broadcast; their rows are spread by ``salt_by``, which must vary within a key, and their lookup rows are
+    copied to match. ``sizes`` saves counting the rows: it has the keys and then their number of rows.
+    ``how`` may be inner, left, semi or anti.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
+    hot = sizes.where(F.col("_rows") > _LEAST_ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(tasks)
+    salts = F.least(ceil_div(F.col("_rows"), _LEAST_ROWS_PER_SALT), F.lit(tasks)).cast("int")
+    hot = F.broadcast(hot.select(*keys, salts.alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted(rows, hash_bucket(F.col("_salts"), salt_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_total(
@@ -19,15 +49,13 @@ def with_group_total(
     *,
     salt_by: Column | str,
 ) -> DataFrame:
-    """Give each row the sum, minimum or maximum of ``value`` over its non-null ``keys``.
+    """Give each row an aggregate of ``value`` over its non-null ``keys``.
 
-    The result is that of a window over the keys. But rows travel by key and salt, and only the partial
-    results, at most ``SALTS`` per key, meet in one task. ``salt_by`` must vary within a group.
+    The result is that of a window over the keys, but only the partial aggregates of a group meet in one
+    task. ``salt_by`` must vary within a group.
     """
-    salted = rows.withColumn("_salt", hash_bucket(SALTS, salt_by))
-    partial = salted.groupBy(*keys, "_salt").agg(aggregate(value).alias("_partial"))
-    totals = partial.select(*keys, "_salt", aggregate("_partial").over(Window.partitionBy(*keys)).alias(name))
-    return salted.join(totals, [*keys, "_salt"]).drop("_salt")
+    totals = rows.groupBy(*keys).agg(aggregate(value).alias(name))
+    return salted_join(rows, totals, keys, salt_by=salt_by)
 
 
 def with_shards(rows: DataFrame, key: str, rows_per_shard: int, *, spread_by: str) -> DataFrame:
@@ -45,6 +73,9 @@ def with_shards(rows: DataFrame, key: str, rows_per_shard: int, *, spread_by: st
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows that are small now but about to multiply, so that Spark does not pack them together."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or of cores if that is more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import overriding
 from shoptrail.sources.filesystem import Folder
 
 
@@ -26,6 +27,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, and Spark frees the shuffle files behind the rows as soon as they are written.
+
+    A job of several heavy steps then needs the disk of its largest step, not of all steps together.
+    """
+    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows, label)
+
+
 @contextmanager
 def spooled(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that only the actions in the block need. Their files go after it."""
