@@ -43,16 +43,17 @@ class Similarity:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of consecutive texts: their 64-bit hashes and UTF-8 spans, and how many each text has."""
+    """The words of consecutive texts: their 64-bit hashes and UTF-8 spans, and how many each text and line has."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     counts: np.ndarray
+    line_counts: np.ndarray
 
 
 def hash_words(texts: pa.Array) -> Words:
-    """Find and hash all words at once. Spans refer to the texts laid end to end, each followed by a line feed."""
+    """Find and hash all words at once, in the texts laid end to end with a line feed after each."""
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string()).fill_null("")), "", "\n")
     bounds = offsets_of(pc.binary_length(ended).to_numpy())
     data = np.pad(np.frombuffer(ended.buffers()[2] or b"", np.uint8, bounds[-1]), (0, 8), constant_values=32)
@@ -67,7 +68,11 @@ def hash_words(texts: pa.Array) -> Words:
     left = (np.repeat(ends, lane_counts) - at).view(np.uint64)
     lanes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[at] << (64 - 8 * np.minimum(left, 8))
     hashes = np.add.reduceat(scramble(scramble(lanes) + left), first_lanes)
-    return Words(hashes, starts, ends, np.diff(np.searchsorted(starts, bounds)))
+
+    counts = np.diff(np.searchsorted(starts, bounds))
+    line_counts = np.diff(np.searchsorted(starts, np.flatnonzero(data == 10)), prepend=0)
+    origins = np.repeat(bounds[:-1], counts)
+    return Words(hashes, starts - origins, ends - origins, counts, line_counts)
 
 
 def hash_shingles(words: np.ndarray, word_counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
