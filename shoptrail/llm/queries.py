@@ -3,13 +3,37 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import exact_dedup, jaccard_join, quality, sharding
+from shoptrail.llm import (
+    bpe,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    paragraph_dedup,
+    quality,
+    secret_scan,
+    sharding,
+)
 from shoptrail.llm.columns import or_empty
 
 SHARDS = 16
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+# Small curated domains and the smaller languages get more than their natural share, but at most two epochs.
+RECIPE = mixing.Recipe(
+    domain_of_source={
+        **dict.fromkeys(["src1", "src2"], "reference"),
+        **dict.fromkeys(["src3", "src4", "src5"], "books"),
+        **dict.fromkeys(["src6", "src7", "src8", "src9"], "news"),
+    },
+    domain_weights={"web": 50, "reference": 20, "books": 15, "news": 15},
+    language_weights={"en": 50, "de": 17, "fr": 17, "es": 15},
+    source_weights={"src0": 5},
+    corpus_share=0.8,
+    max_epochs=2,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +72,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = reduce(or_, (rule.broken(reported) for rule in quality.BASE_RULES))
     judged = quality.judge(docs, quality.plan_cascade(docs), list(reported))
     return judged.select("doc_id", *reported, base_failed.alias("base_failed"), "kept")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of training, to judge it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.train(docs.where(~F.col("held_out")))
+    return language_id.identify(docs, model).drop("text", "lang")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the standard recipe takes, once for each epoch."""
+    return mixing.mix(documents(spark, data_dir), RECIPE)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of secrets, with the counts and a digest of those that need no link."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.find_secrets(documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind.name) for kind in secret_scan.KINDS if not kind.weak),
+        F.sha2(listed(F.filter("spans", lambda span: ~span.linked)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def paragraph_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs that an earlier one holds, and how much it lost."""
+    cleaned = paragraph_dedup.remove_repeated_paragraphs(documents(spark, data_dir).select("doc_id", "text"))
+    lost = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cleaned.select("doc_id", "n_repeated", lost.alias("removed_bytes"), "removed_spans", "text")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of the bytes that these decode to."""
+    return bpe.round_trip(documents(spark, data_dir), bpe.Vocabulary.read(VOCABULARY_FILE)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
