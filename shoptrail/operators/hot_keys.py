@@ -22,16 +22,15 @@ def salted_join(
 ) -> DataFrame:
     """Join many ``rows`` per key to few in ``lookup``, without sending a hot key to one task.
 
-    With N shuffle partitions, no key beyond the N largest can outweigh a mean partition. Those N keys are
-    broadcast; their rows are spread by ``salt_by``, which must vary within a key, and their lookup rows are
-    copied to match. ``sizes`` saves counting the rows: it has the keys and then their number of rows.
-    ``how`` may be inner, left, semi or anti.
+    A key is hot if it has more than half a mean partition's rows, so there are at most two such keys for each
+    shuffle partition. They are broadcast; their rows are spread by ``salt_by``, which must vary within a key, and
+    their lookup rows are copied to match. ``sizes`` saves counting the rows: it has the keys and then their number
+    of rows. ``how`` may be inner, left, semi or anti.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
     sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
-    hot = sizes.where(F.col("_rows") > _LEAST_ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(tasks)
-    salts = F.least(ceil_div(F.col("_rows"), _LEAST_ROWS_PER_SALT), F.lit(tasks)).cast("int")
-    hot = F.broadcast(hot.select(*keys, salts.alias("_salts")))
+    fair_share = F.greatest(F.sum("_rows") / (2 * shuffle_tasks(rows.sparkSession)), F.lit(_LEAST_ROWS_PER_SALT))
+    salts = F.ceil(F.col("_rows") / sizes.select(fair_share).scalar()).cast("int")
+    hot = F.broadcast(sizes.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
