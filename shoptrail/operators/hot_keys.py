@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import ceil_div, hash_bucket
 
 SALTS = 1024
-_LEAST_ROWS_PER_SALT = 16
+# A hot key is cut into pieces well below a fair share, so that it does no harm when a few land in one task.
+_PIECES_PER_SHARE = 8
+_LEAST_SHARE = 64
 
 
 def salted_join(
@@ -28,9 +30,9 @@ def salted_join(
     of rows. ``how`` may be inner, left, semi or anti.
     """
     sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
-    fair_share = F.greatest(F.sum("_rows") / (2 * shuffle_tasks(rows.sparkSession)), F.lit(_LEAST_ROWS_PER_SALT))
-    salts = F.ceil(F.col("_rows") / sizes.select(fair_share).scalar()).cast("int")
-    hot = F.broadcast(sizes.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
+    fair_share = F.greatest(F.sum("_rows") / (2 * shuffle_tasks(rows.sparkSession)), F.lit(_LEAST_SHARE))
+    salts = F.ceil(_PIECES_PER_SHARE * F.col("_rows") / sizes.select(fair_share).scalar()).cast("int")
+    hot = F.broadcast(sizes.select(*keys, salts.alias("_salts")).where(F.col("_salts") > _PIECES_PER_SHARE))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
