@@ -3,10 +3,16 @@
 Spark's JSON parser stops after the first value and ignores what follows, so it would accept two
 objects that ran together. Each line is therefore parsed inside an envelope: as the first item of an
 array whose second item is an end mark. Only a line that is a single value leaves the mark in place.
+
+The parser would also rewrite numbers, ``1.50`` as ``1.5``, and a field read as text could not tell the number
+``1e3`` from the string. So each number is first put in quotes between two marks. Marks hold a random word, which
+no client can know and so no line can imitate.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +29,16 @@ VALID_EVENT = "valid"
 _TEXT_FIELDS = (*TEXT_COLUMNS, "search_query")
 _NUMBER_FIELDS = (*NUMBER_COLUMNS, "search_results_count")
 
-# Numbers are read as variants, which tell the number 1e3 from the text "1e3" and take a value of any type.
-_FIELDS = ", ".join(
-    [f"{name} string" for name in (*_TEXT_FIELDS, "timestamp", "_end_mark")]
-    + [f"{name} variant" for name in _NUMBER_FIELDS]
-)
+_MARK = secrets.token_hex(8)
 _STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
-_SOLE_OBJECT = "IF(malformed IS NULL AND size(items) = 2 AND get(items, 1)._end_mark = '', get(items, 0), NULL)"
+_SOLE_OBJECT = f"IF(malformed IS NULL AND size(items) = 2 AND get(items, 1)._end_mark = '{_MARK}', get(items, 0), NULL)"
 
+# Everything up to the next number, strings skipped whole, and then that number if it stands where a value may end.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)' r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 _PLAIN_NAME = r"[A-Za-z][A-Za-z0-9_]*"
-_NUMBER = r'\A(?:-?\d|"-?\d+(?:\.\d+)?"\z)'
+_PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 _TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
 _CALENDAR = "TIMESTAMP '0001-01-01T00:00:00Z' AND TIMESTAMP '9999-12-31T23:59:59.999999Z'"
 
@@ -47,6 +53,14 @@ _ERRORS = f"""CASE WHEN is_event AND broken != '' THEN split(broken, ' ')
 _MISLEADING_STRING = r':\s*"(?=[-\dtf{\[\\])'
 
 
+class Correction(NamedTuple):
+    """Read the text field ``field`` as ``right`` wherever it is exactly ``wrong``."""
+
+    field: str
+    wrong: str
+    right: str
+
+
 def has_status(*statuses: str) -> Column:
     """Whether a parsed line has one of these values of ``line_status``."""
     return F.col("line_status").isin(*statuses)
@@ -67,33 +81,32 @@ def is_bad() -> Column:
     return has_status(CORRUPT_LINE, INVALID_EVENT)
 
 
-def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = (), correction: Correction | None = None) -> DataFrame:
     """Parse and check the ``line_text`` of each row, in a batch or a stream. No row is dropped.
 
     Adds the event's columns and the two search columns, null where absent or unreadable; ``line_status``,
     which is blank, corrupt, invalid or valid; and ``errors``, which is ``[CORRUPT]`` or the codes of the
     broken rules. Of the undeclared fields, only ``extra_fields`` become columns, as text. The personal
-    fields never do.
+    fields never do. A ``correction`` is made before the rules are checked.
     """
     if refused := [name for name in extra_fields if name in DECLARED_FIELDS or not re.fullmatch(_PLAIN_NAME, name)]:
         raise ValueError(f"{refused} cannot be extra fields, which must be undeclared and have plain names")
     fields = (*EVENT_COLUMNS, *SEARCH_COLUMNS, *extra_fields)
-    number_texts = (f"to_json(sent.{name}) AS {name}_json" for name in _NUMBER_FIELDS)
-    numbers = (f"{_number(f'{name}_json')} AS sent_{name}" for name in _NUMBER_FIELDS)
+    numbers = (f"{_number(f'sent.{name}')} AS sent_{name}" for name in _NUMBER_FIELDS)
     return (
         _with_sent_object(lines, extra_fields)
-        .selectExpr("*", _evaluated_once(*number_texts))
         .selectExpr("*", _evaluated_once(*numbers, f"{_instant('sent.timestamp')} AS sent_time"))
         .selectExpr(
             *lines.columns,
             "sent IS NOT NULL AS is_event",
-            *(f"sent.{name}" for name in (*_TEXT_FIELDS, *extra_fields)),
+            *(f"{_unmarked(f'sent.{name}')} AS {name}" for name in (*_TEXT_FIELDS, *extra_fields)),
             f"IF(sent_time BETWEEN {_CALENDAR}, sent_time, NULL) AS event_timestamp",
             "IF(abs(sent_product_price) < double('inf'), sent_product_price, NULL) AS product_price",
             "sent_quantity",
             "try_cast(sent_quantity AS int) AS quantity",
             "try_cast(sent_search_results_count AS int) AS search_results_count",
         )
+        .transform(_corrected, correction)
         .selectExpr("*", _evaluated_once(f"{BROKEN_RULES} AS broken"))
         .selectExpr("*", f"{_STATUS} AS line_status")
         .selectExpr(*lines.columns, *fields, "line_status", f"{_ERRORS} AS errors")
@@ -134,15 +147,25 @@ def explode_fields(events: DataFrame, *keep: str) -> DataFrame:
 
 
 def _with_sent_object(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """Add ``sent``: the line's declared fields as they came, or null if the line is no event."""
-    fields = ", ".join([_FIELDS, *(f"{name} string" for name in extra_fields)])
-    envelope = f"""from_json('{{"items":[' || line_text || ',{{"_end_mark":""}}]}}',
+    """Add ``sent``: the line's declared fields as text, numbers marked, or null if the line is no event."""
+    names = dict.fromkeys((*_TEXT_FIELDS, *_NUMBER_FIELDS, "timestamp", "_end_mark", *extra_fields))
+    fields = ", ".join(f"{name} string" for name in names)
+    marked = f"""regexp_replace(line_text, r'{_NEXT_NUMBER}', '$1"{_MARK}<$2>{_MARK}"')"""
+    envelope = f"""from_json('{{"items":[' || {marked} || ',{{"_end_mark":"{_MARK}"}}]}}',
                              'items array<struct<{fields}>>, malformed string',
                              map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"""
     parsed = lines.selectExpr("*", f"inline(array({envelope}))")
     return parsed.selectExpr(*lines.columns, f"{_SOLE_OBJECT} AS sent")
 
 
+def _corrected(events: DataFrame, correction: Correction | None) -> DataFrame:
+    if not correction:
+        return events
+    if correction.field not in _TEXT_FIELDS:
+        raise ValueError(f"{correction.field} is none of the text fields {_TEXT_FIELDS}")
+    return events.replace(correction.wrong, correction.right, correction.field)
+
+
 def _evaluated_once(*columns: str) -> str:
     """Add named expressions as columns, through a generator.
 
@@ -152,9 +175,15 @@ def _evaluated_once(*columns: str) -> str:
     return f"inline(array(struct({', '.join(columns)})))"
 
 
-def _number(json: str) -> str:
+def _unmarked(value: str) -> str:
+    """The value with its numbers as they were written."""
+    return f"""IF(contains({value}, '{_MARK}'), regexp_replace({value}, '"?{_MARK}<|>{_MARK}"?', ''), {value})"""
+
+
+def _number(value: str) -> str:
     """The value of a JSON number, or of a plain decimal in quotes."""
-    return f"""IF({json} RLIKE r'{_NUMBER}', try_cast(replace({json}, '"', '') AS double), NULL)"""
+    readable = f"startswith({value}, '{_MARK}') OR {value} RLIKE r'{_PLAIN_DECIMAL}'"
+    return f"IF({readable}, try_cast({_unmarked(value)} AS double), NULL)"
 
 
 def _instant(text: str) -> str:

@@ -15,12 +15,16 @@ from shoptrail.schema import DEVICE_TYPES, EVENT_TYPES, PRODUCT_EVENT_TYPES, TEX
 _TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?", re.ASCII)
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
 def parse_line(text: str) -> tuple[dict | None, list[str]]:
     """The line's event, if it is one, and its errors."""
     if not text.strip(" \t"):
         return None, []
     try:
-        sent = json.loads(text, parse_constant=int)
+        sent = json.loads(text, parse_constant=int, parse_int=_Number, parse_float=_Number)
     except ValueError:
         sent = None
     if not isinstance(sent, dict):
@@ -159,11 +163,19 @@ def page_purchase_chance(events: list[dict]):
 
 
 def _text(value) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    return None if value is None else value if type(value) is str else _compact_json(value)
+
+
+def _compact_json(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(name)}:{_compact_json(item)}" for name, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact_json, value)) + "]"
+    return str(value) if isinstance(value, _Number) else json.dumps(value)
 
 
 def _number(value) -> float | None:
-    readable = type(value) in (int, float) or (isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value))
+    readable = isinstance(value, _Number) or (isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value))
     return float(value) if readable and math.isfinite(float(value)) else None
 
 

@@ -20,6 +20,10 @@ def parsed(spark, texts):
     return parse_lines(frame(spark, "raw_lines", line_rows(texts)))
 
 
+def with_field(written, **fields):
+    return f"{event_json(**fields)[:-1]}, {written}}}"
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -35,6 +39,14 @@ def parsed(spark, texts):
         (event_json(timestamp="2026-01-01 12:00:00"), {"event_timestamp": at(hours=12)}),
         (event_json(user_id=17), {"user_id": "17"}),
         (event_json()[:-1] + ', "city": "Last"}', {"city": "Last"}),
+        (event_json() + ',{"_end_mark":""}]} junk', {"line_status": "corrupt", "event_id": None}),
+        (with_field('"search_results_count":{"a":1,"a":2}'), {"line_status": "valid", "search_results_count": None}),
+        (with_field('"product_price":{"a":1,"a":2}', event_type="login"), {"errors": [], "product_price": None}),
+        (with_field('"user_id":12345678.5'), {"user_id": "12345678.5"}),
+        (with_field('"user_id":1e3, "city": 1.50 '), {"user_id": "1e3", "city": "1.50"}),
+        (with_field('"user_id":[1.50,{"a":-0}], "city":"1.50,"'), {"user_id": '[1.50,{"a":-0}]', "city": "1.50,"}),
+        (with_field('"quantity":1e3'), {"errors": [], "quantity": 1000}),
+        pytest.param(with_field(f'"x":{[1, "a"] * 50_000}'.replace("'", '"')), {"errors": []}, id="many values"),
     ],
 )
 def test_known_lines(spark, text, expected):
