@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.instants import DAY, MINUTE, SECOND, floor_to, micros_between, slot_of, utc_date
+from shoptrail.functions.instants import MINUTE, SECOND, floor_to, micros_between, slot_of, utc_date
 from shoptrail.functions.numbers import ceil_div, floor_div, in_alarm, sum_or_zero
 from shoptrail.functions.object_keys import folder_date
 from shoptrail.operators.ordered import running_max, running_sum, with_running
@@ -14,8 +14,6 @@ from shoptrail.sources.scratch import materialize
 
 ALARM_PERIOD = 5 * MINUTE
 
-_MINUTES_PER_DAY = DAY // MINUTE
-
 
 def incoming_per_minute(lines: DataFrame) -> DataFrame:
     """Records and bytes per minute of arrival, and the silent minutes before each."""
@@ -24,7 +22,7 @@ def incoming_per_minute(lines: DataFrame) -> DataFrame:
     )
     minute = F.col("minute")
     previous = {"previous": running_max(minute)}
-    return with_running(minutes, [], minute, previous, inclusive=False, widths=(_MINUTES_PER_DAY,)).select(
+    return with_running(minutes, [], minute, previous, inclusive=False).select(
         F.timestamp_micros(minute * MINUTE).alias("minute_start"),
         "record_count",
         "byte_count",
@@ -93,7 +91,7 @@ def transform_concurrency(runs: DataFrame) -> DataFrame:
 
     minute = F.col("minute")
     earlier = {"left_open": running_sum("net"), "previous": running_max(minute)}
-    carried = with_running(minutes, [], minute, earlier, inclusive=False, widths=(_MINUTES_PER_DAY,))
+    carried = with_running(minutes, [], minute, earlier, inclusive=False)
     # Runs that were left open also cover the minutes since the previous change.
     left_open = F.coalesce("left_open", F.lit(0))
     since = F.when(left_open > 0, F.col("previous") + 1).otherwise(minute)

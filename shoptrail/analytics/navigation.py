@@ -8,7 +8,7 @@ from shoptrail.functions.events import is_type
 from shoptrail.functions.instants import SECOND, micros_between
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators.graph import propagate
-from shoptrail.operators.hot_keys import with_group_total
+from shoptrail.operators.hot_keys import salted_join, with_group_total
 from shoptrail.operators.ordered import running_min, with_next_step, with_running
 from shoptrail.schema import PURCHASE
 from shoptrail.sources.scratch import materialize
@@ -55,13 +55,12 @@ def page_importance(events: DataFrame, iterations: int = 20, damping: float = 0.
     pool = F.lit(_NO_PAGE)
     dead_ends = pages.where(F.col("moves_out") == 0)
     handed = (
-        steps.where(is_move)
-        .join(pages.withColumnRenamed("page", "source"), "source")
+        salted_join(steps.where(is_move), pages.withColumnRenamed("page", "source"), ["source"], salt_by="target")
         .select("source", "target", (F.col("steps") / F.col("moves_out") * damping).alias("weight"))
         .union(pages.select(pool, "page", F.lit(damping / page_count)))
     )
     pooled = (
-        handed.join(dead_ends.select(F.col("page").alias("target")), "target", "left_semi")
+        salted_join(handed, dead_ends.select(F.col("page").alias("target")), ["target"], "semi", salt_by="source")
         .groupBy("source")
         .agg(pool.alias("target"), F.sum("weight").alias("weight"))
     )
@@ -90,11 +89,8 @@ def page_purchase_chance(events: DataFrame, iterations: int = 20) -> DataFrame:
     steps = materialize(_step_counts(before_buying).where(F.col("source") != _NO_PAGE), "steps")
     pages = materialize(steps.groupBy("source").agg(F.sum("steps").alias("step_count")), "pages")
 
-    edges = (
-        steps.where(F.col("target").isNotNull())
-        .join(pages, "source")
-        .selectExpr("target AS source", "source AS target", "steps / step_count AS weight")
-    )
+    onward = salted_join(steps.where(F.col("target").isNotNull()), pages, ["source"], salt_by="target")
+    edges = onward.selectExpr("target AS source", "source AS target", "steps / step_count AS weight")
     purchase = events.sparkSession.range(1, numPartitions=1).select(F.lit(_NO_PAGE), F.lit(1.0), F.lit(1.0))
     nodes = pages.selectExpr("source AS node", "0D AS value", "0D AS base").union(purchase)
     chances = propagate(nodes, edges, iterations)

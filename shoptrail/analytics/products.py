@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type, timed_with
-from shoptrail.functions.instants import HOUR, SECOND, slot_of
+from shoptrail.functions.instants import SECOND
 from shoptrail.functions.numbers import ceil_div, floor_div
 from shoptrail.functions.text import non_empty
 from shoptrail.operators.cooccurrence import cooccurrences
-from shoptrail.operators.ordered import value_runs
+from shoptrail.operators.ordered import sliced, value_runs
 from shoptrail.operators.quantiles import values_at_ranks
 from shoptrail.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from shoptrail.sources.scratch import materialize
@@ -64,27 +64,23 @@ def product_price_history(events: DataFrame) -> DataFrame:
 def _journeys(events: DataFrame) -> DataFrame:
     """Per user and viewed product: ``product_id``, whether they ``added`` it, and their ``wait`` to buy.
 
-    A journey can enter an hour at any of its three stages, and what it does there depends on nothing
-    else. So each hour is first reduced to its outcome for all three cases, which is six instants.
+    A journey can enter a slice of its actions at any of its three stages, and what it does there depends on
+    nothing else. So each slice is first reduced to its outcome for all three cases, which is six instants.
     """
     journey = ("user_id", "product_id")
     at = F.col("at")
-    actions = (
-        events.where(timed_with(*journey) & is_type(PAGE_VIEW, ADD_TO_CART, PURCHASE))
-        .withColumn("hour", slot_of("event_timestamp", HOUR))
-        # Of an hour's views only the first can matter, so they fall together before the shuffle.
-        .groupBy(*journey, "hour", "event_type", F.when(~is_type(PAGE_VIEW), F.col("event_timestamp")))
-        .agg(F.min(F.unix_micros("event_timestamp")).alias("at"))
-    )
+    steps = events.where(timed_with(*journey) & is_type(PAGE_VIEW, ADD_TO_CART, PURCHASE))
+    steps = steps.select(*journey, "event_type", F.unix_micros("event_timestamp").alias("at"))
+    actions = sliced(steps.distinct(), journey, at)
 
     def first(event_type: str, since: str | None = None) -> Column:
         return F.min(F.when(is_type(event_type) & (at >= F.col(since or "at")), at))
 
-    hour = Window.partitionBy(*journey, "hour")
-    hours = (
-        actions.withColumns({"view": first(PAGE_VIEW).over(hour), "add": first(ADD_TO_CART).over(hour)})
-        .withColumn("add_after_view", first(ADD_TO_CART, "view").over(hour))
-        .groupBy(*journey, "hour", "view", "add", "add_after_view")
+    own = Window.partitionBy(*journey, "slice")
+    outcomes = (
+        actions.withColumns({"view": first(PAGE_VIEW).over(own), "add": first(ADD_TO_CART).over(own)})
+        .withColumn("add_after_view", first(ADD_TO_CART, "view").over(own))
+        .groupBy(*journey, "slice", "view", "add", "add_after_view")
         .agg(
             first(PURCHASE).alias("buy"),
             first(PURCHASE, "add").alias("buy_after_add"),
@@ -97,7 +93,7 @@ def _journeys(events: DataFrame) -> DataFrame:
 
     whole = Window.partitionBy(*journey)
     return (
-        hours.withColumn("viewed_at", F.min("view").over(whole))
+        outcomes.withColumn("viewed_at", F.min("view").over(whole))
         .where(F.col("viewed_at").isNotNull())
         .withColumn("added_at", first_of("viewed_at", "add", "add_after_view").over(whole))
         .groupBy(*journey, "viewed_at", "added_at")

@@ -1,53 +1,40 @@
 """What happens within a session: its summary, its landing page, its path and its cart."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type, revenue, timed_with
-from shoptrail.functions.instants import MINUTE, slot_of, utc_date
+from shoptrail.functions.instants import utc_date
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.functions.text import non_empty, null_if_empty, page_of
+from shoptrail.operators.hot_keys import salted_join
+from shoptrail.operators.ordered import running_sum, with_next_step, with_running
 from shoptrail.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE, REMOVE_FROM_CART
 from shoptrail.sources.scratch import materialize
 
-LONG_PATH_CHARS = 100_000
-_PATH_SLICE = 10 * MINUTE
+# So much of each path serves to rule it out before it is put together. The result does not depend on it.
+HEAD_CHARS = 200
 
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Each session's time span, activity, revenue and first and last URL, by aggregation alone."""
-    rows = events.where(timed_with("session_id"))
     micros = F.unix_micros("event_timestamp")
     entry, exit_ = (
         F.min(F.when(non_empty("page_url"), F.struct(order.alias("order"), "page_url")))["page_url"]
         for order in (micros, -micros)
     )
-    totals = rows.groupBy("session_id").agg(
+    sessions = events.where(timed_with("session_id")).groupBy("session_id")
+    return sessions.agg(
         F.min("event_timestamp").alias("started_at"),
         F.max("event_timestamp").alias("ended_at"),
         F.count("*").alias("event_count"),
+        F.count_distinct(null_if_empty("user_id")).alias("user_count"),
+        F.count_distinct(F.when(is_type(PAGE_VIEW), null_if_empty("product_id"))).alias("products_viewed"),
         F.count_if(is_type(PURCHASE)).alias("purchases"),
         sum_or_zero(revenue()).alias("revenue"),
         entry.alias("entry_url"),
         exit_.alias("exit_url"),
     )
-    # Counted apart, because distinct counts multiply the rows and would carry both URLs along.
-    variety = rows.groupBy("session_id").agg(
-        F.count_distinct(null_if_empty("user_id")).alias("user_count"),
-        F.count_distinct(F.when(is_type(PAGE_VIEW), null_if_empty("product_id"))).alias("products_viewed"),
-    )
-    return totals.join(variety, "session_id").select(
-        "session_id",
-        "started_at",
-        "ended_at",
-        "event_count",
-        "user_count",
-        "products_viewed",
-        "purchases",
-        "revenue",
-        "entry_url",
-        "exit_url",
-    )
 
 
 def page_events(events: DataFrame) -> DataFrame:
@@ -102,72 +89,52 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
-def top_session_paths(events: DataFrame, limit: int = 100, long_path_chars: int = LONG_PATH_CHARS) -> DataFrame:
+def top_session_paths(events: DataFrame, limit: int = 100, head_chars: int = HEAD_CHARS) -> DataFrame:
     """The most common sequences of event types in a session, like ``page_view>add_to_cart>purchase``.
 
-    Repeats of one type in a row count once. Paths are never shortened, yet a crawler's endless path is
-    put together only if it could be in the result: sessions with one path have one path length, so a
-    long path whose length is rarer than the last listed path is out.
+    Repeats of one type in a row count once, and paths are never shortened. Sessions are counted by a 128-bit digest
+    of their path, which adds up entry by entry. A path is put together only if its count and its first characters
+    could bring it into the result, and then from one session.
     """
-    pieces = materialize(_path_pieces(events), "path-pieces")
-    first_pieces = pieces.where("opens")
-    is_long = F.col("path_chars") > long_path_chars
+    entries = materialize(_path_entries(events), "path-entries")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "place", "entry")) for half in range(2))
+    head = F.left(_joined(F.col("place") <= head_chars + 1), F.lit(head_chars))
+    sessions = entries.groupBy("session_id").agg(F.array(*halves).alias("digest"), head.alias("head"))
+    paths = sessions.groupBy("digest", "head").agg(F.count("*").alias("sessions"), F.min("session_id").alias("example"))
+    paths = materialize(paths, "paths")
+
+    standing = F.struct(-F.col("sessions"), "head")
+    last_in = paths.orderBy(standing).limit(limit).agg(F.max(standing)).scalar()
+    contenders = paths.where(standing <= last_in).selectExpr("example AS session_id", "sessions")
     order = (F.desc("sessions"), "event_path")
-
-    short = _count_paths(pieces.where(~is_long)).orderBy(*order).limit(limit)
-    bar = short.agg(F.when(F.count("*") == limit, F.min("sessions")).otherwise(0)).scalar()
-    contenders = first_pieces.where(is_long).groupBy("path_chars").count().where(F.col("count") >= bar)
-    long = _count_paths(pieces.where(is_long).join(contenders, "path_chars", "left_semi"))
-
     return (
-        short.union(long)
+        salted_join(entries, contenders, ["session_id"], salt_by="place")
+        .groupBy("session_id", "sessions")
+        .agg(_joined(F.lit(True)).alias("event_path"))
         .orderBy(*order)
         .limit(limit)
         .select(
             "event_path",
             F.row_number().over(Window.orderBy(*order)).alias("path_rank"),
             "sessions",
-            (F.col("sessions") / first_pieces.agg(F.count("*")).scalar()).alias("session_share"),
+            (F.col("sessions") / paths.agg(F.sum("sessions")).scalar()).alias("session_share"),
         )
     )
 
 
-def _path_pieces(events: DataFrame) -> DataFrame:
-    """Each session's path in one ``text`` per slice of time, with ``>`` before every entry."""
-    in_slice = Window.partitionBy("session_id", "slice").orderBy("event_timestamp", "event_type")
-    slices = (
-        events.where(timed_with("session_id", "event_type"))
-        .select("session_id", "event_timestamp", "event_type")
-        .distinct()
-        .withColumn("slice", slot_of("event_timestamp", _PATH_SLICE))
-        .withColumn("repeats", F.lag("event_type").over(in_slice).eqNullSafe(F.col("event_type")))
-        .where(~F.col("repeats"))
-        .groupBy("session_id", "slice")
-        .agg(F.sort_array(F.collect_list(F.struct("event_timestamp", "event_type")))["event_type"].alias("types"))
-        .select(
-            "session_id",
-            "slice",
-            F.concat(F.lit(">"), F.array_join("types", ">")).alias("text"),
-            F.element_at("types", 1).alias("first_type"),
-            F.element_at("types", -1).alias("last_type"),
-        )
-    )
-    # Only the ends and lengths of the slices meet per session; their text stays where it is.
-    session = Window.partitionBy("session_id")
-    previous_type = F.lag("last_type").over(session.orderBy("slice"))
-    overlap = F.when(previous_type == F.col("first_type"), F.length("first_type") + 1).otherwise(0)
-    seams = (
-        slices.withColumn("chars", F.length("text"))
-        .withColumns({"overlap": overlap, "opens": previous_type.isNull()})
-        .withColumn("path_chars", F.sum(F.col("chars") - F.col("overlap")).over(session))
-        .select("session_id", "slice", "overlap", "opens", "path_chars")
-    )
-    return slices.join(seams, ["session_id", "slice"]).select(
-        "session_id", "slice", "opens", "path_chars", F.substr("text", F.col("overlap") + 1).alias("text")
+def _path_entries(events: DataFrame) -> DataFrame:
+    """Each ``entry`` of each session's path, with its ``place`` from 1. A type that holds ``>`` is several."""
+    entries = (
+        with_next_step(events.where(timed_with("session_id", "event_type")), "session_id", "event_type")
+        .where(~F.col("event_type").eqNullSafe(F.col("next_event_type")))
+        .select("session_id", "event_timestamp", "event_type", F.posexplode(F.split("event_type", ">")))
     )
+    earlier = {"earlier": running_sum(F.lit(1))}
+    counted = with_running(entries, ["session_id"], F.unix_micros("event_timestamp"), earlier, inclusive=False)
+    in_instant = F.row_number().over(Window.partitionBy("session_id", "event_timestamp").orderBy("event_type", "pos"))
+    place = F.zeroifnull("earlier") + in_instant
+    return counted.select("session_id", place.alias("place"), F.col("col").alias("entry"))
 
 
-def _count_paths(pieces: DataFrame) -> DataFrame:
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("slice", "text")))["text"], "")
-    paths = pieces.groupBy("session_id").agg(F.substr(text, F.lit(2)).alias("event_path"))
-    return paths.groupBy("event_path").agg(F.count("*").alias("sessions"))
+def _joined(wanted: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.when(wanted, F.struct("place", "entry"))))["entry"], ">")

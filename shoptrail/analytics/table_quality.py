@@ -8,12 +8,13 @@ from pyspark.sql.types import NumericType, StringType, StructField, TimestampTyp
 
 from shoptrail.functions.events import is_type
 from shoptrail.functions.instants import HOUR, SECOND, floor_to, micros_between, utc_date
-from shoptrail.functions.numbers import ceil_div, hash_bucket, sum_or_zero
+from shoptrail.functions.numbers import ceil_div, sum_or_zero
 from shoptrail.functions.text import non_empty
-from shoptrail.operators.hot_keys import SALTS
+from shoptrail.operators.hot_keys import salted_join
 from shoptrail.operators.ordered import running_max, with_running
 from shoptrail.operators.quantiles import values_at_ranks
 from shoptrail.schema import EVENT_COLUMNS, PURCHASE
+from shoptrail.sources.scratch import materialize
 
 # A minute, ten minutes, an hour, a day and a week.
 LATENESS_LIMITS = (60, 600, 3600, 86400, 604800)
@@ -73,22 +74,15 @@ def late_events(events: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> D
 
     An event's lag is how far it lies behind the newest event time that had arrived before it.
     """
-    # The salt spreads a flood of events that share one arrival instant.
-    rows = (
+    instants = (
         events.where(F.col("event_timestamp").isNotNull())
         .groupBy("arrived_at", "event_timestamp")
         .agg(F.count("*").alias("rows"), F.count_if(is_type(PURCHASE)).alias("purchases"))
-        .withColumn("salt", hash_bucket(SALTS, "event_timestamp"))
-    )
-    arrivals = rows.groupBy("arrived_at", "salt").agg(F.max("event_timestamp").alias("newest"))
-    watermarks = with_running(
-        arrivals,
-        [],
-        F.unix_micros("arrived_at"),
-        {"watermark": running_max("newest")},
-        inclusive=False,
-        widths=(SECOND, HOUR),
     )
+    rows = materialize(instants, "instants")
+    arrivals = rows.groupBy("arrived_at").agg(F.max("event_timestamp").alias("newest"))
+    newest_before = {"watermark": running_max("newest")}
+    watermarks = with_running(arrivals, [], F.unix_micros("arrived_at"), newest_before, inclusive=False)
     lag = micros_between("event_timestamp", "watermark")
     results = [
         F.struct(
@@ -99,7 +93,7 @@ def late_events(events: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> D
         for limit in limits
     ]
     return (
-        rows.join(watermarks, ["arrived_at", "salt"])
+        salted_join(rows, watermarks, ["arrived_at"], salt_by="event_timestamp")
         .agg(F.array(*results).alias("results"), F.sum("rows").alias("total"))
         .select(F.inline("results"), "total")
         .withColumn("late_share", F.col("late_rows") / F.col("total"))

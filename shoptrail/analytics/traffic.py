@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_type, timed_with
 from shoptrail.functions.instants import HOUR, MINUTE, floor_to, slot_of
 from shoptrail.functions.numbers import floor_div
+from shoptrail.operators.ordered import running_sum, with_running
 from shoptrail.schema import PURCHASE
 
 BASELINE_DAYS = 7
@@ -58,24 +59,21 @@ def traffic_anomalies(events: DataFrame, z_limit: float = 3.0) -> DataFrame:
 def bot_users(events: DataFrame, threshold: int = 20, span: int = MINUTE) -> DataFrame:
     """Users who acted at ``threshold`` or more distinct instants within ``span`` microseconds.
 
-    Each user's actions are counted in slices of time. An action early in a slice is also lent to the
-    slice before, so that every span is complete within the slice where it starts.
+    The actions in a span are those before its end less those before its start, so one running count serves all spans.
     """
-    width = 20 * span
     instant = F.col("instant")
-    home = floor_div(instant, width)
-    actions = (
+    ends = (
         events.where(timed_with("user_id"))
         .select("user_id", F.unix_micros("event_timestamp").alias("instant"))
         .distinct()
-        .withColumn("slice", F.explode(F.sequence(floor_div(instant - span, width), home)))
+        .withColumn("is_end", F.explode(F.lit([0, 1])))
     )
-    in_order = Window.partitionBy("user_id", "slice").orderBy("instant")
-    # Two growing frames take linear time; Spark would count a sliding frame anew for every row.
-    through_span = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, span - 1))
-    counted = actions.withColumn("in_span", through_span - F.row_number().over(in_order) + 1)
+    is_end = F.col("is_end")
+    before = {"before": running_sum(1 - is_end)}
     return (
-        counted.where(F.col("slice") == home)
+        with_running(ends, ["user_id"], instant + is_end * F.lit(span).cast("long"), before, inclusive=False)
+        .groupBy("user_id", "instant")
+        .agg(F.sum(F.col("before") * (2 * is_end - 1)).alias("in_span"))
         .groupBy("user_id")
         .agg(
             F.max("in_span").alias("peak_actions"),

@@ -25,7 +25,8 @@ def user_visits(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Each user's visits, ended by more than ``gap`` microseconds of silence and not by session ids."""
     bounds = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
     pieces = activity_spans(events, gap, F.sum(revenue()).alias("revenue"), split_by=("session_id",))
-    slots = with_span_number(activity_spans(events, gap), ["user_id"], gap)
+    pieces = materialize(pieces, "visit-pieces")
+    slots = with_span_number(pieces.groupBy("user_id", "slot").agg(*bounds), ["user_id"], gap)
     return (
         pieces.join(slots.select("user_id", "slot", "span_no"), ["user_id", "slot"])
         .groupBy("user_id", F.col("span_no").alias("visit_no"))

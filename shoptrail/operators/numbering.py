@@ -18,6 +18,6 @@ def with_row_number(rows: DataFrame, name: str, key: str, order: Column | None =
     tiered = rows.withColumn("_tier", tier)
     sizes = tiered.groupBy("_tier").agg(F.count("*").alias("_size"))
     ahead = {"_ahead": running_sum("_size")}
-    offsets = with_running(sizes, [], F.col("_tier"), ahead, inclusive=False, widths=(SALTS,))
+    offsets = with_running(sizes, [], F.col("_tier"), ahead, inclusive=False)
     number = F.coalesce("_ahead", F.lit(0)) + F.row_number().over(Window.partitionBy("_tier").orderBy(key))
     return tiered.join(offsets, "_tier").select(*rows.columns, number.alias(name))

@@ -1,9 +1,8 @@
 """Computations in time order that never sort a whole key in one task.
 
 A window over a user or session sends all of its rows to one task, and a crawler can own a third of a
-table. These operators cut each key into slices of time, work within each slice, and then connect the
-slices through one or two rows of each. That second step is bounded by the calendar, not by the traffic.
-Keys must not be null.
+table. These operators cut the keys into slices by their number of rows, however short a time those span. They
+work within each slice, and then connect the slices through one or two rows of each. Keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,8 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.instants import HOUR, micros_between, slot_of
-from shoptrail.functions.numbers import floor_div
+from shoptrail.functions.instants import micros_between
+from shoptrail.functions.numbers import hash_bucket
+from shoptrail.operators.hot_keys import shuffle_tasks
+from shoptrail.sources.scratch import materialize
+
+_SLICES_PER_TASK = 16
 
 
 class Running(NamedTuple):
@@ -39,38 +42,53 @@ def running_max(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def sliced(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Store the rows, and number in ``slice`` the stretches of each key in ``order``. Ties stay together.
+
+    A slice begins wherever a hash of key and order is a multiple of the rows that a slice should have. So a small
+    key is nearly always one slice, and all keys together have about 16 cuts for each shuffle partition.
+    """
+    slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    stored = materialize(rows.withColumn("_order", order), "sliced")
+    marked = stored.withColumn("_key", F.xxhash64(F.lit(0), *keys))
+    is_cut = hash_bucket(stored.count() // slices + 1, "_key", "_order") == 0
+    cuts = marked.where(is_cut).groupBy("_key").agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("_cuts", passed + stride - 1) <= F.col("_order"), passed + stride).otherwise(passed)
+
+    strides = F.lit([1 << power for power in range(slices.bit_length(), -1, -1)])
+    number = F.when(F.col("_cuts").isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+    return marked.join(F.broadcast(cuts), "_key", "left").select(*rows.columns, number.alias("slice"))
+
+
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    columns: Mapping[str, Running],
-    *,
-    inclusive: bool,
-    widths: Sequence[int] = (HOUR,),
+    rows: DataFrame, keys: Sequence[str], position: Column, columns: Mapping[str, Running], *, inclusive: bool
 ) -> DataFrame:
     """Add aggregates over the key's rows at a smaller ``position``, or an equal one too if ``inclusive``.
 
     ``position`` is a whole number, usually microseconds; negate it to look forward in time. An aggregate
-    over no rows is null. With several ``widths``, the slices' totals are sliced again in turn.
+    over no rows is null.
     """
-    level = f"_slice_{len(widths)}"
-    window = Window.partitionBy(*keys, *([level] if widths else [])).orderBy(position)
-    frame = window.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = {name: column.aggregate(column.value).over(frame) for name, column in columns.items()}
-    if not widths:
-        return rows.withColumns(local)
-
-    sliced = rows.withColumn(level, floor_div(position, widths[0]))
-    totals = sliced.groupBy(*keys, level).agg(
+    pieces = sliced(rows, keys, position)
+    totals = pieces.groupBy(*keys, "slice").agg(
         *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
-    earlier = {f"_before_{name}": column._replace(value=name) for name, column in columns.items()}
-    carried = with_running(totals, keys, F.col(level) * widths[0], earlier, inclusive=False, widths=widths[1:])
-    complete = {name: column.combine(F.col(f"_before_{name}"), local[name]) for name, column in columns.items()}
-    return sliced.join(carried.drop(*columns), [*keys, level]).withColumns(complete).drop(level, *earlier)
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_before_{name}": column.aggregate(name).over(earlier) for name, column in columns.items()}
+    # One row for each cut.
+    carried = totals.withColumns(before).drop(*columns).where(F.col("slice") > 0)
+
+    window = Window.partitionBy(*keys, "slice").orderBy(position)
+    frame = window.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    complete = {
+        name: column.combine(F.col(f"_before_{name}"), column.aggregate(column.value).over(frame))
+        for name, column in columns.items()
+    }
+    return pieces.join(F.broadcast(carried), [*keys, "slice"], "left").withColumns(complete).drop("slice", *before)
 
 
-def with_next_step(rows: DataFrame, key: str, value: str, width: int = HOUR) -> DataFrame:
+def with_next_step(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The distinct steps of each key, each with the step that follows it by time, then by ``value``.
 
     Returns ``key``, ``event_timestamp``, ``value``, ``next_timestamp`` and ``next_<value>``. The last
@@ -78,8 +96,8 @@ def with_next_step(rows: DataFrame, key: str, value: str, width: int = HOUR) ->
     """
     order = ("event_timestamp", value)
     step = F.struct(*order)
-    in_slice = Window.partitionBy(key, slot_of("event_timestamp", width)).orderBy(*order)
-    steps = rows.select(key, *order).distinct()
+    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
+    steps = sliced(rows.select(key, *order).distinct(), [key], step)
     local = steps.withColumns({"next": F.lead(step).over(in_slice), "opens": F.row_number().over(in_slice) == 1})
 
     closes = F.col("next").isNull()
@@ -121,14 +139,14 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[
     )
 
 
-def value_runs(observations: DataFrame, key: str, value: str, width: int = HOUR) -> DataFrame:
+def value_runs(observations: DataFrame, key: str, value: str) -> DataFrame:
     """The longest runs of equal ``value`` among a key's observations, which have distinct timestamps.
 
     Returns ``key``, ``valid_from``, ``valid_to`` (the start of the next run), ``value`` and ``observations``.
     """
-    pieces = observations.select(
+    pieces = sliced(observations.select(key, "event_timestamp", value), [key], F.col("event_timestamp")).select(
         key,
-        slot_of("event_timestamp", width).alias("slice"),
+        "slice",
         F.col("event_timestamp").alias("valid_from"),
         value,
         F.lit(1).cast("long").alias("observations"),

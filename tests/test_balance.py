@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.hot_keys import with_group_total
 from shoptrail.operators.numbering import with_row_number
-from shoptrail.operators.ordered import running_sum, value_runs, with_next_step, with_running
+from shoptrail.operators.ordered import running_sum, sliced, value_runs, with_next_step, with_running
 from shoptrail.session import defaulting, overriding
 from shoptrail.sources.tables import Table
 from tests.builders import data_files
@@ -18,12 +18,13 @@ OPERATORS = {
     "running": lambda rows: with_running(
         rows, ["key"], F.unix_micros("event_timestamp"), {"sum": running_sum("id")}, inclusive=True
     ),
+    "sliced": lambda rows: sliced(rows, ["key"], F.col("event_timestamp")).repartition(8, "key", "slice"),
     "value_runs": lambda rows: value_runs(rows, "key", "id"),
 }
 
 
-@pytest.fixture
-def skewed(spark):
+@pytest.fixture(params=[10_000, 1], ids=["over a week", "within a minute"])
+def skewed(spark, request):
     """Rows of which every second one has the key 0, in a session that treats them as too large to broadcast."""
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,7 +33,7 @@ def skewed(spark):
     }
     with overriding(spark, as_if_large):
         yield spark.range(ROWS, numPartitions=8).selectExpr(
-            "id", "id % 2 * (id % 40) AS key", "timestamp_seconds(id * 10) AS event_timestamp"
+            "id", "id % 2 * (id % 40) AS key", f"timestamp_millis(id * {request.param}) AS event_timestamp"
         )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.cooccurrence import cooccurrences
 from shoptrail.operators.dedup import first_copies, unseen
 from shoptrail.operators.graph import connected_components, propagate
-from shoptrail.operators.hot_keys import with_group_total
+from shoptrail.operators.hot_keys import salted_join, with_group_total
 from shoptrail.operators.numbering import with_row_number
 from shoptrail.operators.ordered import running_max, running_min, running_sum, with_running
 from shoptrail.operators.quantiles import values_at_ranks
@@ -37,12 +37,12 @@ def numbers(spark):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize(("keys", "widths"), [(["key"], (7,)), ([], (5, 50))])
-def test_running_aggregates_equal_a_plain_window(numbers, inclusive, keys, widths):
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_aggregates_equal_a_plain_window(numbers, inclusive, keys):
     columns = {"sum": running_sum("value"), "min": running_min("value"), "max": running_max("value")}
     plain = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     assert_same_rows(
-        with_running(numbers, keys, F.col("at"), columns, inclusive=inclusive, widths=widths),
+        with_running(numbers, keys, F.col("at"), columns, inclusive=inclusive),
         numbers.withColumns({name: column.aggregate("value").over(plain) for name, column in columns.items()}),
     )
 
@@ -54,6 +54,13 @@ def test_group_total_equals_a_plain_window(numbers):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, numbers, how):
+    rows = numbers.withColumn("key", F.nullif("key", F.lit("c")))
+    lookup = spark.sql("VALUES ('a', 1), ('a', 2), (NULL, 3) AS lookup(key, tag)")
+    assert_same_rows(salted_join(rows, lookup, ["key"], how, salt_by="id"), rows.join(lookup, "key", how))
+
+
 def test_values_at_ranks_equal_a_full_sort(numbers):
     def ranks(total):
         return {"first": F.lit(1), "hundredth": F.lit(100), "last": total}
