@@ -5,32 +5,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
+from shoptrail.functions.text import non_empty
 from shoptrail.models.product_moves import product_moves
+from shoptrail.operators.hot_keys import salted_join
 from shoptrail.operators.numbering import with_row_number
 from shoptrail.schema import PAGE_VIEW
 from shoptrail.sources.scratch import enable_checkpoints, materialize
 
 
 def product_embeddings(events: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int = 0) -> DataFrame:
-    """Each ``product_id`` that was viewed next to another, with its ``moves`` and a unit-length ``embedding``.
+    """Each viewed ``product_id``, with its ``moves`` from and to other views and a unit-length ``embedding``."""
+    return embed(events.where(is_type(PAGE_VIEW)), dimensions, iterations, seed)
 
-    The matrix of moves between consecutively viewed products is factorised by implicit alternating least
-    squares. Unlike Spark's Word2Vec, this keeps the vectors on the executors however many products there are.
+
+def embed(events: DataFrame, dimensions: int, iterations: int, seed: int) -> DataFrame:
+    """Factorise the matrix of moves between consecutive products by implicit alternating least squares.
+
+    Every product also counts as its own neighbour, so one without any move still gets a vector. Unlike Spark's
+    Word2Vec, this keeps the vectors on the executors however many there are.
     """
     spark = events.sparkSession
-    moves = materialize(product_moves(events.where(is_type(PAGE_VIEW))), "moves")
+    alone = events.where(non_empty("product_id")).selectExpr("product_id", "product_id", "0").distinct()
+    moves = materialize(product_moves(events).union(alone), "moves")
     totals = moves.groupBy("product_id").agg(F.sum("moves").alias("moves"))
     products = materialize(with_row_number(totals, "id", "product_id"), "products")
     if products.isEmpty():
         return products.select("product_id", "moves", F.lit(None).cast("array<float>").alias("embedding"))
 
-    cells = moves.join(products.selectExpr("product_id", "id AS item"), "product_id").join(
-        products.selectExpr("product_id AS neighbour", "id AS user"), "neighbour"
-    )
+    cells = salted_join(moves, products.selectExpr("product_id", "id AS item"), ["product_id"], salt_by="neighbour")
+    neighbours = products.selectExpr("product_id AS neighbour", "id AS user")
+    cells = materialize(salted_join(cells, neighbours, ["neighbour"], salt_by="item"), "cells")
     enable_checkpoints(spark)
     als = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed)
     als.setNumBlocks(spark.sparkContext.defaultParallelism)
-    factors = als.fit(cells.select("user", "item", F.log1p("moves").alias("rating"))).itemFactors
+    factors = als.fit(cells.withColumn("rating", F.log1p(F.greatest("moves", F.lit(1))))).itemFactors
     unit = F.transform("features", lambda part: F.coalesce(F.try_divide(part, "length"), F.lit(0.0)).cast("float"))
     return (
         products.join(factors.withColumn("length", F.sqrt(_dot("features", "features"))), "id")

@@ -6,43 +6,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.instants import HOUR, micros_between, shifted
-from shoptrail.functions.numbers import floor_div
+from shoptrail.functions.numbers import floor_div, sum_or_zero
 from shoptrail.models.outcome import Outcome
 from shoptrail.schema import DEVICE_TYPES
 from shoptrail.sources.scratch import materialize
 
-TRAINING_WEEKS = 4
 _WEEK_HOURS = 7 * 24
+# The flat forecast, which the model has to beat, is the mean of this many hours.
+_FLAT_HOURS = 4 * _WEEK_HOURS
 
 
 def traffic_forecast(events: DataFrame, start: dt.datetime) -> Outcome:
     """The actual and predicted events of each device type in each of the 168 hours from ``start``.
 
-    A day's volume is the median of the same weekday in the four weeks before, so that one sale day or
-    outage does not move it. It is spread over the hours as those weeks' traffic was. The quality is the
-    mean absolute error, next to that of a flat forecast of each type's mean hour.
+    A day's volume is the median of all earlier days of its weekday that had traffic, so that a sale day or an
+    outage does not move it. It is spread over the hours as all earlier traffic was. The quality is the mean
+    absolute error, next to that of a flat forecast of each type's mean hour of the last four weeks.
     """
-    hour = F.col("hour")
-    past = F.when(hour < 0, F.col("events"))
-    device = Window.partitionBy("device_type")
-    same_day, same_hour_of_day, same_hour_of_week = (
-        Window.partitionBy("device_type", period)
-        for period in (floor_div(hour, 24), F.pmod(hour, F.lit(24)), F.pmod(hour, F.lit(_WEEK_HOURS)))
-    )
-    hour_share = F.try_divide(F.sum(past).over(same_hour_of_day), F.sum(past).over(device))
-    # Days before the first event are no evidence of low traffic, so they stay out of the median.
-    open_for_business = floor_div(hour, 24) >= floor_div(F.min(F.when(past > 0, hour)).over(device), 24)
-    predicted = F.coalesce(F.median("day_volume").over(same_hour_of_week) * hour_share, F.lit(0.0))
+    hour, count = F.col("hour"), F.col("events")
+    calendar = {"weekday": F.pmod(floor_div(hour, 24), F.lit(7)), "clock": F.pmod(hour, F.lit(24))}
+    hours = materialize(_hourly_counts(events, start), "hours")
+    past = hours.where(hour < 0).withColumns(calendar)
+    days = past.groupBy("device_type", "weekday", floor_div(hour, 24)).agg(F.sum(count).alias("events"))
+    volumes = days.groupBy("device_type", "weekday").agg(F.median(count).alias("volume"))
+    clocks = past.groupBy("device_type", "clock").agg(F.sum(count).alias("events"))
+    shares = clocks.withColumn("share", count / F.sum(count).over(Window.partitionBy("device_type"))).drop("events")
+    flat = past.where(hour >= -_FLAT_HOURS).groupBy("device_type").agg((sum_or_zero(count) / _FLAT_HOURS).alias("flat"))
+
     week = (
-        _hourly_counts(events, start)
-        .withColumn("day_volume", F.when(open_for_business, F.sum(past).over(same_day)))
-        .withColumns({"predicted_events": predicted, "flat": F.avg(past).over(device)})
-        .where(hour >= 0)
+        events.sparkSession.range(_WEEK_HOURS, numPartitions=1)
+        .select(F.explode(F.lit(list(DEVICE_TYPES))).alias("device_type"), F.col("id").alias("hour"))
+        .withColumns(calendar)
+        .join(hours, ["device_type", "hour"], "left")
+        .join(volumes, ["device_type", "weekday"], "left")
+        .join(shares, ["device_type", "clock"], "left")
+        .join(flat, "device_type", "left")
+        .fillna(0)
         .select(
             "device_type",
             shifted(F.lit(start), hour * HOUR).alias("hour_start"),
-            F.col("events").alias("actual_events"),
-            "predicted_events",
+            count.alias("actual_events"),
+            (F.col("volume") * F.col("share")).alias("predicted_events"),
             "flat",
         )
     )
@@ -55,12 +59,8 @@ def traffic_forecast(events: DataFrame, start: dt.datetime) -> Outcome:
 
 
 def _hourly_counts(events: DataFrame, start: dt.datetime) -> DataFrame:
-    """The ``events`` per device type and ``hour`` since ``start``, for the five weeks, zeros included."""
+    """The ``events`` per device type and ``hour`` since ``start``, from the first up to the end of the week."""
     at = F.col("event_timestamp")
-    in_range = (at >= start - dt.timedelta(weeks=TRAINING_WEEKS)) & (at < start + dt.timedelta(weeks=1))
-    ticks = events.where(in_range & F.col("device_type").isin(*DEVICE_TYPES)).select(
-        "device_type", floor_div(micros_between(F.lit(start), at), HOUR).alias("hour"), F.lit(1).alias("events")
-    )
-    hours = events.sparkSession.range(-TRAINING_WEEKS * _WEEK_HOURS, _WEEK_HOURS, numPartitions=1)
-    zeros = hours.select(F.explode(F.lit(list(DEVICE_TYPES))), "id", F.lit(0))
-    return ticks.union(zeros).groupBy("device_type", "hour").agg(F.sum("events").alias("events"))
+    wanted = events.where((at < start + dt.timedelta(weeks=1)) & F.col("device_type").isin(*DEVICE_TYPES))
+    hour = floor_div(micros_between(F.lit(start), at), HOUR).alias("hour")
+    return wanted.groupBy("device_type", hour).agg(F.count("*").alias("events"))

@@ -2,80 +2,81 @@
 
 import datetime as dt
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import is_type, timed_with
+from shoptrail.models.embeddings import embed
 from shoptrail.models.outcome import Outcome
-from shoptrail.models.product_moves import product_moves
 from shoptrail.operators.dedup import top_per_key
-from shoptrail.operators.hot_keys import with_group_total
+from shoptrail.operators.hot_keys import salted_join
 from shoptrail.operators.numbering import with_row_number
 from shoptrail.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from shoptrail.sources.scratch import materialize
 
-# A neighbour that takes a smaller share of a product's moves is taken for chance, not for likeness.
-RELATED_SHARE = 0.02
+TASTES = 24
+# Everyone has a little of the taste for all products, as if this many products of their history showed it.
+_GENERAL_TASTE, _GENERAL_WEIGHT = -1, 2
 _PAIR = ["user_id", "product_id"]
 
 
-def product_recommendations(events: DataFrame, cut: dt.datetime, count: int = 10) -> Outcome:
+def product_recommendations(events: DataFrame, cut: dt.datetime, count: int = 10, tastes: int = TASTES) -> Outcome:
     """For each user with interactions before ``cut``, the best ``count`` products outside their history.
 
-    A product scores the share of moves that leads to it from each product in the user's history. All
-    other products follow by popularity, with scores below 0, so every list is full. The quality is the
-    share of users who later met a recommended product, next to that for the popular products alone.
+    Products are clustered into tastes by vectors that are learned from every move between them. A product scores
+    its share of its taste's popularity for each product of that taste in the user's history, and a little for its
+    overall popularity, so every list is full. The quality is the share of users who later met a recommended
+    product, next to that for the popular products alone.
     """
     interactions = events.where(timed_with(*_PAIR) & is_type(PAGE_VIEW, ADD_TO_CART, PURCHASE))
     earlier = interactions.where(F.col("event_timestamp") < cut)
     history = materialize(earlier.select(*_PAIR).distinct(), "history")
-    related, chart = side_by_side(
-        events.sparkSession,
-        lambda: materialize(_related_products(earlier), "related"),
-        lambda: materialize(_chart(history), "chart"),
-    )
-    popular = materialize(_popular_candidates(history, chart, count), "popular")
-
-    similar = history.join(related, "product_id").select("user_id", F.col("neighbour").alias("product_id"), "share")
-    candidates = (
-        similar.unionByName(popular, allowMissingColumns=True)
-        .unionByName(history.withColumn("known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.coalesce(F.sum("share"), -F.min("place")).alias("score"), F.max("known").alias("known"))
-        .where(F.col("known").isNull())
-    )
-    best = top_per_key(candidates, ["user_id"], [F.desc("score"), "product_id"], count, "product_rank")
+    charts = materialize(_charts(history, _tastes(earlier, tastes)), "charts")
+    offers = materialize(_offers(history, charts, count), "offers")
+
+    scores = offers.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
+    best = top_per_key(scores, ["user_id"], [F.desc("score"), "product_id"], count, "product_rank")
     picks = materialize(best.select("user_id", "product_rank", "product_id", "score"), "picks")
-    later = interactions.where(F.col("event_timestamp") >= cut).select(*_PAIR).distinct()
-    discoveries = later.join(chart, "product_id", "left_semi").join(history, _PAIR, "left_anti")
+    popular = offers.where(F.col("taste") == _GENERAL_TASTE).select(*_PAIR, "place")
+    later = interactions.where(F.col("event_timestamp") >= cut).select(*_PAIR).distinct().join(history, _PAIR, "anti")
+    discoveries = salted_join(later, charts.select("product_id"), ["product_id"], "semi", salt_by="user_id")
     return Outcome(picks, _hit_rates(discoveries, picks, popular))
 
 
-def _related_products(interactions: DataFrame) -> DataFrame:
-    moves = with_group_total(product_moves(interactions), ["product_id"], "total", F.sum, "moves", salt_by="neighbour")
-    shares = moves.select("product_id", "neighbour", (F.col("moves") / F.col("total")).alias("share"))
-    return shares.where(F.col("share") >= RELATED_SHARE)
+def _tastes(interactions: DataFrame, tastes: int) -> DataFrame:
+    """Each ``product_id`` with the cluster of its vector, ``taste``."""
+    vectors = materialize(embed(interactions, dimensions=16, iterations=6, seed=0), "vectors")
+    if vectors.isEmpty():
+        return vectors.select("product_id", F.lit(0).alias("taste"))
+    points = vectors.select("product_id", array_to_vector(F.col("embedding")).alias("features"))
+    clustering = KMeans(predictionCol="taste", k=tastes, maxIter=10, seed=0)
+    return clustering.fit(points).transform(points).select("product_id", "taste")
 
 
-def _chart(history: DataFrame) -> DataFrame:
-    """Each ``product_id`` with its ``place`` by distinct users, 1 being the most popular."""
-    users = history.groupBy("product_id").count()
-    return with_row_number(users, "place", "product_id", -F.col("count")).drop("count")
+def _charts(history: DataFrame, tastes: DataFrame) -> DataFrame:
+    """For its own and the general taste, each product's ``place`` by distinct users, from 1, and ``share`` of them."""
+    users = history.groupBy("product_id").count().join(tastes, "product_id")
+    entries = materialize(users.withColumn("taste", F.explode(F.array("taste", F.lit(_GENERAL_TASTE)))), "entries")
+    by_taste_and_users = F.shiftleft(F.col("taste").cast("long"), 40) - F.col("count")
+    numbered = materialize(with_row_number(entries, "number", "product_id", by_taste_and_users), "numbered")
+    totals = numbered.groupBy("taste").agg(F.min("number").alias("first"), F.sum("count").alias("total"))
+    placed = salted_join(numbered, totals, ["taste"], salt_by="product_id")
+    return placed.selectExpr("taste", "product_id", "number - first + 1 AS place", "count / total AS share")
 
 
-def _popular_candidates(history: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Each user's ``count`` most popular unknown products, with their ``place`` in the overall chart.
+def _offers(history: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """For each user and taste of theirs, the ``count`` most popular unknown products, with ``place`` and ``score``.
 
-    A user who knows m products finds them within the first m + ``count`` places.
+    A user who knows m products of a taste finds them within its first m + ``count`` places.
     """
-    places = (
-        history.groupBy("user_id")
-        .count()
-        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place"))
-    )
-    unknown = places.join(chart, "place").join(history, _PAIR, "left_anti")
-    return top_per_key(unknown, ["user_id"], ["place"], count, "rank").drop("rank")
+    known = salted_join(history, charts, ["product_id"], salt_by="user_id").groupBy("user_id", "taste").count()
+    places = materialize(known, "known").withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + count)))
+    unknown = salted_join(places, charts, ["taste", "place"], salt_by="user_id").join(history, _PAIR, "left_anti")
+    weight = F.when(F.col("taste") == _GENERAL_TASTE, _GENERAL_WEIGHT).otherwise(F.col("count"))
+    best = top_per_key(unknown, ["user_id", "taste"], ["place"], count, "rank")
+    return best.select(*_PAIR, "taste", "place", (weight * F.col("share")).alias("score"))
 
 
 def _hit_rates(discoveries: DataFrame, picks: DataFrame, popular: DataFrame) -> dict[str, float | None]:

@@ -1,8 +1,9 @@
 """The models are accurate on held-out data, see nothing that they should not, and cope with any input."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from shoptrail.plans import predictions
 from shoptrail.plans.definitions import sql_definition
 from shoptrail.plans.predictions import FORECAST_START, TRAINING_CUT
 from shoptrail.sources.inputs import shop_events
-from tests.builders import event, frame
+from tests.builders import at, event, frame
 from tests.compare import assert_same_rows, input_records, records, run_sql
 
 COUNTS = ["sessions", "page_views", "searches", "cart_adds", "purchases"]
@@ -156,9 +157,35 @@ def test_forecast_beats_a_flat_one_without_seeing_its_week(spark, large_sample_d
     assert_same_rows(blind.drop("actual_events"), week.drop("actual_events"))
 
 
-def test_embeddings_have_unit_length(spark, data_dir):
+def test_the_earliest_week_reaches_the_forecast(spark):
+    events = frame(spark, "shop_events", [event(event_timestamp=FORECAST_START - dt.timedelta(weeks=30))] * 4)
+    week = records(traffic_forecast(events, FORECAST_START).predictions.where("predicted_events > 0"))
+    assert [(row["hour_start"], row["predicted_events"]) for row in week] == [(FORECAST_START, 4.0)]
+
+
+def test_quality_travels_with_the_result(spark, sample_dir):
+    assert predictions.traffic_forecast(spark, sample_dir).schema[0].metadata["quality"]["mean_absolute_error"] > 0
+
+
+def test_rare_moves_decide_recommendations_and_a_lone_product_has_a_vector(spark):
+    def views(visitor, products):
+        who = {"user_id": visitor, "session_id": visitor, "event_type": "page_view"}
+        return [event(product_id=name, event_timestamp=at(seconds=step), **who) for step, name in enumerate(products)]
+
+    # Every two products of a shelf are viewed together once, so no move has even 2% of a product's moves.
+    pairs = [pair for shelf in "ab" for pair in combinations([f"{shelf}{number}" for number in range(60)], 2)]
+    rows = [row for pair in pairs for row in views("".join(pair), pair)] + views("loner", ["lone"])
+    events = frame(spark, "shop_events", rows)
+    picks = product_recommendations(events.where("user_id != 'loner'"), TRAINING_CUT, tastes=2).predictions.collect()
+    assert len(picks) == 10 * len(pairs) and all(pick.product_id[0] == pick.user_id[0] for pick in picks)
+    (lone,) = product_embeddings(events).where("product_id = 'lone'").collect()
+    assert lone.moves == 0 and np.linalg.norm(lone.embedding) == pytest.approx(1, abs=1e-4)
+
+
+def test_every_viewed_product_has_a_vector_of_unit_length(spark, data_dir):
     rows = records(predictions.product_embeddings(spark, data_dir))
-    assert len({row["product_id"] for row in rows}) == len(rows)
+    viewed = {row["product_id"] for row in input_records(data_dir, "shop_events") if row["event_type"] == "page_view"}
+    assert sorted(row["product_id"] for row in rows) == sorted(viewed - {None, ""})
     assert all(np.linalg.norm(row["embedding"]) == pytest.approx(1, abs=1e-4) for row in rows)
 
 
