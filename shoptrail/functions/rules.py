@@ -5,6 +5,7 @@ from typing import NamedTuple
 from shoptrail.schema import DEVICE_TYPES, EVENT_TYPES, PRODUCT_EVENT_TYPES
 
 CORRUPT = "CORRUPT"
+UNREADABLE = "UNREADABLE"
 
 
 class Rule(NamedTuple):

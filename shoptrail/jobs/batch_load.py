@@ -1,25 +1,28 @@
 """Loads of the whole raw zone into the event table: a lenient one and a strict one.
 
 Both keep one row per event id and add only ids that the table lacks. So a rerun adds nothing, and
-events stay in the table after their raw files have expired.
+events stay in the table after their raw files have expired. A file whose gzip or UTF-8 is broken is
+skipped whole, and listed in the quarantine as ``UNREADABLE``.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import timed_with
+from shoptrail.functions.object_keys import folder_of
+from shoptrail.functions.rules import UNREADABLE
 from shoptrail.jobs.quarantine import append_new_origins, quarantine_columns, quarantine_table
-from shoptrail.operators.dedup import first_copies
+from shoptrail.operators.dedup import first_copies, unseen
 from shoptrail.operators.transform import enrich
 from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.session import defaulting
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.lines import BLANK_LINE, has_status, is_valid, parse_lines
-from shoptrail.sources.raw_zone import arrival_date, read_lines
+from shoptrail.sources.raw_zone import read_lines
 from shoptrail.sources.scratch import spooled
 from shoptrail.sources.tables import event_table
 
@@ -38,6 +41,7 @@ class LoadReport:
     quarantined: int
     duplicates: int
     loaded: int
+    unreadable_files: int = 0
 
 
 def batch_transform(
@@ -63,36 +67,45 @@ def _load(
     acceptable: Column,
 ) -> LoadReport:
     table, quarantine = event_table(spark, table_path), quarantine_table(spark, quarantine_path)
-    sorted_out = _sorted_out(read_lines(spark, raw_path), acceptable)
+    totals = Observation()
+    sorted_out = _sorted_out(read_lines(spark, raw_path), acceptable).observe(
+        totals,
+        F.count_if("readable").alias("received"),
+        F.count_if("accepted").alias("accepted"),
+        F.count("errors").alias("rejected"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
+        F.collect_set(F.when(F.col("errors").isNotNull(), folder_of(quarantine.partition_by))).alias("dates"),
+    )
     # The zone is parsed once, into files that the loss of an executor leaves in place.
     with defaulting(spark, _WEIGH_FILES_BY_SIZE), spooled(sorted_out, "parsed") as lines:
-        stored_ids = table.read().select("event_id").distinct()
-        events = enrich(first_copies(lines.where("accepted")).join(stored_ids, "event_id", "left_anti"))
-        rejected = lines.where(F.col("rejected").isNotNull()).select("rejected.*")
-        written, _, (received, accepted, quarantined) = side_by_side(
+        seen = totals.get
+        candidates, rejected = lines.where("accepted"), lines.dropna(subset="errors").select(*quarantine.schema.names)
+        events = unseen(first_copies(candidates), table.read(), keys=candidates)
+        written, _ = side_by_side(
             spark,
-            lambda: table.append(events),
-            lambda: append_new_origins(quarantine, rejected, "source_file"),
-            lambda: lines.agg(F.count("*"), F.count_if("accepted"), F.count("rejected.arrival_date")).first(),
+            lambda: table.append(enrich(events)),
+            lambda: append_new_origins(quarantine, rejected, "source_file", seen["dates"]),
         )
     if entry:
         entry.register(table.path, table.schema)
+    quarantined = seen["rejected"] - seen["unreadable"]
     report = LoadReport(
-        received=received,
-        blank=received - accepted - quarantined,
+        received=seen["received"],
+        blank=seen["received"] - seen["accepted"] - quarantined,
         quarantined=quarantined,
-        duplicates=accepted - written.rows,
+        duplicates=seen["accepted"] - written.rows,
         loaded=written.rows,
+        unreadable_files=seen["unreadable"],
     )
     log.info("loaded %s into %s: %s", raw_path, table_path, report)
     return report
 
 
 def _sorted_out(lines: DataFrame, acceptable: Column) -> DataFrame:
-    """Each line's event, whether it is ``accepted`` and, if the line is ``rejected``, its quarantine record."""
-    record = F.struct(*quarantine_columns("source_file", arrival_date()))
-    return parse_lines(lines).select(
-        *EVENT_COLUMNS,
-        acceptable.alias("accepted"),
-        F.when(~acceptable & ~has_status(BLANK_LINE), record).alias("rejected"),
-    )
+    """Each line's event, whether it is ``accepted`` and, if it is rejected, the columns of its quarantine record."""
+    readable = F.col("readable")
+    rejected = ~readable | ~(acceptable | has_status(BLANK_LINE))
+    errors = F.when(~readable, F.array(F.lit(UNREADABLE))).when(rejected, F.col("errors"))
+    marked = parse_lines(lines).withColumns({"errors": errors, "line_text": F.when(rejected, F.col("line_text"))})
+    record = quarantine_columns("source_file", F.col("arrival_date"))
+    return marked.select(*EVENT_COLUMNS, readable, acceptable.alias("accepted"), *record)

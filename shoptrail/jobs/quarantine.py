@@ -1,5 +1,7 @@
 """The quarantine: rejected lines with their reasons, stored with e-mail and IP addresses masked."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +50,13 @@ def unidentified_rows(events: DataFrame) -> DataFrame:
     return unusable.withColumns({"page_url": mask_addresses("page_url"), "reason": reason})
 
 
-def append_new_origins(quarantine: Table, rows: DataFrame, origin: str) -> Commit:
-    """Add the rows, which are read twice, unless their line or file is already there under their date."""
-    known = quarantine.read(quarantine.partitions_of(rows)).select(origin).distinct()
+def append_new_origins(quarantine: Table, rows: DataFrame, origin: str, partitions: Sequence[str]) -> Commit:
+    """Add the rows, which fall in these partitions, unless their line or file is already there."""
+    known = quarantine.read(partitions).select(origin).distinct()
     return quarantine.append(rows.join(known, origin, "left_anti").select(*rows.columns))
 
 
 def quarantine_lines(lines: DataFrame, quarantine: Table) -> Commit:
     """Keep every corrupt or invalid line of a table of lines. A rerun adds nothing."""
     with spooled(rejected_lines(parse_lines(lines)), "rejected") as rejected:
-        return append_new_origins(quarantine, rejected, "line_id")
+        return append_new_origins(quarantine, rejected, "line_id", quarantine.partitions_of(rejected))

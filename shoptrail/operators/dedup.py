@@ -25,12 +25,13 @@ def first_copies(events: DataFrame, order: Sequence[Column | str] | None = None)
     return top_per_key(events, ["event_id"], order or earliest_first(), 1, "_copy").drop("_copy")
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: str = "event_id") -> DataFrame:
+def unseen(rows: DataFrame, stored: DataFrame, key: str = "event_id", keys: DataFrame | None = None) -> DataFrame:
     """The rows, which are one per ``key`` and usually few, whose key is nowhere in ``stored``.
 
     An anti-join can only broadcast its right side, so a direct one would always shuffle the stored keys.
     Here Spark filters the stored keys in place if it knows the rows to be small. If it does not, the keys
-    are made distinct before they are shuffled, so one that is stored very often is no burden.
+    are made distinct before they are shuffled, so one that is stored very often is no burden. ``keys`` may
+    name a cheaper source of the same keys than ``rows``.
     """
-    known = stored.select(key).distinct().join(rows.select(key), key, "left_semi")
+    known = stored.select(key).distinct().join((rows if keys is None else keys).select(key), key, "left_semi")
     return rows.join(known, key, "left_anti")

@@ -3,13 +3,13 @@
 import gzip
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.object_keys import decoded_key
+from shoptrail.functions.object_keys import decoded_key, folder_date
 from shoptrail.operators.hot_keys import spread
 from shoptrail.sources.filesystem import Folder
 
@@ -35,9 +35,13 @@ def fetch_from_folder(path: str, keys: DataFrame) -> DataFrame:
 
 
 def fetch_from_table(objects: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a table of objects that the distinct ``keys`` name. Their range is pushed into the scan."""
-    lowest, highest = keys.agg(F.min("object_key"), F.max("object_key")).first()
-    return keys.select("object_key").join(objects.where(F.col("object_key").between(lowest, highest)), "object_key")
+    """The rows of a table of objects that the distinct ``keys`` name.
+
+    The range of the keys of each folder date is pushed into the scan, so an old key adds only its own date.
+    """
+    bounds = keys.groupBy(folder_date("object_key")).agg(F.min("object_key"), F.max("object_key")).collect()
+    in_a_range = _any_of([F.col("object_key").between(lowest, highest) for _, lowest, highest in bounds])
+    return keys.select("object_key").join(objects.where(in_a_range), "object_key")
 
 
 def object_lines(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -48,7 +52,7 @@ def object_lines(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     like an empty one, a single blank line, so that every object is represented.
     """
     # Only one task can unpack an object. Its lines, which cost far more to parse, go to many.
-    blocks = spread(_text_blocks(objects, block_bytes), "object_key", "first_line")
+    blocks = spread(text_blocks(objects, block_bytes), "object_key", "first_line")
     return blocks.select("*", F.posexplode(F.split("text", "\n"))).selectExpr(
         "object_key", "stored_bytes", "text_bytes", "first_line + pos AS line_no", "col AS line_text"
     )
@@ -60,10 +64,11 @@ def announced_keys(notices: DataFrame) -> DataFrame:
     return mentions.select("notice_id", decoded_key("encoded").alias("object_key")).dropna(subset="object_key")
 
 
-def _text_blocks(objects: DataFrame, block_bytes: int) -> DataFrame:
+def text_blocks(objects: DataFrame, block_bytes: int = BLOCK_BYTES, keep: Sequence[str] = ()) -> DataFrame:
     """The text of each object in blocks of whole lines, so that a task never holds much more than one block.
 
-    Spark has no function that unpacks gzip, and its readers cannot tell which file was broken.
+    Spark has no function that unpacks gzip. Its text reader cannot tell which file was broken, drops a byte order
+    mark and ends a line at a lone carriage return. Each block carries the columns named in ``keep``.
     """
 
     # Defined in here so that they are shipped by value and executors need not import this package.
@@ -90,15 +95,24 @@ def _text_blocks(objects: DataFrame, block_bytes: int) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = dict.fromkeys(("stored_bytes", "text_bytes", "first_line"), pa.int64())
-        layout = pa.struct({"object_key": pa.string(), **numbers, "text": pa.string()})
-        rows, held = [], 0
         for batch in batches:
-            for key, stored in zip(batch["object_key"].to_pylist(), batch["file_bytes"].to_pylist()):
+            kept = {name: batch[name].type for name in keep}
+            layout = pa.struct({"object_key": pa.string(), **numbers, "text": pa.string(), **kept})
+            rows, held = [], 0
+            for key, stored, *others in zip(*(column.to_pylist() for column in batch.columns)):
                 for text_bytes, first_line, text in blocks(key, stored):
-                    rows.append((key, len(stored), text_bytes, first_line, text))
+                    rows.append((key, len(stored), text_bytes, first_line, text, *others))
                     if (held := held + len(key) + len(text)) >= block_bytes:
                         yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
                         rows, held = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+
+    schema = ", ".join([_BLOCK_SCHEMA, *(f"{name} {objects.schema[name].dataType.simpleString()}" for name in keep)])
+    return objects.select("object_key", "file_bytes", *keep).mapInArrow(decode, schema)
+
 
-    return objects.select("object_key", "file_bytes").mapInArrow(decode, _BLOCK_SCHEMA)
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, since years of dates would make a chain too deep for the planner."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

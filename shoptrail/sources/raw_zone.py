@@ -1,56 +1,87 @@
 """The raw zone: lines exactly as received, in gzip files under ``year=YYYY/month=MM/day=DD`` by arrival."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.instants import DAY, date_parts, slot_of, utc_date
 from shoptrail.functions.object_keys import folder_date
 from shoptrail.schema import PARTITION_COLUMNS
 from shoptrail.sources.commits import Commit, Committer
+from shoptrail.sources.objects import text_blocks
 
 MAX_FILE_BYTES = 5 * 1024 * 1024
 
 
-def land_lines(
-    lines: DataFrame, path: str, commit: str | None = None, max_file_bytes: int = MAX_FILE_BYTES
-) -> Commit:
-    """Add each ``line_text`` to the folder of its ``arrived_at``, once per ``commit`` name.
+class RawZone:
+    """A writer's handle on the raw zone.
 
     No file of several lines exceeds ``max_file_bytes`` before compression. That also keeps later reads
     parallel, since a gzip file cannot be split.
     """
 
-    def write(staged: str) -> int:
-        written = Observation()
-        files = _pack(lines, max_file_bytes).observe(written, F.sum("lines").alias("lines")).drop("lines")
-        files.write.partitionBy(*PARTITION_COLUMNS).option("maxRecordsPerFile", 1).text(staged, compression="gzip")
-        return written.get["lines"] or 0
+    def __init__(self, spark: SparkSession, path: str, max_file_bytes: int = MAX_FILE_BYTES):
+        self._spark, self._max_file_bytes = spark, max_file_bytes
+        self._committer = Committer(spark, path, len(PARTITION_COLUMNS))
+        self.path = self._committer.folder.path
 
-    return Committer(lines.sparkSession, path, len(PARTITION_COLUMNS)).commit(write, commit)
+    def read(self, folders: Sequence[str] = ("",)) -> DataFrame:
+        """The :func:`read_lines` of the zone or of some folders, after finishing a write that was left half done."""
+        self._committer.recover()
+        return read_lines(self._spark, list(map(self._committer.folder.path_of, folders)))
 
+    def land(self, lines: DataFrame, commit: str | None = None, replacing: Sequence[str] = ()) -> Commit:
+        """Add each ``line_text`` to the folder of its ``arrived_at``, once per ``commit`` name.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file below ``path``: ``line_text``, ``source_file`` and ``delivered_at``.
+        The lines take the place of all files in the folders that ``replacing`` names.
+        """
 
-    A file whose name ends in ``.gz`` is gzip, and any other is plain.
-    """
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "value AS line_text", "_metadata.file_path AS source_file", "_metadata.file_modification_time AS delivered_at"
-    )
+        def write(staged: str) -> int:
+            written = Observation()
+            files = _pack(lines, self._max_file_bytes).observe(written, F.sum("lines").alias("lines")).drop("lines")
+            files.write.partitionBy(*PARTITION_COLUMNS).option("maxRecordsPerFile", 1).text(staged, compression="gzip")
+            return written.get["lines"] or 0
+
+        return self._committer.commit(write, commit, replacing)
 
 
-def arrival_date() -> Column:
-    """For a row of :func:`read_lines`, the date of its file's folder, or else of the file's delivery."""
-    return F.coalesce(folder_date("source_file"), utc_date("delivered_at"))
+def land_lines(
+    lines: DataFrame, path: str, commit: str | None = None, max_file_bytes: int = MAX_FILE_BYTES
+) -> Commit:
+    """Add the lines to the raw zone at ``path``, as :meth:`RawZone.land` does."""
+    return RawZone(lines.sparkSession, path, max_file_bytes).land(lines, commit)
+
+
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line of every file below ``path``: ``line_text``, ``source_file``, ``arrival_date`` and ``readable``.
+
+    A file whose name ends in ``.gz`` is gzip, and any other is plain; it may have up to 2 GB. Its date is that of
+    its folder, or else of its delivery. A file whose gzip or UTF-8 is broken gives one blank row that is not readable.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    objects = files.select(
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("content").alias("file_bytes"),
+        F.coalesce(folder_date("path"), utc_date("modificationTime")).alias("arrival_date"),
+    )
+    blocks = text_blocks(objects, keep=["arrival_date"]).where(~F.col("text_bytes").eqNullSafe(0))
+    return blocks.select(
+        F.explode(F.split("text", "\n")).alias("line_text"),
+        F.col("object_key").alias("source_file"),
+        "arrival_date",
+        F.col("text_bytes").isNotNull().alias("readable"),
+    )
 
 
 def measure_zone(spark: SparkSession, path: str) -> DataFrame:
     """The lines, uncompressed bytes and files of each date folder, counted from the files."""
     files = (
         read_lines(spark, path)
+        .where("readable")
         .groupBy("source_file")
         .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line_text") + 1).alias("bytes"))
         .withColumn("date", folder_date("source_file"))
@@ -70,20 +101,24 @@ def _pack(lines: DataFrame, max_file_bytes: int) -> DataFrame:
     """
 
     # Defined in here so that they are shipped by value and executors need not import this package.
-    def file(day: int, texts: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"text": [b"\n".join(texts)], "lines": [len(texts)], "epoch_day": [day]})
+    def file(rows: pa.RecordBatch) -> pa.RecordBatch:
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows["line_text"]), b"\n")
+        return pa.record_batch({"text": text, "lines": [len(rows)], "epoch_day": rows["epoch_day"][:1]})
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_day, texts, size = None, [], 0
+        open_file = []
         for batch in batches:
-            for day, text in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)):
-                if texts and (day != open_day or size + len(text) + 1 > max_file_bytes):
-                    yield file(open_day, texts)
-                    texts, size = [], 0
-                texts.append(text)
-                open_day, size = day, size + len(text) + 1
-        if texts:
-            yield file(open_day, texts)
+            rows = pa.concat_batches([*open_file, batch])
+            days = rows["epoch_day"].to_numpy()
+            offsets = np.append(0, (pc.binary_length(rows["line_text"]).to_numpy() + 1).cumsum())
+            # Where a file that began at each line would have to end.
+            full = np.maximum(offsets.searchsorted(offsets[:-1] + max_file_bytes, "right") - 2, np.arange(len(rows)))
+            stops, start = np.minimum(full + 1, days.searchsorted(days, "right")), 0
+            while stops[start] < len(rows):
+                yield file(rows[start : stops[start]])
+                start = stops[start]
+            open_file = [rows[start:]]
+        yield from map(file, open_file)
 
     return (
         lines.select(slot_of("arrived_at", DAY).alias("epoch_day"), F.col("line_text").cast("binary"))

@@ -3,6 +3,7 @@
 The lines, with their addresses and their damage, are made up for the tests.
 """
 
+import gzip
 from collections import Counter
 
 import pytest
@@ -15,10 +16,11 @@ from shoptrail.jobs.quarantine import quarantine_lines, quarantine_table
 from shoptrail.jobs.reprocess import reprocess_upsert
 from shoptrail.operators.transform import enrich
 from shoptrail.schema import SEARCH_COLUMNS, TABLE_COLUMNS
-from shoptrail.sources.raw_zone import land_lines
+from shoptrail.sources.raw_zone import land_lines, measure_zone
 from shoptrail.sources.tables import event_table
+from tests.brute_force import file_text
 from tests.builders import at, data_files, event, event_id, event_json, frame, line_rows
-from tests.compare import records
+from tests.compare import input_records, records
 from tests.crashes import Crash, crash_at_move, is_journal_step
 
 MIXED_LINES = line_rows(
@@ -80,6 +82,31 @@ def test_a_later_load_takes_only_what_is_new(spark, paths):
     assert quarantine_table(spark, paths[2]).read().count() == 5
 
 
+@pytest.mark.parametrize("position", [0, 1])
+def test_a_byte_order_mark_counts_the_same_in_any_position(spark, tmp_path, position):
+    texts = [event_json(1)]
+    texts.insert(position, "\ufeff" + event_json(2))
+    raw, table, quarantine = (str(tmp_path / name) for name in ("raw", "events", "quarantine"))
+    land_lines(frame(spark, "raw_lines", line_rows(texts)).coalesce(1), raw)
+    (written,) = map(gzip.decompress, data_files(raw).values())
+    assert written.decode().splitlines() == texts and measure_zone(spark, raw).first().text_bytes == len(written)
+    assert validated_load(spark, raw, table, quarantine) == LoadReport(2, 0, quarantined=1, duplicates=0, loaded=1)
+
+
+def test_a_load_skips_broken_files_and_lists_them(spark, awkward_dir, tmp_path):
+    (tmp_path / "raw").mkdir()
+    objects = {file["object_key"].rpartition("/")[2]: file for file in input_records(awkward_dir, "raw_files")}
+    for name, file in objects.items():
+        (tmp_path / "raw" / name).write_bytes(file["file_bytes"])
+    broken = sorted(name for name, file in objects.items() if file_text(file) is None)
+
+    report = validated_load(spark, *(str(tmp_path / name) for name in ("raw", "events", "quarantine")))
+
+    listed = spark.read.parquet(str(tmp_path / "quarantine")).where("errors = array('UNREADABLE')").collect()
+    assert sorted(row.source_file.rpartition("/")[2] for row in listed) == broken
+    assert report.unreadable_files == len(broken) > 0 and report.loaded > 0
+
+
 def test_quarantining_again_adds_only_new_lines(spark, tmp_path):
     for lines in (MIXED_LINES[:6], MIXED_LINES, MIXED_LINES):
         quarantine_lines(frame(spark, "raw_lines", lines), quarantine_table(spark, str(tmp_path)))
