@@ -11,7 +11,7 @@ from shoptrail.operators.transform import enrich
 from shoptrail.sources.commits import Commit
 from shoptrail.sources.filesystem import Folder
 from shoptrail.sources.lines import is_valid, parse_lines
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import spooled
 from shoptrail.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,12 @@ class Bookmark:
             self._folder.write_text(name, "")
 
 
+def insert_unseen(lines: DataFrame, table: Table) -> Commit:
+    """Append the earliest valid copy of each event whose id the table lacks, on every date."""
+    with spooled(enrich(first_copies(parse_lines(lines).where(is_valid()))), "increment") as events:
+        return table.append(unseen(events, table.read()))
+
+
 def incremental_load(lines: DataFrame, table: Table, bookmark: Bookmark, until: dt.datetime | None = None) -> Commit:
     """Insert the unseen valid events of the lines that arrived from the bookmark up to ``until``, excluded.
 
@@ -55,8 +61,7 @@ def incremental_load(lines: DataFrame, table: Table, bookmark: Bookmark, until:
     elif (newest := lines.agg(F.unix_micros(F.max(arrived_at))).first()[0]) is not None:
         until = _EPOCH + newest * _MICROSECOND
 
-    events = materialize(enrich(first_copies(parse_lines(lines).where(is_valid()))), "increment")
-    written = table.append(unseen(events, table.read()))
+    written = insert_unseen(lines, table)
     if until:
         bookmark.advance(until)
     log.info("inserted %d events into %s; lines are loaded up to %s", written.rows, table.path, bookmark.position())

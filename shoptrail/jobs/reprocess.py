@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.dedup import first_copies
+from shoptrail.operators.hot_keys import salted_join
 from shoptrail.operators.transform import enrich
+from shoptrail.sources.commits import Commit
 from shoptrail.sources.lines import is_valid, parse_lines
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.tables import Table
+from shoptrail.sources.tables import Table, row_identity
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +23,20 @@ def reprocess_upsert(lines: DataFrame, table: Table) -> DataFrame:
     Returns each raw ``event_id`` with its ``origin``: ``updated`` or ``inserted``.
     """
     source = materialize(enrich(first_copies(parse_lines(lines).where(is_valid()))), "source")
-    ids = source.select("event_id")
-    stored = table.read().select("event_id", *table.partition_by).distinct()
-    displaced = materialize(stored.join(ids, "event_id", "left_semi"), "displaced")
-
-    partitions = table.partitions_of(displaced.unionByName(source.select(*displaced.columns)))
-    kept = table.read(partitions, added_columns=True).join(ids, "event_id", "left_anti")
-    table.replace(kept.unionByName(source, allowMissingColumns=True), partitions)
-    log.info("rewrote %d partitions of %s", len(partitions), table.path)
-
-    marks = ids.withColumn("stored", F.lit(False)).union(displaced.select("event_id", F.lit(True)))
-    return marks.groupBy("event_id").agg(F.when(F.max("stored"), "updated").otherwise("inserted").alias("origin"))
+    stored = table.read().select("event_id").distinct().withColumn("origin", F.lit("updated"))
+    origins = materialize(source.select("event_id").join(stored, "event_id", "left").fillna("inserted"), "origins")
+    replace_events(table, source)
+    return origins
+
+
+def replace_events(table: Table, events: DataFrame, commit: str | None = None) -> Commit:
+    """Store these enriched events, one per id, in place of all rows with their ids."""
+    if earlier := table.committed(commit):
+        return earlier
+    ids, placed = events.select("event_id"), ["event_id", *table.partition_by]
+    displaced = table.read().select(*placed).distinct().join(ids, "event_id", "left_semi")
+    partitions = table.partitions_of(displaced.union(events.select(*placed)))
+    stored = table.read(partitions, added_columns=True)
+    kept = salted_join(stored.withColumn("_row", row_identity(stored)), ids, ["event_id"], "anti", salt_by="_row")
+    log.info("rewriting %d partitions of %s", len(partitions), table.path)
+    return table.replace(kept.drop("_row").unionByName(events, allowMissingColumns=True), partitions, commit)

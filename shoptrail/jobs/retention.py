@@ -16,16 +16,13 @@ from shoptrail.functions.instants import DAY, micros_between
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.object_keys import folder_date
 from shoptrail.sources.catalog import CatalogTable
-from shoptrail.sources.listings import RAW_AREA, inventory, list_objects
+from shoptrail.sources.listings import RAW_AREA, RAW_RETENTION_DAYS, RESULT_RETENTION_DAYS, inventory, list_objects
 from shoptrail.sources.results import save_result
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.working_copy import WorkingCopy
 
 log = logging.getLogger(__name__)
 
-RAW_RETENTION_DAYS = 30
-RESULT_RETENTION_DAYS = 7
-
 
 class Expiry(NamedTuple):
     """The stored lists of the objects that have expired and of those that remain."""
@@ -72,7 +69,7 @@ def retain_partitions(entry: CatalogTable, as_of: dt.date, days: int) -> DataFra
     """Take the partitions of dates more than ``days`` before ``as_of`` out of the catalog. Their files stay.
 
     Returns each ``folder`` that was on record, with its ``partition_date``, its ``row_count`` and whether it
-    was ``retired``. A folder that names no date is kept. Crawling the table brings the others back.
+    was ``retired``. A folder that names no date is kept. Retired dates stay retired, whatever is loaded later.
     """
     date = folder_date("folder")
     listed = entry.partitions().join(entry.row_counts(), "folder", "left")
@@ -84,7 +81,7 @@ def retain_partitions(entry: CatalogTable, as_of: dt.date, days: int) -> DataFra
     )
     # The rows must be counted while the table still shows them.
     outcome = materialize(outcome, "partitions")
-    retired = [folder for (folder,) in outcome.where("retired").select("folder").collect()]
-    entry.drop_partitions(retired)
-    log.info("retired %d partitions of %s", len(retired), entry.identifier)
+    cut = as_of - dt.timedelta(days=days)
+    entry.retire_before(cut)
+    log.info("retired the dates before %s of %s", cut, entry.identifier)
     return outcome

@@ -1,7 +1,9 @@
 """External, date-partitioned tables in the session's catalog. Nothing here changes a data file."""
 
+import datetime as dt
 import json
 import re
+import time
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -11,12 +13,16 @@ from pyspark.sql.types import StructField, StructType
 
 from shoptrail.functions.object_keys import NULL_FOLDER_VALUE, folder_of
 from shoptrail.schema import PARTITION_COLUMNS
+from shoptrail.sources.commits import is_being_rewritten
 from shoptrail.sources.filesystem import Folder
 
 _DATE_FOLDER = re.compile("/".join(rf"{name}=([\w.-]+)" for name in PARTITION_COLUMNS))
 # Columns are only ever added at the end, so the number of columns identifies each version of a schema.
 # Their names cannot be stored, because Spark redacts any property that mentions a URL.
 _VERSIONS_PROPERTY = "shoptrail.schema.column_counts"
+# Each retirement leaves an empty file here, named after its date. It lies with the data and so outlives the catalog.
+_RETIREMENTS = "_journal/retired-before"
+READER_PATIENCE_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -34,9 +40,19 @@ class CatalogTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
-    def read(self) -> DataFrame:
+    def read(self, patience_seconds: float = READER_PATIENCE_SECONDS) -> DataFrame:
+        """The current rows. While a rewrite has taken files away, this waits, and in the end refuses."""
+        folder, deadline = self._folder(), time.monotonic() + patience_seconds
+        while is_being_rewritten(folder):
+            if time.monotonic() >= deadline:
+                raise ValueError(f"a rewrite of {folder.path} is unfinished; if its job has stopped, run it again")
+            time.sleep(0.2)
+        self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
+    def schema(self) -> StructType:
+        return self.spark.table(self.identifier).schema
+
     def define(self, path: str, schema: StructType) -> None:
         """Create the database and the table, or add to the table the columns that it lacks.
 
@@ -53,7 +69,7 @@ class CatalogTable:
             )
             return
         self.require_location(path)
-        known = {field.name: field.dataType for field in self.read().schema}
+        known = {field.name: field.dataType for field in self.schema()}
         changed = [field.name for field in schema if known.get(field.name, field.dataType) != field.dataType]
         if changed:
             raise ValueError(f"the files give {changed} another type than {self.identifier} has; rebuild it")
@@ -64,13 +80,11 @@ class CatalogTable:
 
     def require_location(self, path: str) -> None:
         """Fail unless the table stands for the files below ``path``."""
-        (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()
-        location = json.loads(description).get("location")
-        if not location or Folder(self.spark, location).path != Folder(self.spark, path).path:
+        if (location := self._folder().path) != Folder(self.spark, path).path:
             raise ValueError(f"{self.identifier} stands for {location}, not for {path}")
 
     def register(self, path: str, schema: StructType) -> None:
-        """Define the table and make every partition folder below ``path`` visible in it."""
+        """Define the table and make every partition folder below ``path`` visible in it, unless it is retired."""
         self.define(path, schema)
         self.recover_partitions()
 
@@ -88,15 +102,28 @@ class CatalogTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def recover_partitions(self) -> None:
-        """List the table's folders and register those that are missing."""
-        self._alter("RECOVER PARTITIONS")
+        """List the table's folders and register those that are missing and not retired."""
+        folder = self._folder()
+        if folder.exists(_RETIREMENTS):
+            self.add_partitions(folder.files(depth=len(PARTITION_COLUMNS) - 1))
+        else:
+            self._alter("RECOVER PARTITIONS")
 
     def add_partitions(self, folders: Iterable[str]) -> None:
-        """Register these date folders without listing the table, and show new files in known ones."""
-        if specs := _partition_specs(folders):
+        """Register these date folders, unless retired, without listing the table, and show new files in known ones."""
+        cut = max(map(dt.date.fromisoformat, self._folder().files(_RETIREMENTS)), default=dt.date.min)
+        if specs := _partition_specs(folder for folder in folders if not _is_before(folder, cut)):
             self._alter(f"ADD IF NOT EXISTS {' '.join(specs)}")
         self.spark.catalog.refreshTable(self.identifier)
 
+    def retire_before(self, cut: dt.date) -> None:
+        """Hide all earlier dates for good: no later load, crawl or repair brings them back. Their files stay."""
+        self._require_external()
+        folder, mark = self._folder(), f"{_RETIREMENTS}/{cut.isoformat()}"
+        if not folder.exists(mark):
+            folder.write_text(mark, "")
+        self.drop_partitions(name for (name,) in self.partitions().collect() if _is_before(name, cut))
+
     def drop_partitions(self, folders: Iterable[str]) -> None:
         """Forget these date folders and leave their files."""
         self._require_external()
@@ -115,10 +142,16 @@ class CatalogTable:
     def schema_versions(self) -> list[StructType]:
         """The schemas that the table has had, oldest first."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
-        fields, keys = self.read().schema.fields, len(PARTITION_COLUMNS)
+        fields, keys = self.schema().fields, len(PARTITION_COLUMNS)
         counts = {*map(int, properties.get(_VERSIONS_PROPERTY, "").split()), len(fields)}
         return [StructType(fields[: count - keys] + fields[-keys:]) for count in sorted(counts)]
 
+    def _folder(self) -> Folder:
+        (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").collect()[0]
+        if not (location := json.loads(description).get("location")):
+            raise ValueError(f"{self.identifier} stands for no files")
+        return Folder(self.spark, location)
+
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} {clause}")
 
@@ -151,6 +184,14 @@ def _ddl(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
+def _is_before(folder: str, cut: dt.date) -> bool:
+    """Whether the folder names a date, and an earlier one."""
+    try:
+        return dt.date(*(int(part.partition("=")[2]) for part in folder.split("/"))) < cut
+    except (TypeError, ValueError, OverflowError):
+        return False
+
+
 def _partition_specs(folders: Iterable[str]) -> list[str]:
     matches = filter(None, map(_DATE_FOLDER.fullmatch, folders))
     return [_partition_spec(match.groups()) for match in matches]

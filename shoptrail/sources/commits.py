@@ -11,24 +11,32 @@ the data is unchanged; if it stops later, the next run finishes the moves.
     _journal/replaced/<attempt>/   superseded files of earlier runs
 
 Superseded files are deleted only if the same writer wrote them. All others are kept under ``replaced``,
-for the folder's owner to restore or expire. A folder has one writer at a time.
+for the folder's owner to restore or expire. They leave before their successors come, so no reader ever
+sees a row twice, and :func:`is_being_rewritten` tells readers when rows are missing. A folder has one writer
+at a time.
 """
 
 import json
 import posixpath
+import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import cache, partial
 from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from shoptrail.sources.filesystem import Folder
 
 _PENDING = "_journal/pending.json"
 _PARALLEL_MOVES = 8
+# Spark puts one UUID in the names of all files of a write. A writer knows its own files by its latest so many.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+_REMEMBERED_WRITES = 10_000
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,9 @@ class Committer:
 
     def __init__(self, spark: SparkSession, path: str, depth: int):
         self.folder = Folder(spark, path)
+        self._spark = spark
         self._depth = depth
-        self._own_files: set[str] = set()
+        self._own_writes: deque[str] = deque(maxlen=_REMEMBERED_WRITES)
 
     def recover(self) -> None:
         """Finish a commit that an earlier run decided but did not complete."""
@@ -87,7 +96,7 @@ class Committer:
         commit = Commit(name or attempt, attempt, rows, sorted(set(map(posixpath.dirname, files))), superseded)
         self.folder.write_text(f"{staged}/_commit.json", json.dumps(asdict(commit)))
         self.folder.move(f"{staged}/_commit.json", _PENDING)
-        self._own_files.update(files)
+        self._own_writes.extend({write for file in files for write in _WRITE_ID.findall(file)})
         self._apply(commit, files)
         self.folder.remove_own(staged)
         return commit
@@ -97,9 +106,12 @@ class Committer:
             self.folder.move(f"{_staged(commit.attempt)}/{name}", name)
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(partial(self._retire, commit, set(self._own_writes)), commit.superseded))
             list(pool.map(publish, self._outermost_new(staged_files)))
-            list(pool.map(partial(self._retire, commit), commit.superseded))
         self.folder.move(_PENDING, _done(commit.name))
+        if commit.superseded:
+            # The session remembers the files of each catalog table that it has read, and cannot look one up by path.
+            self._spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
 
     def _outermost_new(self, files: list[str]) -> set[str]:
         """What to move so as to publish the files: a folder that is new goes as a whole, with one rename."""
@@ -109,10 +121,9 @@ class Committer:
             for file in files
         }
 
-    def _retire(self, commit: Commit, file: str) -> None:
-        if file in self._own_files:
+    def _retire(self, commit: Commit, own_writes: set[str], file: str) -> None:
+        if own_writes.intersection(_WRITE_ID.findall(file)):
             self.folder.remove_own(file)
-            self._own_files.discard(file)
         elif self.folder.exists(file):
             self.folder.move(file, f"_journal/replaced/{commit.attempt}/{file}")
 
@@ -120,6 +131,16 @@ class Committer:
         return Commit(**json.loads(self.folder.read_text(name)))
 
 
+def is_being_rewritten(folder: Folder) -> bool:
+    """Whether a commit that replaces files has been decided and not finished."""
+    try:
+        return folder.exists(_PENDING) and bool(json.loads(folder.read_text(_PENDING))["superseded"])
+    except Py4JJavaError:
+        if folder.exists(_PENDING):
+            raise
+        return False
+
+
 def _staged(attempt: str) -> str:
     return f"_journal/staged/{attempt}"
 

@@ -33,6 +33,10 @@ class Folder:
         matches = self._fs.globStatus(self._path_class(pattern))
         return [match.getPath().toString()[len(parent) + 1 :] for match in matches]
 
+    def size(self, name: str = "") -> int:
+        """The bytes of all files below ``name``."""
+        return self._fs.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a ``target`` that does not exist yet."""
         destination = self._at(target)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -59,6 +59,10 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*(f"`{name}`" for name in schema.names))
 
+    def size(self, partition: str) -> int:
+        """The bytes in one partition folder."""
+        return self._committer.folder.size(partition)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders in which these rows belong: at most one per date or hash bucket."""
         folders = rows.select(*self.partition_by).distinct().select(folder_of(self.partition_by))
@@ -125,6 +129,11 @@ def event_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, TABLE_SCHEMA, PARTITION_COLUMNS)
 
 
+def row_identity(stored: DataFrame) -> Column:
+    """For the rows of :meth:`Table.read`, a hash of their place in their file, which tells even equal rows apart."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index") if stored.inputFiles() else F.lit(0)
+
+
 def discover_schema(
     spark: SparkSession, path: str, partition_by: Sequence[str], folders: Sequence[str] = ()
 ) -> StructType | None:

@@ -1,71 +1,114 @@
 """The continuous load of arriving lines into the event table."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import side_by_side
 from shoptrail.jobs.quarantine import quarantine_table, rejected_lines
+from shoptrail.jobs.reprocess import replace_events
+from shoptrail.operators.dedup import unseen
 from shoptrail.operators.transform import enrich
 from shoptrail.schema import SEARCH_COLUMNS
 from shoptrail.sources.catalog import CatalogTable
+from shoptrail.sources.filesystem import Folder
 from shoptrail.sources.lines import is_bad, is_valid, parse_lines
 from shoptrail.sources.scratch import cached
-from shoptrail.sources.tables import Table, event_table
+from shoptrail.sources.tables import Table
 from shoptrail.streaming.runtime import Schedule, read_arrivals, start
 
 log = logging.getLogger(__name__)
 
 
 def stream_load(
-    lines: DataFrame, schedule: Schedule, table_path: str, quarantine_path: str, entry: CatalogTable
+    lines: DataFrame, schedule: Schedule, table: Table, quarantine_path: str, entry: CatalogTable
 ) -> StreamingQuery:
     """Append the first valid copy of each event, by ``arrived_at`` and ``line_id``, and quarantine bad lines.
 
     Every id is remembered for good, so no event is dropped for being late and no copy gets in however late
     it is. A batch looks up its own ids in the stream's state and never reads the table, so its cost does
-    not grow with what was loaded before. Events that the table held at the first start count as loaded.
+    not grow with what was loaded before. Other jobs may write the table while the stream is stopped: each start
+    learns the ids in the files that are new since the last. If a batch ends within an instant and a lower
+    ``line_id`` of that instant follows, that copy replaces the one that the stream had stored.
     """
     spark = lines.sparkSession
-    table, quarantine = event_table(spark, table_path), quarantine_table(spark, quarantine_path)
+    quarantine = quarantine_table(spark, quarantine_path)
     entry.define(table.path, table.schema)
+    stored_ids = Table(spark, f"{schedule.checkpoint}/stored-ids", "event_id string, run int, written_at long")
+    run = _learn_stored_ids(table, stored_ids)
+    # A batch that is replayed reads what it read before, and so none of the ids that have been learned since.
+    unknown_to_the_state = [stored_ids.read()] if _was_cut_short(spark, schedule) else []
 
     def load(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            received = batch.where(F.col("line_status").isNotNull()).count()
-            events, rejected = enrich(_first_arrivals(batch)), rejected_lines(batch)
+        with cached(batch), cached(_first_arrivals(batch)) as firsts:
+            corrections = firsts.where("corrects").count()
+            events = enrich(batch.join(firsts, "line_id", "left_semi"))
+            if unknown_to_the_state:
+                taken = unknown_to_the_state.pop().join(firsts.where("corrects"), "event_id", "left_anti")
+                events = unseen(events, taken, keys=firsts)
+            write = partial(replace_events, table) if corrections else table.append
             loaded, quarantined = side_by_side(
-                spark, lambda: table.append(events, name), lambda: quarantine.append(rejected, name)
+                spark, lambda: write(events, name), lambda: quarantine.append(rejected_lines(batch), name)
             )
         entry.add_partitions(loaded.partitions)
-        log.info("batch %s: %d lines, %d loaded, %d quarantined", name, received, loaded.rows, quarantined.rows)
+        log.info("batch %s: %d rows written, %d lines quarantined", name, loaded.rows, quarantined.rows)
 
     # A batch holds two kinds of rows: its lines, and the tally of all copies so far for each id among them.
     parsed = parse_lines(lines).drop(*SEARCH_COLUMNS).withColumn("line_text", F.when(is_bad(), F.col("line_text")))
-    ids = parsed.where(is_valid()).select("event_id").union(_ids_at_first_start(table, schedule))
-    tallies = ids.groupBy("event_id").agg(F.count("*").alias("copies_ever"))
+    copies = parsed.where(is_valid()).select("event_id", F.lit(run).alias("run"), _arrival().alias("arrival"))
+    known = read_arrivals(spark, stored_ids.path, stored_ids.schema)
+    is_line = F.col("arrival").isNotNull().alias("is_line")
+    tallies = (
+        copies.unionByName(known, allowMissingColumns=True)
+        .groupBy("event_id")
+        .agg(
+            F.count("arrival").alias("copies_ever"),
+            F.min("arrival").alias("first_ever"),
+            F.min(F.struct("run", is_line))["is_line"].alias("is_own"),
+        )
+    )
     return start(parsed.unionByName(tallies, allowMissingColumns=True), schedule, load, "update")
 
 
-def _ids_at_first_start(table: Table, schedule: Schedule) -> DataFrame:
-    """A stream that delivers, once, the ids that the table held before this checkpoint existed."""
-    snapshot = Table(table.spark, f"{schedule.checkpoint}/earlier-ids", "event_id string")
-    if not snapshot.committed("snapshot"):
-        snapshot.append(table.read().select("event_id"), "snapshot", arranged=True)
-    return read_arrivals(table.spark, snapshot.path, snapshot.schema)
+def _arrival() -> Column:
+    return F.struct("arrived_at", "line_id")
+
+
+def _was_cut_short(spark: SparkSession, schedule: Schedule) -> bool:
+    """Whether the checkpoint has a batch that began and did not end."""
+    checkpoint = Folder(spark, schedule.checkpoint)
+    begun, ended = (max(map(int, checkpoint.files(part)), default=-1) for part in ("offsets", "commits"))
+    return begun > ended
+
+
+def _learn_stored_ids(table: Table, stored_ids: Table) -> int:
+    """Add the ids of the files that the table has gained, under the number of this run, which is returned."""
+    last_run, newest = stored_ids.read().agg(F.max("run"), F.max("written_at")).first()
+    run, written_at = (last_run or 0) + 1, F.unix_micros("_metadata.file_modification_time")
+    # The row without an id records the run even if there is nothing to learn.
+    rows = table.spark.sql(f"SELECT string(NULL) AS event_id, {run} AS run, bigint(NULL) AS written_at")
+    if (events := table.read()).inputFiles():
+        rows = rows.union(events.where(written_at >= (newest or 0)).select("event_id", F.lit(run), written_at))
+    stored_ids.append(rows, arranged=True)
+    return run
 
 
 def _first_arrivals(batch: DataFrame) -> DataFrame:
-    """From a batch of lines and tallies, the first line of each id that has no copy in an earlier batch."""
-    firsts = (
-        batch.where(is_valid() | F.col("copies_ever").isNotNull())
+    """Each ``event_id`` that is the stream's to load and whose first copy, ``line_id``, is in this batch.
+
+    That copy ``corrects`` the table if an earlier batch had another.
+    """
+    return (
+        batch.where(is_valid() | F.col("is_own"))
         .groupBy("event_id")
         .agg(
-            F.min(F.when(is_valid(), F.struct("arrived_at", "line_id"))).alias("first"),
-            (F.count_if(is_valid()) == F.max("copies_ever")).alias("is_new"),
+            F.min(F.when(is_valid(), _arrival())).alias("first"),
+            F.min("first_ever").alias("first_ever"),
+            (F.count_if(is_valid()) < F.max("copies_ever")).alias("corrects"),
         )
+        .where(F.col("first") == F.col("first_ever"))
+        .select("event_id", "first.line_id", "corrects")
     )
-    # Line ids are unique, so this join stays balanced even if one event fills a third of the batch.
-    return batch.join(firsts.where("is_new").select("first.line_id"), "line_id", "left_semi")
