@@ -15,10 +15,11 @@ from shoptrail.plans.workspace import Workspace
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.inputs import lines_to_parse, raw_files, raw_lines, read_input, shop_events
 from shoptrail.sources.listings import list_objects
+from shoptrail.sources.live_tables import LiveTable
 from shoptrail.sources.objects import fetch_from_table
 from shoptrail.sources.raw_zone import measure_zone
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.tables import Table
+from shoptrail.sources.tables import Table, event_table
 from shoptrail.streaming import alarms, carts, conversion, dedup, delivery, files, load, summaries, trending, visits
 from shoptrail.streaming.replay import replay
 
@@ -41,15 +42,15 @@ def redrive_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = raw_files(spark, data_dir)
     audit = materialize(health.file_processing_audit(spark, data_dir), "audit")
     _, ledger = _transformed(objects, missed_file_notices(list_objects(objects), audit))
-    return audit.selectExpr("object_key", "outcome AS missed_as").join(ledger.read(), "object_key")
+    return audit.selectExpr("object_key", "outcome AS missed_as").join(ledger.read().drop("key_date"), "object_key")
 
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first valid copy of each event as it arrives, and return the registered event table."""
     workspace = Workspace(spark, "load")
     entry = workspace.catalog_entry()
-    paths = {"table_path": workspace.path("events"), "quarantine_path": workspace.path("quarantine")}
-    replay(lines_to_parse(spark, data_dir), partial(load.stream_load, entry=entry, **paths))
+    places = {"table": event_table(spark, workspace.path("events")), "quarantine_path": workspace.path("quarantine")}
+    replay(lines_to_parse(spark, data_dir), partial(load.stream_load, entry=entry, **places))
     return entry.read()
 
 
@@ -123,7 +124,7 @@ def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _final_table(
-    rows: DataFrame, job: Callable[..., StreamingQuery], open_table: Callable[[SparkSession, str], Table]
+    rows: DataFrame, job: Callable[..., StreamingQuery], open_table: Callable[[SparkSession, str], Table | LiveTable]
 ) -> DataFrame:
     root = Workspace(rows.sparkSession, "stream").root
     replay(rows, partial(job, root=root))

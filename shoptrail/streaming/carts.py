@@ -1,93 +1,61 @@
 """A live table of what each user's cart holds.
 
-An addition adds its quantity, a removal subtracts down to 0, and a purchase empties the line. A late
-action changes the effect of those after it, so no running balance will do. But a balance that stops at 0
-ends at the greatest sum of any final stretch of its changes, and such sums can be put together from
-pieces. Each line's actions are therefore summarised by the hour. A batch works out again only the hours
-that it touches, and then combines the summaries of their lines.
+An addition adds its quantity, a removal subtracts down to 0, and a purchase empties the line. A late action
+changes the effect of those after it, so no running balance will do. But a balance that stops at 0 ends at the
+greatest sum of any final stretch of its changes, and only the actions after the last purchase can matter.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import is_type, timed_with
-from shoptrail.functions.instants import HOUR, slot_of
-from shoptrail.functions.numbers import hash_bucket
-from shoptrail.operators.dedup import top_per_key
+from shoptrail.operators.hot_keys import with_group_total
+from shoptrail.operators.ordered import running_sum, with_running
 from shoptrail.schema import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART
-from shoptrail.sources.scratch import spooled
-from shoptrail.sources.tables import Table
+from shoptrail.sources.live_tables import LiveTable
 from shoptrail.streaming.runtime import Schedule, start
 
-CART_BUCKETS = 16
-
 _LINE = ["user_id", "product_id"]
-_LINE_HOUR = [*_LINE, "hour"]
-_KEYS = "user_id string, product_id string, hour bigint"
-_ACTION_SCHEMA = f"{_KEYS}, event_timestamp timestamp, event_type string, quantity int"
-_SUMMARY_SCHEMA = f"{_KEYS}, actions bigint, net bigint, best_stretch bigint, emptied boolean, last_change timestamp"
-
-
-def carts_table(spark: SparkSession, root: str) -> Table:
-    """The table that :func:`stream_open_carts` keeps below ``root``."""
-    schema = "user_id string, product_id string, units bigint, last_change timestamp, bucket int"
-    return Table(spark, f"{root}/carts", schema, ["bucket"])
+_ACTION = [*_LINE, "event_timestamp", "event_type", "quantity"]
+
+
+def carts_table(spark: SparkSession, root: str) -> LiveTable:
+    """The table that :func:`stream_open_carts` keeps below ``root``. Its facts are the actions that still matter."""
+    return LiveTable(
+        spark,
+        f"{root}/carts",
+        _LINE,
+        schema="user_id string, product_id string, units bigint, last_change timestamp",
+        fact_schema="user_id string, product_id string, event_timestamp timestamp, event_type string, quantity int",
+        condense=_since_last_purchase,
+        derive=_open_lines,
+    )
 
 
 def stream_open_carts(events: DataFrame, schedule: Schedule, root: str) -> StreamingQuery:
     """Keep the units of each product in each user's cart, and no row where there are none."""
-    spark = events.sparkSession
-    history = Table(spark, f"{root}/actions", _ACTION_SCHEMA)
-    summaries = Table(spark, f"{root}/hours", _SUMMARY_SCHEMA)
-    carts = carts_table(spark, root)
-
-    def update(batch: DataFrame, name: str) -> None:
-        history.append(batch.distinct(), name)
-        with spooled(batch.select(*_LINE_HOUR).distinct(), "cart-hours") as touched:
-            # As a constant, the earliest hour lets the scan skip the files of earlier batches.
-            recent = history.read().where(F.col("hour") >= F.lit(touched.agg(F.min("hour")).first()[0]))
-            summaries.append(_hourly_summaries(recent.join(touched, _LINE_HOUR, "left_semi")), name)
-            lines = _balances(summaries.read().join(touched, _LINE, "left_semi"))
-            placed = lines.withColumns({"bucket": hash_bucket(CART_BUCKETS, *_LINE), "empty": F.col("units") == 0})
-            carts.upsert(placed, _LINE, name, deleted="empty")
-
     is_action = is_type(ADD_TO_CART, REMOVE_FROM_CART, PURCHASE) & (F.col("quantity") > 0)
-    actions = events.where(is_action & timed_with(*_LINE)).withColumn("hour", slot_of("event_timestamp", HOUR))
-    return start(actions.select(*history.schema.names), schedule, update)
-
+    actions = events.where(is_action & timed_with(*_LINE)).select(*_ACTION)
+    return start(actions, schedule, carts_table(events.sparkSession, root).add)
 
-def _hourly_summaries(actions: DataFrame) -> DataFrame:
-    """Per line and hour: the ``net`` change, and the ``best_stretch`` from after any purchase to the hour's end.
 
-    Within an instant, additions precede removals, so the instant acts as its net change, and a purchase
-    comes last. A window's default frame takes in all rows of an instant at once.
-    """
-    quantity = F.col("quantity")
-    change = F.when(is_type(ADD_TO_CART), quantity).when(is_type(REMOVE_FROM_CART), -quantity)
-    to_the_end = Window.partitionBy(*_LINE_HOUR).orderBy(F.desc("event_timestamp"))
-    stretch = F.when(~F.max(is_type(PURCHASE)).over(to_the_end), F.sum(change).over(to_the_end))
-    return (
-        actions.distinct()
-        .withColumn("stretch", stretch)
-        .groupBy(*_LINE_HOUR)
-        .agg(
-            F.count("*").alias("actions"),
-            F.sum(change).alias("net"),
-            F.max("stretch").alias("best_stretch"),
-            F.max(is_type(PURCHASE)).alias("emptied"),
-            F.max("event_timestamp").alias("last_change"),
-        )
-    )
+def _since_last_purchase(actions: DataFrame) -> DataFrame:
+    """Each line's last purchase and its distinct later actions. Within an instant, a purchase comes last."""
+    at, emptied_at = F.col("event_timestamp"), F.col("emptied_at")
+    marked = with_group_total(actions.distinct(), _LINE, "emptied_at", F.max, F.when(is_type(PURCHASE), at), salt_by=at)
+    matters = emptied_at.isNull() | (at > emptied_at) | (at == emptied_at) & is_type(PURCHASE)
+    return marked.where(matters).select(*_ACTION)
 
 
-def _balances(summaries: DataFrame) -> DataFrame:
-    """The ``units`` and ``last_change`` of each line. Of an hour's summaries, the one with most actions is current."""
-    hours = top_per_key(summaries, _LINE_HOUR, [F.desc("actions")], 1, "version")
-    later = Window.partitionBy(*_LINE).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    stretch = F.col("best_stretch") + F.coalesce(F.sum("net").over(later), F.lit(0))
+def _open_lines(actions: DataFrame) -> DataFrame:
+    """Within an instant, additions precede removals, so the instant acts as its net change."""
+    change = F.when(is_type(ADD_TO_CART), F.col("quantity")).otherwise(-F.col("quantity"))
+    changes = _since_last_purchase(actions).where(~is_type(PURCHASE))
+    backwards = -F.unix_micros("event_timestamp")
     return (
-        hours.withColumn("stretch", F.when(F.count_if("emptied").over(later) == 0, stretch))
+        with_running(changes, _LINE, backwards, {"stretch": running_sum(change)}, inclusive=True)
         .groupBy(*_LINE)
-        .agg(F.greatest(F.max("stretch"), F.lit(0)).alias("units"), F.max("last_change").alias("last_change"))
+        .agg(F.max("stretch").alias("units"), F.max("event_timestamp").alias("last_change"))
+        .where(F.col("units") > 0)
     )

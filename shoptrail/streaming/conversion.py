@@ -1,77 +1,54 @@
 """A live table of cart additions, and of whether each was bought soon after."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import is_type, timed_with
-from shoptrail.functions.instants import HOUR, micros_between, shifted, utc_date
+from shoptrail.functions.instants import HOUR, micros_between
 from shoptrail.operators.ordered import running_min, with_running
 from shoptrail.schema import ADD_TO_CART, PURCHASE
-from shoptrail.sources.scratch import cached
-from shoptrail.sources.tables import Table
+from shoptrail.sources.live_tables import LiveTable
 from shoptrail.streaming.runtime import Schedule, start
 
 _ITEM = ["session_id", "product_id"]
 
 
-def additions_table(spark: SparkSession, root: str) -> Table:
-    """The table that :func:`stream_cart_conversion` keeps below ``root``."""
-    schema = (
-        "session_id string, product_id string, added_at timestamp, purchased_at timestamp, converted boolean, "
-        "added_on date"
+def additions_table(spark: SparkSession, root: str, within: int = HOUR) -> LiveTable:
+    """The table that :func:`stream_cart_conversion` keeps below ``root``. Its facts are each item's timeline."""
+    return LiveTable(
+        spark,
+        f"{root}/additions",
+        _ITEM,
+        schema="session_id string, product_id string, added_at timestamp, purchased_at timestamp, converted boolean",
+        fact_schema="session_id string, product_id string, event_timestamp timestamp, added boolean, bought boolean",
+        condense=_instants,
+        derive=partial(_matched, within=within),
     )
-    return Table(spark, f"{root}/additions", schema, ["added_on"])
 
 
 def stream_cart_conversion(events: DataFrame, schedule: Schedule, root: str, within: int = HOUR) -> StreamingQuery:
     """Keep each cart addition with its session's first purchase of the product ``within`` microseconds.
 
-    Either side may arrive first, however late the other. Purchases are stored under each date whose
-    additions they could match, so that a date is matched from its own partition of the two tables.
+    Either side may arrive first, however late the other.
     """
-    spark = events.sparkSession
-    schema = "session_id string, product_id string, event_timestamp timestamp, added_on date"
-    purchases, additions = Table(spark, f"{root}/purchases", schema, ["added_on"]), additions_table(spark, root)
-
-    def match(batch: DataFrame, name: str) -> None:
-        with cached(batch.distinct()) as actions:
-            dates = additions.partitions_of(actions)
-            added = additions.read(dates).select(*_ITEM, "added_at", "added_on", F.lit(False))
-            timeline = actions.union(added).union(purchases.read(dates).withColumn("bought", F.lit(True)))
-            side_by_side(
-                spark,
-                lambda: purchases.append(actions.where("bought").drop("bought"), name),
-                lambda: additions.replace(_matched(timeline, within), dates, name),
-            )
-
-    bought = is_type(PURCHASE)
-    earliest_addition = shifted("event_timestamp", F.when(bought, -within).otherwise(0))
-    dates = F.explode(F.sequence(utc_date(earliest_addition), utc_date("event_timestamp")))
     actions = events.where(timed_with(*_ITEM) & is_type(ADD_TO_CART, PURCHASE)).select(
-        *_ITEM, "event_timestamp", dates.alias("added_on"), bought.alias("bought")
+        *_ITEM, "event_timestamp", is_type(ADD_TO_CART).alias("added"), is_type(PURCHASE).alias("bought")
     )
-    return start(actions, schedule, match)
+    return start(actions, schedule, additions_table(events.sparkSession, root, within).add)
+
+
+def _instants(actions: DataFrame) -> DataFrame:
+    return actions.groupBy(*_ITEM, "event_timestamp").agg(*(F.max(name).alias(name) for name in ("added", "bought")))
 
 
 def _matched(actions: DataFrame, within: int) -> DataFrame:
     """Carry the next purchase backwards along each item's timeline, instead of pairing the two sides."""
-    keys = [*_ITEM, "added_on"]
-    instants = actions.groupBy(*keys, "event_timestamp").agg(
-        F.max("bought").alias("bought"), F.max(~F.col("bought")).alias("added")
-    )
     at = F.col("event_timestamp")
     upcoming = {"next_purchase": running_min(F.when(F.col("bought"), at))}
     purchased_at = F.when(micros_between(at, "next_purchase") <= within, F.col("next_purchase"))
-    return (
-        with_running(instants, keys, -F.unix_micros(at), upcoming, inclusive=True)
-        .where("added")
-        .select(
-            *_ITEM,
-            at.alias("added_at"),
-            purchased_at.alias("purchased_at"),
-            purchased_at.isNotNull().alias("converted"),
-            "added_on",
-        )
-    )
+    results = {"added_at": at, "purchased_at": purchased_at, "converted": purchased_at.isNotNull()}
+    timeline = with_running(_instants(actions), _ITEM, -F.unix_micros(at), upcoming, inclusive=True)
+    return timeline.where("added").withColumns(results).select(*_ITEM, *results)

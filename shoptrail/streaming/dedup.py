@@ -1,12 +1,12 @@
-"""Suppression of redelivered events, with a memory that holds only the last day's ids."""
+"""Suppression of redelivered events, with a memory that holds only recent ids."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import side_by_side
 from shoptrail.functions.events import timed_with
-from shoptrail.functions.instants import DAY, micros_between, slot_of, utc_date
+from shoptrail.functions.instants import DAY, floor_to, micros_between, shifted, utc_date
 from shoptrail.jobs.quarantine import unidentified_rows
 from shoptrail.sources.scratch import cached
 from shoptrail.sources.tables import Table
@@ -19,68 +19,87 @@ def passed_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/passed", schema, ["arrival_date"])
 
 
-def memory_table(spark: SparkSession, root: str) -> Table:
-    """The ids that :func:`stream_dedup` still remembers, with when they last arrived."""
-    return Table(spark, f"{root}/memory", "event_id string, last_arrival timestamp")
-
-
 def stream_dedup(events: DataFrame, schedule: Schedule, root: str, horizon: int = DAY) -> StreamingQuery:
     """Pass an arrival unless its id last arrived, passed or not, at most ``horizon`` microseconds before.
 
     Every arrival renews the id's memory, which Spark's own deduplication within a watermark does not do.
-    Rows without an id or a timestamp go to ``root/quarantine``.
+    The memory is the stream's state, of which a batch touches only its own ids. It is kept by slots of ``horizon``:
+    an id is forgotten when the slot after its last arrival has ended. Rows without an id or a timestamp go to
+    ``root/quarantine``.
     """
     spark = events.sparkSession
-    passed, memory = passed_table(spark, root), memory_table(spark, root)
+    passed = passed_table(spark, root)
     quarantine = Table(spark, f"{root}/quarantine", unidentified_rows(events).schema)
 
     def deduplicate(batch: DataFrame, name: str) -> None:
-        with cached(_arrivals(batch, memory.read(), horizon)) as arrivals:
-            newest, any_resumed = arrivals.agg(F.unix_micros(F.max("last_arrival")), F.max("resumed")).first()
-            if any_resumed:
+        with cached(batch), cached(_first_arrivals(batch, horizon)) as arrivals:
+            if arrivals.where("resumed").count():
                 passed.merge(arrivals.where("resumed"), _with_earliest_times, f"{name}-resumed")
+            unusable = unidentified_rows(batch.where(F.col("slot").isNull()).select(*events.columns))
             side_by_side(
                 spark,
                 lambda: passed.append(arrivals.where("passes").select(*passed.schema.names), name),
-                lambda: quarantine.append(unidentified_rows(batch), name),
+                lambda: quarantine.append(unusable, name),
             )
-            # The memory comes last: until it is replaced, a replay of this batch decides the same way.
-            recent = arrivals.where(F.unix_micros("last_arrival") + horizon >= F.lit(newest))
-            memory.replace(recent.select(*memory.schema.names), commit=name)
 
-    return start(events, schedule, deduplicate)
+    # A batch holds two kinds of rows: its events, and what the memory now has for each id and slot among them.
+    return start(events.unionByName(_memory(events, horizon), True), schedule, deduplicate, "update")
+
 
+def _memory(events: DataFrame, horizon: int) -> DataFrame:
+    """Per id and ``slot``, named by its end: its rows and first arrival, and its last arrival in the slot before."""
+    own_slot = _slot_end(horizon)
+    is_own = F.col("slot") == own_slot
+    return (
+        events.where(timed_with("event_id"))
+        .withColumn("slot", F.explode(F.array(own_slot, shifted(own_slot, horizon))))
+        # The newest slot ends two horizons after the present one began, so this drops just the slots that have ended.
+        .withWatermark("slot", f"{2 * horizon} microseconds")
+        .groupBy("event_id", "slot")
+        .agg(
+            F.count_if(is_own).alias("rows_ever"),
+            F.min(F.when(is_own, _arrival())).alias("first_ever"),
+            F.max(F.when(~is_own, F.col("arrived_at"))).alias("previous"),
+        )
+    )
 
-def _arrivals(batch: DataFrame, memory: DataFrame, horizon: int) -> DataFrame:
-    """Per id and slot of ``horizon``: its first new arrival, whether that ``passes``, and its ``last_arrival``.
 
-    The later arrivals of a slot are always within the horizon, so they are aggregated away. An arrival is
-    ``resumed`` if the batch before ended in the middle of its rows.
+def _first_arrivals(batch: DataFrame, horizon: int) -> DataFrame:
+    """Per id and slot, the batch's first arrival and whether it ``passes``. Later ones are within the horizon.
+
+    An arrival is ``resumed`` if the batch before ended in the middle of its rows. One that comes so far out of order
+    that its slot is forgotten passes.
     """
-    new = batch.where(timed_with("event_id")).select("event_id", "arrived_at", "event_timestamp")
-    known = memory.select("event_id", "last_arrival", F.lit(None).cast("timestamp"))
-    is_new = F.col("event_timestamp").isNotNull()
+    is_event = F.col("slot").isNull()
     slots = (
-        new.union(known)
-        .groupBy("event_id", slot_of("arrived_at", horizon))
+        batch.where(~is_event | timed_with("event_id"))
+        .groupBy("event_id", F.coalesce("slot", _slot_end(horizon)))
         .agg(
-            F.min(F.when(is_new, F.struct("arrived_at", "event_timestamp"))).alias("first"),
-            F.max(F.when(~is_new, F.col("arrived_at"))).alias("remembered"),
-            F.max("arrived_at").alias("last_arrival"),
+            F.count_if(is_event).alias("rows"),
+            F.min(F.when(is_event, _arrival())).alias("first"),
+            *(F.max(name).alias(name) for name in ("rows_ever", "first_ever", "previous")),
         )
-        .select("event_id", "first.*", "remembered", "last_arrival")
+        .where(F.col("rows") > 0)
     )
-    slot_before = F.lag("last_arrival").over(Window.partitionBy("event_id").orderBy("last_arrival"))
-    silence = micros_between(F.coalesce("remembered", slot_before), "arrived_at")
-    return slots.withColumns(
-        {
-            "passes": F.coalesce(silence > horizon, F.col("arrived_at").isNotNull()),
-            "resumed": F.col("arrived_at") == F.col("remembered"),
-            "arrival_date": utc_date("arrived_at"),
-        }
+    is_new = F.col("rows") >= F.zeroifnull("rows_ever")
+    after_silence = F.coalesce(micros_between("previous", "first.arrived_at") > horizon, F.lit(True))
+    return slots.select(
+        "event_id",
+        "first.*",
+        (is_new & after_silence).alias("passes"),
+        (~is_new & (F.col("first") == F.col("first_ever"))).alias("resumed"),
+        utc_date("first.arrived_at").alias("arrival_date"),
     )
 
 
+def _slot_end(horizon: int) -> Column:
+    return shifted(floor_to("arrived_at", horizon), horizon)
+
+
+def _arrival() -> Column:
+    return F.struct("arrived_at", "event_timestamp")
+
+
 def _with_earliest_times(passed: DataFrame, resumed: DataFrame) -> DataFrame:
     times = resumed.select("event_id", "arrived_at", F.col("event_timestamp").alias("other_time"))
     corrected = passed.join(times, ["event_id", "arrived_at"], "left")

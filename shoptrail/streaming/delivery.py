@@ -1,22 +1,50 @@
 """Delivery of the event stream into the raw zone."""
 
+import threading
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.sources.filesystem import Folder
 from shoptrail.sources.raw_zone import MAX_FILE_BYTES, land_lines
 from shoptrail.streaming.runtime import Schedule, start
 
+_POLL_SECONDS = 1
+
 
 def deliver_raw_zone(
     lines: DataFrame, schedule: Schedule, raw_path: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> StreamingQuery:
     """Write every line, unread and unchanged, exactly once into the gzip files of its arrival date.
 
-    A file is closed when the schedule's interval ends or before it would exceed ``max_file_bytes``,
-    which by default is after 60 seconds or 5 MB.
+    A file is closed when the batch ends or before it would exceed ``max_file_bytes``.
     """
     return start(
         lines.select("arrived_at", "line_text"),
         schedule,
         lambda batch, name: land_lines(batch, raw_path, name, max_file_bytes),
     )
+
+
+def deliver_when_due(
+    lines: DataFrame,
+    arrivals_path: str,
+    schedule: Schedule,
+    raw_path: str,
+    stop: threading.Event,
+    flush_bytes: int = MAX_FILE_BYTES,
+) -> None:
+    """Flush after the schedule's interval or ``flush_bytes`` of new arrivals, whichever comes first, until ``stop``.
+
+    Spark's triggers know only time, so each flush is a catch-up run of :func:`deliver_raw_zone`. ``lines`` is the
+    stream of the files below ``arrivals_path``, whose bytes count as they are stored.
+    """
+    arrivals = Folder(lines.sparkSession, arrivals_path)
+    while not stop.is_set():
+        deadline, full = time.monotonic() + schedule.interval_seconds, arrivals.size() + flush_bytes
+        deliver_raw_zone(lines, Schedule(schedule.checkpoint, catch_up=True), raw_path).awaitTermination()
+        if schedule.catch_up:
+            return
+        while time.monotonic() < deadline and arrivals.size() < full and not stop.is_set():
+            stop.wait(_POLL_SECONDS)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.object_keys import folder_date
 from shoptrail.operators.dedup import unseen
 from shoptrail.operators.transform import enrich, fill_defaults
 from shoptrail.schema import EVENT_COLUMNS
@@ -19,12 +20,17 @@ from shoptrail.streaming.runtime import Schedule, start
 
 log = logging.getLogger(__name__)
 
-_LEDGER_SCHEMA = "object_key string, readable boolean, records bigint, corrupt_lines bigint, undated_events bigint"
+_LEDGER_SCHEMA = (
+    "object_key string, readable boolean, records bigint, corrupt_lines bigint, undated_events bigint, key_date date"
+)
 
 
 def file_ledger(spark: SparkSession, path: str) -> Table:
-    """One row per processed object: whether it was readable, and what became of its lines."""
-    return Table(spark, path, _LEDGER_SCHEMA)
+    """One row per processed object: whether it was readable, and what became of its lines.
+
+    It is partitioned by the folder date of the key, so a batch looks up only the dates that it names.
+    """
+    return Table(spark, path, _LEDGER_SCHEMA, ["key_date"])
 
 
 def file_transform(
@@ -48,18 +54,27 @@ def file_transform(
     def transform(batch: DataFrame, name: str) -> None:
         if ledger.committed(name):
             return
-        new_keys = unseen(batch.distinct(), ledger.read(), "object_key")
+        new_keys = unprocessed(batch, ledger)
         with cached(new_keys), cached(_lines(fetch(new_keys))) as lines:
             events = enrich(fill_defaults(lines.where(F.col("event_timestamp").isNotNull())))
             # The ledger comes last: until it is written, a replay of this batch finds the same objects.
             entry.add_partitions(table.append(events, name).partitions)
             totals = Observation()
-            ledger.append(_outcomes(lines).hint("rebalance").observe(totals, *_totals()), name, arranged=True)
+            ledger.append(_dated(_outcomes(lines)).observe(totals, *_totals()), name)
         log.info("batch %s: %s", name, totals.get)
 
     return start(announced_keys(notices).select("object_key"), schedule, transform)
 
 
+def unprocessed(keys: DataFrame, ledger: Table) -> DataFrame:
+    """Each distinct ``object_key`` that the ledger lacks."""
+    return unseen(keys.distinct(), ledger.read(ledger.partitions_of(_dated(keys))), "object_key")
+
+
+def _dated(objects: DataFrame) -> DataFrame:
+    return objects.withColumn("key_date", folder_date("object_key"))
+
+
 def _lines(objects: DataFrame) -> DataFrame:
     readable = F.col("text_bytes").isNotNull().alias("readable")
     return parse_lines(object_lines(objects)).select("object_key", readable, "line_status", *EVENT_COLUMNS)

@@ -1,9 +1,9 @@
 """How the streaming jobs are started, and how each micro-batch gets a name that survives a restart.
 
-No job here may drop a late row, so none has a watermark. What a job must remember lives in one of two
-places. A running total per key is a streaming aggregation, of which a batch touches only its own keys.
-What depends on the order of a key's events is kept in a table, where a busy key can span many tasks.
-Appends are committed under the batch's name, so a batch that is replayed adds nothing twice.
+No job here drops a late row. What a job must remember lives in one of two places. A running total per key
+is a streaming aggregation, of which a batch touches only its own keys. What depends on the order of a key's events
+is kept in a table, where a busy key can span many tasks. Appends are committed under the batch's name, so a batch
+that is replayed adds nothing twice.
 """
 
 import threading

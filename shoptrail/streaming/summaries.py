@@ -1,7 +1,8 @@
 """Live summary tables. A late event updates its own minute, date or product, however old.
 
-Each is a streaming aggregation whose changed rows are upserted. They carry totals, not increments,
-so writing a batch twice does no harm.
+The tables by time are streaming aggregations whose changed rows are upserted. They carry totals, not
+increments, so writing a batch twice does no harm, and a month has a bounded number of rows. Products have no such
+bound, so theirs is a :class:`~shoptrail.sources.live_tables.LiveTable`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.analytics.traffic import events_per_minute
 from shoptrail.functions.events import is_type, order_value, timed_with
 from shoptrail.functions.instants import month_label, utc_date
-from shoptrail.functions.numbers import hash_bucket, sum_or_zero
+from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.functions.text import non_empty
 from shoptrail.schema import PURCHASE
+from shoptrail.sources.live_tables import LiveTable
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.runtime import Schedule, start
 
-PRODUCT_BUCKETS = 16
+_PRODUCT_FIELDS = {"product_name": "string", "product_category": "string", "product_price": "double"}
 
 
 def minutes_table(spark: SparkSession, root: str) -> Table:
@@ -59,13 +61,26 @@ def stream_daily_revenue(events: DataFrame, schedule: Schedule, root: str) -> St
     return _keep_current(revenue_table(events.sparkSession, root), days, keys, schedule)
 
 
-def products_table(spark: SparkSession, root: str) -> Table:
-    """The table that :func:`stream_product_upsert` keeps below ``root``."""
-    schema = (
-        "product_id string, product_name string, product_category string, product_price double, "
-        "first_seen timestamp, last_seen timestamp, bucket int"
+def products_table(spark: SparkSession, root: str) -> LiveTable:
+    """The table that :func:`stream_product_upsert` keeps below ``root``. Its facts are values with their times."""
+
+    def schema(wrapping: str) -> str:
+        fields = ", ".join(f"{name} {wrapping.format(kind)}" for name, kind in _PRODUCT_FIELDS.items())
+        return f"product_id string, {fields}, first_seen timestamp, last_seen timestamp"
+
+    def newest(facts: DataFrame) -> DataFrame:
+        span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        return facts.groupBy("product_id").agg(*(F.max(name).alias(name) for name in _PRODUCT_FIELDS), *span)
+
+    return LiveTable(
+        spark,
+        f"{root}/products",
+        ["product_id"],
+        schema=schema("{}"),
+        fact_schema=schema("struct<seen_at: timestamp, value: {}>"),
+        condense=newest,
+        derive=lambda facts: newest(facts).withColumns({name: F.col(name)["value"] for name in _PRODUCT_FIELDS}),
     )
-    return Table(spark, f"{root}/products", schema, ["bucket"])
 
 
 def stream_product_upsert(events: DataFrame, schedule: Schedule, root: str) -> StreamingQuery:
@@ -73,23 +88,20 @@ def stream_product_upsert(events: DataFrame, schedule: Schedule, root: str) -> S
 
     Empty text and prices up to 0 are not usable. Of two values from one instant, the greater wins.
     """
-
-    def newest(name: str, usable: Column) -> Column:
-        return F.max(F.when(usable, F.struct("event_timestamp", name)))[name].alias(name)
-
-    products = (
-        events.where(timed_with("product_id"))
-        .groupBy("product_id")
-        .agg(
-            newest("product_name", non_empty("product_name")),
-            newest("product_category", non_empty("product_category")),
-            newest("product_price", F.col("product_price") > 0),
-            F.min("event_timestamp").alias("first_seen"),
-            F.max("event_timestamp").alias("last_seen"),
-        )
-        .withColumn("bucket", hash_bucket(PRODUCT_BUCKETS, "product_id"))
+    at = F.col("event_timestamp")
+
+    def timed(name: str, usable: Column) -> Column:
+        return F.when(usable, F.struct(at.alias("seen_at"), F.col(name).alias("value"))).alias(name)
+
+    facts = events.where(timed_with("product_id")).select(
+        "product_id",
+        timed("product_name", non_empty("product_name")),
+        timed("product_category", non_empty("product_category")),
+        timed("product_price", F.col("product_price") > 0),
+        at.alias("first_seen"),
+        at.alias("last_seen"),
     )
-    return _keep_current(products_table(events.sparkSession, root), products, ["product_id"], schedule)
+    return start(facts, schedule, products_table(events.sparkSession, root).add)
 
 
 def _keep_current(table: Table, totals: DataFrame, keys: list[str], schedule: Schedule) -> StreamingQuery:

@@ -1,59 +1,33 @@
 """A live table of visits, which late events may extend or join."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import is_type
-from shoptrail.functions.instants import shifted, utc_date
-from shoptrail.operators.ordered import with_span_number
+from shoptrail.operators.ordered import merge_spans
 from shoptrail.operators.visits import VISIT_GAP, activity_spans
 from shoptrail.schema import PURCHASE
-from shoptrail.sources.scratch import cached
-from shoptrail.sources.tables import Table
+from shoptrail.sources.live_tables import LiveTable
 from shoptrail.streaming.runtime import Schedule, start
 
 
-def visits_table(spark: SparkSession, root: str) -> Table:
-    """Partitioned by the date on which a visit ends: one that ended well before an event cannot take it in."""
-    schema = (
-        "user_id string, started_at timestamp, ended_at timestamp, event_count bigint, purchases bigint, "
-        "end_date date"
+def visits_table(spark: SparkSession, root: str, gap: int = VISIT_GAP) -> LiveTable:
+    """The table that :func:`stream_visits` keeps below ``root``. Its facts are the visits within each batch."""
+    schema = "user_id string, started_at timestamp, ended_at timestamp, event_count bigint, purchases bigint"
+    merged = partial(merge_spans, keys=["user_id"], gap=gap, sums=["event_count", "purchases"])
+    return LiveTable(
+        spark, f"{root}/visits", ["user_id"], schema=schema, fact_schema=schema, condense=merged, derive=merged
     )
-    return Table(spark, f"{root}/visits", schema, ["end_date"])
 
 
 def stream_visits(events: DataFrame, schedule: Schedule, root: str, gap: int = VISIT_GAP) -> StreamingQuery:
     """Keep one row per visit, open ones included: a user's events with no pause above ``gap`` microseconds."""
-    table = visits_table(events.sparkSession, root)
+    table = visits_table(events.sparkSession, root, gap)
 
     def track(batch: DataFrame, name: str) -> None:
-        spans = activity_spans(batch, gap, F.count_if(is_type(PURCHASE)).alias("purchases")).drop("slot")
-        with cached(spans):
-            reach = spans.agg(utc_date(shifted(F.min("started_at"), -gap))).first()[0]
-            nearby = table.read().where(F.col("end_date") >= F.lit(reach))
-            nearby = nearby.join(spans.select("user_id").distinct(), "user_id", "left_semi")
-            table.upsert(_changes(nearby, spans, gap), ["user_id", "started_at"], name, deleted="superseded")
+        table.add(activity_spans(batch, gap, F.count_if(is_type(PURCHASE)).alias("purchases")), name)
 
     return start(events.select("user_id", "event_timestamp", "event_type"), schedule, track)
-
-
-def _changes(stored: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
-    """The visits that the new spans form, and, marked ``superseded``, the stored visits that these absorb."""
-    known = stored.drop("end_date").withColumn("is_new", F.lit(False))
-    pieces = known.unionByName(spans.withColumn("is_new", F.lit(True)))
-    chain = ["user_id", "span_no"]
-    changed = (
-        with_span_number(pieces, ["user_id"], gap)
-        .withColumn("changed", F.max("is_new").over(Window.partitionBy(*chain)))
-        .where("changed")
-    )
-    visits = changed.groupBy(*chain).agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("event_count").alias("event_count"),
-        F.sum("purchases").alias("purchases"),
-        F.lit(False).alias("superseded"),
-    )
-    absorbed = changed.where(~F.col("is_new")).withColumn("superseded", F.lit(True)).select(*visits.columns)
-    return visits.union(absorbed).drop("span_no").withColumn("end_date", utc_date("ended_at"))

@@ -2,8 +2,10 @@
 
 import gzip
 import random
+import threading
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -12,11 +14,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.cli.commands import LIVE_TABLES
 from shoptrail.plans import streams
 from shoptrail.plans.catalogue import PLANS
 from shoptrail.plans.definitions import sql_definitions
 from shoptrail.sources.inputs import INPUT_SCHEMAS
-from shoptrail.sources.objects import fetch_from_folder
+from shoptrail.sources.objects import fetch_from_folder, fetch_from_table
+from shoptrail.sources.tables import Table
 from shoptrail.streaming import carts, dedup, delivery, files, visits
 from shoptrail.streaming.replay import replay
 from shoptrail.streaming.runtime import Schedule, read_arrivals
@@ -98,6 +102,78 @@ def test_a_running_delivery_flushes_on_its_interval(spark, tmp_path):
     assert list(map(gzip.decompress, data_files(tmp_path / "raw").values())) == [b"one\n"]
 
 
+def test_a_burst_is_flushed_long_before_the_interval_ends(spark, tmp_path):
+    def arrive(name, texts):
+        pq.write_table(arrow_table(INPUT_SCHEMAS["raw_lines"], line_rows(texts)), tmp_path / name)
+        (tmp_path / name).rename(tmp_path / "in" / name)
+
+    def delivered_within(seconds, file_count):
+        deadline = time.monotonic() + seconds
+        while len(list(tmp_path.glob("raw/year=*/*/*/*.gz"))) < file_count and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return len(list(tmp_path.glob("raw/year=*/*/*/*.gz"))) >= file_count
+
+    (tmp_path / "in").mkdir()
+    arrive("first", ["one"])
+    lines, stop = read_arrivals(spark, str(tmp_path / "in"), INPUT_SCHEMAS["raw_lines"]), threading.Event()
+    schedule = Schedule(str(tmp_path / "checkpoint"), interval_seconds=3600)
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(delivery.deliver_when_due, lines, str(tmp_path / "in"), schedule, str(tmp_path / "raw"), stop)
+        try:
+            assert delivered_within(60, 1)
+            arrive("trickle", ["two"])
+            assert not delivered_within(4, 2)
+            arrive("burst", [random.randbytes(100).hex() for _ in range(30_000)])
+            assert delivered_within(60, 2)
+        finally:
+            stop.set()
+
+
+def test_a_notice_reads_only_the_dates_of_its_keys(spark, tmp_path):
+    keys = [f"year=2026/month=01/day={day:02}/{name}.gz" for day in range(1, 10) for name in "ab"]
+    ledger = files.file_ledger(spark, str(tmp_path / "ledger"))
+    done = [{"object_key": key, "key_date": at(days=index).date()} for index, key in enumerate(keys[::2])]
+    ledger.append(spark.createDataFrame(arrow_table(ledger.schema, done)))
+    stored = arrow_table(INPUT_SCHEMAS["raw_files"], [{"object_key": key, "file_bytes": b"x" * 99} for key in keys])
+    pq.write_table(stored, tmp_path / "objects", row_group_size=2)
+    # Made-up damage to the row groups of all days but the first and the last, so that reading one would fail.
+    groups = pq.read_metadata(tmp_path / "objects")
+    start, end = (groups.row_group(index).column(0).dictionary_page_offset for index in (1, 8))
+    with open(tmp_path / "objects", "r+b") as file:
+        file.seek(start)
+        file.write(b"\xff" * (end - start))
+
+    announced = frame(spark, "object_key string", [{"object_key": key} for key in (keys[0], keys[1], keys[-1])])
+    new_keys = files.unprocessed(announced, ledger)
+    fetched = fetch_from_table(spark.read.parquet(str(tmp_path / "objects")), new_keys)
+    assert {Path(file).parent.name for file in new_keys.inputFiles()} == {"key_date=2026-01-01", "key_date=2026-01-09"}
+    assert sorted(row.object_key for row in fetched.collect()) == [keys[1], keys[-1]]
+
+
+@pytest.mark.parametrize("name", ["cart-conversion", "dedup", "open-carts", "products", "visits"])
+def test_a_small_batch_reads_no_stored_row_and_writes_only_its_own(spark, feed, tmp_path, monkeypatch, name):
+    def additions(numbers):
+        return [
+            event(number, event_type="add_to_cart", event_timestamp=at(minutes=7 * number))
+            | dict.fromkeys(("user_id", "session_id", "product_id"), f"key_{number % 20_000}")
+            for number in numbers
+        ]
+
+    job, source, open_table = LIVE_TABLES[name]
+    job = partial(job, root=str(tmp_path / "out"))
+    feed(job, source, additions(range(20_000)))
+    before = set(tmp_path.glob("out/**/*.parquet"))
+
+    with monkeypatch.context() as patched:
+        patched.delattr(Table, "read")
+        feed(job, source, additions(range(20_000, 20_200)))
+
+    after = set(tmp_path.glob("out/**/*.parquet"))
+    assert before <= after and sum(pq.read_metadata(file).num_rows for file in after - before) == 200
+    updated = 200 if name in ("open-carts", "products") else 0
+    assert open_table(spark, str(tmp_path / "out")).read().count() == 20_200 - updated
+
+
 def test_announced_files_are_read_from_a_folder_once(spark, feed, entry, tmp_path):
     # The damaged content is made up for the test.
     zone = tmp_path / "raw zone"
@@ -116,9 +192,9 @@ def test_announced_files_are_read_from_a_folder_once(spark, feed, entry, tmp_pat
 
     assert [row.city for row in entry.read().collect()] == [""]
     assert sorted(map(tuple, files.file_ledger(spark, paths["ledger_path"]).read().collect())) == [
-        ("a b.gz", True, 1, 1, 1),
-        ("broken.gz", False, 0, 0, 0),
-        ("empty.gz", True, 0, 0, 0),
+        ("a b.gz", True, 1, 1, 1, None),
+        ("broken.gz", False, 0, 0, 0, None),
+        ("empty.gz", True, 0, 0, 0, None),
     ]
 
 
@@ -129,11 +205,19 @@ def test_silent_ids_are_forgotten_and_unusable_rows_set_aside(spark, feed, tmp_p
     feed(job, "shop_events", [event(2, arrived_at=at(hours=24))])
     feed(job, "shop_events", [event(2, arrived_at=at(hours=48))])
 
-    assert {row.event_id for row in dedup.memory_table(spark, root).read().collect()} == {event_id(2)}
+    memory = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    assert {row.key.event_id for row in memory.collect()} == {event_id(2)}
     assert dedup.passed_table(spark, root).read().count() == 2
     assert [row.reason for row in spark.read.parquet(f"{root}/quarantine").collect()] == ["no_event_id"]
 
 
+def test_an_arrival_far_out_of_order_is_not_dropped(spark, feed, tmp_path):
+    root = str(tmp_path / "out")
+    for number, days in enumerate((30, 31, 0)):
+        feed(partial(dedup.stream_dedup, root=root), "shop_events", [event(number, arrived_at=at(days=days))])
+    assert dedup.passed_table(spark, root).read().count() == 3
+
+
 def test_an_arrival_that_is_cut_in_two_keeps_its_earliest_time(spark, feed, tmp_path):
     root = str(tmp_path / "out")
     for minutes in (5, 2, 9):
