@@ -1,6 +1,7 @@
 """One function per command. Its docstring is the command's help, and its parameters are the options."""
 
 import datetime as dt
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,38 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics.monitoring import file_processing_audit
-from shoptrail.jobs import batch_load, compaction, end_to_end, incremental, retention
+from shoptrail.jobs import batch_load, compaction, end_to_end, erasure, incremental, retention
+from shoptrail.jobs.conform import conform as conform_files
 from shoptrail.jobs.crawl import crawl as crawl_files
 from shoptrail.jobs.crawl import partition_summary, repair_partitions
 from shoptrail.jobs.evolution import append_with_columns
 from shoptrail.jobs.publish import publish_reports, run_sql_report
+from shoptrail.jobs.quarantine import quarantine_table
 from shoptrail.jobs.rebuild import rebuild_event_table
 from shoptrail.jobs.redrive import missed_file_notices
 from shoptrail.jobs.reprocess import reprocess_upsert
+from shoptrail.jobs.requeue import replay_quarantine
 from shoptrail.jobs.scrub import scrub_page_urls
 from shoptrail.models.embeddings import similar_products
 from shoptrail.plans.catalogue import PLANS
 from shoptrail.sources.catalog import CatalogTable
 from shoptrail.sources.inputs import INPUT_SCHEMAS
+from shoptrail.sources.lines import Correction
 from shoptrail.sources.listings import inventory, list_folder
 from shoptrail.sources.objects import fetch_from_folder
+from shoptrail.sources.raw_zone import RawZone
 from shoptrail.sources.results import save_result
 from shoptrail.sources.tables import Table, event_table
 from shoptrail.streaming import alarms, carts, conversion, dedup, delivery, files, summaries, trending, visits
 from shoptrail.streaming.load import stream_load
 from shoptrail.streaming.runtime import FLUSH_SECONDS, Schedule, read_arrivals
 
-# The live tables: the job that keeps each, and the input that it reads.
+# The live tables: the job that keeps each, the input that it reads, and the function that opens it.
 LIVE_TABLES = {
-    "cart-conversion": (conversion.stream_cart_conversion, "shop_events"),
-    "daily-revenue": (summaries.stream_daily_revenue, "shop_events"),
-    "dedup": (dedup.stream_dedup, "shop_events"),
-    "error-alarm": (alarms.stream_error_alarm, "raw_lines"),
-    "events-per-minute": (summaries.stream_events_per_minute, "shop_events"),
-    "open-carts": (carts.stream_open_carts, "shop_events"),
-    "products": (summaries.stream_product_upsert, "shop_events"),
-    "trending": (trending.stream_trending_products, "shop_events"),
-    "visits": (visits.stream_visits, "shop_events"),
+    "cart-conversion": (conversion.stream_cart_conversion, "shop_events", conversion.additions_table),
+    "daily-revenue": (summaries.stream_daily_revenue, "shop_events", summaries.revenue_table),
+    "dedup": (dedup.stream_dedup, "shop_events", dedup.passed_table),
+    "error-alarm": (alarms.stream_error_alarm, "raw_lines", alarms.alarms_table),
+    "events-per-minute": (summaries.stream_events_per_minute, "shop_events", summaries.minutes_table),
+    "open-carts": (carts.stream_open_carts, "shop_events", carts.carts_table),
+    "products": (summaries.stream_product_upsert, "shop_events", summaries.products_table),
+    "trending": (trending.stream_trending_products, "shop_events", trending.ranking_table),
+    "visits": (visits.stream_visits, "shop_events", visits.visits_table),
 }
 
 
@@ -55,10 +61,16 @@ class Feed:
     interval_seconds: int = FLUSH_SECONDS
     batch_bytes: int | None = None
 
+    def rows(self, source: str) -> DataFrame:
+        """The arriving rows of the input table ``source``."""
+        return read_arrivals(self.spark, self.arrivals, INPUT_SCHEMAS[source], self.batch_bytes)
+
+    def schedule(self) -> Schedule:
+        return Schedule(self.checkpoint, self.catch_up, self.interval_seconds)
+
     def run(self, source: str, job: Callable[..., StreamingQuery], *arguments: object) -> None:
-        """Pass the arriving rows of the input table ``source`` to the job, until it ends."""
-        rows = read_arrivals(self.spark, self.arrivals, INPUT_SCHEMAS[source], self.batch_bytes)
-        job(rows, Schedule(self.checkpoint, self.catch_up, self.interval_seconds), *arguments).awaitTermination()
+        """Pass the arriving rows to the job, until it ends."""
+        job(self.rows(source), self.schedule(), *arguments).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None, file_format: str = "parquet") -> None:
@@ -136,6 +148,28 @@ def scrub(spark: SparkSession, table: str, output: str) -> None:
     _show(scrub_page_urls(event_table(spark, table).read(added_columns=True), output))
 
 
+def requeue(
+    spark: SparkSession, quarantine: str, table: str, entry: CatalogTable, field: str, wrong: str, right: str
+) -> None:
+    """Correct one value in the quarantined lines, and load those that then pass."""
+    places = quarantine_table(spark, quarantine), event_table(spark, table), entry
+    _show(replay_quarantine(*places, Correction(field, wrong, right)).groupBy("outcome").count())
+
+
+def conform(spark: SparkSession, table: str, output: str, entry: CatalogTable) -> None:
+    """Write files of conflicting folders and types as one table, and show how they departed from its form."""
+    departures = conform_files(table, event_table(spark, output), entry)
+    _show(departures.groupBy("subject", "found", "documented").count().orderBy("subject", "found"))
+
+
+def erase(spark: SparkSession, users: str, table: str, raw: str) -> None:
+    """Erase users from the event table and the raw zone."""
+    ids, areas = spark.read.text(users).toDF("user_id").where("user_id != ''"), (table, raw)
+    rewritten = erasure.erase_from_table(event_table(spark, table), ids)
+    rewritten += erasure.erase_from_raw_zone(RawZone(spark, raw), ids)
+    print(f"rewrote {len(rewritten)} folders; to finish, delete", *(f"{area}/_journal/replaced" for area in areas))
+
+
 def compact(spark: SparkSession, table: str, target_bytes: int = compaction.TARGET_FILE_BYTES) -> None:
     """Merge the small files of each partition."""
     compaction.compact(event_table(spark, table), target_bytes)
@@ -164,13 +198,13 @@ def expire(spark: SparkSession, raw: str, listing: str, as_of: dt.datetime, outp
 
 
 def deliver(feed: Feed, raw: str) -> None:
-    """Deliver arriving lines into the raw zone."""
-    feed.run("raw_lines", delivery.deliver_raw_zone, raw)
+    """Deliver arriving lines into the raw zone, after each interval or 5 MB."""
+    delivery.deliver_when_due(feed.rows("raw_lines"), feed.arrivals, feed.schedule(), raw, threading.Event())
 
 
 def load_arrivals(feed: Feed, table: str, quarantine: str, entry: CatalogTable) -> None:
     """Validate and load arriving lines."""
-    feed.run("raw_lines", stream_load, table, quarantine, entry)
+    feed.run("raw_lines", stream_load, event_table(feed.spark, table), quarantine, entry)
 
 
 def load_files(feed: Feed, raw: str, table: str, ledger: str, entry: CatalogTable) -> None:
@@ -188,10 +222,17 @@ def redrive(spark: SparkSession, raw: str, arrivals: str, runs: str) -> None:
 
 def track(feed: Feed, live_table: str, output: str) -> None:
     """Keep one of the live tables current."""
-    job, source = LIVE_TABLES[live_table]
+    job, source, _ = LIVE_TABLES[live_table]
     feed.run(source, job, output)
 
 
+def current(spark: SparkSession, live_table: str, tracked: str, output: str | None = None) -> None:
+    """Show or store the current rows of a live table."""
+    *_, open_table = LIVE_TABLES[live_table]
+    rows = open_table(spark, tracked).read()
+    _show(save_result(rows, output) if output else rows)
+
+
 COMMANDS = (
     query,
     publish,
@@ -204,6 +245,9 @@ COMMANDS = (
     reprocess,
     rebuild,
     scrub,
+    requeue,
+    conform,
+    erase,
     compact,
     crawl,
     repair,
@@ -214,6 +258,7 @@ COMMANDS = (
     load_files,
     redrive,
     track,
+    current,
 )
 
 

@@ -42,6 +42,7 @@ _OPTIONS = {
     "delivery_name": {"help": "a name for these lines, under which they are written only once"},
     "embeddings": {"help": "the stored result of the query product_embeddings"},
     "entry": {"default": "shop.events", "metavar": "DATABASE.TABLE", "help": "catalog name; shop.events by default"},
+    "field": {"help": "the text field to correct"},
     "fields": {"nargs": "+", "help": "undeclared fields to keep, such as search_query"},
     "file_format": {"choices": RESULT_FORMATS},
     "from_scratch": {"action": "store_true", "help": "drop the catalog entry first"},
@@ -54,10 +55,14 @@ _OPTIONS = {
     "quarantine": {"help": "folder for what is rejected"},
     "raw": {"help": "folder of the raw zone"},
     "reports": {"nargs": "+", "help": "names of reports; all by default"},
+    "right": {"help": "the value that the field should have had"},
     "runs": {"help": "Parquet run log of the per-file transform"},
     "table": {"help": "folder of the event table"},
     "target_bytes": {"type": int, "help": "the file size to aim for"},
+    "tracked": {"help": "the output folder of the command track"},
     "until": {"type": _instant, "help": "take only lines that arrived before this instant"},
+    "users": {"help": "text file with one user id per line"},
+    "wrong": {"help": "the value that the client sent"},
 }
 
 

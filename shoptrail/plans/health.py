@@ -1,11 +1,16 @@
 """Checks on the data and on the system that moves it. See :mod:`shoptrail.analytics`."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import completeness, monitoring, raw_quality, table_quality, traffic
+from shoptrail.analytics import completeness, monitoring, raw_quality, run_logs, storage, table_quality, traffic
 from shoptrail.sources.inputs import lines_to_parse, raw_files, raw_lines, read_input, shop_events
 from shoptrail.sources.listings import inventory, list_objects
 
+STATUS_AS_OF = dt.datetime(2026, 2, 2, tzinfo=dt.UTC)
+STORAGE_LIMIT_BYTES = 1_000_000
+
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines break each rule, per arrival date."""
@@ -113,3 +118,30 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that acted 20 times or more within a minute."""
     return traffic.bot_users(shop_events(spark, data_dir))
+
+
+def query_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time, bytes scanned and cost per report and day, with the runs that pruned no partition."""
+    return run_logs.query_run_metrics(read_input(spark, data_dir, "report_runs"))
+
+
+def job_run_status(spark: SparkSession, data_dir: str, as_of: dt.datetime = STATUS_AS_OF) -> DataFrame:
+    """Failures, duration, worker hours and the age of the last success of every crawl and batch load."""
+    return run_logs.job_run_status(read_input(spark, data_dir, "job_runs"), as_of)
+
+
+def throttle_alarms(spark: SparkSession, data_dir: str, threshold: int = 1) -> DataFrame:
+    """The stretches of time in which the per-file transform was throttled, and the notices that this cost."""
+    return run_logs.throttle_alarms(read_input(spark, data_dir, "transform_runs"), threshold)
+
+
+def storage_size_alarm(spark: SparkSession, data_dir: str, limit_bytes: int = STORAGE_LIMIT_BYTES) -> DataFrame:
+    """Each storage area's size day by day, with an alarm above a limit and the bytes overdue for retention."""
+    raw, others = list_objects(raw_files(spark, data_dir)), read_input(spark, data_dir, "stored_objects")
+    return storage.storage_size_alarm(inventory(raw, others), limit_bytes)
+
+
+def table_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the event table and each partition were last written, and which changed since their registration."""
+    listing, registered = (read_input(spark, data_dir, name) for name in ("stored_objects", "catalog_partitions"))
+    return storage.table_last_updated(listing, registered)

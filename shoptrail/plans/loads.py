@@ -3,21 +3,22 @@
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
 from shoptrail.functions.numbers import sum_or_zero
-from shoptrail.jobs import batch_load, end_to_end, evolution, incremental, quarantine, reprocess
+from shoptrail.jobs import batch_load, end_to_end, evolution, incremental, quarantine, reprocess, requeue
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schema import SEARCH, SEARCH_COLUMNS
 from shoptrail.sources.inputs import lines_to_parse, raw_lines, shop_events
+from shoptrail.sources.lines import Correction
 from shoptrail.sources.raw_zone import land_lines
-from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import event_table
 
 # The arrival at which the loads that run twice end their first run.
 SECOND_RUN_FROM = dt.datetime(2026, 2, 5, tzinfo=dt.UTC)
+FAULTY_RELEASE = Correction("device_type", "phone", "mobile")
 
 
 def batch_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,16 +85,19 @@ def incremental_merge(spark: SparkSession, data_dir: str, split: dt.datetime = S
 def reprocess_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw events into the stored ones; count each date's kept, updated and inserted rows."""
     table = Workspace(spark, "reprocess").store_events(shop_events(spark, data_dir))
-    origins = materialize(reprocess.reprocess_upsert(lines_to_parse(spark, data_dir), table), "origins")
+    origins = reprocess.reprocess_upsert(lines_to_parse(spark, data_dir), table)
+
+    def rows_of(origin: str) -> Column:
+        return sum_or_zero(F.when(F.col("origin") == origin, F.col("rows"))).alias(f"{origin}_rows")
+
     return (
         table.read()
+        .groupBy("event_id", "date")
+        .agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
         .join(origins, "event_id", "left")
         .fillna("kept", ["origin"])
         .groupBy(F.col("date").alias("event_date"))
-        .agg(
-            *(F.count_if(F.col("origin") == name).alias(f"{name}_rows") for name in ("kept", "updated", "inserted")),
-            sum_or_zero("revenue").alias("total_revenue"),
-        )
+        .agg(*map(rows_of, ("kept", "updated", "inserted")), sum_or_zero("revenue").alias("total_revenue"))
     )
 
 
@@ -114,3 +118,13 @@ def schema_evolution_load(spark: SparkSession, data_dir: str, split: dt.datetime
             F.sum("search_results_count").alias("results_total"),
         )
     )
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, correction: Correction = FAULTY_RELEASE) -> DataFrame:
+    """Load the raw lines strictly, then correct and replay the quarantine; list what became of each of its lines."""
+    workspace, lines = Workspace(spark, "requeue"), lines_to_parse(spark, data_dir)
+    table = event_table(spark, workspace.path("events"))
+    rejects = quarantine.quarantine_table(spark, workspace.path("quarantine"))
+    incremental.insert_unseen(lines, table)
+    quarantine.quarantine_lines(lines, rejects)
+    return requeue.replay_quarantine(rejects, table, workspace.catalog_entry(), correction)

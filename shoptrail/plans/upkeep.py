@@ -1,22 +1,31 @@
 """The upkeep of tables, catalog and storage, each run on a scratch copy. See :mod:`shoptrail.jobs`."""
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.instants import utc_date
-from shoptrail.functions.numbers import ceil_div
+from shoptrail.functions.numbers import ceil_div, sum_or_zero
 from shoptrail.functions.object_keys import folder_of
-from shoptrail.jobs import compaction, crawl, rebuild, retention, scrub
+from shoptrail.jobs import compaction, crawl, erasure, incremental, rebuild, retention, scrub
 from shoptrail.operators.layout import assign_tasks
 from shoptrail.operators.transform import enrich
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schema import PARTITION_COLUMNS
-from shoptrail.sources.inputs import raw_files, read_input, shop_events
+from shoptrail.sources.inputs import lines_to_parse, raw_files, raw_lines, read_input, shop_events
+from shoptrail.sources.raw_zone import RawZone
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table, event_table
+from shoptrail.streaming.load import stream_load
+from shoptrail.streaming.runtime import Schedule, read_arrivals
 
 RETENTION_AS_OF = dt.datetime(2026, 2, 2, tzinfo=dt.UTC)
+ERASED_USERS = ("user_1", "user_17", "anon_17")
+# The dates of arrival on which the per-file loader, and not the batch loader, wrote the events.
+_PER_FILE_DATES = (dt.date(2026, 1, 5), dt.date(2026, 1, 16))
 _ROWS_PER_APPEND_TASK = 1_000_000
 
 
@@ -90,6 +99,59 @@ def retain_partitions(
     return retention.retain_partitions(entry, as_of.date(), days)
 
 
+def shared_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream, merge, stream, compact, retire and merge again on one table; count each date's rows after each stage."""
+    workspace, lines = Workspace(spark, "lifecycle"), lines_to_parse(spark, data_dir)
+    table, entry = workspace.store_events(_dated_events(spark, data_dir)), workspace.catalog_entry()
+    before = {day: F.col("arrived_at") < dt.datetime(2026, 2, day, tzinfo=dt.UTC) for day in (3, 6, 10)}
+
+    def stream(arrivals: DataFrame) -> None:
+        arrivals.write.mode("append").parquet(workspace.path("arrivals"))
+        arrived = read_arrivals(spark, workspace.path("arrivals"), arrivals.schema)
+        schedule = Schedule(workspace.path("checkpoint"), catch_up=True)
+        stream_load(arrived, schedule, table, workspace.path("quarantine"), entry).awaitTermination()
+
+    stages = (
+        lambda: stream(lines.where(before[3])),
+        lambda: incremental.insert_unseen(lines.where(before[6]), table),
+        lambda: stream(lines.where(~before[3] & before[10])),
+        lambda: compaction.compact(table),
+        lambda: entry.retire_before(dt.date(2026, 2, 13) - dt.timedelta(days=30)),
+        lambda: incremental.insert_unseen(lines, table),
+    )
+    counts = []
+    for number, stage in enumerate(stages, 1):
+        stage()
+        entry.register(table.path, table.schema)
+        dates = entry.read().groupBy(F.lit(number).alias("stage_no"), F.col("date").alias("event_date"))
+        visible = dates.agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("distinct_ids"))
+        counts.append(materialize(visible, "stage"))
+    return reduce(lambda above, below: above.union(below), counts)
+
+
+def erase_users(spark: SparkSession, data_dir: str, user_ids: Sequence[str] = ERASED_USERS) -> DataFrame:
+    """Erase users from the event table and the raw zone; count each folder's rows before and after."""
+    workspace = Workspace(spark, "erase")
+    table, zone = workspace.store_events(shop_events(spark, data_dir)), RawZone(spark, workspace.path("raw"))
+    zone.land(raw_lines(spark, data_dir))
+
+    def counted(name: str) -> DataFrame:
+        rows = table.read().selectExpr("'table' AS area", "date AS folder_date")
+        lines = zone.read().selectExpr("'raw'", "arrival_date")
+        return rows.union(lines).groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+    before = materialize(counted("rows_before"), "before")
+    users = spark.createDataFrame([(user_id,) for user_id in user_ids], "user_id string")
+    erasure.erase_from_table(table, users)
+    erasure.erase_from_raw_zone(zone, users)
+    return (
+        before.unionByName(counted("rows_after"), allowMissingColumns=True)
+        .groupBy("area", "folder_date")
+        .agg(*(sum_or_zero(name).alias(name) for name in ("rows_before", "rows_after")))
+        .selectExpr("area", "folder_date", "rows_before", "rows_before - rows_after AS rows_erased", "rows_after")
+    )
+
+
 def _dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_events(spark, data_dir).where(F.col("event_timestamp").isNotNull())
 

@@ -20,6 +20,15 @@ INPUT_SCHEMAS = {
     "stored_objects": "object_key string, size_bytes bigint, modified_at timestamp",
     # The partitions that the catalog has on record for the event table.
     "catalog_partitions": "folder string, registered_at timestamp",
+    # The log of SQL reports, in which a run may be recorded more than once.
+    "report_runs": (
+        "query_id bigint, report_name string, started_at timestamp, duration_ms int, bytes_scanned bigint, "
+        "partitions_read int, partitions_total int, run_status string"
+    ),
+    # The run log of crawls and batch loads.
+    "job_runs": (
+        "job_run_id bigint, job_name string, started_at timestamp, duration_ms int, workers int, run_status string"
+    ),
 }
 
 

@@ -26,6 +26,7 @@ ODD_LINES = (
     *("{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "x\ty"}', '{"city": "x\t,"b":1}', '{"a": "\\x"}'),
     *('{"a": 1', '{"a": 1}], "b": [2', '{"a": 1}, "b": 2', '{"a": 1, "a": "s", "A": null, "": [{"a": 1, "a": 2}]}'),
     *('{"a\\"b": "\\\\", "\\u0063": {"timestamp": 1}, "d": "true", "e": "{", "f": -1e5}', "no route to 192.0.2.4"),
+    *('\ufeff{}', '{},{"_end_mark":""}]} junk', '{1: 2}', '{"user_id": "user_1', "user_10 xanon_17", "éuser_17-"),
 )
 ODD_VALUES = {
     "event_id": (None, "", 17, "test-1", event_id(1) + " ", event_id(1) + "\n", event_id(171).upper()),
@@ -37,8 +38,8 @@ ODD_VALUES = {
     ),
     "product_price": (None, 0, -1, "5.5", "5.", "1e3", " 5", "$5", 1e21, True, [5], {"amount": 5}),
     "quantity": (None, 0, -1, 2.7, -0.5, 3.0, "4", "4.0", "two", 2147483647, 2147483648),
-    "user_id": (None, "", 17, 1.5, False, [1, "a"], {"id": 1}),
-    "device_type": (None, "tv", "Mobile"),
+    "user_id": (None, "", "user_1", 17, 1.5, False, [1, "a"], {"id": 1}),
+    "device_type": (None, "tv", "Mobile", "phone"),
     "search_query": (None, "", "  ", " Red  KETTLE ", "red kettle", "CRÈME\tbrûlée", 42),
     "search_results_count": (None, 0, "0", 0.4, 7, "many", 1e12),
 }
@@ -64,6 +65,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"folder": folder, "registered_at": at()}
             for folder in ("year=2026/month=01/day=01", "year=2026/month=1/day=2", "year=2020/month=01/day=01", "junk")
         ],
+        "report_runs": source.report_runs(),
+        "job_runs": source.job_runs(),
     }
 
 
@@ -189,3 +192,27 @@ class _Source(random.Random):
             }
             for number in range(300)
         ]
+
+    def logged_run(self) -> dict:
+        return {
+            "started_at": self.instant(),
+            "duration_ms": self.choice((None, 0, 7, 2**31 - 1, self.randrange(100_000))),
+            "run_status": self.choice(("SUCCEEDED", "SUCCEEDED", "succeeded", "FAILED", "TIMEOUT", "RUNNING")),
+        }
+
+    def report_runs(self) -> list[dict]:
+        runs = [
+            self.logged_run()
+            | {name: self.choice((None, 0, 1, 2, 60)) for name in ("partitions_read", "partitions_total")}
+            | {"query_id": number, "report_name": self.skewed("saved_", 3)}
+            | {"bytes_scanned": self.choice((None, 10**12))}
+            for number in range(900)
+        ]
+        return [*runs, *runs[:90]]
+
+    def job_runs(self) -> list[dict]:
+        return [
+            self.logged_run()
+            | {"job_run_id": number, "job_name": self.skewed("crawl_", 60) or "", "workers": self.choice((None, 2, 99))}
+            for number in range(300)
+        ]
