@@ -102,7 +102,7 @@ class Vocabulary:
             if piece[:cut] in ranks and piece[cut:] in ranks
         ]
         return {
-            "pieces": pa.table({"id": pa.array(ranks.values(), pa.int32()), "digits": [piece.hex() for piece in ranks]}),
+            "pieces": pa.table({"id": pa.array(ranks.values(), pa.int32()), "digits": list(map(bytes.hex, ranks))}),
             "merges": pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["token", "following", "merged"]),
         }
 

@@ -3,7 +3,7 @@
 A row for every occurrence would shuffle several times the corpus. Here the documents are dealt into chunks. A
 chunk counts its own features and sends them, packed, to buckets of the hash range; a bucket adds them up and
 answers each chunk with those of its features that occur more than once. A feature that every document has
-still reaches its bucket only once per chunk, and nothing goes through the driver.
+still reaches its bucket only once per chunk, and no count is collected or broadcast.
 
 Only 32 bits of a hash travel beside its bucket number, so about one feature in a thousand shares its count
 with another. A count is never too low, and it is the same in every chunk.

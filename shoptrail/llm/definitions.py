@@ -62,8 +62,7 @@ WITH texts AS (
     SELECT
         doc_id,
         unnest(range(1, len(words) - 1)) AS start,
-        unnest(list_transform(range(1, len(words) - 1), lambda i: words[i] || ' ' || words[i + 1] || ' ' || words[i + 2]))
-            AS phrase
+        unnest(list_transform(range(1, len(words) - 1), lambda i: [words[i], words[i + 1], words[i + 2]])) AS phrase
     FROM texts
 ), repeats AS (
     SELECT doc_id, start FROM phrases QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1

@@ -107,7 +107,8 @@ def exact_duplicates(snapshots: Sequence[Snapshot]) -> DataFrame:
     return (
         grouped.select("doc_id", "digest", "keep_id", "group_size")
         .union(alone.select("doc_id", "digest", "doc_id", F.lit(1)))
-        .selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256")
+        .selectExpr("*", "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256")
+        .drop("digest")
     )
 
 

@@ -28,7 +28,7 @@ from shoptrail.sources.scratch import spooled
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 2_000
-# With the buckets, this bounds what the driver collects and the size of the model.
+# With the buckets, this bounds the counts that are collected and the size of the model.
 MAX_LANGUAGES = 256
 SURE_SCORE = 0.9
 

@@ -105,7 +105,7 @@ def plan_cascade(
     return steps
 
 
-def judge(docs: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ()) -> DataFrame:
+def apply_cascade(docs: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ()) -> DataFrame:
     """Add the measures named in ``report``, the first ``broken_rule`` of the cascade, and ``kept``."""
     lazy = measures(or_empty("text"))
     measured = docs.withColumns({name: lazy[name] for name in report})
@@ -119,7 +119,8 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 
 def _first_broken(cascade: Sequence[Step], known: Measures) -> Column:
-    return F.coalesce(*(F.when(step.rule.broken(known), step.rule.name) for step in cascade), F.lit(None).cast("string"))
+    names = (F.when(step.rule.broken(known), step.rule.name) for step in cascade)
+    return F.coalesce(*names, F.lit(None).cast("string"))
 
 
 def _seconds(sample: DataFrame, verdict: Column) -> float:

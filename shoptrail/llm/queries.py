@@ -24,11 +24,11 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # Small curated domains and the smaller languages get more than their natural share, but at most two epochs.
 RECIPE = mixing.Recipe(
     domain_of_source={
-        **dict.fromkeys(["src1", "src2"], "reference"),
+        **dict.fromkeys(["src1", "src2"], "encyclopedia"),
         **dict.fromkeys(["src3", "src4", "src5"], "books"),
         **dict.fromkeys(["src6", "src7", "src8", "src9"], "news"),
     },
-    domain_weights={"web": 50, "reference": 20, "books": 15, "news": 15},
+    domain_weights={"web": 50, "encyclopedia": 20, "books": 15, "news": 15},
     language_weights={"en": 50, "de": 17, "fr": 17, "es": 15},
     source_weights={"src0": 5},
     corpus_share=0.8,
@@ -70,12 +70,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     reported = {name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
     base_failed = reduce(or_, (rule.broken(reported) for rule in quality.BASE_RULES))
-    judged = quality.judge(docs, quality.plan_cascade(docs), list(reported))
+    judged = quality.apply_cascade(docs, quality.plan_cascade(docs), list(reported))
     return judged.select("doc_id", *reported, base_failed.alias("base_failed"), "kept")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A quarter of the documents is held out of training, to judge it by."""
+    """Each document's predicted language. A quarter of the documents is held out of training, to measure accuracy."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language_id.train(docs.where(~F.col("held_out")))

@@ -4,8 +4,8 @@ After Gustedt, "Efficient Sampling of Random Permutations" (2008). The number of
 sends to each output segment is drawn from the hypergeometric law that a uniform permutation gives it. Each
 partition deals its rows at random by its line of that matrix, and each segment permutes what it receives.
 
-A shard is a run of segments of about one input partition each, so no task holds a whole shard. The driver holds
-one count per partition, and the matrix is nowhere whole: each task derives its own line from the seed.
+A shard is a run of segments of about one input partition each, so no task holds a whole shard. Only one count per
+partition is collected, and the matrix is nowhere whole: each task derives its own line from the seed.
 """
 
 from collections.abc import Iterator

@@ -15,7 +15,7 @@ def vocabulary():
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 

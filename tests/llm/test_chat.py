@@ -13,7 +13,11 @@ from tests.llm.corpus import with_clashes
 EXCHANGE = [("user", "q"), ("assistant", "a")]
 EXAMPLES = [
     ({"completion": "a", "prompt": "q", "meta": {"text": 1}}, "prompt_completion", EXCHANGE),
-    ({"system": "s", "prompt": "q", "completion": None}, "prompt_completion", [("system", "s"), EXCHANGE[0], ("assistant", "")]),
+    (
+        {"system": "s", "prompt": "q", "completion": None},
+        "prompt_completion",
+        [("system", "s"), EXCHANGE[0], ("assistant", "")],
+    ),
     ({"instruction": "q", "input": "", "output": "a"}, "instruction", EXCHANGE),
     ({"instruction": "q", "input": "i", "output": "a"}, "instruction", [("user", "q\n\ni"), EXCHANGE[1]]),
     ({"messages": [{"role": role, "content": text, "n": 1} for role, text in EXCHANGE * 2]}, "messages", EXCHANGE * 2),

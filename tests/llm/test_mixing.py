@@ -8,7 +8,7 @@ from shoptrail.llm import queries
 from shoptrail.llm.mixing import Recipe, mix, plan_budget
 from tests.llm.corpus import frame, with_clashes
 
-RECIPE = Recipe({"wiki": "reference"}, {"web": 3, "reference": 1}, max_epochs=2, tokens=800)
+RECIPE = Recipe({"wiki": "encyclopedia"}, {"web": 3, "reference": 1}, max_epochs=2, tokens=800)
 # Tokens by language and source.
 SUPPLY = {("en", "crawl"): 1_000, ("en", "blog"): 20, ("de", "crawl"): 200, ("en", "wiki"): 1_000}
 
@@ -58,7 +58,7 @@ def test_seeds_and_epochs_have_their_own_orders(docs):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, "a b", None, None), (1, None, "en", "x"), (2, "", "en", "y"), (3, "c", "en", "x"), (3, "c", "en", "x")]
+    rows = [(None, "a b", None, None), (1, None, "en", "x"), (2, "", "en", "y"), *[(3, "c", "en", "x")] * 2]
     docs = with_clashes(frame(spark, [*rows, (4, "long " * 500_000, "de", "x")]), "leaf", "Epoch", "rest", "identity")
     mixed = mix(docs, Recipe(tokens=100, max_epochs=2))
     assert Counter((row.doc_id, row.n_tokens) for row in mixed.collect()) == {(None, 2): 2, (3, 1): 4, (4, 500_000): 1}

@@ -1,7 +1,6 @@
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from shoptrail.llm import queries
 from shoptrail.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
@@ -85,7 +84,8 @@ def test_tuned_bands_reach_their_recall_at_the_threshold_and_spare_distant_pairs
     hashes = np.random.default_rng(0).integers(0, 2**64, (pairs, 100), np.uint64)
 
     def collisions(size):
-        one, other = (banding.keys(side.ravel(), np.full(pairs, size)) for side in (hashes[:, :size], hashes[:, -size:]))
+        sides = hashes[:, :size], hashes[:, -size:]
+        one, other = (banding.keys(side.ravel(), np.full(pairs, size)) for side in sides)
         return (one == other).any(axis=1).mean()
 
     assert collisions(90) >= 0.985 and collisions(60) < 0.01

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import queries
 from shoptrail.llm.definitions import QUALITY_VERDICTS_SQL
-from shoptrail.llm.quality import RULES, Rule, Step, drop_low_quality, judge, plan_cascade
+from shoptrail.llm.quality import RULES, Rule, Step, apply_cascade, drop_low_quality, plan_cascade
 from tests.compare import assert_same_rows, input_records, physical_plan
 from tests.llm.corpus import ODD_TEXTS, frame, prose, run_sql, stored, with_clashes
 
@@ -36,13 +36,13 @@ def test_verdicts_equal_their_sql_definition(spark, sample_dir, tmp_path, kind):
 
 def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
     docs = frame(spark, [*JUNK.values(), CLEAN])
-    assert [row.broken_rule for row in judge(docs, in_order(RULES)).collect()] == [*JUNK, None]
-    assert [row.kept for row in judge(docs, in_order(RULES[::-1])).collect()] == [False] * len(JUNK) + [True]
+    assert [row.broken_rule for row in apply_cascade(docs, in_order(RULES)).collect()] == [*JUNK, None]
+    assert [row.kept for row in apply_cascade(docs, in_order(RULES[::-1])).collect()] == [False] * len(JUNK) + [True]
 
 
 def test_a_rule_never_sees_a_document_that_an_earlier_one_rejected(spark):
     trap = Rule("trap", lambda m: F.when(m["n_words"] < 50, F.raise_error("evaluated")).otherwise(False))
-    judged = judge(frame(spark, ["short", CLEAN]), in_order([RULES[0], trap]))
+    judged = apply_cascade(frame(spark, ["short", CLEAN]), in_order([RULES[0], trap]))
     assert [row.kept for row in judged.collect()] == [False, True]
 
 
@@ -56,14 +56,15 @@ def test_cheap_and_selective_rules_come_first(spark):
         Rule("short", lambda m: m["n_words"] < 50),
     ]
     steps = plan_cascade(frame(spark, [prose(words, words) for words in range(100)]), rules)
-    assert [(step.rule.name, step.rejected_share) for step in steps] == [("short", 0.5), ("rare", 0.02), ("slow_twin", 0)]
+    assert [step.rule.name for step in steps] == ["short", "rare", "slow_twin"]
+    assert [step.rejected_share for step in steps] == [0.5, 0.02, 0]
 
 
 def test_long_texts_repeated_rows_and_clashing_columns(spark):
     long = prose("long", 150_000)
     rows = [(1, CLEAN), (1, CLEAN), (None, long), (2, f"{long} {long}"), (3, None)]
     docs = with_clashes(frame(spark, rows), "kept", "broken_rule", "n_words")
-    judged = judge(docs, in_order(RULES), ["n_repeat_words"]).select("n_repeat_words", "kept")
+    judged = apply_cascade(docs, in_order(RULES), ["n_repeat_words"]).select("n_repeat_words", "kept")
     assert judged.collect() == [(0, True), (0, True), (0, True), (300_000, False), (0, False)]
     assert drop_low_quality(docs).collect() == docs.take(3)
 

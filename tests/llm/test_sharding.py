@@ -73,7 +73,7 @@ def test_matrices_come_as_often_as_uniform_permutations_give_them():
     supply, demand, trials = np.array([2, 1, 2]), np.array([3, 2]), 4_000
     sources = np.repeat(range(3), supply)
     exact = Counter(tuple(np.bincount(order[:3], minlength=3)) for order in itertools.permutations(sources))
-    drawn = Counter(tuple(matrix_line(supply, demand, source, seed)[0] for source in range(3)) for seed in range(trials))
+    drawn = Counter(tuple(matrix_line(supply, demand, line, seed)[0] for line in range(3)) for seed in range(trials))
     assert drawn.keys() == exact.keys()
     assert all(abs(drawn[matrix] / trials - ways / math.factorial(5)) < 0.025 for matrix, ways in exact.items())
 
