@@ -31,7 +31,7 @@ def test_from_arriving_lines_to_published_reports(spark, shoptrail, sample_dir,
 
     shoptrail("deliver", "--catch-up", arrivals=tmp_path / "in", raw=raw, checkpoint=tmp_path / "progress")
     report = shoptrail("load", raw=raw, table=table, quarantine=tmp_path / "bad", entry=name)
-    assert f"loaded={len(expected)})" in report
+    assert f"loaded={len(expected)}, unreadable_files=0)" in report
     shoptrail("merge", lines=lines, table=table, bookmark=tmp_path / "mark", entry=name, until="2026-02-05")
     assert "updated" in shoptrail("reprocess", lines=lines, table=table, entry=name)
     shoptrail("compact", table=table)
@@ -71,6 +71,7 @@ def test_streams_catch_up(spark, shoptrail, sample_dir, tmp_path, entry):
     events, alarms = event_table(spark, str(tmp_path / "events")).read(), spark.read.parquet(str(tmp_path / "alarms"))
     assert_same_rows(events, run_sql(sample_dir, sql_definition("stream_load")))
     assert_same_rows(alarms, run_sql(sample_dir, sql_definition("stream_error_alarm")))
+    assert "alarm_start" in shoptrail("current", "error-alarm", tracked=tmp_path)
 
 
 def test_a_missed_file_is_announced_again_and_loaded_once(spark, shoptrail, tmp_path, entry):
@@ -103,6 +104,20 @@ def test_the_whole_flow_and_a_later_append_share_one_table(spark, shoptrail, tmp
     assert {row.search_query for row in entry.read().collect()} == {None, "kettle"}
 
 
+def test_a_line_is_recovered_from_the_quarantine_and_its_user_erased(shoptrail, tmp_path, entry):
+    write_inputs(tmp_path, raw_lines=line_rows([event_json(1), event_json(2, user_id="gone", device_type="phone")]))
+    lake, name = tmp_path / "lake", f"{entry.database}.{entry.name}"
+    shoptrail("flow", lines=tmp_path / "raw_lines.parquet", delivery_name="first", output=lake, entry=name)
+
+    correction = {"field": "device_type", "wrong": "phone", "right": "mobile"}
+    shoptrail("requeue", quarantine=lake / "quarantine", table=lake / "events", entry=name, **correction)
+    assert entry.read().count() == 2
+
+    (tmp_path / "users.txt").write_text("gone\n")
+    report = shoptrail("erase", users=tmp_path / "users.txt", table=lake / "events", raw=lake / "raw")
+    assert "rewrote 2 folders" in report and entry.read().count() == 1
+
+
 def test_similar_products_are_shown_nearest_first(spark, shoptrail, tmp_path):
     vectors = {"kettle": [1.0, 0.0], "boots": [0.0, 1.0], "teapot": [0.8, 0.6]}
     rows = [{"product_id": product, "embedding": vector} for product, vector in vectors.items()]
