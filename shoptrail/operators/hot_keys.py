@@ -27,8 +27,11 @@ def salted_join(
     A key is hot if it has more than half a mean partition's rows, so there are at most two such keys for each
     shuffle partition. They are broadcast; their rows are spread by ``salt_by``, which must vary within a key, and
     their lookup rows are copied to match. ``sizes`` saves counting the rows: it has the keys and then their number
-    of rows. ``how`` may be inner, left, semi or anti.
+    of rows. ``how`` may be inner, left, semi or anti. A lookup that Spark knows to be below its broadcast threshold
+    needs none of this, because the rows then stay where they are.
     """
+    if _fits_a_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
     fair_share = F.greatest(F.sum("_rows") / (2 * shuffle_tasks(rows.sparkSession)), F.lit(_LEAST_SHARE))
     salts = F.ceil(_PIECES_PER_SHARE * F.col("_rows") / sizes.select(fair_share).scalar()).cast("int")
@@ -37,8 +40,10 @@ def salted_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
 
+    # A salt that cannot be null adds no filter, so joins of different kinds can share one shuffle of the rows.
+    own_salt = F.coalesce(hash_bucket(F.col("_salts"), salt_by), F.lit(0))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted(rows, hash_bucket(F.col("_salts"), salt_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted(rows, own_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_total(
@@ -80,3 +85,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or of cores if that is more."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from shoptrail.session import build_session
+from shoptrail.session import build_session, overriding
 from shoptrail.sources.catalog import CatalogTable
 from tests.awkward import awkward_tables
 from tests.builders import write_inputs
@@ -60,6 +60,13 @@ def entry(spark):
     return CatalogTable(spark, f"shop_{uuid.uuid4().hex}", "events")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes joins go the way that they go on large data."""
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def _sample(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)

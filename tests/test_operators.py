@@ -47,7 +47,7 @@ def test_running_aggregates_equal_a_plain_window(numbers, inclusive, keys):
     )
 
 
-def test_group_total_equals_a_plain_window(numbers):
+def test_group_total_equals_a_plain_window(numbers, no_broadcasts):
     assert_same_rows(
         with_group_total(numbers, ["key"], "total", F.sum, "value", salt_by="id"),
         numbers.withColumn("total", F.sum("value").over(Window.partitionBy("key"))),
@@ -55,7 +55,7 @@ def test_group_total_equals_a_plain_window(numbers):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(spark, numbers, how):
+def test_a_salted_join_equals_a_plain_one(spark, numbers, no_broadcasts, how):
     rows = numbers.withColumn("key", F.nullif("key", F.lit("c")))
     lookup = spark.sql("VALUES ('a', 1), ('a', 2), (NULL, 3) AS lookup(key, tag)")
     assert_same_rows(salted_join(rows, lookup, ["key"], how, salt_by="id"), rows.join(lookup, "key", how))
