@@ -145,7 +145,8 @@ def _normalised(text: Column | str = "text") -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(_normalised(), 256))
+    # If Spark thought that it could be null, each join would compute it once more to filter on that.
+    return F.coalesce(F.unhex(F.sha2(_normalised(), 256)), F.lit(b""))
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ LONG = "Été long " * 300_000
 
 
 @pytest.mark.parametrize("kind", ["sample", "odd", "empty"])
-def test_groups_equal_their_sql_definition(spark, sample_dir, tmp_path, kind):
+def test_groups_equal_their_sql_definition(spark, sample_dir, tmp_path, no_broadcasts, kind):
     odd = [LONG, *ODD_TEXTS, *["hot"] * 500, *ODD_TEXTS[:6], LONG.replace("long", "LONG"), LONG + "."]
     folder = sample_dir if kind == "sample" else stored(tmp_path, odd * (kind == "odd"))
     assert_same_rows(queries.exact_duplicates(spark, folder), run_sql(folder, EXACT_DUPLICATES_SQL))
@@ -26,7 +26,7 @@ def test_bytes_decide_when_digests_collide(spark, tmp_path, monkeypatch):
     assert_same_rows(found.drop("text_sha256"), run_sql(folder, EXACT_DUPLICATES_SQL).drop_columns("text_sha256"))
 
 
-def test_null_ids_repeated_rows_and_clashing_columns(spark):
+def test_null_ids_repeated_rows_and_clashing_columns(spark, no_broadcasts):
     rows = [(None, "a"), (None, "b"), (None, "b"), (1, "A"), (2, "c"), (2, "c"), (2, "d"), (3, None), (4, "")]
     docs = with_clashes(frame(spark, rows), "digest", "bytes", "copies", "kept")
     found = exact_duplicates(seal_in_batches(docs)).drop("text_sha256")

@@ -44,7 +44,7 @@ def test_components_equal_their_sql_definition(spark, sample_dir):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(width=2, percent=93)])
-def test_crowded_regions_and_combinations_lose_no_link(spark, families, similarity):
+def test_crowded_regions_and_combinations_lose_no_link(spark, families, no_broadcasts, similarity):
     sets = [shingles(text, similarity.width) for text in families]
     expected = smallest_connected(len(sets), similar_pairs(sets, similarity.percent))
     found = jaccard_components(frame(spark, families), similarity, class_bounds=(3, 20), block_shingles=3_000)

@@ -57,7 +57,7 @@ def test_seeds_and_epochs_have_their_own_orders(docs):
     assert len(set(map(tuple, orders.values()))) == 4 and len(set(map(frozenset, orders.values()))) == 1
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, no_broadcasts):
     rows = [(None, "a b", None, None), (1, None, "en", "x"), (2, "", "en", "y"), *[(3, "c", "en", "x")] * 2]
     docs = with_clashes(frame(spark, [*rows, (4, "long " * 500_000, "de", "x")]), "leaf", "Epoch", "rest", "identity")
     mixed = mix(docs, Recipe(tokens=100, max_epochs=2))
