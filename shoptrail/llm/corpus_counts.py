@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.functions.numbers import hash_bucket, sum_or_zero
-from shoptrail.llm.arrays import runs
+from shoptrail.llm.arrays import offsets_of, runs
+from shoptrail.llm.shingles import hash_sets
 
 CHUNK_BYTES = 2 << 20
 _CHUNKS_PER_BUCKET = 4
@@ -37,8 +38,8 @@ def map_with_counts(
 ) -> DataFrame:
     """Apply ``use`` to each chunk of ``docs`` and a function from feature hashes to their corpus counts.
 
-    ``features`` gives the 64-bit hash of every occurrence that counts in an array of texts. ``docs`` has
-    ``doc_id``, ``text`` and whatever else ``use`` needs, and ``use`` returns a table of ``schema``.
+    ``features`` gives the 64-bit hash of every occurrence that counts in an array of texts. ``docs`` has an
+    id as its first column, ``text`` and whatever else ``use`` needs, and ``use`` returns a table of ``schema``.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     chunks = max(docs.select(sum_or_zero(F.octet_length("text") + 64)).first()[0] // chunk_bytes, cores)
@@ -60,7 +61,7 @@ def map_with_counts(
 
         return use(chunk, count)
 
-    chunked = docs.withColumn("chunk", hash_bucket(chunks, "doc_id", "text"))
+    chunked = docs.withColumn("chunk", hash_bucket(chunks, docs.columns[0], "text"))
     # Both uses of the chunks read this one shuffle.
     chunked = chunked.repartition(max(chunks // _CHUNKS_PER_TASK, cores), "chunk").groupBy("chunk")
     packets = from_arrow_schema(_PACKETS)
@@ -68,6 +69,21 @@ def map_with_counts(
     return chunked.cogroup(answers.groupBy("chunk")).applyInArrow(apply, from_arrow_schema(schema))
 
 
+def map_with_shingle_counts(
+    docs: DataFrame,
+    width: int,
+    use: Callable[[pa.Table, list[np.ndarray], list[np.ndarray]], pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Apply ``use`` to each chunk, the hashed shingle sets of its texts, and how many texts have each shingle."""
+
+    def with_sets(chunk: pa.Table, count: Counter) -> pa.Table:
+        sets = hash_sets(chunk["text"].combine_chunks(), width)
+        return use(chunk, sets, np.split(count(np.concatenate(sets)), offsets_of(list(map(len, sets)))[1:-1]))
+
+    return map_with_counts(docs, lambda texts: np.concatenate(hash_sets(texts, width)), with_sets, schema)
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     chunks, keys, counts = _unpacked(questions)
     # The keys of a bucket differ only in their low half, which leaves room to sort each with its position.

@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import linking
-from shoptrail.llm.arrays import offsets_of, sorted_distinct
 from shoptrail.llm.columns import or_empty
-from shoptrail.llm.corpus_counts import Counter, map_with_counts
-from shoptrail.llm.shingles import Similarity, hash_shingles, hash_words, set_digest
+from shoptrail.llm.corpus_counts import map_with_shingle_counts
+from shoptrail.llm.shingles import Similarity, set_digest
 from shoptrail.operators.hot_keys import salted_join
 from shoptrail.sources.scratch import settle
 
@@ -119,25 +118,17 @@ def prefix_signatures(
 def _signed(docs: DataFrame, similarity: Similarity, class_bounds: Sequence[int]) -> DataFrame:
     """Each row's ``doc_id`` and ``size``, and the fields for linking if it has a signature."""
 
-    def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-        words = hash_words(texts)
-        hashes, counts = hash_shingles(words.hashes, words.counts, similarity.width)
-        return [sorted_distinct(own) for own in np.split(hashes, offsets_of(counts)[1:-1])]
-
-    def sign(chunk: pa.Table, count: Counter) -> pa.Table:
-        texts = chunk["text"].combine_chunks()
-        sets = shingle_sets(texts)
-        counts = np.split(count(np.concatenate(sets)), offsets_of([len(own) for own in sets])[1:-1])
+    def sign(chunk: pa.Table, sets: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
         rows = [{"doc_id": doc_id, "size": len(own)} for doc_id, own in zip(chunk["doc_id"].to_pylist(), sets)]
         for index, row in enumerate(rows):
             limits = prefix_signatures(sets[index], counts[index], similarity, class_bounds)
             if limits and row["doc_id"] is not None:
-                row.update(digest=set_digest(sets[index]), text=texts[index].as_py())
+                row.update(digest=set_digest(sets[index]), text=chunk["text"][index].as_py())
                 row.update(signatures=list(limits), limits=list(limits.values()))
         return pa.Table.from_pylist(rows, _SIGNED)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
-    return settle(map_with_counts(texts, lambda chunk: np.concatenate(shingle_sets(chunk)), sign, _SIGNED), "signed")
+    return settle(map_with_shingle_counts(texts, similarity.width, sign, _SIGNED), "signed")
 
 
 def _with_first_id(signed: DataFrame, classes: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ of bounded size, and a task checks the candidates of one or two blocks, a *tile*
 
 Most regions are one block. In a crowded one, each block is first checked together with the region's most
 central node, which connects a family of near copies in linear time. Only the nodes that this leaves outside
-the centre's component then meet every other block. No candidate is skipped unless it is already connected.
+the centre's component then meet the other blocks, and only if their sizes leave them a possible partner. No
+candidate is skipped unless it is already connected or cannot be similar.
 """
 
 from bisect import bisect_right
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import ceil_div, hash_bucket
 from shoptrail.llm.arrays import in_slices
+from shoptrail.llm.corpus_counts import map_with_shingle_counts
 from shoptrail.llm.shingles import Similarity
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.hot_keys import salted_join, spread
@@ -41,6 +43,7 @@ SIGNED_FIELDS = {
     "signatures": pa.list_(pa.int64()),
     "limits": pa.list_(pa.int64()),
 }
+_CEILINGS = pa.schema({"node": pa.int64(), "ceiling": pa.int64()})
 
 
 def distinct_nodes(signed: DataFrame) -> DataFrame:
@@ -71,7 +74,8 @@ def components(nodes: DataFrame, similarity: Similarity, block_shingles: int = B
     roots = connected_components(_verified(placed, tiles, nodes, similarity, spanning=True))
 
     if not crowded.isEmpty():
-        across = _links_across_blocks(_with_root(members, roots), crowded, nodes, similarity, block_shingles)
+        unsettled = _unsettled(_with_root(members, roots), crowded, nodes, similarity)
+        across = _links_across_blocks(unsettled, nodes, similarity, block_shingles)
         roots = roots if across.isEmpty() else connected_components(roots.union(across))
 
     labelled = _with_root(nodes.select("node", "digest", "copies", "first_id", "last_id"), roots)
@@ -109,13 +113,43 @@ def _region_members(nodes: DataFrame) -> DataFrame:
     return settle(members.drop("shared"), "members")
 
 
+def _unsettled(members: DataFrame, crowded: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded regions that may have a link to another component, and whether they are ``outside``.
+
+    A shingle that no other member has is in no overlap. That alone rules out the fillings of a template, which
+    share signatures by the thousand and all miss the threshold.
+    """
+
+    def ceilings(chunk: pa.Table, sets: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
+        largest = [similarity.largest_partner(len(own), np.count_nonzero(own > 1)) for own in counts]
+        return pa.table([chunk["node"], largest], schema=_CEILINGS)
+
+    centres = crowded.join(members.selectExpr("region", "node AS centre", "root AS main"), ["region", "centre"])
+    crowd = materialize(_with_region(members, materialize(centres, "centres")), "crowd")
+    texts = materialize(nodes.select("node", "text").join(crowd, "node", "semi"), "crowd-texts")
+    bounds = materialize(map_with_shingle_counts(texts, similarity.width, ceilings, _CEILINGS), "ceilings")
+    crowd = crowd.join(bounds, "node")
+
+    limit, outside = F.least(F.array_max("limits"), "ceiling"), F.col("root") != F.col("main")
+    sizes = crowd.groupBy("region", "size").agg(
+        F.count("*").alias("members"), F.max(limit).alias("any"), F.max(F.when(outside, limit)).alias("outer")
+    )
+    by_size = F.collect_list(F.struct("size", "any", "outer")).alias("by_size")
+    regions = materialize(sizes.groupBy("region").agg(F.sum("members").alias("members"), by_size), "limits")
+
+    def admits(partners: Column) -> Column:
+        their_limit = F.when(outside, partners["any"]).otherwise(partners["outer"])
+        return (partners["size"] <= limit) & (F.col("size") <= their_limit)
+
+    possible = _with_region(crowd, regions).where(F.exists("by_size", admits)).drop("by_size")
+    return materialize(possible.withColumn("outside", outside), "unsettled")
+
+
 def _links_across_blocks(
-    members: DataFrame, crowded: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
+    members: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
     """Check each block of nodes outside the centre's component against all blocks of its region."""
-    centres = crowded.join(members.selectExpr("region", "node AS centre", "root AS main"), ["region", "centre"])
-    members = materialize(_with_region(members, centres.select("region", "members", "main")), "crowd")
-    outside = F.col("root") != F.col("main")
+    outside = F.col("outside")
     layout = members.groupBy("region").agg(
         F.count("*").alias("members"),
         _blocks(block_shingles, outside).alias("outer"),

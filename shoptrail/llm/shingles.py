@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shoptrail.llm.arrays import offsets_of, ranges, scramble
+from shoptrail.llm.arrays import offsets_of, ranges, scramble, sorted_distinct
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,13 @@ def hash_shingles(words: np.ndarray, word_counts: np.ndarray, width: int) -> tup
     return hashes[ranges(offsets_of(word_counts + width)[:-1], counts)], counts
 
 
+def hash_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles."""
+    words = hash_words(texts)
+    hashes, counts = hash_shingles(words.hashes, words.counts, width)
+    return [sorted_distinct(own) for own in np.split(hashes, offsets_of(counts)[1:-1])]
+
+
 def set_digest(distinct_hashes: np.ndarray) -> bytes:
     """128 bits that are equal for texts with the same shingles, from their sorted distinct hashes."""
     return xxhash.xxh3_128_digest(distinct_hashes.tobytes())

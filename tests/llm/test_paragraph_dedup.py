@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from shoptrail.llm import queries
+from shoptrail.llm import linking, queries
 from shoptrail.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
 from shoptrail.llm.shingles import Similarity
 from tests.compare import input_records
@@ -63,7 +63,7 @@ def test_a_passage_pasted_into_lines_is_found_at_any_offset(spark):
     assert not any(lost[0:200:2]) and not any(lost[200:])
 
 
-def test_odd_rows_a_hot_paragraph_and_clashing_columns(spark):
+def test_odd_rows_a_hot_paragraph_and_clashing_columns(spark, no_broadcasts):
     hot, own, long = prose("hot", 60), prose("own", 60), prose("long", 200_000)
     rows = [(None, hot), (1, f"{own}\n{own}"), (1, own), (2, long), (3, long), (4, "la " * 50_000), (5, hot), (5, hot)]
     rows += [(6, hot), (6, hot), (6, "short"), *((doc_id, hot) for doc_id in range(100, 600))]
@@ -75,6 +75,18 @@ def test_odd_rows_a_hot_paragraph_and_clashing_columns(spark):
     assert {(row.start, row.text_hash) for row in found} == {("clash", "clash")}
 
 
+def test_the_fillings_of_a_template_stay_and_never_meet_across_blocks(spark, monkeypatch):
+    compared, across = [], linking._links_across_blocks
+
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return across(members, *arguments)
+
+    monkeypatch.setattr(linking, "_links_across_blocks", counting)
+    texts = [with_word(with_word(prose("form", 70), 20, f"a{index}"), 45, f"b{index}") for index in range(6_000)]
+    assert [row.text for row in cleaned(spark, texts)] == texts and compared == [0]
+
+
 def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []) == []
 
