@@ -14,6 +14,7 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -29,7 +30,7 @@ from shoptrail.llm.columns import or_empty
 # How the public byte-level vocabularies split a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_SIZE = 1 << 20
+_SLICE_SIZE = 2 << 20
 _QUERY_BYTES = 1 << 18
 _REMEMBERED_BYTES = 8 << 20
 
@@ -71,10 +72,13 @@ SELECT word, token FROM tokens WHERE done ORDER BY start
 """
 
 JOIN_TOKEN_BYTES = """
-SELECT if(count(id) = count(digits), unhex(coalesce(string_agg(digits, '' ORDER BY position), '')), NULL) AS decoded
+SELECT if(size = coalesce(known, 0), unhex(coalesce(digits, '')), NULL) AS decoded
 FROM lists
-LEFT JOIN (SELECT list, position, id, digits FROM items LEFT JOIN pieces USING (id)) USING (list)
-GROUP BY list
+LEFT JOIN (
+    SELECT list, string_agg(digits, '' ORDER BY position) AS digits, count(*) AS known
+    FROM items JOIN pieces USING (id)
+    GROUP BY list
+) USING (list)
 ORDER BY list
 """
 
@@ -132,7 +136,8 @@ class _Codec:
     """One task's database, and its memory of the words that it has encoded."""
 
     def __init__(self, database: duckdb.DuckDBPyConnection, pattern: str, byte_ids: np.ndarray):
-        self._database, self._split, self._byte_ids = database, regex.compile(pattern).findall, byte_ids
+        self._database, self._byte_ids = database, byte_ids
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -148,10 +153,10 @@ class _Codec:
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1)
-        owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        items = {"list": owners, "position": np.arange(len(ids), dtype=np.int32), "id": ids}
-        self._database.register("items", pa.table(items)).register("lists", pa.table({"list": range(len(lists))}))
+        ids, sizes = lists.flatten().fill_null(-1), pc.list_value_length(lists).to_numpy()
+        numbers = np.arange(len(lists), dtype=np.int32)
+        items = {"list": np.repeat(numbers, sizes), "position": np.arange(len(ids), dtype=np.int32), "id": ids}
+        self._database.register("items", pa.table(items)).register("lists", pa.table({"list": numbers, "size": sizes}))
         return self._database.sql(JOIN_TOKEN_BYTES).to_arrow_table()["decoded"].combine_chunks()
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
