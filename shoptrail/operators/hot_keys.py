@@ -21,6 +21,7 @@ def salted_join(
     *,
     salt_by: Column | str,
     sizes: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join many ``rows`` per key to few in ``lookup``, without sending a hot key to one task.
 
@@ -28,9 +29,9 @@ def salted_join(
     shuffle partition. They are broadcast; their rows are spread by ``salt_by``, which must vary within a key, and
     their lookup rows are copied to match. ``sizes`` saves counting the rows: it has the keys and then their number
     of rows. ``how`` may be inner, left, semi or anti. A lookup that Spark knows to be below its broadcast threshold
-    needs none of this, because the rows then stay where they are.
+    needs none of this, because the rows then stay where they are. Without ``may_broadcast``, all sizes get one plan.
     """
-    if _fits_a_broadcast(lookup):
+    if may_broadcast and _fits_a_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
     fair_share = F.greatest(F.sum("_rows") / (2 * shuffle_tasks(rows.sparkSession)), F.lit(_LEAST_SHARE))
