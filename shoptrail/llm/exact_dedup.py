@@ -3,7 +3,8 @@
 A snapshot keeps the distinct digests of its documents and a binary fuse filter for each bucket of them. An
 incoming batch first groups its own digests. These are screened against the filters of the earlier snapshots, and
 only the positives are joined with a snapshot's digests. Documents whose digest repeats in either way are then
-grouped by their bytes, so not even a collision of digests would merge two texts.
+grouped by their bytes, so not even a collision of digests would merge two texts. Filters of the repeated
+digests pick these documents out as they are read, so the other texts are not shuffled.
 
 Texts are equal if they are identical with A to Z in lower case; null counts as empty, and any length is
 compared whole. Of equal texts the largest ``doc_id`` stays, and a null id is smaller than any other.
@@ -14,11 +15,13 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import hash_bucket
+from shoptrail.llm.arrays import runs
 from shoptrail.llm.columns import ascii_lower, or_empty, row_columns, whole_row
 from shoptrail.llm.fuse_filter import FuseFilter
 from shoptrail.operators.hot_keys import salted_join
@@ -26,6 +29,8 @@ from shoptrail.sources.scratch import materialize, scratch_folder, settle
 
 BATCHES = 2
 KEYS_PER_FILTER = 50_000
+# At 60 KB for each, this bounds what is sent to every task.
+MAX_SHIPPED_FILTERS = 1_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,6 @@ class Snapshot:
     members: DataFrame
     digests: DataFrame
     filters: DataFrame
-    size: int
     buckets: int
 
     @classmethod
@@ -49,10 +53,7 @@ class Snapshot:
         grouped.write.parquet(f"{folder}/digests")
         digests = spark.read.parquet(f"{folder}/digests")
         buckets = digests.count() // keys_per_filter + 1
-        keys = digests.select(hash_bucket(buckets, "digest").alias("bucket"), F.xxhash64("digest").alias("key"))
-        schema = "bucket long, seed long, segment_length long, fingerprints binary"
-        filters = keys.groupBy("bucket").applyInArrow(_build_filter, schema).withColumn("buckets", F.lit(buckets))
-        filters.write.parquet(f"{folder}/filters")
+        _filters(digests, buckets).withColumn("buckets", F.lit(buckets)).write.parquet(f"{folder}/filters")
         return cls.open(docs, folder)
 
     @classmethod
@@ -61,7 +62,7 @@ class Snapshot:
         tables = (docs.sparkSession.read.parquet(f"{folder}/{name}") for name in ("members", "digests", "filters"))
         members, digests, filters = tables
         (buckets,) = filters.select("buckets").first() or [1]
-        return cls(docs, members, digests, filters.drop("buckets"), digests.count(), buckets)
+        return cls(docs, members, digests, filters.drop("buckets"), buckets)
 
     def screen(self, incoming: "Snapshot") -> DataFrame:
         """The ``digest`` and ``copies`` of the incoming texts that this snapshot's filters may hold.
@@ -96,14 +97,14 @@ def exact_duplicates(snapshots: Sequence[Snapshot]) -> DataFrame:
     Rows that repeat both id and text all count, and get the same verdict. Other columns are ignored.
     """
     repeated = _repeated_digests(snapshots, len(snapshots))
-    texts = _union([snapshot.docs.select("doc_id", "text", _digest().alias("digest")) for snapshot in snapshots])
-    copies = _screened(texts, repeated, "semi", "doc_id").select("doc_id", "digest", _normalised().alias("bytes"))
-    copies = settle(copies, "copies")
+    texts = _union([_digested(snapshot.docs, "doc_id", "text") for snapshot in snapshots])
+    copies = _by_digest(texts.where(_may_be_among(repeated)), repeated, "semi", "doc_id")
+    copies = settle(copies.select("doc_id", "digest", _normalised().alias("bytes")), "copies")
     groups = copies.groupBy("digest", F.col("bytes").alias("group_bytes")).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     grouped = salted_join(copies, groups, ["digest"], salt_by="doc_id", sizes=repeated).where("bytes = group_bytes")
-    alone = _screened(_union([snapshot.members for snapshot in snapshots]), repeated, "anti", "doc_id")
+    alone = _by_digest(_union([snapshot.members for snapshot in snapshots]), repeated, "anti", "doc_id")
     return (
         grouped.select("doc_id", "digest", "keep_id", "group_size")
         .union(alone.select("doc_id", "digest", "doc_id", F.lit(1)))
@@ -116,15 +117,15 @@ def drop_exact_duplicates(docs: DataFrame, earlier: Sequence[Snapshot] = (), bat
     """Exactly one row of ``docs``, with all its columns, for each text that no ``earlier`` snapshot holds."""
     own = seal_in_batches(docs, batches)
     repeated = _repeated_digests([*earlier, *own], len(own))
-    rows = docs.select(whole_row(), _digest().alias("digest"))
+    rows, suspect = _digested(docs, whole_row()), _may_be_among(repeated)
     doc_id, text = F.col("row")["doc_id"], F.col("row")["text"]
-    # Both joins read one shuffle of the rows.
-    alone, copies = (_screened(rows, repeated, how, doc_id) for how in ("anti", "semi"))
+    # Both joins read one shuffle of the suspects.
+    alone, copies = (_by_digest(rows.where(suspect), repeated, how, doc_id) for how in ("anti", "semi"))
     winners = copies.groupBy(_normalised(text).alias("bytes")).agg(F.max_by("row", F.struct(doc_id, text)).alias("row"))
     for snapshot in earlier:
-        held = _screened(snapshot.docs.select("doc_id", "text", _digest().alias("digest")), repeated, "semi", "doc_id")
+        held = _by_digest(_digested(snapshot.docs, "doc_id", "text").where(suspect), repeated, "semi", "doc_id")
         winners = winners.join(held.select(_normalised().alias("bytes")).distinct(), "bytes", "anti")
-    return alone.select("row").union(winners.select("row")).select(*row_columns(docs))
+    return _union([part.select("row") for part in (rows.where(~suspect), alone, winners)]).select(*row_columns(docs))
 
 
 def _repeated_digests(snapshots: Sequence[Snapshot], incoming: int) -> DataFrame:
@@ -136,8 +137,32 @@ def _repeated_digests(snapshots: Sequence[Snapshot], incoming: int) -> DataFrame
     return materialize(_union(found).groupBy("digest").agg(F.max("copies").alias("copies")), "repeated")
 
 
-def _screened(rows: DataFrame, repeated: DataFrame, how: str, salt_by: Column | str) -> DataFrame:
-    return salted_join(rows, repeated.select("digest"), ["digest"], how, salt_by=salt_by, sizes=repeated)
+def _may_be_among(digests: DataFrame) -> Column:
+    """True for each of these digests and few others. Buckets whose filter is not shipped pass as a whole."""
+    buckets = digests.count() // KEYS_PER_FILTER + 1
+    shipped = _filters(digests.where(hash_bucket(buckets, "digest") < MAX_SHIPPED_FILTERS), buckets)
+    filters = {bucket: FuseFilter(*fields) for bucket, *fields in shipped.collect()}
+
+    @F.arrow_udf("boolean")
+    def passes(column: pa.Array) -> pa.Array:
+        keys, passed = column.to_numpy(), np.ones(len(column), bool)
+        order = np.argsort(keys % buckets)
+        for rows in (order[run] for run in runs(keys[order] % buckets)):
+            if own := filters.get(keys[rows[0]] % buckets):
+                passed[rows] = own.may_hold(keys[rows])
+        return pa.array(passed)
+
+    return passes(F.xxhash64("digest"))
+
+
+def _digested(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns and the ``digest``, which comes from a generator so that no filter computes it anew."""
+    return docs.select(*columns, F.explode(F.array(_digest())).alias("digest"))
+
+
+def _by_digest(rows: DataFrame, repeated: DataFrame, how: str, salt_by: Column | str) -> DataFrame:
+    digests = repeated.select("digest")
+    return salted_join(rows, digests, ["digest"], how, salt_by=salt_by, sizes=repeated, may_broadcast=False)
 
 
 def _normalised(text: Column | str = "text") -> Column:
@@ -145,7 +170,7 @@ def _normalised(text: Column | str = "text") -> Column:
 
 
 def _digest() -> Column:
-    # If Spark thought that it could be null, each join would compute it once more to filter on that.
+    # If Spark thought that it could be null, some joins would add a filter and so no longer share a shuffle.
     return F.coalesce(F.unhex(F.sha2(_normalised(), 256)), F.lit(b""))
 
 
@@ -153,6 +178,12 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _filters(digests: DataFrame, buckets: int) -> DataFrame:
+    keys = digests.select(hash_bucket(buckets, "digest").alias("bucket"), F.xxhash64("digest").alias("key"))
+    schema = "bucket long, seed long, segment_length long, fingerprints binary"
+    return keys.groupBy("bucket").applyInArrow(_build_filter, schema)
+
+
 def _build_filter(keys: pa.Table) -> pa.Table:
     built = FuseFilter.of(keys["key"].to_numpy())
     return pa.Table.from_pylist([{"bucket": keys["bucket"][0].as_py(), **asdict(built)}])

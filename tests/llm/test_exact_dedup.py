@@ -26,6 +26,13 @@ def test_bytes_decide_when_digests_collide(spark, tmp_path, monkeypatch):
     assert_same_rows(found.drop("text_sha256"), run_sql(folder, EXACT_DUPLICATES_SQL).drop_columns("text_sha256"))
 
 
+def test_copies_are_found_beyond_the_filters_that_are_shipped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "KEYS_PER_FILTER", 20)
+    monkeypatch.setattr(exact_dedup, "MAX_SHIPPED_FILTERS", 2)
+    folder = stored(tmp_path, [f"text {index % 200}" for index in range(300)])
+    assert_same_rows(queries.exact_duplicates(spark, folder), run_sql(folder, EXACT_DUPLICATES_SQL))
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, no_broadcasts):
     rows = [(None, "a"), (None, "b"), (None, "b"), (1, "A"), (2, "c"), (2, "c"), (2, "d"), (3, None), (4, "")]
     docs = with_clashes(frame(spark, rows), "digest", "bytes", "copies", "kept")
