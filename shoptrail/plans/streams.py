@@ -42,7 +42,8 @@ def redrive_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = raw_files(spark, data_dir)
     audit = materialize(health.file_processing_audit(spark, data_dir), "audit")
     _, ledger = _transformed(objects, missed_file_notices(list_objects(objects), audit))
-    return audit.selectExpr("object_key", "outcome AS missed_as").join(ledger.read().drop("key_date"), "object_key")
+    outcomes = ledger.read().drop("batch", "key_date")
+    return audit.selectExpr("object_key", "outcome AS missed_as").join(outcomes, "object_key")
 
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:

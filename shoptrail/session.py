@@ -42,5 +42,11 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Like :func:`overriding`, but only for the settings on which the session has made no choice."""
-    with overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}):
+    undecided = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in undecided:
+        spark.conf.set(name, settings[name])
+    try:
         yield
+    finally:
+        for name in undecided:
+            spark.conf.unset(name)

@@ -9,11 +9,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.object_keys import folder_of
 from shoptrail.schema import PARTITION_COLUMNS, TABLE_SCHEMA
+from shoptrail.session import defaulting
 from shoptrail.sources.commits import Commit, Committer
 from shoptrail.sources.scratch import cached
 
 # So many shuffle partitions that folders seldom share one. Spark merges and splits them by their real size.
 _FOLDER_SLOTS = 1000
+# Creating a file costs far more than filling a small one, so many small folders should not all go to one task.
+_SHARE_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Table:
@@ -118,7 +121,8 @@ class Table:
             laid_out = rows if arranged else rows.hint("rebalance", *by_folder)
             written = Observation()
             counted = laid_out.observe(written, F.count("*").alias("rows"))
-            counted.write.partitionBy(*self.partition_by).parquet(path, compression="snappy")
+            with defaulting(rows.sparkSession, _SHARE_SMALL_FOLDERS if by_folder and not arranged else {}):
+                counted.write.partitionBy(*self.partition_by).parquet(path, compression="snappy")
             return written.get["rows"]
 
         return write

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.concurrency import side_by_side
 from shoptrail.functions.object_keys import folder_date
 from shoptrail.operators.dedup import unseen
 from shoptrail.operators.transform import enrich, fill_defaults
@@ -21,12 +22,13 @@ from shoptrail.streaming.runtime import Schedule, start
 log = logging.getLogger(__name__)
 
 _LEDGER_SCHEMA = (
-    "object_key string, readable boolean, records bigint, corrupt_lines bigint, undated_events bigint, key_date date"
+    "object_key string, readable boolean, records bigint, corrupt_lines bigint, undated_events bigint, "
+    "batch string, key_date date"
 )
 
 
 def file_ledger(spark: SparkSession, path: str) -> Table:
-    """One row per processed object: whether it was readable, and what became of its lines.
+    """One row per processed object: whether it was readable, what became of its lines, and in which batch.
 
     It is partitioned by the folder date of the key, so a batch looks up only the dates that it names.
     """
@@ -52,23 +54,22 @@ def file_transform(
     entry.define(table.path, table.schema)
 
     def transform(batch: DataFrame, name: str) -> None:
-        if ledger.committed(name):
-            return
-        new_keys = unprocessed(batch, ledger)
+        new_keys = unprocessed(batch, ledger, name)
         with cached(new_keys), cached(_lines(fetch(new_keys))) as lines:
             events = enrich(fill_defaults(lines.where(F.col("event_timestamp").isNotNull())))
-            # The ledger comes last: until it is written, a replay of this batch finds the same objects.
-            entry.add_partitions(table.append(events, name).partitions)
-            totals = Observation()
-            ledger.append(_dated(_outcomes(lines)).observe(totals, *_totals()), name)
-        log.info("batch %s: %s", name, totals.get)
+            totals, is_replay = Observation(), ledger.committed(name)
+            outcomes = _dated(_outcomes(lines)).withColumn("batch", F.lit(name)).observe(totals, *_totals())
+            written, _ = side_by_side(spark, lambda: table.append(events, name), lambda: ledger.append(outcomes, name))
+        entry.add_partitions(written.partitions)
+        log.info("batch %s: %s", name, "replayed" if is_replay else totals.get)
 
     return start(announced_keys(notices).select("object_key"), schedule, transform)
 
 
-def unprocessed(keys: DataFrame, ledger: Table) -> DataFrame:
-    """Each distinct ``object_key`` that the ledger lacks."""
-    return unseen(keys.distinct(), ledger.read(ledger.partitions_of(_dated(keys))), "object_key")
+def unprocessed(keys: DataFrame, ledger: Table, batch: str) -> DataFrame:
+    """Each distinct ``object_key`` that no other batch has processed, so that a replay finds the same objects."""
+    done = ledger.read(ledger.partitions_of(_dated(keys))).where(F.col("batch") != batch)
+    return unseen(keys.distinct(), done, "object_key", keys)
 
 
 def _dated(objects: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def test_a_notice_reads_only_the_dates_of_its_keys(spark, tmp_path):
     keys = [f"year=2026/month=01/day={day:02}/{name}.gz" for day in range(1, 10) for name in "ab"]
     ledger = files.file_ledger(spark, str(tmp_path / "ledger"))
     done = [{"object_key": key, "key_date": at(days=index).date()} for index, key in enumerate(keys[::2])]
-    ledger.append(spark.createDataFrame(arrow_table(ledger.schema, done)))
+    ledger.append(spark.createDataFrame(arrow_table(ledger.schema, done)).fillna({"batch": "earlier"}))
     stored = arrow_table(INPUT_SCHEMAS["raw_files"], [{"object_key": key, "file_bytes": b"x" * 99} for key in keys])
     pq.write_table(stored, tmp_path / "objects", row_group_size=2)
     # Made-up damage to the row groups of all days but the first and the last, so that reading one would fail.
@@ -144,7 +144,7 @@ def test_a_notice_reads_only_the_dates_of_its_keys(spark, tmp_path):
         file.write(b"\xff" * (end - start))
 
     announced = frame(spark, "object_key string", [{"object_key": key} for key in (keys[0], keys[1], keys[-1])])
-    new_keys = files.unprocessed(announced, ledger)
+    new_keys = files.unprocessed(announced, ledger, "new")
     fetched = fetch_from_table(spark.read.parquet(str(tmp_path / "objects")), new_keys)
     assert {Path(file).parent.name for file in new_keys.inputFiles()} == {"key_date=2026-01-01", "key_date=2026-01-09"}
     assert sorted(row.object_key for row in fetched.collect()) == [keys[1], keys[-1]]
@@ -191,10 +191,10 @@ def test_announced_files_are_read_from_a_folder_once(spark, feed, entry, tmp_pat
         feed(job, "file_notices", [{"notice_id": notice_id, "sent_at": at(), "object_keys": keys}])
 
     assert [row.city for row in entry.read().collect()] == [""]
-    assert sorted(map(tuple, files.file_ledger(spark, paths["ledger_path"]).read().collect())) == [
-        ("a b.gz", True, 1, 1, 1, None),
-        ("broken.gz", False, 0, 0, 0, None),
-        ("empty.gz", True, 0, 0, 0, None),
+    assert sorted(row[:5] for row in files.file_ledger(spark, paths["ledger_path"]).read().collect()) == [
+        ("a b.gz", True, 1, 1, 1),
+        ("broken.gz", False, 0, 0, 0),
+        ("empty.gz", True, 0, 0, 0),
     ]
 
 
