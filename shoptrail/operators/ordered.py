@@ -45,20 +45,21 @@ def running_max(value: Column | str) -> Running:
 def sliced(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Store the rows, and number in ``slice`` the stretches of each key in ``order``. Ties stay together.
 
-    A slice begins wherever a hash of key and order is a multiple of the rows that a slice should have. So a small
-    key is nearly always one slice, and all keys together have about 16 cuts for each shuffle partition.
+    A slice begins wherever a hash of key and order is a multiple of the rows that a slice should have. So all keys
+    together have about 16 cuts for each shuffle partition. The slices of a key with cuts count from 1; any other key,
+    as nearly every small one is, has only slice 0.
     """
     slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
     stored = materialize(rows.withColumn("_order", order), "sliced")
     marked = stored.withColumn("_key", F.xxhash64(F.lit(0), *keys))
-    is_cut = hash_bucket(stored.count() // slices + 1, "_key", "_order") == 0
-    cuts = marked.where(is_cut).groupBy("_key").agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
+    begins_slice = hash_bucket(stored.count() // slices + 1, "_key", "_order") == 0
+    cuts = marked.where(begins_slice).groupBy("_key").agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get("_cuts", passed + stride - 1) <= F.col("_order"), passed + stride).otherwise(passed)
 
     strides = F.lit([1 << power for power in range(slices.bit_length(), -1, -1)])
-    number = F.when(F.col("_cuts").isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+    number = F.when(F.col("_cuts").isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance) + 1)
     return marked.join(F.broadcast(cuts), "_key", "left").select(*rows.columns, number.alias("slice"))
 
 
@@ -71,13 +72,13 @@ def with_running(
     over no rows is null.
     """
     pieces = sliced(rows, keys, position)
-    totals = pieces.groupBy(*keys, "slice").agg(
+    totals = pieces.where(_is_cut()).groupBy(*keys, "slice").agg(
         *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = {f"_before_{name}": column.aggregate(name).over(earlier) for name, column in columns.items()}
-    # One row for each cut.
-    carried = totals.withColumns(before).drop(*columns).where(F.col("slice") > 0)
+    # At most two rows for each cut.
+    carried = totals.withColumns(before).drop(*columns)
 
     window = Window.partitionBy(*keys, "slice").orderBy(position)
     frame = window.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
@@ -100,9 +101,9 @@ def with_next_step(rows: DataFrame, key: str, value: str) -> DataFrame:
     steps = sliced(rows.select(key, *order).distinct(), [key], step)
     local = steps.withColumns({"next": F.lead(step).over(in_slice), "opens": F.row_number().over(in_slice) == 1})
 
-    closes = F.col("next").isNull()
+    closes = _is_cut() & F.col("next").isNull()
     following = F.lead(step).over(Window.partitionBy(key).orderBy(*order))
-    across = local.where(F.col("opens") | closes).withColumn("following", following).where(closes)
+    across = local.where(_is_cut() & F.col("opens") | closes).withColumn("following", following).where(closes)
     linked = local.where(~closes).select(key, *order, "next").union(across.select(key, *order, "following"))
     return linked.select(
         key,
@@ -157,7 +158,7 @@ def value_runs(observations: DataFrame, key: str, value: str) -> DataFrame:
     )
 
     # Only the first and the last run of a slice can go on in another slice.
-    at_edge = F.col("opens") | F.col("valid_to").isNull()
+    at_edge = _is_cut() & (F.col("opens") | F.col("valid_to").isNull())
     joined = _join_runs(local.where(at_edge), [key], value, F.col("opens"), F.max("valid_to").alias("valid_to"))
     next_start = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
     columns = (key, "valid_from", "valid_to", value, "observations")
@@ -165,6 +166,10 @@ def value_runs(observations: DataFrame, key: str, value: str) -> DataFrame:
     return local.where(~at_edge).select(*columns).union(outer.select(*columns))
 
 
+def _is_cut() -> Column:
+    return F.col("slice") > 0
+
+
 def _join_runs(
     pieces: DataFrame, keys: Sequence[str], value: str, may_continue: Column, *aggregates: Column
 ) -> DataFrame:
