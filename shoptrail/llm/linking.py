@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import ceil_div, hash_bucket
+from shoptrail.functions.numbers import ceil_div, hash_bucket, sum_or_zero
 from shoptrail.llm.arrays import in_slices
 from shoptrail.llm.corpus_counts import map_with_shingle_counts
 from shoptrail.llm.shingles import Similarity
 from shoptrail.operators.graph import connected_components
-from shoptrail.operators.hot_keys import salted_join, spread
+from shoptrail.operators.hot_keys import salted_join, shuffle_tasks, spread
 from shoptrail.sources.scratch import materialize, settle
 
 BLOCK_SHINGLES = 250_000
@@ -60,6 +60,7 @@ def distinct_nodes(signed: DataFrame) -> DataFrame:
 def components(nodes: DataFrame, similarity: Similarity, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Each ``digest`` with its ``copies``, and the ``first_id`` and ``last_id`` of the documents in its component."""
     members = _region_members(nodes)
+    block_shingles = _fair_block(members, block_shingles)
     regions = members.groupBy("region").agg(
         F.count("*").alias("members"),
         _blocks(block_shingles).alias("blocks"),
@@ -161,6 +162,12 @@ def _links_across_blocks(
     return _verified(_with_region(members, layout.where(outer > 0)), tiles, nodes, similarity, spanning=True)
 
 
+def _fair_block(members: DataFrame, most: int) -> int:
+    """Blocks shrink to a task's share of all members, so that more tasks shorten a crowded region too."""
+    total = members.select(sum_or_zero(F.col("size") + _NODE_OVERHEAD)).first()[0]
+    return min(most, max(total // shuffle_tasks(members.sparkSession), most // 10, 1))
+
+
 def _blocks(block_shingles: int, counted: Column | None = None) -> Column:
     size = F.col("size") if counted is None else F.when(counted, F.col("size"))
     return F.least(ceil_div(F.sum(size + _NODE_OVERHEAD), block_shingles), F.count(size)).cast("int")
