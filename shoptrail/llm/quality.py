@@ -1,8 +1,8 @@
 """Quality rules for documents, applied as a short-circuit cascade. Everything runs in the JVM.
 
 A document is kept if it breaks no rule. The order of the rules cannot change that, only the work: a sample
-shows what each rule costs and whom it rejects, and the rules are then tried by rejections per cost. A rule's
-measure is computed only for the documents that reach it.
+shows what each rule costs and whom it rejects, and the rules are then tried by rejections per cost. A text is
+split into words once, and a rule's measure is computed only for the documents that reach it.
 
 Words are the runs between ASCII white space. A null text has none, and so is too short, like an empty one.
 Texts of any length are measured whole, in time n log n. Only ``text`` is read: each row is judged on its own,
@@ -12,6 +12,8 @@ repeated or not, and other columns pass through unless a result column of the sa
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +59,12 @@ RULES = (
 )
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """What rules can ask about a text. Each expression stands alone, so an unused one costs nothing.
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """What rules can ask about a text and its words. An expression that is not reached costs nothing.
 
     ``word_chars`` counts the code points in words. Lines count if they have a word, and ``n_dup_lines`` are those
     equal to an earlier one. ``n_repeat_words`` are the words in any three-word window that occurs twice or more.
     """
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
@@ -73,7 +74,7 @@ def measures(text: Column) -> dict[str, Column]:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": let(words, lambda own: F.when(F.size(own) > 3, _repeat_words(own)).otherwise(0)),
+        "n_repeat_words": F.when(F.size(words) > 3, _repeat_words(words)).otherwise(0),
     }
     return {name: count.cast("long") for name, count in counts.items()}
 
@@ -88,12 +89,12 @@ def plan_cascade(
     """
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     sample = docs.select(or_empty("text").alias("text")).sample(fraction, seed)
-    verdicts = [rule.broken(measures(F.col("text"))) for rule in rules]
+    verdicts = _measuring(lambda m: F.array(*(rule.broken(m) for rule in rules)))
     with cached(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)) as sample:
         # One row for each combination of verdicts that occurs.
-        patterns = sample.groupBy(F.array(*verdicts).alias("broken")).count().collect()
-        overhead = min(_seconds(sample, F.col("text") == "") for _ in range(2))
-        seconds = [max(_seconds(sample, verdict) - overhead, _LEAST_SECONDS) for verdict in verdicts]
+        patterns = sample.groupBy(verdicts.alias("broken")).count().collect()
+        overhead = min(_seconds(sample, itemgetter("n_words")) for _ in range(2))
+        seconds = [max(_seconds(sample, rule.broken) - overhead, _LEAST_SECONDS) for rule in rules]
 
     steps, waiting = [], list(range(len(rules)))
     while waiting:
@@ -107,15 +108,29 @@ def plan_cascade(
 
 def apply_cascade(docs: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ()) -> DataFrame:
     """Add the measures named in ``report``, the first ``broken_rule`` of the cascade, and ``kept``."""
-    lazy = measures(or_empty("text"))
-    measured = docs.withColumns({name: lazy[name] for name in report})
-    broken_rule = _first_broken(cascade, lazy | {name: F.col(name) for name in report})
-    return measured.withColumn("broken_rule", broken_rule).withColumn("kept", F.col("broken_rule").isNull())
+
+    def outcome(lazy: Measures) -> Column:
+        def with_verdict(values: Column) -> Column:
+            known = {name: values[index] for index, name in enumerate(report)}
+            fields = known | {"broken_rule": _first_broken(cascade, {**lazy, **known})}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return let(F.array(*(lazy[name] for name in report)), with_verdict)
+
+    # The outcome waits under the name of a result, where it cannot clash with an input column.
+    found = F.col("kept")
+    results = {name: found[name] for name in (*report, "broken_rule")} | {"kept": found["broken_rule"].isNull()}
+    return docs.withColumn("kept", _measuring(outcome)).withColumns(results)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` that break none of the rules."""
-    return docs.where(_first_broken(plan_cascade(docs, rules), measures(or_empty("text"))).isNull())
+    return docs.where(_measuring(partial(_first_broken, plan_cascade(docs, rules))).isNull())
+
+
+def _measuring(use: Callable[[Measures], Column]) -> Column:
+    text = or_empty("text")
+    return let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: use(measures(text, words)))
 
 
 def _first_broken(cascade: Sequence[Step], known: Measures) -> Column:
@@ -123,8 +138,8 @@ def _first_broken(cascade: Sequence[Step], known: Measures) -> Column:
     return F.coalesce(*names, F.lit(None).cast("string"))
 
 
-def _seconds(sample: DataFrame, verdict: Column) -> float:
-    job = sample.select(verdict).write.format("noop").mode("append")
+def _seconds(sample: DataFrame, use: Callable[[Measures], Column]) -> float:
+    job = sample.select(_measuring(use)).write.format("noop").mode("append")
     started = time.perf_counter()
     job.save()
     return time.perf_counter() - started
