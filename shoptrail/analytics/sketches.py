@@ -9,7 +9,7 @@ from shoptrail.functions.events import is_type, order_value, timed_with
 from shoptrail.functions.instants import monday_of, utc_date, utc_hour, zero_padded
 from shoptrail.functions.text import non_empty
 from shoptrail.operators.cooccurrence import cooccurrences
-from shoptrail.operators.frequent import frequent_value_summaries
+from shoptrail.operators.frequent import frequent_values
 from shoptrail.schema import PURCHASE
 from shoptrail.sources.scratch import materialize
 
@@ -82,22 +82,12 @@ def approx_heavy_hitters(
 ) -> DataFrame:
     """The values that fill at least one in ``one_in`` of a column's non-empty cells, with their counts.
 
-    A value that is this frequent overall is as frequent in at least one task. So each task keeps a
-    Misra-Gries summary of its cells, and only the summaries are shuffled. A count is too low by less than
-    a tenth of the threshold, and values that close below the threshold may be listed too.
+    The table is scanned once, and only sketches are shuffled. A count is too high by less than a tenth of the
+    threshold, so values that close below the threshold may be listed too.
     """
-    counters = 10 * one_in
-    summaries = frequent_value_summaries(events, columns, counters)
-    merged = summaries.groupBy("column_name", "hot_value").agg(F.sum("count").alias("approx_count"))
-    counts = materialize(merged, "frequent")
-    # One row per column, so it is safe to broadcast.
-    totals = counts.where(F.col("hot_value").isNull()).select("column_name", F.col("approx_count").alias("total_rows"))
-    most_possible = F.col("approx_count") + F.col("total_rows") / counters
-    return (
-        counts.where(F.col("hot_value").isNotNull())
-        .join(F.broadcast(totals), "column_name")
-        .where(most_possible * one_in >= F.col("total_rows"))
-    )
+    cells = events.unpivot([], list(columns), "column_name", "hot_value").where(non_empty("hot_value"))
+    counts = frequent_values(cells, "column_name", "hot_value", listed=2 * one_in, counters=30 * one_in)
+    return counts.where(F.col("approx_count") * one_in >= F.col("total_rows"))
 
 
 def approx_audience_overlap(events: DataFrame) -> DataFrame:

@@ -1,41 +1,27 @@
-"""Mergeable summaries of the frequent values of text columns."""
+"""The most frequent values of each group, from Spark's mergeable frequent-items sketches."""
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Sketches are merged in two steps, so that even after a million scan tasks no task receives much over a thousand.
+_MERGE_GROUPS = 1024
 
-def frequent_value_summaries(rows: DataFrame, columns: Sequence[str], counters: int) -> DataFrame:
-    """Per task and column, at most ``counters`` rows of ``column_name``, ``hot_value`` and ``count``.
-
-    These are Misra-Gries summaries of the non-empty cells, merged batch by batch as in Agarwal et al.,
-    "Mergeable Summaries" (2012). Summed over the tasks, a value's count is never too high, and too low by
-    at most ``n / (counters + 1)``. One more row, with a null value, holds the task's exact share of n.
-    """
-
-    # Defined in here so that it is shipped by value and executors need not import this package.
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = pa.schema([("hot_value", pa.string()), ("count", pa.int64())])
-        summaries = dict.fromkeys(columns, layout.empty_table())
-        totals = dict.fromkeys(columns, 0)
-
-        def merged(summary: pa.Table, cells: pa.Array) -> pa.Table:
-            both = pa.concat_tables([summary, pa.table(pc.value_counts(cells).flatten(), schema=layout)])
-            sums = both.group_by("hot_value", use_threads=False).aggregate([("count", "sum")])
-            values, counts = sums["hot_value"], sums["count_sum"]
-            if len(counts) > counters:
-                counts = pc.subtract(counts, counts.sort("descending")[counters])
-            return pa.table([values, counts], schema=layout).filter(pc.greater(counts, 0))
 
-        for batch in batches:
-            for name in columns:
-                cells = batch[name].filter(pc.not_equal(batch[name], ""))
-                totals[name] += len(cells)
-                summaries[name] = merged(summaries[name], cells)
-        for name in columns:
-            summary = pa.concat_tables([summaries[name], pa.table([[None], [totals[name]]], schema=layout)])
-            yield from summary.add_column(0, "column_name", pa.repeat(name, len(summary))).to_batches()
+def frequent_values(rows: DataFrame, key: str, value: str, listed: int, counters: int) -> DataFrame:
+    """Up to ``listed`` most frequent non-null values of each ``key``, with ``approx_count`` and ``total_rows``.
 
-    return rows.select(*columns).mapInArrow(summarize, "column_name string, hot_value string, count long")
+    The total is exact. A count is never too low, and too high by less than ``3 * total_rows / counters``; values
+    within twice that error of zero may be left out. Only sketches of at most twice ``counters`` values are shuffled.
+    """
+    sketch = F.call_function("approx_top_k_accumulate", F.col(value), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
+    return (
+        rows.dropna(subset=value)
+        .select(key, value, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy(key, "merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
+        .groupBy(key)
+        .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
+        .select(key, F.inline(most_frequent).alias(value, "approx_count"), "total_rows")
+    )

@@ -1,6 +1,7 @@
 """The sketches stay within their error bounds of the exact answers."""
 
 import datetime as dt
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import sketches
 from shoptrail.plans import estimates
-from tests.compare import input_records, records
+from tests.compare import input_records, physical_plan, records
 
 
 def near(estimate: int, truth: int, scale: int | None = None) -> bool:
@@ -93,6 +94,21 @@ def test_heavy_hitter_at_the_threshold_survives_a_sea_of_unique_values(spark):
     assert [row["hot_value"] for row in rows] == ["at"]
 
 
+def test_heavy_hitters_of_one_task_and_of_all_tasks_survive_the_merges(spark):
+    number = F.col("id")
+    value = F.when(number % 200 == 0, "everywhere").when(number < 3_100, "early é").otherwise(number.cast("string"))
+    table = spark.range(600_000, numPartitions=40).select(value.alias("value"))
+    rows = records(sketches.approx_heavy_hitters(table, ["value"]))
+    assert_heavy_hitters(rows, "value", table.toArrow()["value"].to_pylist())
+    assert {row["hot_value"] for row in rows} == {"everywhere", "early é"}
+
+
+def test_heavy_hitters_take_one_scan_and_no_python(spark, sample_dir):
+    plan = physical_plan(estimates.approx_heavy_hitters(spark, sample_dir))
+    assert plan.count("FileScan") == 1
+    assert not re.search("Join|Python|Arrow|SinglePartition", plan)
+
+
 def test_audience_overlap(spark, data_dir):
     audiences = defaultdict(set)
     for event in input_records(data_dir, "shop_events"):
