@@ -24,6 +24,8 @@ from shoptrail.sources.scratch import cached
 SAMPLE_ROWS = 2_000
 # The clock cannot tell smaller differences between two Spark jobs.
 _LEAST_SECONDS = 0.01
+# Enough for any position in an array.
+_START_BITS = 31
 
 Measures = Mapping[str, Column]
 
@@ -146,17 +148,32 @@ def _seconds(sample: DataFrame, use: Callable[[Measures], Column]) -> float:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows of at least four words, so that repeats are neighbours, and count the words that they cover."""
-    count = F.size(words) - 2
-    phrases = F.transform(
-        F.slice(words, 1, count), lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2])
-    )
-
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), count - 1), lambda at: ordered[at].phrase == ordered[at - 1].phrase)
-        starts = F.flatten(F.transform(repeats, lambda at: F.array(ordered[at].start, ordered[at - 1].start)))
-        positions = F.transform(F.array_distinct(starts), lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(positions)))
-
-    windows = F.arrays_zip(phrases.alias("phrase"), F.sequence(F.lit(1), count).alias("start"))
-    return let(F.sort_array(windows), covered)
+    """How many of four or more words lie in a three-word window that repeats.
+
+    Numbers sort faster than phrases. So a window is first a hash above its start, and is spelled out only if
+    another window has that hash too.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered)
+    suspects = _tied(numbers, lambda number: F.shiftright(number, _START_BITS))
+    starts = _tied(F.transform(suspects, spelled), itemgetter("phrase"))["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+
+
+def _tied(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. Sorting the items must make equal keys neighbours."""
+
+    def like_a_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))))
+
+    return let(F.sort_array(items), like_a_neighbour)

@@ -69,6 +69,12 @@ def test_long_texts_repeated_rows_and_clashing_columns(spark):
     assert drop_low_quality(docs).collect() == docs.take(3)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among half a million different windows, about fifteen pairs have the same 33 bits of hash.
+    text = " ".join(map(str, range(500_000))) + " 7 8 9"
+    assert apply_cascade(frame(spark, [text]), [], ["n_repeat_words"]).first().n_repeat_words == 6
+
+
 def test_the_rules_agree_with_labelled_documents(spark, sample_dir):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).where("n_words >= 50").collect()}
     labels = [label for label in input_records(sample_dir, "labels") if label["doc_id"] in verdicts]
