@@ -10,6 +10,9 @@ all recur in the same number of documents is a paragraph too. Windows are chosen
 2003), so that any passage of ``min_words`` has one, and they cover all of it but at most a fifth of ``min_words`` at
 each end. A passage shorter than four fifths of ``min_words`` is never touched.
 
+Passages that overlap in one document fuse into a stretch that resembles none of their copies. So a stretch that
+stays still loses each window whose very words an earlier document has, and counts as repeated if any other has one.
+
 Null and empty texts stay as they are, and texts of any length are read whole. Repeats within a document stay, also
 across rows that share its ``doc_id``, and a row without an id is not compared. Other columns pass through, unless
 a result column of the same name replaces them.
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import linking
 from shoptrail.llm.arrays import offsets_of, ranges, scramble, sorted_distinct
-from shoptrail.llm.columns import let, or_empty, row_columns, whole_row
+from shoptrail.llm.columns import WORD, ascii_lower, let, or_empty, row_columns, whole_row
 from shoptrail.llm.corpus_counts import Counter, map_with_counts
 from shoptrail.llm.shingles import Similarity, hash_shingles, hash_words, set_digest
 from shoptrail.operators.hot_keys import salted_join
@@ -34,7 +37,11 @@ from shoptrail.sources.scratch import settle
 MIN_WORDS = 50
 RECALL = 0.99
 _TEXT_KEY = ["doc_id", "text_hash"]
-_SIGNED = pa.schema({**dict.fromkeys([*_TEXT_KEY, "start", "end"], pa.int64()), **linking.SIGNED_FIELDS})
+_PLACE = [*_TEXT_KEY, "start", "end"]
+_WINDOW = ["window_key", "window_start", "window_end"]
+_SIGNED = pa.schema(
+    {**dict.fromkeys(_PLACE, pa.int64()), **dict.fromkeys(_WINDOW, pa.list_(pa.int64())), **linking.SIGNED_FIELDS}
+)
 
 
 @dataclass(frozen=True)
@@ -81,9 +88,10 @@ def remove_repeated_paragraphs(
     texts = docs.select(*keys, or_empty("text").alias("text")).where(F.col("doc_id").isNotNull())
     signed = _colliding(texts, similarity, min_words, Banding.tuned(similarity, recall))
     found = linking.components(linking.distinct_nodes(signed), similarity)
-    places = signed.select(*_TEXT_KEY, "start", "end", "digest")
-    repeats = salted_join(places, found, ["digest"], salt_by="doc_id", sizes=found.select("digest", "copies"))
-    removals = settle(_merged_spans(repeats.where(F.col("first_id") < F.col("last_id"))), "removals")
+    places = signed.select(*_PLACE, *_WINDOW, "digest")
+    linked = salted_join(places, found, ["digest"], salt_by="doc_id", sizes=found.select("digest", "copies"))
+    judged = settle(linked.select(*_PLACE, *_WINDOW, *_verdict()), "judged")
+    removals = settle(_merged_spans(judged.where("repeated"), _repeated_windows(judged, signed)), "removals")
 
     joined = docs.select(whole_row(), *keys).join(removals, _TEXT_KEY, "left")
     spans = F.coalesce("removed_spans", F.array())
@@ -119,6 +127,12 @@ class _Chunk:
         recurs = counts[edges[:-1]] > 1
         return self._anchors[edges[:-1]][recurs], self._anchors[edges[1:] - 1][recurs] + self._window
 
+    def windows(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of a stretch's windows, and the bytes of its text at which they start and end."""
+        inside = slice(*self._anchors.searchsorted([first, stop - self._window + 1]))
+        anchors, keys = self._anchors[inside], self._window_keys[inside].view(np.int64)
+        return keys, self.words.starts[anchors], self.words.ends[anchors + self._window - 1]
+
     def band_keys(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         counts = stops - firsts - self._width + 1
         return self._banding.keys(self._shingles[ranges(firsts, counts)], counts)
@@ -168,15 +182,61 @@ def _colliding(texts: DataFrame, similarity: Similarity, min_words: int, banding
                 "signatures": signatures,
                 "limits": [similarity.largest_partner(len(shingles), len(shingles))] * len(signatures),
             }
+            if index >= len(chunk.lines[0]):
+                paragraph.update(zip(_WINDOW, chunk.windows(first, stop)))
             rows.append(text_keys[owner] | paragraph)
         return pa.Table.from_pylist(rows, _SIGNED)
 
     return settle(map_with_counts(texts, lambda values: read(values).features(), sign, _SIGNED), "paragraphs")
 
 
-def _merged_spans(repeats: DataFrame) -> DataFrame:
-    """For each text, ``n_repeated`` and the union of its paragraphs that stay elsewhere."""
-    places = repeats.select(*_TEXT_KEY, "start", "end", (F.col("first_id") < F.col("doc_id")).alias("goes")).distinct()
+def _holders() -> list[Column]:
+    return [F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")]
+
+
+def _verdict() -> list[Column]:
+    first = F.col("first_id")
+    return [(first < F.col("last_id")).alias("repeated"), (first < F.col("doc_id")).alias("goes")]
+
+
+def _open_windows(judged: DataFrame) -> DataFrame:
+    """The windows whose hash several documents have, though the links leave a later copy in or a holder uncounted."""
+    windows = judged.select(*_PLACE, "repeated", "goes", F.inline(F.arrays_zip(*_WINDOW)))
+    hashes = windows.groupBy("window_key").agg(
+        *_holders(),
+        F.count("*").alias("copies"),
+        F.max(F.when(~F.col("goes"), F.col("doc_id"))).alias("last_kept"),
+        F.every("repeated").alias("counted"),
+    )
+    hashes = hashes.where("first_id < last_id AND (first_id < last_kept OR NOT counted)")
+    hashes = settle(hashes.select("window_key", "copies"), "open-hashes")
+    return salted_join(windows, hashes, ["window_key"], "semi", salt_by="doc_id", sizes=hashes)
+
+
+def _repeated_windows(judged: DataFrame, signed: DataFrame) -> DataFrame:
+    """In the stretches that stay, each window whose words another document has, and whether it ``goes``."""
+
+    def spell(data: Column) -> Column:
+        def with_words(window: Column) -> Column:
+            start, end = window["window_start"], window["window_end"]
+            text = F.substring(data, start - F.col("start") + 1, end - start).cast("string")
+            return window.withField("words", F.array_join(F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0), " "))
+
+        return F.transform("windows", with_words)
+
+    wanted = _open_windows(judged).groupBy(*_PLACE, "goes").agg(F.collect_set(F.struct(*_WINDOW)).alias("windows"))
+    stretches = signed.where(F.col("window_key").isNotNull()).select(*_PLACE, "text").join(wanted, _PLACE)
+    spelled = settle(stretches.select(*_PLACE, "goes", F.inline(let(F.col("text").cast("binary"), spell))), "windows")
+    holders = spelled.groupBy("words").agg(*_holders())
+    compared = salted_join(spelled.where(~F.col("goes")), holders, ["words"], salt_by="doc_id", may_broadcast=False)
+    return settle(compared.select(*_PLACE, *_WINDOW, *_verdict()).where("repeated"), "repeated-windows")
+
+
+def _merged_spans(paragraphs: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each text, ``n_repeated`` and the union of its repeated paragraphs and windows that an earlier one has."""
+    counted = paragraphs.select(*_PLACE, "goes").union(windows.select(*_PLACE, F.lit(False)))
+    cut = windows.where("goes").select(*_TEXT_KEY, "window_start", "window_end", "goes", F.lit(0))
+    places = counted.withColumn("paragraphs", F.lit(1)).union(cut).distinct()
     in_order = Window.partitionBy(*_TEXT_KEY, "goes").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reached.isNull() | (F.col("start") > reached), F.col("start"))
@@ -185,7 +245,7 @@ def _merged_spans(repeats: DataFrame) -> DataFrame:
         .withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(in_order))
         .groupBy(*_TEXT_KEY, "goes", "start")
-        .agg(F.max("end").alias("end"), F.count("*").alias("paragraphs"))
+        .agg(F.max("end").alias("end"), F.sum("paragraphs").alias("paragraphs"))
     )
     return spans.groupBy(*_TEXT_KEY).agg(
         F.sort_array(F.collect_list(F.when(F.col("goes"), F.struct("start", "end")))).alias("removed_spans"),

@@ -63,6 +63,23 @@ def test_a_passage_pasted_into_lines_is_found_at_any_offset(spark):
     assert not any(lost[0:200:2]) and not any(lost[200:])
 
 
+def test_overlapping_excerpts_of_a_source_go_however_often_they_are_copied(spark, no_broadcasts):
+    sources, hosts = [], []
+    for case, (overlap, copies) in enumerate([(35, 1), (39, 1), (45, 1), (39, 2)] * 10):
+        sources.append(prose(f"source{case}", 300))
+        for first in [50, 150 - overlap] * copies:
+            excerpt = " ".join(sources[-1].split()[first : first + 100])
+            excerpt = excerpt.upper().replace(" ", " \t") if case % 3 == 0 else excerpt
+            hosts.append(("é " + prose(f"<{len(hosts)}", 60), excerpt, prose(f">{len(hosts)}", 60)))
+    found = cleaned(spark, sources + [" ".join(host) for host in hosts])
+
+    assert [row.text for row in found[: len(sources)]] == sources
+    for (before, _, after), row in zip(hosts, found[len(sources) :], strict=True):
+        assert row.text.startswith(before) and row.text.endswith(after)
+        assert len(row.text[len(before) : -len(after)].split()) <= 20
+    assert all(row.n_repeated > 0 for row in found)
+
+
 def test_odd_rows_a_hot_paragraph_and_clashing_columns(spark, no_broadcasts):
     hot, own, long = prose("hot", 60), prose("own", 60), prose("long", 200_000)
     rows = [(None, hot), (1, f"{own}\n{own}"), (1, own), (2, long), (3, long), (4, "la " * 50_000), (5, hot), (5, hot)]
