@@ -4,11 +4,13 @@ Each paragraph gets MinHash bands, tuned to a wanted recall. Paragraphs that col
 exact Jaccard similarity of their shingles, and the links form components. A component stays in the document with
 the smallest id, and is cut from all others.
 
-A paragraph is a line of at least ``min_words``. Text is also pasted into the middle of lines, or across them,
-where no line would resemble another. So the corpus is searched for such seams as well: a stretch of windows that
-all recur in the same number of documents is a paragraph too. Windows are chosen by winnowing (Schleimer et al.,
-2003), so that any passage of ``min_words`` has one, and they cover all of it but at most a fifth of ``min_words`` at
-each end. A passage shorter than four fifths of ``min_words`` is never touched.
+A paragraph has at least ``min_words``. It is one line, or all the shorter lines in a row up to a blank line, a long
+line or the end of the text. Text is also pasted into the middle of paragraphs, or across them, where none would
+resemble another. So the corpus is searched for such seams as well: a stretch of windows that all recur in the same
+number of documents is a paragraph too. Windows are chosen by winnowing (Schleimer et al., 2003), so that any passage
+of ``min_words`` has one, and they cover all of it but at most a fifth of ``min_words`` at each end. They match word
+for word, so of an edited passage inside other text only the long unchanged parts are found. A passage shorter than
+four fifths of ``min_words`` is never touched.
 
 Passages that overlap in one document fuse into a stretch that resembles none of their copies. So a stretch that
 stays still loses each window whose very words an earlier document has, and counts as repeated if any other has one.
@@ -111,8 +113,7 @@ class _Chunk:
         self.owners = np.repeat(np.arange(len(texts)), self.words.counts)
         self._width, self._banding, self._window = width, banding, min_words * 4 // 5
         self._shingles, _ = hash_shingles(self.words.hashes, np.array([len(self.owners)]), width)
-        bounds, is_long = offsets_of(self.words.line_counts), self.words.line_counts >= min_words
-        self.lines = bounds[:-1][is_long], bounds[1:][is_long]
+        self.lines = self._unwrap(min_words)
         self._anchors, self._window_keys = self._winnow(min_words - self._window + 1)
 
     def features(self) -> np.ndarray:
@@ -140,6 +141,14 @@ class _Chunk:
     def shingle_set(self, first: int, stop: int) -> np.ndarray:
         return sorted_distinct(self._shingles[first : stop - self._width + 1])
 
+    def _unwrap(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lines that have ``min_words`` once the short lines in a row are joined into one."""
+        counts, bounds = self.words.line_counts, offsets_of(self.words.line_counts)
+        apart = (counts == 0) | (counts >= min_words)
+        edges = sorted_distinct(np.concatenate([bounds[:-1][apart], bounds[1:][apart], offsets_of(self.words.counts)]))
+        is_long = np.diff(edges) >= min_words
+        return edges[:-1][is_long], edges[1:][is_long]
+
     def _winnow(self, span: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of each window whose hash is the least of ``span`` windows in a row."""
         size = max(len(self.owners) - self._window + 1, 0)

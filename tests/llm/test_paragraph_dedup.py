@@ -50,6 +50,26 @@ def test_near_copies_of_a_line_go_whole_even_through_a_chain(spark):
     assert [row.n_repeated > 0 for row in found] == [True, True, True, False]
 
 
+def test_near_copies_go_however_they_are_wrapped(spark):
+    def wrapped(text, width):
+        words = text.split()
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    passage, above, below, short = prose("wrapped", 70), prose("above", 60), prose("below", 60), prose("short", 35)
+    cases = {
+        wrapped(passage, 10): wrapped(passage, 10),
+        wrapped(with_word(passage, 35, "é"), 7): "",
+        with_word(passage, 35, "one"): "",
+        f"head\n\n{wrapped(with_word(passage, 35, 'two'), 12)}\n \r\ntail": "head\n\n\n \r\ntail",
+        f"{above}\n{wrapped(with_word(passage, 35, 'three'), 49)}\n{below}": f"{above}\n\n{below}",
+    }
+    too_far = with_word(with_word(passage, 25, "x"), 50, "y")
+    cases |= {text: text for text in [wrapped(too_far, 10), *(wrapped(short, width) for width in (5, 6, 7, 8))]}
+    found = cleaned(spark, cases)
+    assert [row.text for row in found] == list(cases.values())
+    assert [row.n_repeated for row in found] == [1] * 5 + [0] * 5
+
+
 def test_a_passage_pasted_into_lines_is_found_at_any_offset(spark):
     def hosts(size):
         return [
