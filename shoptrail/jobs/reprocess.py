@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.dedup import first_copies
+from shoptrail.operators.dedup import first_copies, matching
 from shoptrail.operators.hot_keys import salted_join
+from shoptrail.operators.screen import with_screen
 from shoptrail.operators.transform import enrich
 from shoptrail.sources.commits import Commit
 from shoptrail.sources.lines import is_valid, parse_lines
-from shoptrail.sources.scratch import materialize
-from shoptrail.sources.tables import Table, row_identity
+from shoptrail.sources.scratch import materialize, spooled
+from shoptrail.sources.tables import Table, row_identity, writing_in_place
 
 log = logging.getLogger(__name__)
 
@@ -23,20 +24,36 @@ def reprocess_upsert(lines: DataFrame, table: Table) -> DataFrame:
     Returns each raw ``event_id`` with its ``origin``: ``updated`` or ``inserted``.
     """
     source = materialize(enrich(first_copies(parse_lines(lines).where(is_valid()))), "source")
-    stored = table.read().select("event_id").distinct().withColumn("origin", F.lit("updated"))
-    origins = materialize(source.select("event_id").join(stored, "event_id", "left").fillna("inserted"), "origins")
-    replace_events(table, source)
-    return origins
+    displaced = materialize(_displaced(table, source), "displaced")
+    updated = displaced.select("event_id").distinct().withColumn("origin", F.lit("updated"))
+    replace_events(table, source, displaced=displaced)
+    return source.select("event_id").join(updated, "event_id", "left").fillna("inserted")
 
 
-def replace_events(table: Table, events: DataFrame, commit: str | None = None) -> Commit:
-    """Store these enriched events, one per id, in place of all rows with their ids."""
+def replace_events(
+    table: Table, events: DataFrame, commit: str | None = None, *, displaced: DataFrame | None = None
+) -> Commit:
+    """Store these enriched events, one per id, in place of all rows with their ids.
+
+    Of the stored rows, only those that may have such an id are shuffled. The others are written by the tasks that
+    read them. ``displaced`` saves looking the ids up: it has those that the table holds, with their partition columns.
+    """
     if earlier := table.committed(commit):
         return earlier
-    ids, placed = events.select("event_id"), ["event_id", *table.partition_by]
-    displaced = table.read().select(*placed).distinct().join(ids, "event_id", "left_semi")
-    partitions = table.partitions_of(displaced.union(events.select(*placed)))
-    stored = table.read(partitions, added_columns=True)
-    kept = salted_join(stored.withColumn("_row", row_identity(stored)), ids, ["event_id"], "anti", salt_by="_row")
+    if displaced is None:
+        with spooled(_displaced(table, events), "displaced") as found:
+            return replace_events(table, events, commit, displaced=found)
+
+    partitions = table.partitions_of(displaced.union(events.select(*displaced.columns)))
+    stored, ids = table.read(partitions, added_columns=True), displaced.select("event_id")
+    marked = with_screen(stored.withColumn("_row", row_identity(stored)), ids, "event_id", "_suspect")
+    cleared = salted_join(marked.where("_suspect"), ids, ["event_id"], "anti", salt_by="_row")
+    shuffled = table.arrange(cleared.drop("_row", "_suspect").unionByName(events, allowMissingColumns=True))
+    rows = marked.where("NOT _suspect").drop("_row", "_suspect").unionByName(shuffled, allowMissingColumns=True)
     log.info("rewriting %d partitions of %s", len(partitions), table.path)
-    return table.replace(kept.drop("_row").unionByName(events, allowMissingColumns=True), partitions, commit)
+    with writing_in_place(table.spark):
+        return table.replace(rows, partitions, commit, arranged=True)
+
+
+def _displaced(table: Table, events: DataFrame) -> DataFrame:
+    return matching(table.read().select("event_id", *table.partition_by), events)

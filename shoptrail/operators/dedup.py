@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import earliest_first
+from shoptrail.operators.hot_keys import fits_a_broadcast
+from shoptrail.operators.screen import screened
 
 
 def top_per_key(
@@ -29,9 +31,17 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str = "event_id", keys: Data
     """The rows, which are one per ``key`` and usually few, whose key is nowhere in ``stored``.
 
     An anti-join can only broadcast its right side, so a direct one would always shuffle the stored keys.
-    Here Spark filters the stored keys in place if it knows the rows to be small. If it does not, the keys
-    are made distinct before they are shuffled, so one that is stored very often is no burden. ``keys`` may
-    name a cheaper source of the same keys than ``rows``.
+    Here only the :func:`matching` ones reach it. ``keys`` may name a cheaper source of the same keys than ``rows``.
     """
-    known = stored.select(key).distinct().join((rows if keys is None else keys).select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    return rows.join(matching(stored.select(key), rows if keys is None else keys, key), key, "left_anti")
+
+
+def matching(stored: DataFrame, keys: DataFrame, key: str = "event_id") -> DataFrame:
+    """The distinct rows of ``stored`` whose ``key`` is in ``keys``.
+
+    Spark filters the stored rows in place if it knows the keys to be small. If it does not, the rows are screened
+    and made distinct before they are shuffled, so one that is stored very often is no burden.
+    """
+    keys = keys.select(key)
+    candidates = stored if fits_a_broadcast(keys) else screened(stored, keys, key)
+    return candidates.distinct().join(keys, key, "left_semi")

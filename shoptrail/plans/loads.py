@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_type
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.jobs import batch_load, end_to_end, evolution, incremental, quarantine, reprocess, requeue
+from shoptrail.operators.screen import with_screen
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schema import SEARCH, SEARCH_COLUMNS
 from shoptrail.sources.inputs import lines_to_parse, raw_lines, shop_events
@@ -90,9 +91,10 @@ def reprocess_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_of(origin: str) -> Column:
         return sum_or_zero(F.when(F.col("origin") == origin, F.col("rows"))).alias(f"{origin}_rows")
 
+    # Rows that cannot have a raw event's id are summed by date alone, so their ids are never shuffled.
     return (
-        table.read()
-        .groupBy("event_id", "date")
+        with_screen(table.read(), origins, "event_id", "may_be_raw")
+        .groupBy(F.when(F.col("may_be_raw"), F.col("event_id")).alias("event_id"), "date")
         .agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
         .join(origins, "event_id", "left")
         .fillna("kept", ["origin"])

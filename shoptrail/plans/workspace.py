@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators.transform import enrich
 from shoptrail.sources.catalog import CatalogTable, create_database
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.tables import Table, event_table
+from shoptrail.sources.tables import Table, event_table, writing_in_place
 
 
 class Workspace:
@@ -27,9 +27,13 @@ class Workspace:
         return CatalogTable(self.spark, database, name)
 
     def store_events(self, events: DataFrame) -> Table:
-        """Hold the events, enriched, as a table partitioned by year, month and day."""
+        """Hold the events, enriched, as a table partitioned by year, month and day.
+
+        They are not shuffled: each task writes one file for each date among the rows that it reads.
+        """
         table = event_table(self.spark, self.path("events"))
-        table.append(enrich(events))
+        with writing_in_place(self.spark):
+            table.append(enrich(events), arranged=True)
         return table
 
     def register_events(self, events: DataFrame) -> CatalogTable:
