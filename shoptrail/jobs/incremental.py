@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.dedup import first_copies, unseen
 from shoptrail.operators.transform import enrich
+from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sources.commits import Commit
 from shoptrail.sources.filesystem import Folder
 from shoptrail.sources.lines import is_valid, parse_lines
@@ -42,8 +43,9 @@ class Bookmark:
 
 def insert_unseen(lines: DataFrame, table: Table) -> Commit:
     """Append the earliest valid copy of each event whose id the table lacks, on every date."""
-    with spooled(enrich(first_copies(parse_lines(lines).where(is_valid()))), "increment") as events:
-        return table.append(unseen(events, table.read()))
+    # The copies are spooled as they are, so that choosing among them and dropping known ids share one shuffle.
+    with spooled(parse_lines(lines).where(is_valid()).select(*EVENT_COLUMNS), "increment") as copies:
+        return table.append(enrich(unseen(first_copies(copies), table.read(), keys=copies)))
 
 
 def incremental_load(lines: DataFrame, table: Table, bookmark: Bookmark, until: dt.datetime | None = None) -> Commit:

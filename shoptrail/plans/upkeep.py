@@ -11,6 +11,7 @@ from shoptrail.functions.instants import utc_date
 from shoptrail.functions.numbers import ceil_div, sum_or_zero
 from shoptrail.functions.object_keys import folder_of
 from shoptrail.jobs import compaction, crawl, erasure, incremental, rebuild, retention, scrub
+from shoptrail.operators.distinct import count_ids
 from shoptrail.operators.layout import assign_tasks
 from shoptrail.operators.transform import enrich
 from shoptrail.plans.workspace import Workspace
@@ -106,7 +107,7 @@ def shared_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     before = {day: F.col("arrived_at") < dt.datetime(2026, 2, day, tzinfo=dt.UTC) for day in (3, 6, 10)}
 
     def stream(arrivals: DataFrame) -> None:
-        arrivals.write.mode("append").parquet(workspace.path("arrivals"))
+        arrivals.write.mode("append").parquet(workspace.path("arrivals"), compression="zstd")
         arrived = read_arrivals(spark, workspace.path("arrivals"), arrivals.schema)
         schedule = Schedule(workspace.path("checkpoint"), catch_up=True)
         stream_load(arrived, schedule, table, workspace.path("quarantine"), entry).awaitTermination()
@@ -123,9 +124,8 @@ def shared_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, stage in enumerate(stages, 1):
         stage()
         entry.register(table.path, table.schema)
-        dates = entry.read().groupBy(F.lit(number).alias("stage_no"), F.col("date").alias("event_date"))
-        visible = dates.agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("distinct_ids"))
-        counts.append(materialize(visible, "stage"))
+        visible = count_ids(entry.read().withColumnRenamed("date", "event_date"), ["event_date"], "event_id")
+        counts.append(materialize(visible.select(F.lit(number).alias("stage_no"), "*"), "stage"))
     return reduce(lambda above, below: above.union(below), counts)
 
 
