@@ -14,33 +14,60 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from shoptrail.llm.arrays import as_lists, in_slices, offsets_of, runs
 from shoptrail.llm.columns import or_empty
-
-# How the public byte-level vocabularies split a text into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from shoptrail.llm.word_split import SPLIT_PATTERN, splitter
 
 _SLICE_SIZE = 2 << 20
 _QUERY_BYTES = 1 << 18
 _REMEMBERED_BYTES = 8 << 20
+_SHORT_WORD_BYTES = 64
 
-# A row is the token at bytes ``start`` to ``stop``, with the one that follows it in its word. Training ranks a
-# token after its parts, so the steps after a word's leftmost best pair would take the further occurrences of that
-# pair from left to right. They are taken in the same step, which keeps a word of a million bytes from needing a
-# million steps.
-MERGE_TO_FIXPOINT = """
+# A row is the token at bytes ``start`` to ``stop``, with the one that follows it in its word. With the rank in the
+# high half of a number and a position in the low half, the minimum belongs to the word's leftmost best pair.
+MERGE_SHORT_WORDS = """
 WITH RECURSIVE tokens(word, start, stop, token, following, done) AS (
-    SELECT word, start, start + 1, token, following, false FROM letters
+    SELECT word, start, start + 1, token, following, false FROM short_letters
+    UNION ALL (
+        WITH best AS (
+            SELECT
+                word,
+                min(merged) AS merged,
+                (min(merged * 4294967296 + start) & 4294967295)::INT AS start,
+                (min(merged * 4294967296 + stop) & 4294967295)::INT AS stop
+            FROM tokens JOIN merges USING (token, following)
+            WHERE NOT done
+            GROUP BY word
+        )
+        SELECT
+            word,
+            if(own.start = best.stop, best.start, own.start),
+            own.stop,
+            if(own.start = best.stop, best.merged, own.token),
+            if(own.stop = best.start, best.merged, own.following),
+            best.merged IS NULL
+        FROM tokens own
+        LEFT JOIN best USING (word)
+        WHERE NOT own.done AND own.start IS DISTINCT FROM best.start
+    )
+)
+SELECT word, start, token FROM tokens WHERE done
+"""
+
+# Training ranks a token after its parts, so the steps after a word's leftmost best pair would take the further
+# occurrences of that pair from left to right. Here they are taken in the same step. Such a step costs much
+# more, but it keeps a word of a million bytes from needing a million steps.
+MERGE_LONG_WORDS = """
+WITH RECURSIVE tokens(word, start, stop, token, following, done) AS (
+    SELECT word, start, start + 1, token, following, false FROM long_letters
     UNION ALL (
         WITH pairs AS MATERIALIZED (
             SELECT word, start, stop, merged FROM tokens JOIN merges USING (token, following) WHERE NOT done
@@ -68,17 +95,15 @@ WITH RECURSIVE tokens(word, start, stop, token, following, done) AS (
         WHERE NOT own.done
     )
 )
-SELECT word, token FROM tokens WHERE done ORDER BY start
+SELECT word, start, token FROM tokens WHERE done
 """
 
+MERGE_TO_FIXPOINT = f"SELECT word, token FROM (({MERGE_SHORT_WORDS}) UNION ALL ({MERGE_LONG_WORDS})) ORDER BY start"
+
+# A list is aggregated in its own order, so no token has to be sorted. A null item stands for an unknown id.
 JOIN_TOKEN_BYTES = """
-SELECT if(size = coalesce(known, 0), unhex(coalesce(digits, '')), NULL) AS decoded
+SELECT if(list_count(digits) = len(digits), unhex(coalesce(list_aggr(digits, 'string_agg', ''), '')), NULL) AS decoded
 FROM lists
-LEFT JOIN (
-    SELECT list, string_agg(digits, '' ORDER BY position) AS digits, count(*) AS known
-    FROM items JOIN pieces USING (id)
-    GROUP BY list
-) USING (list)
 ORDER BY list
 """
 
@@ -137,11 +162,13 @@ class _Codec:
 
     def __init__(self, database: duckdb.DuckDBPyConnection, pattern: str, byte_ids: np.ndarray):
         self._database, self._byte_ids = database, byte_ids
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        pieces = database.table("pieces").to_arrow_table()
+        self._piece_ids, self._piece_digits = pieces["id"], pieces["digits"].combine_chunks().cast(pa.large_string())
+        self._split = splitter(pattern)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        words = self._split(texts)
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         known = len(self._words)
@@ -153,10 +180,9 @@ class _Codec:
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids, sizes = lists.flatten().fill_null(-1), pc.list_value_length(lists).to_numpy()
-        numbers = np.arange(len(lists), dtype=np.int32)
-        items = {"list": np.repeat(numbers, sizes), "position": np.arange(len(ids), dtype=np.int32), "id": ids}
-        self._database.register("items", pa.table(items)).register("lists", pa.table({"list": numbers, "size": sizes}))
+        digits = self._piece_digits.take(pc.index_in(lists.flatten(), self._piece_ids))
+        columns = {"list": np.arange(len(lists)), "digits": as_lists(digits, pc.list_value_length(lists).to_numpy())}
+        self._database.register("lists", pa.table(columns))
         return self._database.sql(JOIN_TOKEN_BYTES).to_arrow_table()["decoded"].combine_chunks()
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
@@ -165,13 +191,14 @@ class _Codec:
         tokens = self._byte_ids[np.frombuffer(joined, np.uint8)]
         following = np.roll(tokens, -1)
         following[lengths.cumsum() - 1] = -1
-        letters = {
+        columns = {
             "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
             "start": np.arange(len(tokens), dtype=np.int32),
             "token": tokens,
             "following": following,
         }
-        self._database.register("letters", pa.table(letters))
+        letters, short = pa.table(columns), np.repeat(lengths <= _SHORT_WORD_BYTES, lengths)
+        self._database.register("short_letters", letters.filter(short)).register("long_letters", letters.filter(~short))
         merged = self._database.execute(MERGE_TO_FIXPOINT).fetchnumpy()
         return as_lists(merged["token"], np.bincount(merged["word"], minlength=len(words)))
 

@@ -1,6 +1,11 @@
 import hashlib
+import json
 import random
+from collections import Counter
 
+import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -14,6 +19,27 @@ def vocabulary():
     return bpe.Vocabulary.read(queries.VOCABULARY_FILE)
 
 
+@pytest.fixture
+def profiled_codec(vocabulary, tmp_path):
+    """A task's codec, and a function that counts the rows that its last query passed on, by type of operator."""
+    profile = tmp_path / "profile.json"
+    byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
+    with duckdb.connect(config={"threads": 1}) as database:
+        for name, table in vocabulary.tables().items():
+            database.from_arrow(table).create(name)
+        database.execute(f"SET enable_profiling = 'json'; SET profiling_output = '{profile}'")
+        codec = bpe._Codec(database, vocabulary.pattern, byte_ids)
+        yield codec, lambda: rows_by_operator(json.loads(profile.read_text())["operator"])
+
+
+def rows_by_operator(operators):
+    rows = Counter()
+    for operator in operators:
+        rows[operator["type"]] += operator["intermediate_rows"]
+        rows.update(rows_by_operator(operator.get("children", [])))
+    return rows
+
+
 def library_encoder(vocabulary):
     encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
@@ -68,3 +94,33 @@ def test_decoding_keeps_broken_characters_and_marks_unknown_ids(spark, vocabular
     lists = [None, [], [vocabulary.ranks[b"\xc3"]], [0, 999_999], [0, None]]
     decoded = bpe.decode(spark.createDataFrame(enumerate(lists), "doc_id long, token_ids array<long>"), vocabulary)
     assert [row.decoded for row in decoded.collect()] == [b"", b"", b"\xc3", None, None]
+
+
+def test_words_of_every_length_get_the_ids_of_tiktoken(spark, vocabulary):
+    stems = ["a" * 140, "ab" * 70, "aab" * 50, "=" * 140, "é" * 140, prose("stem", 50).replace(" ", "")]
+    texts = [" ".join(stem[:length] for stem in stems) for length in range(1, 141)]
+    found = bpe.encode(frame(spark, texts).coalesce(1), vocabulary).collect()
+    assert [row.token_ids for row in found] == list(map(library_encoder(vocabulary), texts))
+
+
+def test_a_step_on_ordinary_words_joins_each_token_at_most_twice_and_sorts_none(profiled_codec, vocabulary):
+    codec, rows_of_last_query = profiled_codec
+    texts = [prose(index, 1_000) for index in range(25)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(vocabulary), texts))
+    rows = rows_of_last_query()
+    assert 0 < rows["HASH_JOIN"] <= 2 * rows["RECURSIVE_CTE"]
+    assert rows["WINDOW"] == 0
+
+
+def test_a_long_run_of_one_letter_takes_few_steps(profiled_codec):
+    codec, rows_of_last_query = profiled_codec
+    codec.encode(pa.array(["a" * 2_000]))
+    assert 2_000 <= rows_of_last_query()["RECURSIVE_CTE"] <= 3 * 2_000
+
+
+def test_decoding_works_on_a_row_per_text_and_not_per_token(profiled_codec, vocabulary):
+    codec, rows_of_last_query = profiled_codec
+    texts = [prose(index, 1_000) for index in range(25)]
+    ids = pa.array(map(library_encoder(vocabulary), texts), pa.list_(pa.int32()))
+    assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
+    assert max(rows_of_last_query().values()) <= 10 * len(texts)
